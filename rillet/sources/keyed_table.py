@@ -1,0 +1,113 @@
+"""A keyed table on plain Parquet files: one row per key, last write wins.
+
+Rows are hash-bucketed by key. A merge reads only the buckets its writes
+touch, rewrites them into a new version folder, and then publishes a small
+manifest naming, for every bucket, the folder that holds it. Publishing is
+an atomic rename, so readers see the old or the new table, never a mix;
+untouched buckets are shared between versions and never rewritten.
+
+Layout under the table root:
+    v{version}/bucket={b}/part-*.parquet   rows of the buckets rewritten then
+    _manifest/{version:012d}.json          bucket -> folder, plus the last
+                                           applied micro-batch id
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from rillet.sources import files
+
+BUCKETS = 64
+_B = "bucket"
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key_cols: Sequence[str], buckets: int = BUCKETS):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.key_cols = list(key_cols)
+        self.buckets = buckets
+
+    # manifests -------------------------------------------------------------
+    def _manifest_dir(self) -> str:
+        return f"{self.root}/_manifest"
+
+    def current(self) -> dict:
+        names = [n for n in files.list_names(self.spark, self._manifest_dir()) if n.endswith(".json")]
+        if not names:
+            return {"version": -1, "buckets": {}, "batch_id": None, "query_id": None}
+        return files.read_json(self.spark, f"{self._manifest_dir()}/{max(names)}")
+
+    def read(self) -> DataFrame:
+        """The newest published version."""
+        paths = sorted(self.current()["buckets"].values())
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    # writes ----------------------------------------------------------------
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(c) for c in self.key_cols]), F.lit(self.buckets)).cast("int")
+
+    def merge(
+        self,
+        writes: DataFrame,
+        order_cols: Sequence[str] | None = None,
+        batch_id: int | None = None,
+        query_id: str | None = None,
+    ) -> bool:
+        """Apply `writes` (at most one row per key unless `order_cols` is given).
+
+        Without `order_cols` a written row replaces the stored row with the
+        same key. With `order_cols` the row that is greatest by those columns
+        wins, whether stored or written, so applying the same writes again, or
+        in another order, leaves the table unchanged. With `batch_id`, a batch
+        at or below the last applied one of the same query is skipped.
+        Returns False when nothing was published.
+        """
+        cur = self.current()
+        if batch_id is not None and cur.get("query_id") == query_id and cur.get("batch_id") is not None:
+            if batch_id <= cur["batch_id"]:
+                return False
+        cols = [f.name for f in self.schema.fields]
+        w = writes.select(*cols).withColumn(_B, self._bucket())
+        # At most `buckets` values: the list of buckets this merge rewrites.
+        touched = sorted(r[0] for r in w.select(_B).distinct().collect())
+        if not touched:
+            return False
+        old_paths = [cur["buckets"][str(b)] for b in touched if str(b) in cur["buckets"]]
+        if old_paths:
+            stored = self.spark.read.schema(self.schema).parquet(*old_paths).withColumn(_B, self._bucket())
+            if order_cols:
+                merged = self._latest(stored.unionByName(w), order_cols)
+            else:
+                merged = stored.join(w.select(*self.key_cols), self.key_cols, "left_anti").unionByName(w)
+        else:
+            merged = self._latest(w, order_cols) if order_cols else w
+        version = cur["version"] + 1
+        out = f"{self.root}/v{version:012d}"
+        merged.repartition(_B).write.mode("overwrite").partitionBy(_B).parquet(out)
+        written = set(files.list_names(self.spark, out))
+        buckets = dict(cur["buckets"])
+        for b in touched:
+            if f"{_B}={b}" in written:
+                buckets[str(b)] = f"{out}/{_B}={b}"
+            else:
+                buckets.pop(str(b), None)
+        files.mkdirs(self.spark, self._manifest_dir())
+        return files.publish_json(
+            self.spark,
+            f"{self._manifest_dir()}/{version:012d}.json",
+            {"version": version, "buckets": buckets, "batch_id": batch_id, "query_id": query_id},
+        )
+
+    def _latest(self, df: DataFrame, order_cols: Sequence[str]) -> DataFrame:
+        rest = [c for c in df.columns if c not in self.key_cols]
+        best = F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in order_cols]))
+        return df.groupBy(*self.key_cols).agg(best.alias("_r")).select(*self.key_cols, *[F.col(f"_r.{c}") for c in rest])
