@@ -22,8 +22,6 @@ over contiguous chunks of lines (a topic partition and an offset block):
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -265,9 +263,8 @@ def read_lines(spark: SparkSession, folder: str, prefix: str = "test_", ext: str
     plus one line), so line numbers follow the file exactly.
     """
     whole = (
-        spark.read.option("wholetext", True)
-        .option("pathGlobFilter", f"{prefix}*{ext}")
-        .text(folder)
+        spark.read.option("pathGlobFilter", f"{prefix}*{ext}")
+        .text(folder, wholetext=True)
         .select(F.col("_metadata.file_name").alias("file_name"), "value")
     )
     lines = whole.select(
@@ -287,6 +284,3 @@ def split_archive_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         *[F.when(ok, F.get(parts, i)).alias(n) for i, n in enumerate(ORDER_FIELDS)],
     )
 
-
-def _iter_names(it: Iterator[str]) -> list[str]:
-    return sorted(it)

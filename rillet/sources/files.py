@@ -91,3 +91,8 @@ def publish_json(spark: SparkSession, path: str, payload: dict) -> bool:
 
 def read_json(spark: SparkSession, path: str) -> dict:
     return json.loads(read_text(spark, path))
+
+
+def set_mtime(spark: SparkSession, path: str, millis: int) -> None:
+    fs, p = _jvm_path(spark, path)
+    fs.setTimes(p, int(millis), -1)
