@@ -93,7 +93,7 @@ def _walk_tables(sizes: np.ndarray, max_bytes: int) -> tuple[np.ndarray, np.ndar
 
 
 def _summarise(max_bytes: int):
-    def fn(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def fn(key, pdf):
         pdf = pdf.sort_values("msg_offset")
         sizes = pdf["_size"].to_numpy(dtype=np.int64)
         n = len(sizes)
@@ -122,7 +122,7 @@ def _summarise(max_bytes: int):
 
 
 def _assign(max_bytes: int, out_cols: list[str]):
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+    def fn(pdf):
         pdf = pdf.sort_values("msg_offset").reset_index(drop=True)
         sizes = pdf["_size"].to_numpy(dtype=np.int64)
         n = len(sizes)
@@ -267,9 +267,10 @@ def read_lines(spark: SparkSession, folder: str, prefix: str = "test_", ext: str
         .text(folder, wholetext=True)
         .select(F.col("_metadata.file_name").alias("file_name"), "value")
     )
-    lines = whole.select(
-        "file_name", F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)).alias("_i", "line")
-    ).where(F.length("value") > 0)
+    body = F.when(F.col("value").endswith("\n"), F.expr("left(value, length(value) - 1)")).otherwise(F.col("value"))
+    lines = whole.where(F.length("value") > 0).select(
+        "file_name", F.posexplode(F.split(body, "\n", -1)).alias("_i", "line")
+    )
     return lines.select("file_name", (F.col("_i") + 1).cast("long").alias("line_no"), "line")
 
 
