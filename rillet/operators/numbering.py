@@ -41,9 +41,9 @@ def rank_in_blocks(
 
     `block_cols` must be non-null and non-decreasing along `order_cols`
     within a group, and `order_cols` must break all ties. `group_cols` must be
-    non-null. With `distinct_on`, rows equal in those columns are first
-    reduced to one; the dedupe reuses the block shuffle, so it costs nothing
-    extra when group and block columns are functions of those columns.
+    non-null. With `distinct_on`, rows equal in those columns (which must
+    then be equal in every column, like copies of a message) are first
+    reduced to one; the dedupe reuses the block shuffle.
     With no group, the first block column is the coarse level (the topic
     partition): bases are summed within it first, and only the per-coarse
     totals meet in one small window.
@@ -51,7 +51,9 @@ def rank_in_blocks(
     keys = [*group_cols, *block_cols]
     rows = df.repartition(*keys)
     if distinct_on:
-        rows = rows.dropDuplicates([*keys, *[c for c in distinct_on if c not in keys]])
+        # Rows equal in `distinct_on` are whole-row copies: a hash distinct
+        # on all columns reuses the block partitioning.
+        rows = rows.distinct()
     sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(_N))
     before = Window.unboundedPreceding
     if group_cols:

@@ -52,14 +52,24 @@ def parse_orders(
     text column is replaced by the fields; other columns are kept.
     """
     keep = [c for c in messages.columns if c != value_col]
-    arr = _fields(value_col, sep)
     return (
-        messages.select(*keep, arr.alias(_F))
+        _bind(messages.select(*keep, value_col), _F, _fields(value_col, sep))
         .where(F.size(_F) == len(fields))
         .select(*keep, *[F.get(F.col(_F), i).alias(name) for i, name in enumerate(fields)])
     )
 
 
+def _bind(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add `expr` as column `name`, evaluated once per row.
+
+    Filters on a projected expression are pushed below the projection with
+    the expression copied into every predicate, so a split or regex would
+    run once per use. A one-element generator is a boundary such filters do
+    not cross, so later filters and projections read the bound value.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def require_fields(orders: DataFrame, cols: list[str] = REQUIRED_FIELDS) -> DataFrame:
     """Keep rows where every column in `cols` is non-empty text (NULL drops)."""
     cond = F.lit(True)
@@ -76,7 +86,7 @@ def resolve_order_dates(orders: DataFrame, date_col: str = "createdate", out: st
 def filter_since(orders: DataFrame, cutoff: Cutoff = None, date_col: str = "createdate") -> DataFrame:
     """Keep rows whose lenient creation day is on or after `cutoff`
     (default: today in the session time zone). There is no upper bound."""
-    return orders.where(lenient_date(date_col) >= to_cutoff(cutoff))
+    return _bind(orders, "_day", lenient_date(date_col)).where(F.col("_day") >= to_cutoff(cutoff)).drop("_day")
 
 
 def validate_orders(messages: DataFrame, cutoff: Cutoff = None, value_col: str = "value") -> DataFrame:
@@ -88,14 +98,26 @@ def validate_orders(messages: DataFrame, cutoff: Cutoff = None, value_col: str =
 
 
 def rejection_reason(value_col: str = "value", cutoff: Cutoff = None, sep: str = TAB) -> Column:
-    """The first failed check of a message, or NULL when it is accepted."""
-    v = F.col(value_col)
+    """The first failed check of a message, or NULL when it is accepted.
+
+    A plain column expression; `with_reasons` evaluates the split and the
+    date once per row and is the faster choice for whole tables."""
     arr = _fields(value_col, sep)
+    return _reason(F.col(value_col), arr, lenient_date(F.get(arr, ORDER_FIELDS.index("createdate"))), cutoff)
+
+
+def with_reasons(messages: DataFrame, cutoff: Cutoff = None, value_col: str = "value", sep: str = TAB) -> DataFrame:
+    """Messages plus `_fields` (the split line), `_day` and `reason`."""
+    b = _bind(messages, _F, _fields(value_col, sep))
+    b = _bind(b, "_day", lenient_date(F.get(F.col(_F), ORDER_FIELDS.index("createdate"))))
+    return b.withColumn("reason", _reason(F.col(value_col), F.col(_F), F.col("_day"), cutoff))
+
+
+def _reason(v: Column, arr: Column, day: Column, cutoff: Cutoff) -> Column:
     missing = F.lit(False)
     for i, name in enumerate(ORDER_FIELDS):
         if name in REQUIRED_FIELDS:
             missing = missing | (F.get(arr, i) == F.lit(""))
-    day = lenient_date(F.get(arr, ORDER_FIELDS.index("createdate")))
     return (
         F.when(v.isNull() | (v == F.lit("")), F.lit("empty"))
         .when(F.size(arr) != len(ORDER_FIELDS), F.lit("field_count"))
@@ -109,19 +131,16 @@ def classify_orders(messages: DataFrame, cutoff: Cutoff = None, value_col: str =
     """Every message with `reason` (NULL when accepted) and the six fields
     (NULL unless the message has six fields). One pass serves the accepted
     table and the quarantine table of a stream."""
-    arr = _fields(value_col, TAB)
-    six = F.size(arr) == len(ORDER_FIELDS)
-    return messages.withColumns(
-        {
-            "reason": rejection_reason(value_col, cutoff),
-            **{name: F.when(six, F.get(arr, i)) for i, name in enumerate(ORDER_FIELDS)},
-        }
+    b = with_reasons(messages, cutoff, value_col)
+    six = F.size(_F) == len(ORDER_FIELDS)
+    return b.withColumns({name: F.when(six, F.get(F.col(_F), i)) for i, name in enumerate(ORDER_FIELDS)}).drop(
+        _F, "_day"
     )
 
 
 def reject_orders(messages: DataFrame, cutoff: Cutoff = None, value_col: str = "value") -> DataFrame:
     """Messages that validation drops, with the first check each failed."""
-    return messages.withColumn("reason", rejection_reason(value_col, cutoff)).where(F.col("reason").isNotNull())
+    return with_reasons(messages, cutoff, value_col).where(F.col("reason").isNotNull()).drop(_F, "_day")
 
 
 def validation_funnel(messages: DataFrame, cutoff: Cutoff = None, value_col: str = "value") -> DataFrame:
@@ -138,7 +157,7 @@ def validation_funnel(messages: DataFrame, cutoff: Cutoff = None, value_col: str
         ("date_resolves", F.count_if(reason.isNull() | (reason == "stale"))),
         ("since_cutoff", F.count_if(reason.isNull())),
     ]
-    totals = messages.select(rejection_reason(value_col, cutoff).alias("reason")).agg(
+    totals = with_reasons(messages, cutoff, value_col).select("reason").agg(
         *[agg.cast("long").alias(name) for name, agg in stages]
     )
     return totals.unpivot([], [name for name, _ in stages], "stage", "remaining")

@@ -138,7 +138,7 @@ def validation_funnel(spark: SparkSession, folder: str, cutoff=None) -> DataFram
     topic = table(spark, folder, "order_topic")
     cut = topic_start_day(topic) if cutoff is None else cutoff
     msgs = topics.decoded(topic.select("part_id", "msg_offset", "value"))
-    reasons = msgs.select("part_id", "msg_offset", orders.rejection_reason("value", cut).alias("reason"))
+    reasons = orders.with_reasons(msgs, cut).select("part_id", "msg_offset", "reason")
     once = topics.distinct_messages(reasons)
     return _funnel(once)
 

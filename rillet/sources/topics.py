@@ -44,8 +44,17 @@ OFFSETS = T.StructType(
 
 
 def load_topic(spark: SparkSession, path: str) -> DataFrame:
-    """A recorded topic (Parquet with the envelope schema) as a batch DataFrame."""
-    return spark.read.schema(ENVELOPE).parquet(path)
+    """A recorded topic (Parquet with the envelope schema) as a batch DataFrame.
+
+    A large topic is read in many splits and is returned as it is. A small
+    one that yields fewer splits than the cluster has cores is spread out
+    first, so the per-row text work is not left to one or two tasks.
+    """
+    df = spark.read.schema(ENVELOPE).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def stream_topic(
@@ -111,10 +120,15 @@ def decoded(df: DataFrame, *cols: str) -> DataFrame:
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
-    """One row per (part_id, msg_offset); copies of a message are whole-row
-    equal, so the kept row is the message itself. Project and filter before
-    calling this so the shuffle carries only the needed columns."""
-    return df.dropDuplicates(MESSAGE_KEY)
+    """One row per (part_id, msg_offset).
+
+    Copies of a message are equal in every column (and so in every column
+    derived from them), so a plain `distinct()` keeps exactly the message.
+    Unlike `dropDuplicates(keys)`, whose `first()` buffers on text columns
+    force a sort-based aggregate, this is a hash aggregate with map-side
+    dedupe. Project and filter first so the shuffle carries only the
+    needed columns; `df` must contain part_id and msg_offset."""
+    return df.distinct()
 
 
 def consumer_positions(offsets: DataFrame, group: str, topic: str) -> DataFrame:
