@@ -149,3 +149,45 @@ def compact_archive(
     return archive.read_lines(spark, f"{out}/files")
 
 
+
+
+ORDER_ROW_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in orders.ORDER_FIELDS]
+    + [
+        T.StructField("part_id", T.IntegerType()),
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("msg_ts", T.TimestampType()),
+    ]
+)
+
+
+def upsert_by_key(spark: SparkSession, folder: str, cutoff=None, root: str | None = None) -> DataFrame:
+    """Keep the latest accepted order per id in a keyed table.
+
+    Writes are reduced to one per id inside the batch, then merged with the
+    stored rows by message order (msg_ts, part_id, msg_offset), so applying
+    the same writes again leaves the table unchanged."""
+    root = root or run_dir(spark, "orders-by-id")
+    table = KeyedTable(spark, root, ORDER_ROW_SCHEMA, ["id"])
+    latest = keyed.latest_by_key(batch.accepted_orders(spark, folder, cutoff, with_ts=True))
+    table.merge(latest.select(*ORDER_ROW_SCHEMA.names), order_cols=keyed.UPSERT_ORDER)
+    return table.read().select(*orders.ORDER_FIELDS, "part_id", "msg_offset")
+
+
+def trace_rows(spark: SparkSession, folder: str, cutoff=None, out: str | None = None) -> DataFrame:
+    """Number accepted orders, write their trace lines to a text sink
+    (`trace/`) and the numbered rows beside it (`rows/`); returns the rows."""
+    out = out or run_dir(spark, "trace")
+    rows = batch.trace_rows(spark, folder, cutoff).persist()
+    rows.write.mode("overwrite").parquet(f"{out}/rows")
+    rows.select(F.col("trace").alias("value")).write.mode("overwrite").text(f"{out}/trace")
+    rows.unpersist()
+    return spark.read.parquet(f"{out}/rows")
+
+
+def reject_orders(spark: SparkSession, folder: str, cutoff=None, out: str | None = None) -> DataFrame:
+    """Write every rejected order message with its reason to a quarantine
+    table and read it back."""
+    out = out or run_dir(spark, "quarantine")
+    batch.reject_orders(spark, folder, cutoff).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

@@ -19,7 +19,7 @@ CASES = {
     "filter_since": (batch.filter_since, batch.FILTER_SINCE_SQL),
     "validate_orders": (batch.validate_orders, batch.VALIDATE_ORDERS_SQL),
     "resolve_order_dates": (batch.resolve_order_dates, batch.RESOLVE_ORDER_DATES_SQL),
-    "reject_orders": (batch.reject_orders, batch.REJECT_ORDERS_SQL),
+    "reject_orders": (tables.reject_orders, batch.REJECT_ORDERS_SQL),
     "validation_funnel": (batch.validation_funnel, batch.VALIDATION_FUNNEL_SQL),
     "count_rows": (batch.count_rows, batch.COUNT_ROWS_SQL),
     "number_rows": (batch.number_rows, batch.NUMBER_ROWS_SQL),
@@ -27,8 +27,8 @@ CASES = {
     "member_order_sequence": (batch.member_order_sequence, batch.MEMBER_ORDER_SEQUENCE_SQL),
     "duplicate_order_ids": (batch.duplicate_order_ids, batch.DUPLICATE_ORDER_IDS_SQL),
     "repeated_order_lines": (batch.repeated_order_lines, batch.REPEATED_ORDER_LINES_SQL),
-    "trace_rows": (batch.trace_rows, batch.TRACE_ROWS_SQL),
-    "upsert_by_key": (batch.upsert_by_key, batch.UPSERT_BY_KEY_SQL),
+    "trace_rows": (tables.trace_rows, batch.TRACE_ROWS_SQL),
+    "upsert_by_key": (tables.upsert_by_key, batch.UPSERT_BY_KEY_SQL),
     "dedupe_replayed_messages": (batch.dedupe_replayed_messages, batch.DEDUPE_REPLAYED_MESSAGES_SQL),
     "partition_summary": (batch.partition_summary, batch.PARTITION_SUMMARY_SQL),
     "offset_gaps": (batch.offset_gaps, batch.OFFSET_GAPS_SQL),
