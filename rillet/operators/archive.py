@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from rillet.operators.orders import ORDER_FIELDS
 from rillet.sources import files
@@ -154,6 +155,7 @@ def roll_by_size(
     max_bytes: int = DEFAULT_MAX_BYTES,
     line_col: str = "line",
     block: int = ROLL_BLOCK,
+    cache: bool = True,
 ) -> DataFrame:
     """Add `segment`: greedy size-rolled segment numbers in (part_id,
     msg_offset) order. Every segment but the last totals at least
@@ -163,6 +165,9 @@ def roll_by_size(
     chunked = lines.withColumns(
         {"_blk": F.floor(F.col("msg_offset") / F.lit(block)).cast("long"), "_size": line_size(line_col)}
     )
+    if cache:
+        # Read twice (summaries, then numbering): compute the lines once.
+        chunked = chunked.persist(StorageLevel.MEMORY_AND_DISK)
     summaries = chunked.select("part_id", "_blk", "msg_offset", "_size").groupBy("part_id", "_blk").applyInPandas(
         _summarise(max_bytes), _SUMMARY
     )

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 # Offsets per block: bounds the rows any single window task must sort.
 DEFAULT_BLOCK = 1 << 16
@@ -35,6 +36,7 @@ def rank_in_blocks(
     order_cols: Sequence[str | Column],
     out: str = "rank",
     distinct_on: Sequence[str] | None = None,
+    cache: bool = True,
 ) -> DataFrame:
     """Add `out`: the 1-based position of each row within `group_cols`,
     sorted by `order_cols`.
@@ -54,6 +56,12 @@ def rank_in_blocks(
         # Rows equal in `distinct_on` are whole-row copies: a hash distinct
         # on all columns reuses the block partitioning.
         rows = rows.distinct()
+    # The rows feed both the block sizes and the numbering; keeping the
+    # shuffled rows (memory, then local disk) reads and validates the
+    # input once instead of once per branch. Lost blocks are recomputed.
+    # Callers that already hold `df` in memory pass cache=False.
+    if cache:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(_N))
     before = Window.unboundedPreceding
     if group_cols:
@@ -86,6 +94,7 @@ def number_rows(
     offset_col: str = "msg_offset",
     block: int = DEFAULT_BLOCK,
     distinct: bool = True,
+    cache: bool = True,
 ) -> DataFrame:
     """Gapless 0-based position of each row in (partition, offset) order.
 
@@ -101,6 +110,7 @@ def number_rows(
         [part_col, offset_col],
         out=out,
         distinct_on=[part_col, offset_col] if distinct else None,
+        cache=cache,
     )
     return ranked.withColumn(out, F.col(out) - 1).drop("_blk")
 

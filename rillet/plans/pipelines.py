@@ -130,14 +130,16 @@ def _monitor_sink(out: str, max_bytes: int | None, prefix: str = "test_", ext: s
             return
         prev = log.last_before(batch_id)
         base = prev["next_seq"] if prev else 0
-        numbered = numbering.number_rows(batch_df, distinct=False).withColumn("seq", F.col("seq") + F.lit(base))
+        # Hold the micro-batch once: it is read by several steps below.
+        held = batch_df.persist()
+        numbered = numbering.number_rows(held, distinct=False, cache=False).withColumn("seq", F.col("seq") + F.lit(base))
         numbered = numbered.withColumn("trace", archive.trace_line()).persist()
         n = numbered.count()
         numbered.select(*MONITOR_SCHEMA.names).write.mode("overwrite").parquet(log.batch_dir("rows", batch_id))
         numbered.select(F.col("trace").alias("value")).write.mode("overwrite").text(log.batch_dir("trace", batch_id))
         if max_bytes:
             lines = numbered.select("part_id", "msg_offset", archive.archive_line().alias("line"))
-            rolled = archive.roll_by_size(lines, max_bytes).withColumn(
+            rolled = archive.roll_by_size(lines, max_bytes, cache=False).withColumn(
                 "file_name",
                 F.format_string(f"{prefix}%06d-%06d{ext}", F.lit(batch_id), F.col("segment")),
             ).persist()
@@ -146,6 +148,7 @@ def _monitor_sink(out: str, max_bytes: int | None, prefix: str = "test_", ext: s
             rolled.unpersist()
         log.publish(batch_id, {"next_seq": base + n, "rows": n})
         numbered.unpersist()
+        held.unpersist()
 
     return sink
 
