@@ -256,22 +256,44 @@ def roll_by_clock(spark: SparkSession, folder: str, cutoff=None, interval: str =
     return archive.read_lines(spark, f"{out}/files")
 
 
-def compact(spark: SparkSession, archive_files: str, max_bytes: int = archive.DEFAULT_MAX_BYTES, prefix: str = "test_", ext: str = ".log") -> list[str]:
-    """Rewrite an archive folder's files into files filled to `max_bytes`,
-    keeping every line once and in order (files by name, lines in file
-    order). The compacted folder replaces the old one by renames."""
-    names = sorted(n for n in files.list_names(spark, archive_files) if n.startswith(prefix) and n.endswith(ext))
+def current_files(spark: SparkSession, archive_root: str) -> str:
+    """The folder holding the live files of an archive: `files/` until a
+    compaction publishes a newer generation in `_current/`."""
+    names = sorted(n for n in files.list_names(spark, f"{archive_root}/_current") if n.endswith(".json"))
+    if not names:
+        return f"{archive_root}/files"
+    return files.read_json(spark, f"{archive_root}/_current/{names[-1]}")["folder"]
+
+
+def compact(
+    spark: SparkSession,
+    archive_root: str,
+    max_bytes: int = archive.DEFAULT_MAX_BYTES,
+    prefix: str = "test_",
+    ext: str = ".log",
+) -> tuple[str, str]:
+    """Rewrite an archive's files into files filled to `max_bytes`, every
+    line once and in order (files by name, lines in file order).
+
+    The new files go to a new generation folder; publishing the pointer to
+    it is one atomic rename, so readers switch from all old files to all new
+    files at once. Returns (new folder, old folder); the caller removes the
+    old folder once no reader needs it.
+    """
+    old = current_files(spark, archive_root)
+    names = sorted(n for n in files.list_names(spark, old) if n.startswith(prefix) and n.endswith(ext))
     index = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "file_name STRING, part_id INT")
-    lines = archive.read_lines(spark, archive_files, prefix, ext).join(index, "file_name")
+    lines = archive.read_lines(spark, old, prefix, ext).join(index, "file_name")
     lines = lines.select("part_id", F.col("line_no").alias("msg_offset"), "line")
     rolled = archive.roll_by_size(lines, max_bytes)
-    staged = f"{archive_files}.compact-{int(time.time() * 1000)}"
-    written = archive.write_lines(spark, rolled, staged, prefix, ext, tag="c-", segment_col="segment")
-    retired = f"{archive_files}.retired-{int(time.time() * 1000)}"
-    files.rename(spark, archive_files, retired)
-    files.rename(spark, staged, archive_files)
-    files.delete_own(spark, retired)
-    return written
+    pointers = [n for n in files.list_names(spark, f"{archive_root}/_current") if n.endswith(".json")]
+    gen = len(pointers) + 1
+    new = f"{archive_root}/files.gen-{gen:06d}"
+    archive.write_lines(spark, rolled, new, prefix, ext, tag=f"g{gen:06d}-", segment_col="segment")
+    files.mkdirs(spark, f"{archive_root}/_current")
+    if not files.publish_json(spark, f"{archive_root}/_current/{gen:06d}.json", {"folder": new}):
+        raise RuntimeError(f"another compaction published generation {gen} first")
+    return new, old
 
 
 # key counter ----------------------------------------------------------------

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from rillet.operators import archive, counting, keyed, numbering, orders
 from rillet.plans import batch
 from rillet.session import run_dir
-from rillet.sources import topics
+from rillet.sources import files, topics
 from rillet.sources.keyed_table import KeyedTable
 
 CELL_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ("row_key", "family", "qualifier", "value")])
@@ -133,7 +133,7 @@ def archive_readback(spark: SparkSession, folder: str, cutoff=None, out: str | N
 
     out = out or run_dir(spark, "archive")
     pipelines.order_archive(spark, folder, cutoff=cutoff, archive_dir=out)
-    return archive.split_archive_lines(archive.read_lines(spark, f"{out}/files"))
+    return archive.split_archive_lines(archive.read_lines(spark, pipelines.current_files(spark, out)))
 
 
 def compact_archive(
@@ -143,10 +143,13 @@ def compact_archive(
     read the compacted files back."""
     from rillet.plans import pipelines
 
+    made_here = out is None
     out = out or run_dir(spark, "archive")
     pipelines.order_archive(spark, folder, cutoff=cutoff, archive_dir=out, max_bytes=max_bytes, batches=4)
-    pipelines.compact(spark, f"{out}/files", max_bytes)
-    return archive.read_lines(spark, f"{out}/files")
+    _, old = pipelines.compact(spark, out, max_bytes)
+    if made_here:
+        files.delete_own(spark, old)  # the short files this run wrote
+    return archive.read_lines(spark, pipelines.current_files(spark, out))
 
 
 
