@@ -493,3 +493,55 @@ SELECT part_id, msg_offset, time_bucket(INTERVAL 1 minute, msg_ts, TIMESTAMPTZ '
 def archive_lines(accepted: DataFrame) -> DataFrame:
     return accepted.select("part_id", "msg_offset", archive_line().alias("line"))
 
+
+
+# monitoring over time --------------------------------------------------------
+def rejects_by_hour(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
+    """Rejected order messages per hour of message time and reason:
+    `hour, reason, messages`. Shows when and why bad input arrives."""
+    topic = table(spark, folder, "order_topic")
+    cut = topic_start_day(topic) if cutoff is None else cutoff
+    msgs = topics.decoded(topic.select("part_id", "msg_offset", "msg_ts", "value"))
+    rejected = orders.with_reasons(msgs, cut).where(F.col("reason").isNotNull())
+    once = topics.distinct_messages(rejected.select("part_id", "msg_offset", "msg_ts", "reason"))
+    return once.groupBy(F.window("msg_ts", "1 hour").start.alias("hour"), "reason").agg(
+        F.count(F.lit(1)).alias("messages")
+    )
+
+
+REJECTS_BY_HOUR_SQL = f"""WITH {ORDERS_CTE},
+f AS (SELECT m.part_id, m.msg_offset, m.msg_ts, m.value, p.id, p.memberid, p.totalprice, d.order_day,
+        p.part_id IS NOT NULL AS six
+      FROM msgs m LEFT JOIN parsed p USING (part_id, msg_offset) LEFT JOIN dated d USING (part_id, msg_offset)),
+r AS (SELECT msg_ts,
+  CASE WHEN value IS NULL OR value = '' THEN 'empty'
+       WHEN NOT six THEN 'field_count'
+       WHEN id = '' OR memberid = '' OR totalprice = '' THEN 'missing_field'
+       WHEN order_day IS NULL THEN 'bad_date'
+       ELSE 'stale' END AS reason
+  FROM f WHERE (part_id, msg_offset) NOT IN (SELECT (part_id, msg_offset) FROM accepted))
+SELECT time_bucket(INTERVAL 1 hour, msg_ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS hour, reason, count(*) AS messages
+FROM r GROUP BY ALL"""
+
+
+def hot_members_by_day(spark: SparkSession, folder: str, cutoff=None, share: float = 0.01) -> DataFrame:
+    """Members placing at least `share` of a day's accepted orders (by
+    message day): `day, memberid, orders, day_orders, share`. The skew
+    that keyed work per member must absorb, tracked day by day."""
+    ok = accepted_orders(spark, folder, cutoff, with_ts=True).withColumn("day", F.to_date("msg_ts"))
+    per_member = ok.groupBy("day", "memberid").agg(F.count(F.lit(1)).alias("orders"))
+    per_day = ok.groupBy("day").agg(F.count(F.lit(1)).alias("day_orders"))
+    # One row per day: bounded by the calendar span of the topic.
+    return (
+        per_member.join(F.broadcast(per_day), "day")
+        .where(F.col("orders") >= F.lit(share) * F.col("day_orders"))
+        .select("day", "memberid", "orders", "day_orders", (F.col("orders") / F.col("day_orders")).alias("share"))
+    )
+
+
+HOT_MEMBERS_BY_DAY_SQL = f"""WITH {ORDERS_CTE},
+a AS (SELECT *, CAST(timezone('UTC', msg_ts) AS DATE) AS day FROM accepted),
+m AS (SELECT day, memberid, count(*) AS orders FROM a GROUP BY ALL),
+d AS (SELECT day, count(*) AS day_orders FROM a GROUP BY ALL)
+SELECT day, memberid, orders, day_orders, orders / day_orders AS share
+FROM m JOIN d USING (day) WHERE orders >= 0.01 * day_orders"""
