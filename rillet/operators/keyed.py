@@ -41,12 +41,15 @@ def latest_cells(versions: DataFrame) -> DataFrame:
 
     `cell_ts` is the newest stamp; `value` the value written with it, the
     greatest in byte order when several differ (`conflict` is then true);
-    `versions` counts distinct stamps. One shuffle, by cell.
+    `versions` counts distinct stamps.
     """
+    # Each step is a hash aggregation with map-side combining, so a cell
+    # with very many stored rows is reduced before any shuffle.
     per_ts = (
-        versions.repartition(*CELL_KEY)
+        versions.select(*CELL_KEY, "cell_ts", "value")
+        .distinct()
         .groupBy(*CELL_KEY, "cell_ts")
-        .agg(F.max("value").alias("_v"), F.count_distinct("value").alias("_nv"))
+        .agg(F.max("value").alias("_v"), F.count(F.lit(1)).alias("_nv"))
     )
     return per_ts.groupBy(*CELL_KEY).agg(
         F.max(F.struct("cell_ts", "_v", "_nv")).alias("_top"), F.count(F.lit(1)).alias("versions")

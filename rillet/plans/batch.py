@@ -44,18 +44,25 @@ def order_messages(spark: SparkSession, folder: str, cols=("part_id", "msg_offse
     return topics.decoded(table(spark, folder, "order_topic").select(*cols))
 
 
-def accepted_orders(spark: SparkSession, folder: str, cutoff=None, with_ts: bool = False) -> DataFrame:
+def accepted_orders(
+    spark: SparkSession, folder: str, cutoff=None, with_ts: bool = False, cols: list[str] | None = None
+) -> DataFrame:
     """Orders that pass validation, each message once.
 
-    Validation runs before the dedupe so the dedupe shuffle carries only
-    accepted rows; copies are whole-row equal, so the order does not matter.
+    Validation and the projection to `cols` (default: keys and the six
+    fields) run before the dedupe, so its shuffle carries only the needed
+    columns of accepted rows; copies are whole-row equal, so the order of
+    the steps does not change the result.
     """
     topic = table(spark, folder, "order_topic")
     cut = topic_start_day(topic) if cutoff is None else cutoff
     msgs = topics.decoded(topic.select("part_id", "msg_offset", "msg_ts", "value"))
     ok = orders.validate_orders(msgs, cut)
-    cols = ORDER_COLS + (["msg_ts"] if with_ts else [])
-    return topics.distinct_messages(ok.select(*cols))
+    keep = list(cols) if cols else list(ORDER_COLS)
+    keep = [*MESSAGE_KEY, *[c for c in keep if c not in MESSAGE_KEY]]
+    if with_ts and "msg_ts" not in keep:
+        keep.append("msg_ts")
+    return topics.distinct_messages(ok.select(*keep))
 
 
 def word_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,8 +175,7 @@ UNION ALL SELECT 'since_cutoff', (SELECT count(*) FROM accepted)"""
 
 # counting over accepted orders ---------------------------------------------
 def count_rows(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
-    ok = accepted_orders(spark, folder, cutoff).select(*MESSAGE_KEY)
-    return counting.count_rows(ok)
+    return counting.count_rows(accepted_orders(spark, folder, cutoff, cols=MESSAGE_KEY))
 
 
 COUNT_ROWS_SQL = f"WITH {ORDERS_CTE} SELECT count(*) AS count FROM accepted"
@@ -190,8 +196,7 @@ NUMBER_ROWS_SQL = (
 
 
 def orders_per_member(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
-    ok = accepted_orders(spark, folder, cutoff).select(*MESSAGE_KEY, "memberid")
-    return counting.orders_per_member(ok)
+    return counting.orders_per_member(accepted_orders(spark, folder, cutoff, cols=["memberid"]))
 
 
 ORDERS_PER_MEMBER_SQL = f"WITH {ORDERS_CTE} SELECT memberid, count(*) AS orders FROM accepted GROUP BY memberid"
@@ -212,8 +217,7 @@ MEMBER_ORDER_SEQUENCE_SQL = (
 
 
 def duplicate_order_ids(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
-    ok = accepted_orders(spark, folder, cutoff).select(*MESSAGE_KEY, "id", "memberid")
-    return counting.duplicate_order_ids(ok)
+    return counting.duplicate_order_ids(accepted_orders(spark, folder, cutoff, cols=["id", "memberid"]))
 
 
 DUPLICATE_ORDER_IDS_SQL = (
@@ -528,7 +532,7 @@ def hot_members_by_day(spark: SparkSession, folder: str, cutoff=None, share: flo
     """Members placing at least `share` of a day's accepted orders (by
     message day): `day, memberid, orders, day_orders, share`. The skew
     that keyed work per member must absorb, tracked day by day."""
-    ok = accepted_orders(spark, folder, cutoff, with_ts=True).withColumn("day", F.to_date("msg_ts"))
+    ok = accepted_orders(spark, folder, cutoff, with_ts=True, cols=["memberid"]).withColumn("day", F.to_date("msg_ts"))
     per_member = ok.groupBy("day", "memberid").agg(F.count(F.lit(1)).alias("orders"))
     per_day = ok.groupBy("day").agg(F.count(F.lit(1)).alias("day_orders"))
     # One row per day: bounded by the calendar span of the topic.
