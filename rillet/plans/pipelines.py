@@ -62,6 +62,7 @@ def land_backlog(spark: SparkSession, topic_df: DataFrame, folder: str, rows_per
     `rows_per_file` rows, in (part_id, msg_offset) order, and give them
     rising modification times so a file stream reads them in that order.
     Returns the file names in read order."""
+    before = files.mtimes(spark, folder)
     (
         topic_df.repartitionByRange("part_id", "msg_offset")
         .sortWithinPartitions("part_id", "msg_offset")
@@ -69,7 +70,11 @@ def land_backlog(spark: SparkSession, topic_df: DataFrame, folder: str, rows_per
         .mode("append")
         .parquet(folder)
     )
-    names = [n for n in files.list_names(spark, folder) if n.startswith("part-") and n.endswith(".parquet")]
+    names = [
+        n
+        for n in files.list_names(spark, folder)
+        if n not in before and n.startswith("part-") and n.endswith(".parquet")
+    ]
 
     def order(n: str) -> tuple[int, int]:
         task = int(n.split("-")[1])
@@ -77,11 +82,11 @@ def land_backlog(spark: SparkSession, topic_df: DataFrame, folder: str, rows_per
         return task, int(chunk) if chunk.isdigit() else 0
 
     names.sort(key=order)
-    now = int(time.time() * 1000)
-    known = [n for n in names if files.exists(spark, f"{folder}/{n}")]
-    for i, n in enumerate(known):
-        files.set_mtime(spark, f"{folder}/{n}", now - (len(known) - i) * 1000)
-    return known
+    # Newer than anything landed before, one second apart, in range order.
+    now = max([int(time.time() * 1000), *[t + 1000 for t in before.values()]])
+    for i, n in enumerate(names):
+        files.set_mtime(spark, f"{folder}/{n}", now + i * 1000)
+    return names
 
 
 def recorded_stream(

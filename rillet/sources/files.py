@@ -96,3 +96,11 @@ def read_json(spark: SparkSession, path: str) -> dict:
 def set_mtime(spark: SparkSession, path: str, millis: int) -> None:
     fs, p = _jvm_path(spark, path)
     fs.setTimes(p, int(millis), -1)
+
+
+def mtimes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Modification times (ms) of the files directly inside `folder`."""
+    fs, p = _jvm_path(spark, folder)
+    if not fs.exists(p):
+        return {}
+    return {str(s.getPath().getName()): int(s.getModificationTime()) for s in fs.listStatus(p) if s.isFile()}
