@@ -26,6 +26,7 @@ ORDER_COLS = ["part_id", "msg_offset", *orders.ORDER_FIELDS]
 
 # inputs ------------------------------------------------------------------
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A recorded table of the folder; topics get the envelope schema."""
     if name in ("order_topic", "word_topic"):
         return topics.load_topic(spark, f"{folder}/{name}.parquet")
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -73,6 +74,7 @@ def word_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 # order validation ----------------------------------------------------------
 def parse_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order messages split into six fields: `part_id, msg_offset` and the field texts."""
     msgs = order_messages(spark, folder, ("part_id", "msg_offset", "value"))
     return topics.distinct_messages(orders.parse_orders(msgs).select(*ORDER_COLS))
 
@@ -81,6 +83,7 @@ PARSE_ORDERS_SQL = f"WITH {ORDERS_CTE} SELECT part_id, msg_offset, id, memberid,
 
 
 def require_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed orders whose id, memberid and totalprice are non-empty."""
     msgs = order_messages(spark, folder, ("part_id", "msg_offset", "value"))
     return topics.distinct_messages(orders.require_fields(orders.parse_orders(msgs)).select(*ORDER_COLS))
 
@@ -92,6 +95,7 @@ REQUIRE_FIELDS_SQL = (
 
 
 def filter_since(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
+    """Parsed orders whose lenient creation day is on or after the cutoff."""
     topic = table(spark, folder, "order_topic")
     cut = topic_start_day(topic) if cutoff is None else cutoff
     msgs = topics.decoded(topic.select("part_id", "msg_offset", "value"))
@@ -105,6 +109,7 @@ FILTER_SINCE_SQL = (
 
 
 def validate_orders(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
+    """Accepted orders: parsed, required fields present, dated on or after the cutoff."""
     return accepted_orders(spark, folder, cutoff)
 
 
@@ -114,6 +119,7 @@ VALIDATE_ORDERS_SQL = (
 
 
 def resolve_order_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed orders with the day their createdate resolves to (`order_day`, NULL if none)."""
     msgs = order_messages(spark, folder, ("part_id", "msg_offset", "value"))
     parsed = orders.parse_orders(msgs).select("part_id", "msg_offset", "createdate")
     return orders.resolve_order_dates(topics.distinct_messages(parsed))
@@ -123,6 +129,7 @@ RESOLVE_ORDER_DATES_SQL = f"WITH {ORDERS_CTE} SELECT part_id, msg_offset, create
 
 
 def reject_orders(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
+    """Rejected order messages with the first check each failed (`reason`) and the text."""
     topic = table(spark, folder, "order_topic")
     cut = topic_start_day(topic) if cutoff is None else cutoff
     msgs = topics.decoded(topic.select("part_id", "msg_offset", "value"))
@@ -142,6 +149,7 @@ FROM f WHERE (part_id, msg_offset) NOT IN (SELECT (part_id, msg_offset) FROM acc
 
 
 def validation_funnel(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
+    """Distinct messages left after each validation stage: `stage, remaining`."""
     topic = table(spark, folder, "order_topic")
     cut = topic_start_day(topic) if cutoff is None else cutoff
     msgs = topics.decoded(topic.select("part_id", "msg_offset", "value"))
@@ -175,6 +183,7 @@ UNION ALL SELECT 'since_cutoff', (SELECT count(*) FROM accepted)"""
 
 # counting over accepted orders ---------------------------------------------
 def count_rows(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
+    """Number of accepted orders: one row, `count`."""
     return counting.count_rows(accepted_orders(spark, folder, cutoff, cols=MESSAGE_KEY))
 
 
@@ -182,6 +191,7 @@ COUNT_ROWS_SQL = f"WITH {ORDERS_CTE} SELECT count(*) AS count FROM accepted"
 
 
 def number_rows(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
+    """Gapless 0-based `seq` of accepted orders in (part_id, msg_offset) order."""
     topic = table(spark, folder, "order_topic")
     cut = topic_start_day(topic) if cutoff is None else cutoff
     msgs = topics.decoded(topic.select("part_id", "msg_offset", "value"))
@@ -196,6 +206,7 @@ NUMBER_ROWS_SQL = (
 
 
 def orders_per_member(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
+    """Accepted orders per exact memberid text, exposing the hot member."""
     return counting.orders_per_member(accepted_orders(spark, folder, cutoff, cols=["memberid"]))
 
 
@@ -203,6 +214,7 @@ ORDERS_PER_MEMBER_SQL = f"WITH {ORDERS_CTE} SELECT memberid, count(*) AS orders
 
 
 def member_order_sequence(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
+    """Each member's accepted orders numbered 1, 2, 3 by message time."""
     topic = table(spark, folder, "order_topic")
     cut = topic_start_day(topic) if cutoff is None else cutoff
     msgs = topics.decoded(topic.select("part_id", "msg_offset", "msg_ts", "value"))
@@ -217,6 +229,7 @@ MEMBER_ORDER_SEQUENCE_SQL = (
 
 
 def duplicate_order_ids(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
+    """Order ids carried by two or more accepted orders, with distinct members."""
     return counting.duplicate_order_ids(accepted_orders(spark, folder, cutoff, cols=["id", "memberid"]))
 
 
@@ -227,6 +240,7 @@ DUPLICATE_ORDER_IDS_SQL = (
 
 
 def approx_distinct_members(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
+    """HyperLogLog estimate of distinct members among accepted orders."""
     topic = table(spark, folder, "order_topic")
     cut = topic_start_day(topic) if cutoff is None else cutoff
     msgs = topics.decoded(topic.select("part_id", "msg_offset", "value"))
@@ -235,6 +249,7 @@ def approx_distinct_members(spark: SparkSession, folder: str, cutoff=None) -> Da
 
 
 def repeated_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact order-topic texts sent in two or more distinct messages."""
     t = table(spark, folder, "order_topic").select("part_id", "msg_offset", "value")
     return counting.repeated_values(topics.decoded(topics.distinct_messages(t)))
 
@@ -245,6 +260,7 @@ REPEATED_ORDER_LINES_SQL = (
 
 
 def trace_rows(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
+    """Accepted orders numbered by (part_id, msg_offset) with their audit trace line."""
     topic = table(spark, folder, "order_topic")
     cut = topic_start_day(topic) if cutoff is None else cutoff
     msgs = topics.decoded(topic.select("part_id", "msg_offset", "value"))
@@ -259,6 +275,7 @@ SELECT part_id, msg_offset, seq, {TRACE} AS trace FROM n"""
 
 
 def upsert_by_key(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
+    """Latest accepted order per id by (msg_ts, part_id, msg_offset), computed in one pass."""
     ok = accepted_orders(spark, folder, cutoff, with_ts=True)
     return keyed.latest_by_key(ok).select(*orders.ORDER_FIELDS, "part_id", "msg_offset")
 
@@ -272,6 +289,7 @@ FROM (SELECT id, arg_max({{'memberid': memberid, 'totalprice': totalprice, 'prep
 
 # topic health ----------------------------------------------------------------
 def dedupe_replayed_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per (part_id, msg_offset) of the order topic, columns unchanged."""
     return topics.distinct_messages(table(spark, folder, "order_topic"))
 
 
@@ -282,6 +300,7 @@ DEDUPE_REPLAYED_MESSAGES_SQL = (
 
 
 def partition_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic and partition: messages, copies, offset and time ranges, missing offsets."""
     a = topic_stats.partition_summary(table(spark, folder, "order_topic"), "order_topic")
     b = topic_stats.partition_summary(table(spark, folder, "word_topic"), "word_topic")
     return a.unionByName(b)
@@ -300,6 +319,7 @@ PARTITION_SUMMARY_SQL = f"{_summary_sql('order_topic')} UNION ALL {_summary_sql(
 
 
 def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every run of missing offsets inside each order-topic partition."""
     return topic_stats.offset_gaps(table(spark, folder, "order_topic"))
 
 
@@ -310,6 +330,7 @@ FROM n WHERE nxt > msg_offset + 1"""
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """For each saved consumer position: partition end and unread messages."""
     return topic_stats.consumer_lag(
         table(spark, folder, "consumer_offsets"),
         {"order_topic": table(spark, folder, "order_topic"), "word_topic": table(spark, folder, "word_topic")},
@@ -327,6 +348,7 @@ FROM c"""
 
 
 def read_topic(spark: SparkSession, folder: str, group: str = "order-monitor") -> DataFrame:
+    """Order messages from a group's committed positions, decoded, each once."""
     return topics.read_topic(
         table(spark, folder, "order_topic"), table(spark, folder, "consumer_offsets"), group, "order_topic"
     )
@@ -341,6 +363,7 @@ WHERE p.committed_offset IS NULL OR m.msg_offset >= p.committed_offset"""
 
 
 def tail_topic(spark: SparkSession, folder: str, group: str = "key-counter") -> DataFrame:
+    """Word messages from the positions recorded when a group started, decoded, each once."""
     return topics.tail_topic(
         table(spark, folder, "word_topic"), table(spark, folder, "consumer_offsets"), group, "word_topic"
     )
@@ -356,6 +379,7 @@ WHERE p.start_offset IS NULL OR m.msg_offset >= p.start_offset"""
 
 # word counts -------------------------------------------------------------------
 def count_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages per exact decoded value of the word topic: `word, count`."""
     return counting.count_by_key(word_messages(spark, folder))
 
 
@@ -363,6 +387,7 @@ COUNT_BY_KEY_SQL = f"WITH {WORDS_CTE} SELECT value AS word, count(*) AS count FR
 
 
 def running_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Each word message's 1-based occurrence number within its exact value."""
     t = table(spark, folder, "word_topic").select("part_id", "msg_offset", "value")
     ranked = numbering.running_count(topics.decoded(t), "value")
     return ranked.select("part_id", "msg_offset", F.col("value").alias("word"), "count")
@@ -375,6 +400,7 @@ RUNNING_COUNT_SQL = (
 
 
 def heavy_hitter_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Values making up at least 1 percent of word messages, with counts and shares."""
     return sketches.heavy_hitters(word_messages(spark, folder))
 
 
@@ -384,16 +410,19 @@ WHERE count >= 0.01 * (SELECT count(*) FROM wmsgs)"""
 
 
 def approx_distinct_values(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of distinct decoded values of the word topic."""
     t = table(spark, folder, "word_topic").select("value")
     return sketches.approx_distinct(topics.decoded(t), "value", "distinct_values")
 
 
 def approx_value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count-min estimates of per-value counts of the word topic (never under)."""
     return sketches.approx_key_counts(word_messages(spark, folder))
 
 
 # keyed cells -------------------------------------------------------------------
 def to_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-value counts of the word topic laid out as `cf:words` and `cf:counts` cells."""
     return keyed.to_cells(counting.count_by_key(word_messages(spark, folder)))
 
 
@@ -403,6 +432,7 @@ UNION ALL SELECT word, 'cf', 'counts', CAST(n AS VARCHAR) FROM c"""
 
 
 def latest_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest version of each cell of the stored cell dump, flagging same-stamp conflicts."""
     return keyed.latest_cells(table(spark, folder, "word_cells"))
 
 
@@ -422,6 +452,7 @@ LATEST_CELLS_SQL = f"WITH {_LATEST_CELLS_CTE} SELECT * FROM latest"
 
 
 def cells_to_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest cells turned back into one `words`/`counts` row per row key."""
     return keyed.cells_to_counts(keyed.latest_cells(table(spark, folder, "word_cells")))
 
 
@@ -436,6 +467,7 @@ CELLS_TO_COUNTS_SQL = f"WITH {_CELLS_TO_COUNTS_CTE} SELECT * FROM counted"
 
 
 def increment_stored_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored counts plus the word topic's counts per row key."""
     stored = keyed.cells_to_counts(keyed.latest_cells(table(spark, folder, "word_cells")))
     added = counting.count_by_key(word_messages(spark, folder))
     return keyed.increment_counts(stored.select("row_key", "count"), added)
@@ -449,6 +481,7 @@ SELECT row_key, stored, added, stored + added AS total FROM j"""
 
 
 def merge_counts_into_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored cells with the word topic's counts upserted (see plans.tables)."""
     from rillet.plans import tables
 
     return tables.merge_counts_into_cells(spark, folder)
@@ -465,6 +498,7 @@ UNION ALL SELECT * FROM w"""
 
 # producer side -----------------------------------------------------------------
 def encode_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Producer rows as keyed tab-separated messages: `msg_key, value`."""
     return orders.encode_orders(table(spark, folder, "order_source"))
 
 
@@ -484,6 +518,7 @@ ARCHIVE_LINES_SQL = f"WITH {ORDERS_CTE} SELECT part_id, msg_offset, {LINE} AS li
 
 
 def roll_by_time(spark: SparkSession, folder: str, cutoff=None, interval: str = "1 minute") -> DataFrame:
+    """Accepted archive lines with the start of their interval of message time (see plans.tables)."""
     from rillet.plans import tables
 
     return tables.roll_by_time(spark, folder, cutoff, interval)
@@ -495,6 +530,7 @@ SELECT part_id, msg_offset, time_bucket(INTERVAL 1 minute, msg_ts, TIMESTAMPTZ '
 
 
 def archive_lines(accepted: DataFrame) -> DataFrame:
+    """Accepted orders as archive lines: `part_id, msg_offset, line`."""
     return accepted.select("part_id", "msg_offset", archive_line().alias("line"))
 
 
