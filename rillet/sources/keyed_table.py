@@ -27,12 +27,23 @@ _B = "bucket"
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key_cols: Sequence[str], buckets: int = BUCKETS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        key_cols: Sequence[str],
+        buckets: int | None = None,
+    ):
+        """`buckets` is fixed when the table is first written and then read
+        from its manifest; by default it follows the cluster's parallelism
+        so a merge rewrites a small share of a large table."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.key_cols = list(key_cols)
-        self.buckets = buckets
+        stored = self.current().get("n_buckets")
+        self.buckets = int(stored or buckets or max(BUCKETS, 4 * spark.sparkContext.defaultParallelism))
 
     # manifests -------------------------------------------------------------
     def _manifest_dir(self) -> str:
@@ -76,7 +87,14 @@ class KeyedTable:
             if batch_id <= cur["batch_id"]:
                 return False
         cols = [f.name for f in self.schema.fields]
-        w = writes.select(*cols).withColumn(_B, self._bucket())
+        # Held while it is read twice: for the touched buckets, then merged.
+        w = writes.select(*cols).withColumn(_B, self._bucket()).persist()
+        try:
+            return self._merge(w, cur, order_cols, batch_id, query_id)
+        finally:
+            w.unpersist()
+
+    def _merge(self, w: DataFrame, cur: dict, order_cols, batch_id, query_id) -> bool:
         # At most `buckets` values: the list of buckets this merge rewrites.
         touched = sorted(r[0] for r in w.select(_B).distinct().collect())
         if not touched:
@@ -104,7 +122,13 @@ class KeyedTable:
         return files.publish_json(
             self.spark,
             f"{self._manifest_dir()}/{version:012d}.json",
-            {"version": version, "buckets": buckets, "batch_id": batch_id, "query_id": query_id},
+            {
+                "version": version,
+                "buckets": buckets,
+                "n_buckets": self.buckets,
+                "batch_id": batch_id,
+                "query_id": query_id,
+            },
         )
 
     def _latest(self, df: DataFrame, order_cols: Sequence[str]) -> DataFrame:
