@@ -359,6 +359,44 @@ def key_count_resume(spark: SparkSession, folder: str, out: str | None = None) -
     return keyed.cells_as_table(table.read())
 
 
+# reading topics as streams ---------------------------------------------------
+READ_SCHEMA = T.StructType(
+    [
+        T.StructField("part_id", T.IntegerType()),
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("msg_ts", T.TimestampType()),
+        T.StructField("value", T.StringType()),
+    ]
+)
+
+
+def _read_stream(spark: SparkSession, folder: str, name: str, group: str, position: str, out: str) -> DataFrame:
+    stream = recorded_stream(spark, folder, name).select("part_id", "msg_offset", "msg_ts", "value")
+    positions = topics.consumer_positions(batch.table(spark, folder, "consumer_offsets"), group, name)
+    # One row per partition of the topic: bounded, broadcast to the stream.
+    pos = F.broadcast(positions.select("part_id", F.col(position).alias("_from")))
+    started = stream.join(pos, "part_id", "left").where(
+        F.col("_from").isNull() | (F.col("msg_offset") >= F.col("_from"))
+    ).drop("_from")
+    text = topics.decoded(distinct_stream(started))
+    _run(text, f"{out}/_checkpoint", fmt="parquet", path=f"{out}/data")
+    return spark.read.schema(READ_SCHEMA).parquet(f"{out}/data")
+
+
+def read_topic(spark: SparkSession, folder: str, group: str = "order-monitor", out: str | None = None) -> DataFrame:
+    """Read the order topic as a stream from `group`'s committed positions
+    (oldest message where there is none). The stream's checkpoint saves the
+    positions it reached, so running it again resumes after them."""
+    return _read_stream(spark, folder, "order_topic", group, "committed_offset", out or run_dir(spark, "read-topic"))
+
+
+def tail_topic(spark: SparkSession, folder: str, group: str = "key-counter", out: str | None = None) -> DataFrame:
+    """Read the word topic as a new stream from where each partition ended
+    when `group` started, ignoring its commits; each run starts a fresh
+    checkpoint unless `out` names an earlier one."""
+    return _read_stream(spark, folder, "word_topic", group, "start_offset", out or run_dir(spark, "tail-topic"))
+
+
 # smaller streams ------------------------------------------------------------
 def stream_dedupe_messages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = out or run_dir(spark, "dedupe")

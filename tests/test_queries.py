@@ -33,8 +33,10 @@ CASES = {
     "partition_summary": (batch.partition_summary, batch.PARTITION_SUMMARY_SQL),
     "offset_gaps": (batch.offset_gaps, batch.OFFSET_GAPS_SQL),
     "consumer_lag": (batch.consumer_lag, batch.CONSUMER_LAG_SQL),
-    "read_topic": (batch.read_topic, batch.READ_TOPIC_SQL),
-    "tail_topic": (batch.tail_topic, batch.TAIL_TOPIC_SQL),
+    "read_topic": (pipelines.read_topic, batch.READ_TOPIC_SQL),
+    "read_topic_batch": (batch.read_topic, batch.READ_TOPIC_SQL),
+    "tail_topic": (pipelines.tail_topic, batch.TAIL_TOPIC_SQL),
+    "tail_topic_batch": (batch.tail_topic, batch.TAIL_TOPIC_SQL),
     "count_by_key": (batch.count_by_key, batch.COUNT_BY_KEY_SQL),
     "running_count": (batch.running_count, batch.RUNNING_COUNT_SQL),
     "heavy_hitter_values": (batch.heavy_hitter_values, batch.HEAVY_HITTER_VALUES_SQL),
