@@ -208,6 +208,16 @@ def roll_by_time(df: DataFrame, interval: str = "1 minute", time_col: str = "msg
 
 
 # files -------------------------------------------------------------------------
+def by_file(df: DataFrame, col: str) -> DataFrame:
+    """Rows of each `col` value in one task, with as many tasks as the
+    session's shuffle parallelism. A plain `repartition(col)` may be
+    coalesced into very few tasks for small inputs, which then write
+    thousands of per-segment files one after another."""
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(n, col)
+
+
 def write_lines(
     spark: SparkSession,
     lines: DataFrame,
@@ -229,7 +239,7 @@ def write_lines(
     if segment_col:
         order = [c for c in ("part_id", "msg_offset") if c in lines.columns]
         (
-            lines.repartition(segment_col)
+            by_file(lines, segment_col)
             .sortWithinPartitions(segment_col, *order)
             .select(F.col(segment_col), F.col(line_col).alias("value"))
             .write.partitionBy(segment_col)
