@@ -186,3 +186,34 @@ def tail_topic(
 def key_partition(key: Column, n: int) -> Column:
     """Partition of a keyed record among n: depends on the key only."""
     return F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
+
+
+def kafka_records(messages: DataFrame) -> DataFrame:
+    """Keyed text messages (`msg_key`, `value`) as Kafka sink columns."""
+    return messages.select(F.col("msg_key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
+
+def publish_kafka(messages: DataFrame, servers: str, topic: str) -> None:
+    """Publish a batch of keyed text messages to Kafka, acknowledged by all
+    in-sync replicas (needs the spark-sql-kafka package)."""
+    (
+        kafka_records(messages)
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("kafka.acks", "all")
+        .option("topic", topic)
+        .save()
+    )
+
+
+def publish_kafka_stream(messages: DataFrame, servers: str, topic: str, checkpoint: str):
+    """Publish a stream of keyed text messages to Kafka with `acks=all`."""
+    return (
+        kafka_records(messages)
+        .writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("kafka.acks", "all")
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+        .start()
+    )
