@@ -28,10 +28,9 @@ def lenient_date(c: Column | str) -> Column:
 
 
 def to_cutoff(cutoff: str | dt.date | dt.datetime | Column | None) -> Column:
-    """A cutoff day as a DATE column; None means the current date of the
-    session time zone (pin spark.sql.session.timeZone to UTC for UTC days)."""
+    """A cutoff day as a DATE column; None means the current UTC date."""
     if cutoff is None:
-        return F.current_date()
+        return utc_day(F.current_timestamp())
     if isinstance(cutoff, Column):
         return cutoff.cast("date")
     if isinstance(cutoff, dt.datetime):
@@ -45,3 +44,9 @@ def day_of(ts: Column | str) -> Column:
     """Calendar day of a timestamp in the session time zone."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.to_date(ts)
+
+
+def utc_day(ts: Column | str) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.functions.dates import utc_day
 from rillet.operators import counting, keyed, numbering, orders, sketches, topic_stats
 from rillet.operators.archive import archive_line, trace_line
 from rillet.plans.sql import LINE, ORDERS_CTE, TRACE, WORDS_CTE, decode_sql, start_day_sql
@@ -34,9 +35,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def topic_start_day(topic_df: DataFrame) -> Column:
     """UTC day of the earliest message, as a scalar subquery."""
-    first = topic_df.agg(F.min("msg_ts").alias("t")).select(
-        F.to_date(F.to_utc_timestamp("t", F.current_timezone()))
-    )
+    first = topic_df.agg(F.min("msg_ts").alias("t")).select(utc_day("t"))
     return first.scalar()
 
 
@@ -566,9 +565,9 @@ FROM r GROUP BY ALL"""
 
 def hot_members_by_day(spark: SparkSession, folder: str, cutoff=None, share: float = 0.01) -> DataFrame:
     """Members placing at least `share` of a day's accepted orders (by
-    message day): `day, memberid, orders, day_orders, share`. The skew
+    UTC message day): `day, memberid, orders, day_orders, share`. The skew
     that keyed work per member must absorb, tracked day by day."""
-    ok = accepted_orders(spark, folder, cutoff, with_ts=True, cols=["memberid"]).withColumn("day", F.to_date("msg_ts"))
+    ok = accepted_orders(spark, folder, cutoff, with_ts=True, cols=["memberid"]).withColumn("day", utc_day("msg_ts"))
     per_member = ok.groupBy("day", "memberid").agg(F.count(F.lit(1)).alias("orders"))
     per_day = ok.groupBy("day").agg(F.count(F.lit(1)).alias("day_orders"))
     # One row per day: bounded by the calendar span of the topic.

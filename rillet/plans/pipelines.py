@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rillet.functions.dates import utc_day
 from rillet.operators import archive, counting, keyed, numbering, orders
 from rillet.plans import batch
 from rillet.session import run_dir
@@ -105,8 +106,7 @@ def recorded_stream(
 def start_day(spark: SparkSession, folder: str, name: str = "order_topic") -> dt.date:
     """UTC day of the first message of a recorded topic (fixed for a run)."""
     t = batch.table(spark, folder, name).agg(F.min("msg_ts").alias("t"))
-    ts = t.select(F.to_date(F.to_utc_timestamp("t", F.current_timezone()))).first()[0]
-    return ts
+    return t.select(utc_day("t")).first()[0]
 
 
 def _run(sdf: DataFrame, checkpoint: str, sink=None, fmt: str | None = None, path: str | None = None, mode: str = "append"):
@@ -519,7 +519,7 @@ def stream_roll_by_time(
         (
             archive.by_file(rows, "segment_start")
             .sortWithinPartitions("segment_start", "part_id", "msg_offset")
-            .select(F.date_format("segment_start", "yyyyMMdd'T'HHmmss").alias("segment"), F.col("line").alias("value"))
+            .select(orders.utc_text("segment_start", "yyyyMMdd'T'HHmmss").alias("segment"), F.col("line").alias("value"))
             .write.partitionBy("segment")
             .mode("overwrite")
             .text(log.batch_dir("files", batch_id))

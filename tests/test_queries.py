@@ -99,3 +99,27 @@ def test_job_matches_sql(spark, tables_dir, duck, name):
     want = duck.execute(sql).df()
     want.columns = list(got.columns)
     assert _norm(got) == _norm(want)
+
+
+ZONE_CASES = ["validate_orders", "hot_members_by_day", "rejects_by_hour", "encode_orders", "member_order_sequence"]
+
+
+@pytest.mark.parametrize("name", ZONE_CASES)
+def test_results_do_not_depend_on_session_zone(spark, data_dir, name):
+    folder = os.path.join(data_dir, "sf0.001")
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    job, sql = CASES[name]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        df = job(spark, folder)
+        # collect() gives timestamps in the Python process zone (UTC here),
+        # unlike toPandas(), which uses the session zone.
+        got = pd.DataFrame.from_records([tuple(r) for r in df.collect()], columns=df.columns)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    want = con.execute(sql).df()
+    want.columns = list(got.columns)
+    assert _norm(got) == _norm(want)
