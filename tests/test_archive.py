@@ -13,7 +13,7 @@ def greedy_segments(sizes, max_bytes):
     return out
 
 
-def test_fixture_seven_lines(spark):
+def test_seven_equal_lines(spark):
     line = "3343434|4|4|5|4|2015-05-19 13:33:20"
     df = spark.createDataFrame([(0, i, line) for i in range(7)], "part_id INT, msg_offset LONG, line STRING")
     got = [r.segment for r in archive.roll_by_size(df, 100).orderBy("msg_offset").collect()]

@@ -10,7 +10,7 @@ CELLS = T.StructType([T.StructField(c, T.StringType()) for c in ("row_key", "fam
 
 def test_last_write_wins(spark, scratch):
     t = KeyedTable(spark, f"{scratch}/t", CELLS, keyed.CELL_KEY, buckets=4)
-    for v in ["I", "like", "Storm", "!!!"]:
+    for v in ["I", "like", "streams", "!!!"]:
         t.merge(spark.createDataFrame([("myRowKey", "cf", "word", v)], CELLS))
     for v in ["9", "10"]:
         t.merge(spark.createDataFrame([("n", "cf", "counts", v)], CELLS))

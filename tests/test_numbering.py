@@ -45,7 +45,7 @@ def test_numbering_independent_of_partitions(spark):
     assert a == b
 
 
-def test_rank_in_blocks_fixture(spark):
+def test_small_word_sequence(spark):
     # July, "by ", July, july, by, July -> occurrences 1, 1, 2, 1, 1, 3
     words = ["July", "by ", "July", "july", "by", "July"]
     df = spark.createDataFrame([(0, i, w) for i, w in enumerate(words)], "part_id INT, msg_offset LONG, value STRING")
