@@ -15,6 +15,7 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 # Relative standard deviation of the distinct-count sketch: 1 percent keeps
 # a 5 percent error bound at five standard deviations (16k registers).
@@ -58,6 +59,8 @@ def approx_key_counts(
     themselves are listed once each to report them.
     """
     depth, width = count_min_shape(eps, delta)
+    # The input is read twice (sketch, key list): compute it once.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     sketch = count_min_sketch(df, key_col, eps, delta)
     keys = df.where(F.col(key_col).isNotNull()).select(F.col(key_col).alias("_key")).distinct()
     probes = keys.select("_key", F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("_row")).withColumn(

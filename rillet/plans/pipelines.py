@@ -183,6 +183,7 @@ def order_monitor(
 
 
 def stream_number_rows(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
+    """Gapless numbers of accepted orders over the order stream."""
     return order_monitor(spark, folder, cutoff).select("part_id", "msg_offset", "seq")
 
 
@@ -399,12 +400,15 @@ def tail_topic(spark: SparkSession, folder: str, group: str = "key-counter", out
 
 # smaller streams ------------------------------------------------------------
 def stream_dedupe_messages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Each (part_id, msg_offset) of the order stream passed once for all time."""
     out = out or run_dir(spark, "dedupe")
     _run(distinct_stream(recorded_stream(spark, folder, "order_topic")), f"{out}/_checkpoint", fmt="parquet", path=f"{out}/data")
     return spark.read.schema(topics.ENVELOPE).parquet(f"{out}/data")
 
 
 def stream_running_count(spark: SparkSession, folder: str, out: str | None = None, rows_per_batch: int | None = None) -> DataFrame:
+    """Each word message's running occurrence number within its exact
+    value, kept in checkpointed state across micro-batches and restarts."""
     out = out or run_dir(spark, "running-count")
     stream = recorded_stream(spark, folder, "word_topic", rows_per_batch, f"{out}/_landed")
     msgs = topics.decoded(distinct_stream(stream.select("part_id", "msg_offset", "value")))

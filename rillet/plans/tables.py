@@ -37,6 +37,7 @@ def accepted_lines(spark: SparkSession, folder: str, cutoff=None, with_ts: bool
 
 
 def roll_by_size(spark: SparkSession, folder: str, cutoff=None, max_bytes: int = archive.DEFAULT_MAX_BYTES) -> DataFrame:
+    """Accepted archive lines with their greedy size-rolled segment number."""
     rolled = archive.roll_by_size(accepted_lines(spark, folder, cutoff), max_bytes)
     return rolled.select("part_id", "msg_offset", "segment", "line")
 
