@@ -435,7 +435,7 @@ def latest_cells(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.latest_cells(table(spark, folder, "word_cells"))
 
 
-_LATEST_CELLS_CTE = """l AS (
+LATEST_CELLS_CTE = """l AS (
   SELECT row_key, family, qualifier, max(cell_ts) AS cell_ts, count(DISTINCT cell_ts) AS versions FROM word_cells
   GROUP BY ALL),
 latest AS (
@@ -447,7 +447,7 @@ latest AS (
     l.versions
   FROM l)"""
 
-LATEST_CELLS_SQL = f"WITH {_LATEST_CELLS_CTE} SELECT * FROM latest"
+LATEST_CELLS_SQL = f"WITH {LATEST_CELLS_CTE} SELECT * FROM latest"
 
 
 def cells_to_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -455,7 +455,7 @@ def cells_to_counts(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.cells_to_counts(keyed.latest_cells(table(spark, folder, "word_cells")))
 
 
-_CELLS_TO_COUNTS_CTE = f"""{_LATEST_CELLS_CTE},
+_CELLS_TO_COUNTS_CTE = f"""{LATEST_CELLS_CTE},
 ct AS (SELECT row_key, max(CASE WHEN qualifier = 'words' THEN value END) AS words,
          max(CASE WHEN qualifier = 'counts' THEN value END) AS counts_text
        FROM latest WHERE family = 'cf' AND qualifier IN ('words', 'counts') GROUP BY row_key),
@@ -479,21 +479,6 @@ j AS (SELECT coalesce(c.row_key, a.row_key) AS row_key, coalesce(c.count, 0) AS
 SELECT row_key, stored, added, stored + added AS total FROM j"""
 
 
-def merge_counts_into_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored cells with the word topic's counts upserted (see plans.tables)."""
-    from rillet.plans import tables
-
-    return tables.merge_counts_into_cells(spark, folder)
-
-
-MERGE_COUNTS_INTO_CELLS_SQL = f"""WITH {_LATEST_CELLS_CTE}, {WORDS_CTE},
-c AS (SELECT value AS word, count(*) AS n FROM wmsgs WHERE value <> '' GROUP BY value),
-w AS (SELECT word AS row_key, 'cf' AS family, 'words' AS qualifier, word AS value FROM c
-      UNION ALL SELECT word, 'cf', 'counts', CAST(n AS VARCHAR) FROM c)
-SELECT row_key, family, qualifier, value FROM latest
-WHERE (row_key, family, qualifier) NOT IN (SELECT (row_key, family, qualifier) FROM w)
-UNION ALL SELECT * FROM w"""
-
 
 # producer side -----------------------------------------------------------------
 def encode_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -501,7 +486,7 @@ def encode_orders(spark: SparkSession, folder: str) -> DataFrame:
     return orders.encode_orders(table(spark, folder, "order_source"))
 
 
-def _source_text_sql(sep: str) -> str:
+def source_text_sql(sep: str) -> str:
     return (
         f"concat_ws({sep}, coalesce(CAST(id AS VARCHAR), ''), coalesce(CAST(memberid AS VARCHAR), ''), "
         "coalesce(CAST(totalprice AS VARCHAR), ''), coalesce(CAST(preprice AS VARCHAR), ''), "
@@ -510,23 +495,10 @@ def _source_text_sql(sep: str) -> str:
     )
 
 
-ENCODE_ORDERS_SQL = f"SELECT CAST(id AS VARCHAR) AS msg_key, {_source_text_sql('chr(9)')} AS value FROM order_source"
-SOURCE_LINES_SQL = f"SELECT {_source_text_sql(chr(39) + '|' + chr(39))} AS line FROM order_source"
-
+ENCODE_ORDERS_SQL = f"SELECT CAST(id AS VARCHAR) AS msg_key, {source_text_sql('chr(9)')} AS value FROM order_source"
 ARCHIVE_LINES_SQL = f"WITH {ORDERS_CTE} SELECT part_id, msg_offset, {LINE} AS line FROM accepted"
 
 
-def roll_by_time(spark: SparkSession, folder: str, cutoff=None, interval: str = "1 minute") -> DataFrame:
-    """Accepted archive lines with the start of their interval of message time (see plans.tables)."""
-    from rillet.plans import tables
-
-    return tables.roll_by_time(spark, folder, cutoff, interval)
-
-
-ROLL_BY_TIME_SQL = f"""WITH {ORDERS_CTE}
-SELECT part_id, msg_offset, time_bucket(INTERVAL 1 minute, msg_ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS segment_start,
-  {LINE} AS line FROM accepted"""
-
 
 def archive_lines(accepted: DataFrame) -> DataFrame:
     """Accepted orders as archive lines: `part_id, msg_offset, line`."""

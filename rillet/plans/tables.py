@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 
 from rillet.operators import archive, counting, keyed, numbering, orders
 from rillet.plans import batch
+from rillet.plans.batch import LATEST_CELLS_CTE, source_text_sql
+from rillet.plans.sql import LINE, ORDERS_CTE, WORDS_CTE
 from rillet.session import run_dir
 from rillet.sources import files, topics
 from rillet.sources.keyed_table import KeyedTable
@@ -30,6 +32,15 @@ def merge_counts_into_cells(spark: SparkSession, folder: str, root: str | None =
     return table.read()
 
 
+MERGE_COUNTS_INTO_CELLS_SQL = f"""WITH {LATEST_CELLS_CTE}, {WORDS_CTE},
+c AS (SELECT value AS word, count(*) AS n FROM wmsgs WHERE value <> '' GROUP BY value),
+w AS (SELECT word AS row_key, 'cf' AS family, 'words' AS qualifier, word AS value FROM c
+      UNION ALL SELECT word, 'cf', 'counts', CAST(n AS VARCHAR) FROM c)
+SELECT row_key, family, qualifier, value FROM latest
+WHERE (row_key, family, qualifier) NOT IN (SELECT (row_key, family, qualifier) FROM w)
+UNION ALL SELECT * FROM w"""
+
+
 def accepted_lines(spark: SparkSession, folder: str, cutoff=None, with_ts: bool = False) -> DataFrame:
     ok = batch.accepted_orders(spark, folder, cutoff, with_ts=with_ts)
     cols = ["part_id", "msg_offset", archive.archive_line().alias("line")]
@@ -59,6 +70,11 @@ def roll_by_time(spark: SparkSession, folder: str, cutoff=None, interval: str =
     return rows
 
 
+ROLL_BY_TIME_SQL = f"""WITH {ORDERS_CTE}
+SELECT part_id, msg_offset, time_bucket(INTERVAL 1 minute, msg_ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS segment_start,
+  {LINE} AS line FROM accepted"""
+
+
 def write_delimited(spark: SparkSession, folder: str, out: str | None = None, prefix: str = "test_", ext: str = ".log") -> DataFrame:
     """Producer rows as pipe-delimited lines in `{prefix}*{ext}` files, read back."""
     src = batch.table(spark, folder, "order_source")
@@ -68,6 +84,9 @@ def write_delimited(spark: SparkSession, folder: str, out: str | None = None, pr
     return archive.read_lines(spark, out, prefix, ext).select("line")
 
 
+SOURCE_LINES_SQL = f"SELECT {source_text_sql(chr(39) + '|' + chr(39))} AS line FROM order_source"
+
+
 def encode_and_number(keyed_msgs: DataFrame, n: int, order_cols: list[str], block_cols: list[str]) -> DataFrame:
     """Place keyed messages in n partitions and number each partition's
     messages 0, 1, 2, ... along `order_cols` (block-wise)."""

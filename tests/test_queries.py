@@ -44,11 +44,11 @@ CASES = {
     "latest_cells": (batch.latest_cells, batch.LATEST_CELLS_SQL),
     "cells_to_counts": (batch.cells_to_counts, batch.CELLS_TO_COUNTS_SQL),
     "increment_stored_counts": (batch.increment_stored_counts, batch.INCREMENT_STORED_COUNTS_SQL),
-    "merge_counts_into_cells": (tables.merge_counts_into_cells, batch.MERGE_COUNTS_INTO_CELLS_SQL),
+    "merge_counts_into_cells": (tables.merge_counts_into_cells, tables.MERGE_COUNTS_INTO_CELLS_SQL),
     "encode_orders": (batch.encode_orders, batch.ENCODE_ORDERS_SQL),
     "rejects_by_hour": (batch.rejects_by_hour, batch.REJECTS_BY_HOUR_SQL),
     "hot_members_by_day": (batch.hot_members_by_day, batch.HOT_MEMBERS_BY_DAY_SQL),
-    "write_delimited": (tables.write_delimited, batch.SOURCE_LINES_SQL),
+    "write_delimited": (tables.write_delimited, tables.SOURCE_LINES_SQL),
     "order_monitor": (pipelines.order_monitor, pipelines.ORDER_MONITOR_SQL),
     "key_count_table": (pipelines.key_count_table, pipelines.KEY_COUNT_TABLE_SQL),
 }
