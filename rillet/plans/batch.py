@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.dates import utc_day
+from rillet.functions.dates import lenient_date, utc_day
 from rillet.operators import counting, keyed, numbering, orders, sketches, topic_stats
 from rillet.operators.archive import archive_line, trace_line
 from rillet.plans.sql import LINE, ORDERS_CTE, TRACE, WORDS_CTE, decode_sql, start_day_sql
@@ -556,3 +556,32 @@ m AS (SELECT day, memberid, count(*) AS orders FROM a GROUP BY ALL),
 d AS (SELECT day, count(*) AS day_orders FROM a GROUP BY ALL)
 SELECT day, memberid, orders, day_orders, orders / day_orders AS share
 FROM m JOIN d USING (day) WHERE orders >= 0.01 * day_orders"""
+
+
+# Time of day after the lenient date prefix: ' ' or 'T', then H:MM:SS.
+_TIME_OF_DAY = r"^ *[0-9]{1,4}- *[0-9]{1,4}- *[0-9]{1,4}[ T]([0-9]{1,2}):([0-9]{2}):([0-9]{2})"
+
+
+def order_delay_by_day(spark: SparkSession, folder: str, cutoff=None, accuracy: int = 10_000) -> DataFrame:
+    """How late accepted orders reach the topic, per UTC day of message time.
+
+    The delay is message time minus the order's creation time (its lenient
+    day plus the H:MM:SS that follows it, read as UTC). Orders whose
+    createdate has no readable time count in `untimed`. Quantiles come from
+    `percentile_approx` (bounded memory per day; rank error 1/accuracy):
+    `day, orders, untimed, p50_delay_s, p95_delay_s, max_delay_s`.
+    """
+    ok = accepted_orders(spark, folder, cutoff, with_ts=True, cols=["createdate"])
+    h, m, s = (F.regexp_extract("createdate", _TIME_OF_DAY, i).try_cast("int") for i in (1, 2, 3))
+    created = F.unix_date(lenient_date("createdate")).cast("long") * 86400 + h * 3600 + m * 60 + s
+    timed = F.when((h <= 23) & (m <= 59) & (s <= 59), created)
+    delays = ok.select(
+        utc_day("msg_ts").alias("day"), (F.unix_seconds("msg_ts") - timed).alias("delay")
+    )
+    return delays.groupBy("day").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("delay").isNull()).cast("long").alias("untimed"),
+        F.percentile_approx("delay", 0.5, accuracy).alias("p50_delay_s"),
+        F.percentile_approx("delay", 0.95, accuracy).alias("p95_delay_s"),
+        F.max("delay").alias("max_delay_s"),
+    )
