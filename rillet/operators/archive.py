@@ -22,6 +22,8 @@ over contiguous chunks of lines (a topic partition and an offset block):
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -248,29 +250,39 @@ def write_lines(
         )
     else:
         lines.select(F.col(line_col).alias("value")).write.mode("overwrite").text(stage)
-    names = []
     files.mkdirs(spark, folder)
     if segment_col:
-        for d in files.list_names(spark, stage):
-            if not d.startswith(f"{segment_col}="):
-                continue
+        seg_dirs = [d for d in files.list_names(spark, stage) if d.startswith(f"{segment_col}=")]
+
+        def moves_of(d: str) -> list[tuple[str, str]]:
             seg = int(d.split("=", 1)[1])
             parts = [p for p in files.list_names(spark, f"{stage}/{d}") if p.startswith("part-")]
-            for k, p in enumerate(parts):
-                suffix = f"-{k}" if k else ""
-                name = f"{prefix}{tag}{seg:06d}{suffix}{ext}"
-                files.rename(spark, f"{stage}/{d}/{p}", f"{folder}/{name}")
-                names.append(name)
+            return [
+                (f"{stage}/{d}/{p}", f"{prefix}{tag}{seg:06d}{f'-{k}' if k else ''}{ext}")
+                for k, p in enumerate(parts)
+            ]
+
+        moves = [m for ms in _parallel(moves_of, seg_dirs) for m in ms]
     else:
         parts = [p for p in files.list_names(spark, stage) if p.startswith("part-")]
-        for k, p in enumerate(parts):
-            name = f"{prefix}{tag}{k:06d}{ext}"
-            files.rename(spark, f"{stage}/{p}", f"{folder}/{name}")
-            names.append(name)
+        moves = [(f"{stage}/{p}", f"{prefix}{tag}{k:06d}{ext}") for k, p in enumerate(parts)]
+    _parallel(lambda m: files.rename(spark, m[0], f"{folder}/{m[1]}"), moves)
+    names = sorted(name for _, name in moves)
     files.delete_own(spark, stage)
     return names
 
 
+# File-system calls are metadata round trips: issue them from a few threads.
+_FS_THREADS = 16
+
+
+def _parallel(fn, items: list) -> list:
+    if len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(_FS_THREADS, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 def read_lines(spark: SparkSession, folder: str, prefix: str = "test_", ext: str = ".log") -> DataFrame:
     """Archive files read back: `file_name, line_no (1-based), line`.
 
