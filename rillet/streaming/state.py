@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +27,25 @@ def distinct_stream(sdf: DataFrame) -> DataFrame:
 
 def _number_in_key(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     seen = int(state.get[0]) if state.exists else 0
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["part_id", "msg_offset"], kind="stable")
-    n = len(pdf)
-    pdf["count"] = range(seen + 1, seen + n + 1)
+    # Only the two position columns are kept per row (12 bytes); the word
+    # is the group key and is added back to the output.
+    parts, offsets = [], []
+    for chunk in batches:
+        parts.append(chunk["part_id"].to_numpy(dtype=np.int32))
+        offsets.append(chunk["msg_offset"].to_numpy(dtype=np.int64))
+    part = np.concatenate(parts)
+    offset = np.concatenate(offsets)
+    order = np.lexsort((offset, part))
+    n = len(order)
     state.update((seen + n,))
-    yield pdf[["part_id", "msg_offset", "word", "count"]]
+    yield pd.DataFrame(
+        {
+            "part_id": part[order],
+            "msg_offset": offset[order],
+            "word": pd.Series([key[0]] * n, dtype=object),
+            "count": np.arange(seen + 1, seen + n + 1, dtype=np.int64),
+        }
+    )
 
 
 def running_count_stream(messages: DataFrame, key_col: str = "value") -> DataFrame:
