@@ -98,3 +98,31 @@ def test_republished_topic_keeps_source_order_per_key(spark, data_dir, scratch):
         by_part.setdefault(r.part_id, []).append(r.msg_offset)
     for offs in by_part.values():
         assert sorted(offs) == list(range(len(offs)))
+
+
+def test_stream_equals_batch_over_several_micro_batches(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "odd")
+    streamed = pipelines.stream_running_count(spark, folder, out=f"{scratch}/rc", rows_per_batch=3000)
+    batched = batch.running_count(spark, folder)
+    assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batched.collect()), key=str)
+    numbered = pipelines.order_monitor(spark, folder, out=f"{scratch}/mon", rows_per_batch=4000)
+    want = batch.number_rows(spark, folder)
+    assert sorted((r.part_id, r.msg_offset, r.seq) for r in numbered.collect()) == sorted(
+        (r.part_id, r.msg_offset, r.seq) for r in want.collect()
+    )
+    commits = [p for p in os.listdir(f"{scratch}/mon/_commits") if p.endswith(".json")]
+    assert len(commits) >= 3
+
+
+def test_hot_key_is_numbered_in_many_blocks(spark):
+    from rillet.operators import numbering
+
+    # A third of the rows carry one key.
+    rows = [(p, o, "hot" if o % 3 == 0 else f"k{o % 50}") for p in range(2) for o in range(3000)]
+    df = spark.createDataFrame(rows, "part_id INT, msg_offset LONG, value STRING")
+    ranked = numbering.running_count(df, "value", block=100)
+    hot = ranked.where("value = 'hot'")
+    assert hot.count() == 2000
+    assert sorted(r["count"] for r in hot.collect()) == list(range(1, 2001))
+    blocks = df.where("value = 'hot'").select("part_id", (F.col("msg_offset") / 100).cast("long").alias("b")).distinct()
+    assert blocks.count() == 60
