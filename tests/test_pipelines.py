@@ -126,3 +126,11 @@ def test_hot_key_is_numbered_in_many_blocks(spark):
     assert sorted(r["count"] for r in hot.collect()) == list(range(1, 2001))
     blocks = df.where("value = 'hot'").select("part_id", (F.col("msg_offset") / 100).cast("long").alias("b")).distinct()
     assert blocks.count() == 60
+
+
+def test_roll_by_clock_archives_every_accepted_line(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    got = pipelines.roll_by_clock(spark, folder, out=f"{scratch}/clock").collect()
+    want = batch.accepted_orders(spark, folder).select(archive.archive_line().alias("line")).collect()
+    assert sorted(r.line for r in got) == sorted(r.line for r in want)
+    assert all(r.file_name.startswith("test_") and r.file_name.endswith(".log") for r in got)
