@@ -45,7 +45,12 @@ def order_messages(spark: SparkSession, folder: str, cols=("part_id", "msg_offse
 
 
 def accepted_orders(
-    spark: SparkSession, folder: str, cutoff=None, with_ts: bool = False, cols: list[str] | None = None
+    spark: SparkSession,
+    folder: str,
+    cutoff=None,
+    with_ts: bool = False,
+    cols: list[str] | None = None,
+    distinct: bool = True,
 ) -> DataFrame:
     """Orders that pass validation, each message once.
 
@@ -62,7 +67,9 @@ def accepted_orders(
     keep = [*MESSAGE_KEY, *[c for c in keep if c not in MESSAGE_KEY]]
     if with_ts and "msg_ts" not in keep:
         keep.append("msg_ts")
-    return topics.distinct_messages(ok.select(*keep))
+    # Callers whose next step picks one row per key anyway (a copy is as
+    # good as the message) skip the dedupe shuffle with distinct=False.
+    return topics.distinct_messages(ok.select(*keep)) if distinct else ok.select(*keep)
 
 
 def word_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,7 +282,9 @@ SELECT part_id, msg_offset, seq, {TRACE} AS trace FROM n"""
 
 def upsert_by_key(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
     """Latest accepted order per id by (msg_ts, part_id, msg_offset), computed in one pass."""
-    ok = accepted_orders(spark, folder, cutoff, with_ts=True)
+    # Copies carry the same order key and fields, so picking the latest row
+    # per id needs no separate dedupe.
+    ok = accepted_orders(spark, folder, cutoff, with_ts=True, distinct=False)
     return keyed.latest_by_key(ok).select(*orders.ORDER_FIELDS, "part_id", "msg_offset")
 
 

@@ -192,7 +192,9 @@ def upsert_by_key(spark: SparkSession, folder: str, cutoff=None, root: str | Non
     the same writes again leaves the table unchanged."""
     root = root or run_dir(spark, "orders-by-id")
     table = KeyedTable(spark, root, ORDER_ROW_SCHEMA, ["id"])
-    latest = keyed.latest_by_key(batch.accepted_orders(spark, folder, cutoff, with_ts=True))
+    # Copies share their order key and fields: the latest-per-id step
+    # already keeps one of them, so no dedupe shuffle is needed.
+    latest = keyed.latest_by_key(batch.accepted_orders(spark, folder, cutoff, with_ts=True, distinct=False))
     table.merge(latest.select(*ORDER_ROW_SCHEMA.names), order_cols=keyed.UPSERT_ORDER)
     return table.read().select(*orders.ORDER_FIELDS, "part_id", "msg_offset")
 

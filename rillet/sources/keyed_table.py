@@ -110,7 +110,9 @@ class KeyedTable:
             merged = self._latest(w, order_cols) if order_cols else w
         version = cur["version"] + 1
         out = f"{self.root}/v{version:012d}"
-        merged.repartition(_B).write.mode("overwrite").partitionBy(_B).parquet(out)
+        # One task per touched bucket: an explicit count keeps adaptive
+        # execution from folding many bucket writes into one task.
+        merged.repartition(max(1, len(touched)), _B).write.mode("overwrite").partitionBy(_B).parquet(out)
         written = set(files.list_names(self.spark, out))
         buckets = dict(cur["buckets"])
         for b in touched:
