@@ -31,18 +31,22 @@ class BatchLog:
     def commit_path(self, batch_id: int) -> str:
         return f"{self.commit_dir}/{batch_id:012d}.json"
 
+    def committed_ids(self) -> list[int]:
+        """Ids of committed batches, from the commit file names alone."""
+        names = files.list_names(self.spark, self.commit_dir)
+        return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
+
     def commits(self) -> list[dict]:
-        names = sorted(n for n in files.list_names(self.spark, self.commit_dir) if n.endswith(".json"))
-        return [files.read_json(self.spark, f"{self.commit_dir}/{n}") for n in names]
+        return [files.read_json(self.spark, self.commit_path(i)) for i in self.committed_ids()]
 
     def get(self, batch_id: int) -> dict | None:
         p = self.commit_path(batch_id)
         return files.read_json(self.spark, p) if files.exists(self.spark, p) else None
 
     def last_before(self, batch_id: int) -> dict | None:
-        """The newest commit of an earlier batch."""
-        earlier = [c for c in self.commits() if c["batch_id"] < batch_id]
-        return earlier[-1] if earlier else None
+        """The newest commit of an earlier batch (one file read)."""
+        earlier = [i for i in self.committed_ids() if i < batch_id]
+        return files.read_json(self.spark, self.commit_path(earlier[-1])) if earlier else None
 
     def publish(self, batch_id: int, payload: dict) -> bool:
         files.mkdirs(self.spark, self.commit_dir)
@@ -50,7 +54,7 @@ class BatchLog:
 
     def read(self, name: str, fmt: str = "parquet", schema=None) -> DataFrame:
         """Rows of committed batches of output `name`."""
-        paths = [self.batch_dir(name, c["batch_id"]) for c in self.commits()]
+        paths = [self.batch_dir(name, i) for i in self.committed_ids()]
         paths = [p for p in paths if files.exists(self.spark, p)]
         reader = self.spark.read
         if schema is not None:
