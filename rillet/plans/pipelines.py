@@ -447,8 +447,8 @@ def stream_count_rows(spark: SparkSession, folder: str, cutoff=None, out: str |
             log.publish(batch_id, {"count": int(batch_df.first()["count"])})
 
     _run(total, f"{out}/_checkpoint", sink, mode="complete")
-    commits = BatchLog(spark, out).commits()
-    final = commits[-1]["count"] if commits else 0
+    last = BatchLog(spark, out).last_before(1 << 62)
+    final = last["count"] if last else 0
     return spark.createDataFrame([(final,)], "count LONG")
 
 
