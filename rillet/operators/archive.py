@@ -301,6 +301,20 @@ def read_lines(spark: SparkSession, folder: str, prefix: str = "test_", ext: str
     return lines.select("file_name", (F.col("_i") + 1).cast("long").alias("line_no"), "line")
 
 
+def read_plain_lines(spark: SparkSession, folder: str, prefix: str = "test_", ext: str = ".log") -> DataFrame:
+    """Lines of `{prefix}*{ext}` files without positions: `file_name, line`.
+
+    Files of any size are split across tasks; only '\n' ends a line, so a
+    carriage return stays part of the line.
+    """
+    return (
+        spark.read.option("pathGlobFilter", f"{prefix}*{ext}")
+        .option("lineSep", "\n")
+        .text(folder)
+        .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+    )
+
+
 def split_archive_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Split archive lines at every '|': six parts give `ok` and the fields,
     any other count gives `ok` false and NULL fields."""

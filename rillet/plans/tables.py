@@ -81,7 +81,8 @@ def write_delimited(spark: SparkSession, folder: str, out: str | None = None, pr
     lines = src.select(F.concat_ws("|", *[F.coalesce(c, F.lit("")) for c in orders.order_texts(src)]).alias("line"))
     out = out or run_dir(spark, "delimited")
     archive.write_lines(spark, lines, out, prefix=prefix, ext=ext)
-    return archive.read_lines(spark, out, prefix, ext).select("line")
+    # One file per writing task, of any size: read it line by line.
+    return archive.read_plain_lines(spark, out, prefix, ext).select("line")
 
 
 SOURCE_LINES_SQL = f"SELECT {source_text_sql(chr(39) + '|' + chr(39))} AS line FROM order_source"
