@@ -246,9 +246,10 @@ def roll_by_clock(spark: SparkSession, folder: str, cutoff=None, interval: str =
         if log.get(batch_id) is not None:
             return
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M")
-        lines = batch_df.select("part_id", "msg_offset", archive.archive_line().alias("line"))
-        lines = lines.withColumn("segment", F.lit(0).cast("long"))
-        archive.write_lines(batch_df.sparkSession, lines, f"{out}/files", tag=f"{stamp}-{batch_id:06d}-", segment_col="segment")
+        # Every writing task makes its own file for this minute, so a busy
+        # minute is spread over many files instead of one task.
+        lines = batch_df.select(archive.archive_line().alias("line"))
+        archive.write_lines(batch_df.sparkSession, lines, f"{out}/files", tag=f"{stamp}-{batch_id:06d}-")
         log.publish(batch_id, {"minute": stamp})
 
     q = (
@@ -259,7 +260,7 @@ def roll_by_clock(spark: SparkSession, folder: str, cutoff=None, interval: str =
     )
     q.processAllAvailable()
     q.stop()
-    return archive.read_lines(spark, f"{out}/files")
+    return archive.read_plain_lines(spark, f"{out}/files")
 
 
 def current_files(spark: SparkSession, archive_root: str) -> str:
