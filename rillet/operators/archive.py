@@ -210,6 +210,24 @@ def roll_by_time(df: DataFrame, interval: str = "1 minute", time_col: str = "msg
 
 
 # files -------------------------------------------------------------------------
+# Rows per file when one segment has to be split over several files.
+MAX_ROWS_PER_FILE = 1_000_000
+
+
+def by_segment(df: DataFrame, col: str, max_rows: int = MAX_ROWS_PER_FILE) -> DataFrame:
+    """Like `by_file`, but a segment with more than `max_rows` rows is
+    salted over ceil(rows / max_rows) tasks, so a busy interval does not
+    land in one task. Small segments stay whole, one file each."""
+    sizes = df.groupBy(col).agg(F.count(F.lit(1)).alias("_rows"))
+    salted = df.join(sizes, col).withColumn(
+        "_salt",
+        F.pmod(F.xxhash64("part_id", "msg_offset"), F.ceil(F.col("_rows") / F.lit(max_rows))).cast("int"),
+    )
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return salted.repartition(n, col, "_salt").drop("_rows", "_salt")
+
+
 def by_file(df: DataFrame, col: str) -> DataFrame:
     """Rows of each `col` value in one task, with as many tasks as the
     session's shuffle parallelism. A plain `repartition(col)` may be

@@ -522,7 +522,7 @@ def stream_roll_by_time(
         ).persist()
         rows.write.mode("overwrite").parquet(log.batch_dir("rows", batch_id))
         (
-            archive.by_file(rows, "segment_start")
+            archive.by_segment(rows, "segment_start")
             .sortWithinPartitions("segment_start", "part_id", "msg_offset")
             .select(orders.utc_text("segment_start", "yyyyMMdd'T'HHmmss").alias("segment"), F.col("line").alias("value"))
             .write.partitionBy("segment")

@@ -60,7 +60,7 @@ def roll_by_time(spark: SparkSession, folder: str, cutoff=None, interval: str =
     rows = rows.select("part_id", "msg_offset", "segment_start", "line")
     out = out or run_dir(spark, "roll-by-time")
     (
-        archive.by_file(rows, "segment_start")
+        archive.by_segment(rows, "segment_start")
         .sortWithinPartitions("segment_start", "part_id", "msg_offset")
         .select(orders.utc_text("segment_start", "yyyyMMdd'T'HHmmss").alias("segment"), F.col("line").alias("value"))
         .write.partitionBy("segment")
