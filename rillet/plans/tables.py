@@ -101,13 +101,17 @@ def encode_and_number(keyed_msgs: DataFrame, n: int, order_cols: list[str], bloc
 def order_publish(spark: SparkSession, folder: str, n: int = 4, out: str | None = None) -> DataFrame:
     """Encode every producer row and publish it to a new topic of n
     partitions (a topic folder here), partitioned by the key's hash.
-    Messages within a partition are ordered by key, then text."""
+
+    Producer rows have no order of their own, so each partition's messages
+    are numbered in the order the rows are read: a row id that rises within
+    each input split and is the same on a retried task (the scan is
+    deterministic). Blocks of consecutive ids bound every numbering task,
+    even when one order id or one repeated row holds a large share."""
     msgs = orders.encode_orders(batch.table(spark, folder, "order_source"))
-    msgs = msgs.withColumn("_id", F.col("msg_key").cast("long")).withColumn(
-        "_blk", F.floor(F.col("_id") / F.lit(1 << 12)).cast("long")
+    msgs = msgs.withColumn("_row", F.monotonically_increasing_id()).withColumn(
+        "_blk", F.shiftright(F.col("_row"), 16)
     )
-    # Identical rows are interchangeable, so (id, value) orders a partition fully.
-    published = encode_and_number(msgs, n, ["_id", "value"], ["_blk"])
+    published = encode_and_number(msgs, n, ["_row"], ["_blk"])
     out = out or run_dir(spark, "topic")
     publish(published, out)
     return spark.read.parquet(out)
