@@ -46,9 +46,11 @@ def rank_in_blocks(
     non-null. With `distinct_on`, rows equal in those columns (which must
     then be equal in every column, like copies of a message) are first
     reduced to one; the dedupe reuses the block shuffle.
-    With no group, the first block column is the coarse level (the topic
-    partition): bases are summed within it first, and only the per-coarse
-    totals meet in one small window.
+    With two or more block columns the first is a coarse level (the topic
+    partition, a day): block sizes are summed within each (group, coarse
+    value) first, and only the per-coarse totals of a group meet in one
+    window, so even a group with very many blocks never sorts them all in
+    one task.
     """
     keys = [*group_cols, *block_cols]
     rows = df.repartition(*keys)
@@ -63,22 +65,7 @@ def rank_in_blocks(
     if cache:
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(_N))
-    before = Window.unboundedPreceding
-    if group_cols:
-        w = Window.partitionBy(*group_cols).orderBy(*block_cols).rowsBetween(before, -1)
-        bases = sizes.select(*keys, F.coalesce(F.sum(_N).over(w), F.lit(0)).alias(_BASE))
-    else:
-        coarse, fine = block_cols[0], list(block_cols[1:])
-        if fine:
-            w_in = Window.partitionBy(coarse).orderBy(*fine).rowsBetween(before, -1)
-            inner = sizes.select(*keys, _N, F.coalesce(F.sum(_N).over(w_in), F.lit(0)).alias("_inner"))
-        else:
-            inner = sizes.select(*keys, _N, F.lit(0).cast("long").alias("_inner"))
-        totals = sizes.groupBy(coarse).agg(F.sum(_N).alias("_total"))
-        # One row per coarse key (topic partition): the only global window.
-        w_out = Window.orderBy(coarse).rowsBetween(before, -1)
-        outer = totals.select(coarse, F.coalesce(F.sum("_total").over(w_out), F.lit(0)).alias("_outer"))
-        bases = inner.join(outer, coarse).select(*keys, (F.col("_outer") + F.col("_inner")).alias(_BASE))
+    bases = _block_bases(sizes, list(group_cols), list(block_cols))
     w_row = Window.partitionBy(*keys).orderBy(*order_cols)
     return (
         rows.join(bases, keys)
@@ -87,6 +74,26 @@ def rank_in_blocks(
     )
 
 
+def _block_bases(sizes: DataFrame, group_cols: list[str], block_cols: list[str]) -> DataFrame:
+    """Rows before each block within its group: `group, blocks, _rank_base`."""
+    keys = [*group_cols, *block_cols]
+    before = Window.unboundedPreceding
+    coarse, fine = block_cols[0], block_cols[1:]
+    if not fine:
+        part = Window.partitionBy(*group_cols) if group_cols else Window
+        w = part.orderBy(coarse).rowsBetween(before, -1)
+        return sizes.select(*keys, F.coalesce(F.sum(_N).over(w), F.lit(0)).alias(_BASE))
+    w_in = Window.partitionBy(*group_cols, coarse).orderBy(*fine).rowsBetween(before, -1)
+    inner = sizes.select(*keys, F.coalesce(F.sum(_N).over(w_in), F.lit(0)).alias("_inner"))
+    totals = sizes.groupBy(*group_cols, coarse).agg(F.sum(_N).alias("_total"))
+    # One row per (group, coarse value). Without a group this is the only
+    # window over the whole input: one row per topic partition.
+    part = Window.partitionBy(*group_cols) if group_cols else Window
+    w_out = part.orderBy(coarse).rowsBetween(before, -1)
+    outer = totals.select(*group_cols, coarse, F.coalesce(F.sum("_total").over(w_out), F.lit(0)).alias("_outer"))
+    return inner.join(outer, [*group_cols, coarse]).select(*keys, (F.col("_outer") + F.col("_inner")).alias(_BASE))
+
+
 def number_rows(
     df: DataFrame,
     out: str = "seq",
