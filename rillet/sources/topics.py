@@ -62,18 +62,22 @@ def stream_topic(
     folder: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """A folder of envelope Parquet files read as a stream, oldest files first.
 
     New files dropped into the folder become new micro-batches; the query's
     checkpoint remembers which files were read, so a restart resumes after
-    the last committed batch.
+    the last committed batch. The limits bound each micro-batch by whole
+    files, which bounds per-batch state work such as a hot key's group.
     """
     reader = spark.readStream.schema(ENVELOPE).format("parquet")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     return reader.load(folder)
 
 
