@@ -2,6 +2,7 @@
 micro-batches, restarts continue state, replayed batches change nothing."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,3 +93,14 @@ def test_key_counter_upserts_absolute_counts(spark, scratch):
         pipelines.key_count_stream(topics.stream_topic(spark, src, max_files_per_trigger=1), table, f"{out}/_checkpoint")
     got = {r.row_key: r.counts for r in keyed.cells_as_table(table.read()).collect()}
     assert got == {"a": "3", "b": "1", "café": "1", "café": "1"}
+
+
+def test_bytes_per_trigger_splits_batches(spark, scratch):
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    for start in (0, 10, 20):
+        land(spark, src, _orders(10, start=start))
+    stream = topics.stream_topic(spark, src, max_bytes_per_trigger=1)
+    pipelines.order_monitor_stream(stream, out, "2026-03-01")
+    commits = [n for n in os.listdir(f"{out}/_commits") if n.endswith(".json")]
+    assert len(commits) == 3
+    assert sorted(r.seq for r in pipelines.read_monitor(spark, out).collect()) == list(range(30))
