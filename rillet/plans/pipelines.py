@@ -109,13 +109,39 @@ def start_day(spark: SparkSession, folder: str, name: str = "order_topic") -> dt
     return t.select(utc_day("t")).first()[0]
 
 
-def _run(sdf: DataFrame, checkpoint: str, sink=None, fmt: str | None = None, path: str | None = None, mode: str = "append"):
+def start_with_state_partitions(writer, spark: SparkSession, state_partitions: int | None = None):
+    """Start a streaming query whose stateful operators get
+    `state_partitions` partitions (default: twice the cluster's cores).
+
+    The count is fixed when the checkpoint is created and kept by every
+    restart; it is taken from `spark.sql.shuffle.partitions` at start, so
+    the setting is changed only around `start()`.
+    """
+    n = state_partitions or 2 * spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, old)
+
+
+def _run(
+    sdf: DataFrame,
+    checkpoint: str,
+    sink=None,
+    fmt: str | None = None,
+    path: str | None = None,
+    mode: str = "append",
+    state_partitions: int | None = None,
+):
     w = sdf.writeStream.option("checkpointLocation", checkpoint).outputMode(mode).trigger(availableNow=True)
     if sink is not None:
         w = w.foreachBatch(sink)
     else:
         w = w.format(fmt).option("path", path)
-    q = w.start()
+    q = start_with_state_partitions(w, sdf.sparkSession, state_partitions)
     q.awaitTermination()
     return q
 
@@ -252,11 +278,11 @@ def roll_by_clock(spark: SparkSession, folder: str, cutoff=None, interval: str =
         archive.write_lines(batch_df.sparkSession, lines, f"{out}/files", tag=f"{stamp}-{batch_id:06d}-")
         log.publish(batch_id, {"minute": stamp})
 
-    q = (
+    q = start_with_state_partitions(
         stream.writeStream.option("checkpointLocation", f"{out}/_checkpoint")
         .foreachBatch(sink)
-        .trigger(processingTime=interval)
-        .start()
+        .trigger(processingTime=interval),
+        spark,
     )
     q.processAllAvailable()
     q.stop()
