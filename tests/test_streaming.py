@@ -104,3 +104,14 @@ def test_bytes_per_trigger_splits_batches(spark, scratch):
     commits = [n for n in os.listdir(f"{out}/_commits") if n.endswith(".json")]
     assert len(commits) == 3
     assert sorted(r.seq for r in pipelines.read_monitor(spark, out).collect()) == list(range(30))
+
+
+def test_archive_survives_a_batch_without_accepted_orders(spark, scratch):
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    land(spark, src, [(0, 0, "bad"), (0, 1, None)])
+    land(spark, src, _orders(5, start=2))
+    stream = topics.stream_topic(spark, src, max_files_per_trigger=1)
+    pipelines.order_monitor_stream(stream, out, "2026-03-01", max_bytes=1000)
+    got = pipelines.read_monitor(spark, out).collect()
+    assert sorted(r.seq for r in got) == list(range(5))
+    assert len(os.listdir(f"{out}/files")) >= 1
