@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from rillet.functions.dates import lenient_date, utc_day
 from rillet.operators import counting, keyed, numbering, orders, sketches, topic_stats
-from rillet.operators.archive import archive_line, trace_line
-from rillet.plans.sql import LINE, ORDERS_CTE, TRACE, WORDS_CTE, decode_sql, start_day_sql
+from rillet.operators.archive import trace_line
+from rillet.plans.sql import ORDERS_CTE, TRACE, WORDS_CTE, decode_sql, start_day_sql
 from rillet.sources import topics
 from rillet.sources.topics import MESSAGE_KEY
 
@@ -505,13 +505,6 @@ def source_text_sql(sep: str) -> str:
 
 
 ENCODE_ORDERS_SQL = f"SELECT CAST(id AS VARCHAR) AS msg_key, {source_text_sql('chr(9)')} AS value FROM order_source"
-ARCHIVE_LINES_SQL = f"WITH {ORDERS_CTE} SELECT part_id, msg_offset, {LINE} AS line FROM accepted"
-
-
-
-def archive_lines(accepted: DataFrame) -> DataFrame:
-    """Accepted orders as archive lines: `part_id, msg_offset, line`."""
-    return accepted.select("part_id", "msg_offset", archive_line().alias("line"))
 
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from rillet.functions.dates import utc_day
 from rillet.operators import archive, counting, keyed, numbering, orders
-from rillet.plans import batch
+from rillet.plans import batch, sql
 from rillet.session import run_dir
 from rillet.sources import files, topics
 from rillet.sources.keyed_table import KeyedTable
@@ -568,20 +568,20 @@ def _accepted_with_ts(messages: DataFrame, cutoff) -> DataFrame:
 
 
 # SQL stating the results when the input arrives in (part_id, msg_offset) order.
-ORDER_MONITOR_SQL = f"""WITH {batch.ORDERS_CTE},
+ORDER_MONITOR_SQL = f"""WITH {sql.ORDERS_CTE},
 n AS (SELECT *, CAST(row_number() OVER (ORDER BY part_id, msg_offset) - 1 AS BIGINT) AS seq FROM accepted)
-SELECT part_id, msg_offset, seq, id, memberid, totalprice, preprice, sendpay, createdate, {batch.TRACE} AS trace FROM n"""
+SELECT part_id, msg_offset, seq, id, memberid, totalprice, preprice, sendpay, createdate, {sql.TRACE} AS trace FROM n"""
 
 KEY_COUNT_TABLE_SQL = f"""WITH p AS (SELECT part_id, start_offset FROM consumer_offsets
   WHERE group_id = 'key-counter' AND topic = 'word_topic'),
 m AS (SELECT part_id, msg_offset, any_value(value) AS value FROM word_topic GROUP BY ALL),
-t AS (SELECT {batch.decode_sql('m.value')} AS value FROM m LEFT JOIN p USING (part_id)
+t AS (SELECT {sql.decode_sql('m.value')} AS value FROM m LEFT JOIN p USING (part_id)
       WHERE p.start_offset IS NULL OR m.msg_offset >= p.start_offset)
 SELECT value AS row_key, value AS words, CAST(count(*) AS VARCHAR) AS counts FROM t
 WHERE value <> '' GROUP BY value"""
 
-ARCHIVE_READBACK_SQL = f"""WITH {batch.ORDERS_CTE},
-l AS (SELECT {batch.LINE} AS line FROM accepted),
+ARCHIVE_READBACK_SQL = f"""WITH {sql.ORDERS_CTE},
+l AS (SELECT {sql.LINE} AS line FROM accepted),
 s AS (SELECT line, string_split(line, '|') AS p FROM l)
 SELECT line, len(p) = 6 AS ok,
   CASE WHEN len(p) = 6 THEN p[1] END AS id, CASE WHEN len(p) = 6 THEN p[2] END AS memberid,

@@ -35,13 +35,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
-    fs, p = _jvm_path(spark, folder)
-    if not fs.exists(p):
-        return {}
-    return {str(s.getPath().getName()): int(s.getLen()) for s in fs.listStatus(p) if s.isFile()}
-
-
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, p = _jvm_path(spark, src)
     jvm = spark.sparkContext._jvm

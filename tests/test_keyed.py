@@ -62,3 +62,20 @@ def test_to_cells_skips_null_and_empty(spark):
     df = spark.createDataFrame([("July", 3), ("", 2), (None, 1)], "word STRING, count LONG")
     got = sorted((r.row_key, r.qualifier, r.value) for r in keyed.to_cells(df).collect())
     assert got == [("July", "counts", "3"), ("July", "words", "July")]
+
+
+def test_merge_cells_replaces_written_cells_only(spark):
+    stored = spark.createDataFrame(
+        [("a", "cf", "words", "a"), ("a", "cf", "counts", "1"), ("a", "cf", "word", "x"), ("b", "cf", "counts", "4")], CELLS
+    )
+    writes = spark.createDataFrame([("a", "cf", "counts", "2"), ("c", "cf", "counts", "1")], CELLS)
+    got = sorted(map(tuple, keyed.merge_cells(stored, writes).collect()))
+    assert got == [
+        ("a", "cf", "counts", "2"),
+        ("a", "cf", "word", "x"),
+        ("a", "cf", "words", "a"),
+        ("b", "cf", "counts", "4"),
+        ("c", "cf", "counts", "1"),
+    ]
+    again = sorted(map(tuple, keyed.merge_cells(keyed.merge_cells(stored, writes), writes).collect()))
+    assert again == got

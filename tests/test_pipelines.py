@@ -134,3 +134,13 @@ def test_roll_by_clock_archives_every_accepted_line(spark, data_dir, scratch):
     want = batch.accepted_orders(spark, folder).select(archive.archive_line().alias("line")).collect()
     assert sorted(r.line for r in got) == sorted(r.line for r in want)
     assert all(r.file_name.startswith("test_") and r.file_name.endswith(".log") for r in got)
+
+
+def test_stream_quarantine_equals_batch_rejects(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "odd")
+    out = f"{scratch}/val"
+    accepted = pipelines.stream_validate_orders(spark, folder, out=out, rows_per_batch=5000)
+    rejected = pipelines.read_quarantine(spark, out)
+    assert accepted.count() == batch.validate_orders(spark, folder).count()
+    want = sorted(map(tuple, batch.reject_orders(spark, folder).collect()), key=str)
+    assert sorted(map(tuple, rejected.collect()), key=str) == want
