@@ -276,14 +276,14 @@ def write_lines(
             seg = int(d.split("=", 1)[1])
             parts = [p for p in files.list_names(spark, f"{stage}/{d}") if p.startswith("part-")]
             return [
-                (f"{stage}/{d}/{p}", f"{prefix}{tag}{seg:06d}{f'-{k}' if k else ''}{ext}")
+                (f"{stage}/{d}/{p}", f"{prefix}{tag}{seg:09d}{f'-{k}' if k else ''}{ext}")
                 for k, p in enumerate(parts)
             ]
 
         moves = [m for ms in _parallel(moves_of, seg_dirs) for m in ms]
     else:
         parts = [p for p in files.list_names(spark, stage) if p.startswith("part-")]
-        moves = [(f"{stage}/{p}", f"{prefix}{tag}{k:06d}{ext}") for k, p in enumerate(parts)]
+        moves = [(f"{stage}/{p}", f"{prefix}{tag}{k:09d}{ext}") for k, p in enumerate(parts)]
     _parallel(lambda m: files.rename(spark, m[0], f"{folder}/{m[1]}"), moves)
     names = sorted(name for _, name in moves)
     files.delete_own(spark, stage)

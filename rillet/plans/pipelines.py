@@ -172,9 +172,9 @@ def _monitor_sink(out: str, max_bytes: int | None, prefix: str = "test_", ext: s
             lines = numbered.select("part_id", "msg_offset", archive.archive_line().alias("line"))
             rolled = archive.roll_by_size(lines, max_bytes, cache=False).withColumn(
                 "file_name",
-                F.format_string(f"{prefix}%06d-%06d{ext}", F.lit(batch_id), F.col("segment")),
+                F.format_string(f"{prefix}%012d-%09d{ext}", F.lit(batch_id), F.col("segment")),
             ).persist()
-            archive.write_lines(spark, rolled, f"{out}/files", prefix, ext, tag=f"{batch_id:06d}-", segment_col="segment")
+            archive.write_lines(spark, rolled, f"{out}/files", prefix, ext, tag=f"{batch_id:012d}-", segment_col="segment")
             rolled.select(*ARCHIVE_SCHEMA.names).write.mode("overwrite").parquet(log.batch_dir("archived", batch_id))
             rolled.unpersist()
         log.publish(batch_id, {"next_seq": base + n, "rows": n})
@@ -275,7 +275,7 @@ def roll_by_clock(spark: SparkSession, folder: str, cutoff=None, interval: str =
         # Every writing task makes its own file for this minute, so a busy
         # minute is spread over many files instead of one task.
         lines = batch_df.select(archive.archive_line().alias("line"))
-        archive.write_lines(batch_df.sparkSession, lines, f"{out}/files", tag=f"{stamp}-{batch_id:06d}-")
+        archive.write_lines(batch_df.sparkSession, lines, f"{out}/files", tag=f"{stamp}-{batch_id:012d}-")
         log.publish(batch_id, {"minute": stamp})
 
     q = start_with_state_partitions(

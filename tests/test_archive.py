@@ -47,15 +47,15 @@ def test_write_and_read_lines(spark, scratch):
     lines = ["a|b\r", "", "ü|x", "c"]
     df = spark.createDataFrame([(0, i, s, i // 2) for i, s in enumerate(lines)], "part_id INT, msg_offset LONG, line STRING, segment LONG")
     names = archive.write_lines(spark, df, f"{scratch}/out", tag="000001-", segment_col="segment")
-    assert names == ["test_000001-000000.log", "test_000001-000001.log"]
+    assert names == ["test_000001-000000000.log", "test_000001-000000001.log"]
     back = archive.read_lines(spark, f"{scratch}/out").orderBy("file_name", "line_no").collect()
     assert [(r.file_name, r.line_no, r.line) for r in back] == [
-        ("test_000001-000000.log", 1, "a|b\r"),
-        ("test_000001-000000.log", 2, ""),
-        ("test_000001-000001.log", 1, "ü|x"),
-        ("test_000001-000001.log", 2, "c"),
+        ("test_000001-000000000.log", 1, "a|b\r"),
+        ("test_000001-000000000.log", 2, ""),
+        ("test_000001-000000001.log", 1, "ü|x"),
+        ("test_000001-000000001.log", 2, "c"),
     ]
-    with open(f"{scratch}/out/test_000001-000000.log", "rb") as f:
+    with open(f"{scratch}/out/test_000001-000000000.log", "rb") as f:
         assert f.read() == b"a|b\r\n\n"
 
 
