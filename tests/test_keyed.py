@@ -79,3 +79,25 @@ def test_merge_cells_replaces_written_cells_only(spark):
     ]
     again = sorted(map(tuple, keyed.merge_cells(keyed.merge_cells(stored, writes), writes).collect()))
     assert again == got
+
+
+ROWS = T.StructType(
+    [T.StructField("id", T.StringType()), T.StructField("v", T.StringType()), T.StructField("ts", T.LongType())]
+)
+
+
+def test_ordered_upsert_is_idempotent_and_order_free(spark, scratch):
+    t = KeyedTable(spark, f"{scratch}/t", ROWS, ["id"], buckets=4)
+    new = spark.createDataFrame([("7", "new", 2), (" 7", "other", 1)], ROWS)
+    old = spark.createDataFrame([("7", "old", 1)], ROWS)
+    t.merge(new, order_cols=["ts"])
+    t.merge(old, order_cols=["ts"])  # a late replay of an older write
+    t.merge(new, order_cols=["ts"])  # the same writes again
+    got = sorted(map(tuple, t.read().collect()))
+    assert got == [(" 7", "other", 1), ("7", "new", 2)]
+
+
+def test_bucket_count_is_kept_by_the_table(spark, scratch):
+    KeyedTable(spark, f"{scratch}/t", ROWS, ["id"], buckets=5).merge(spark.createDataFrame([("a", "x", 1)], ROWS))
+    again = KeyedTable(spark, f"{scratch}/t", ROWS, ["id"], buckets=50)
+    assert again.buckets == 5
