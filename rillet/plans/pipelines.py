@@ -35,7 +35,7 @@ from rillet.sources import files, topics
 from rillet.sources.keyed_table import KeyedTable
 from rillet.sources.topics import MESSAGE_KEY
 from rillet.streaming.commits import BatchLog
-from rillet.streaming.state import distinct_stream, running_count_stream
+from rillet.streaming.state import distinct_stream, running_count_stream, sequence_in_key_stream
 
 ORDER_COLS = batch.ORDER_COLS
 MONITOR_SCHEMA = T.StructType(
@@ -567,6 +567,21 @@ def _accepted_with_ts(messages: DataFrame, cutoff) -> DataFrame:
     return distinct_stream(orders.validate_orders(msgs, cutoff).select(*ORDER_COLS, "msg_ts"))
 
 
+def stream_member_order_sequence(
+    spark: SparkSession, folder: str, cutoff=None, out: str | None = None, rows_per_batch: int | None = None
+) -> DataFrame:
+    """Number each member's accepted orders 1, 2, 3 over the order stream,
+    micro-batch first, then message time; counts continue across
+    micro-batches and restarts from checkpointed state."""
+    out = out or run_dir(spark, "member-sequence")
+    cutoff = cutoff if cutoff is not None else start_day(spark, folder)
+    stream = recorded_stream(spark, folder, "order_topic", rows_per_batch, f"{out}/_landed")
+    ok = _accepted_with_ts(stream, cutoff).select("part_id", "msg_offset", "msg_ts", "memberid")
+    numbered = sequence_in_key_stream(ok, "memberid", ["msg_ts"], "order_no")
+    _run(numbered, f"{out}/_checkpoint", fmt="parquet", path=f"{out}/data")
+    return spark.read.schema("part_id INT, msg_offset LONG, memberid STRING, order_no LONG").parquet(f"{out}/data")
+
+
 # SQL stating the results when the input arrives in (part_id, msg_offset) order.
 ORDER_MONITOR_SQL = f"""WITH {sql.ORDERS_CTE},
 n AS (SELECT *, CAST(row_number() OVER (ORDER BY part_id, msg_offset) - 1 AS BIGINT) AS seq FROM accepted)

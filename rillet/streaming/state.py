@@ -59,3 +59,38 @@ def running_count_stream(messages: DataFrame, key_col: str = "value") -> DataFra
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+
+
+def _sequence_in_key(order_cols: list[str], out_key: str, out_col: str):
+    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen = int(state.get[0]) if state.exists else 0
+        pdf = pd.concat([chunk[["part_id", "msg_offset", *order_cols]] for chunk in batches], ignore_index=True)
+        pdf = pdf.sort_values([*order_cols, "part_id", "msg_offset"], kind="stable")
+        n = len(pdf)
+        state.update((seen + n,))
+        yield pd.DataFrame(
+            {
+                "part_id": pdf["part_id"].to_numpy(dtype=np.int32),
+                "msg_offset": pdf["msg_offset"].to_numpy(dtype=np.int64),
+                out_key: pd.Series([key[0]] * n, dtype=object),
+                out_col: np.arange(seen + 1, seen + n + 1, dtype=np.int64),
+            }
+        )
+
+    return fn
+
+
+def sequence_in_key_stream(
+    rows: DataFrame, key_col: str, order_cols: list[str], out_col: str
+) -> DataFrame:
+    """`part_id, msg_offset, <key>, <out_col>`: each row's 1-based position
+    among rows of its key, in micro-batch order, then `order_cols`, then
+    (part_id, msg_offset); the per-key count lives in checkpointed state."""
+    key_type = rows.schema[key_col].dataType.simpleString()
+    return rows.select("part_id", "msg_offset", key_col, *order_cols).groupBy(key_col).applyInPandasWithState(
+        _sequence_in_key(order_cols, key_col, out_col),
+        outputStructType=f"part_id INT, msg_offset LONG, {key_col} {key_type}, {out_col} LONG",
+        stateStructType="seen LONG",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )

@@ -144,3 +144,14 @@ def test_stream_quarantine_equals_batch_rejects(spark, data_dir, scratch):
     assert accepted.count() == batch.validate_orders(spark, folder).count()
     want = sorted(map(tuple, batch.reject_orders(spark, folder).collect()), key=str)
     assert sorted(map(tuple, rejected.collect()), key=str) == want
+
+
+def test_stream_member_sequence_over_batches(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    got = pipelines.stream_member_order_sequence(spark, folder, out=f"{scratch}/ms", rows_per_batch=400).collect()
+    per_member = {}
+    for r in got:
+        per_member.setdefault(r.memberid, []).append(r.order_no)
+    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in per_member.values())
+    want = {r.memberid: r.orders for r in batch.orders_per_member(spark, folder).collect()}
+    assert {m: len(v) for m, v in per_member.items()} == want
