@@ -105,12 +105,13 @@ class PieceModel:
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Natural logarithms of the words' probabilities per language."""
-        result = np.zeros((len(words), len(self.languages)), np.float32)
-        for length, at in by_length(words):
-            spans = self.pieces.spans([words[i] for i in at])
-            total = self.forward(spans, length, len(at))[length]
-            result[at] = np.log(np.maximum(total, 1e-300)) - length * np.log(1024)
-        return result
+        parts = [(row, part) for row, word in enumerate(words) for part in marked_parts(word)]
+        listed = [part for _, part in parts]
+        scores = np.zeros((len(parts), len(self.languages)))
+        for length, at in by_length(listed):
+            total = self.forward(self.pieces.spans([listed[i] for i in at]), length, len(at))[length]
+            scores[at] = np.log(np.maximum(total, 1e-300)) - length * np.log(1024)
+        return np.add.reduceat(scores, np.searchsorted([row for row, _ in parts], np.arange(len(words)))).astype(np.float32)
 
     def expected_counts(self, words: dict[str, int]) -> np.ndarray:
         """How often each piece is expected in `words` (with their counts),
@@ -130,7 +131,7 @@ class PieceModel:
 
     def text_scores(self, texts: list[str]) -> np.ndarray:
         """Logarithms of the whole texts' probabilities per language."""
-        counted = [split_words(text) for text in texts]
+        counted = [Counter(text.split()) for text in texts]
         every = set().union(*counted)
         if len(self.known) + len(every) > CACHED_WORDS:
             self.known, self.scores = {}, self.scores[:0]
@@ -153,16 +154,10 @@ def by_length(words: list[str]) -> list[tuple[int, np.ndarray]]:
     return [(int(lengths[g[0]]), g[i : i + 4096]) for g in groups if len(g) for i in range(0, len(g), 4096)]
 
 
-def split_words(text: str) -> Counter:
-    """The words of a text with their counts, marked at their start; words
-    over LONGEST_WORD are cut into several."""
-    words = Counter(text.split())
-    marked = Counter()
-    for word, n in words.items():
-        word = WORD_START + word
-        for i in range(0, len(word), LONGEST_WORD):
-            marked[word[i : i + LONGEST_WORD]] += n
-    return marked
+def marked_parts(word: str) -> list[str]:
+    """A word marked at its start, cut where it is over LONGEST_WORD."""
+    word = WORD_START + word
+    return [word] if len(word) <= LONGEST_WORD else [word[i : i + LONGEST_WORD] for i in range(0, len(word), LONGEST_WORD)]
 
 
 def train(labelled: DataFrame, vocabulary: str, sample_docs: int = 1000, rounds: int = 3) -> PieceModel:
@@ -188,8 +183,12 @@ def train(labelled: DataFrame, vocabulary: str, sample_docs: int = 1000, rounds:
             words = {}
             for batch in batches:
                 for lang, text in zip(batch["lang"], batch["text"], strict=True):
-                    words.setdefault(lang, Counter()).update(split_words(text))
-            for lang, found in words.items():
+                    words.setdefault(lang, Counter()).update(text.split())
+            for lang, counted in words.items():
+                found = Counter()
+                for word, n in counted.items():
+                    for part in marked_parts(word):
+                        found[part] += n
                 names, own = model.value[0], model.value[1].index(lang)
                 counts = PieceModel(names, [lang], model.value[2][:, [own]]).expected_counts(found)[:, 0]
                 held = np.flatnonzero(counts)

@@ -62,10 +62,9 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of a run of texts, and each text's first word
-    (one more entry than texts)."""
-    data = LOWER[data]
+def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the words of a run of texts start and end (the last byte), and
+    each text's first word (one more entry than texts)."""
     inside = ~SPACE[data]
     before = np.zeros(len(data), bool)
     before[1:] = inside[:-1]
@@ -75,18 +74,23 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     before[edges] = False
     after[edges - 1] = False
     starts = np.flatnonzero(inside & ~before)
-    ends = np.flatnonzero(inside & ~after)
+    return starts, np.flatnonzero(inside & ~after), np.searchsorted(starts, offsets)
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of words, A-Z in lower case."""
+    data = LOWER[data]
     sums = np.zeros(len(data) + 1, U64)
     np.cumsum((data.astype(U64) + U64(1)) * powers(BASE, len(data)), out=sums[1:])
-    words = mix((sums[ends + 1] - sums[starts]) * powers(BASE_INVERSE, len(data) + 1)[starts])
-    return words, np.searchsorted(starts, offsets)
+    return mix((sums[ends + 1] - sums[starts]) * powers(BASE_INVERSE, len(data) + 1)[starts])
 
 
 def shingle_rows(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """For each text its shingles in text order, repeats included."""
     scale = [U64(pow(BASE, i + 1, 1 << 64)) for i in range(width)]
     for _, data, offsets in text_chunks(texts):
-        words, first = word_hashes(data, offsets)
+        starts, ends, first = find_words(data, offsets)
+        words = word_hashes(data, starts, ends)
         rolled = np.zeros(max(len(words) - width + 1, 0), U64)
         for i in range(width):
             rolled += words[i : i + len(rolled)] * scale[i]
