@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import numpy as np
 
-WINDOW, OVERLAP, WIDTH = 32, 8, 12
-BATCH_WINDOWS = 512
+WINDOW, OVERLAP, WIDTH = 32, 6, 12
+BATCH_WINDOWS = 256
 CAUSAL = np.tri(WINDOW, dtype=np.float32)
+ONES = np.ones((WINDOW, 1), np.float32)
 
 
 def cut_windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,15 +62,16 @@ class AttentionModel:
         w = self.weights
         x = np.take(w["embed"], inputs, axis=0)
         x += w["place"]
-        q, k, v = x @ (w["query"] * np.float32(WIDTH**-0.5 / 64)), x @ w["key"], x @ w["value"]
-        base = q @ k.transpose(0, 2, 1)
+        flat = x.reshape(-1, WIDTH)
+        q = (flat @ (w["query"] * np.float32(WIDTH**-0.5 / 64))).reshape(x.shape)
+        k, v = (flat @ w["key"]).reshape(x.shape), (flat @ w["value"]).reshape(x.shape)
+        base = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
         base += 1
         np.clip(base, 0, 3, out=base)
         attention = base * CAUSAL
         for _ in range(6):
             np.multiply(attention, attention, out=attention)
-        attention += np.float32(1e-9) * CAUSAL
-        total = attention.sum(axis=2, keepdims=True)
+        total = attention @ ONES + np.float32(1e-9)
         return x, q, k, v, base, attention, total, x + (attention @ v) / total
 
     def mix(self, hidden: np.ndarray, previous: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -30,6 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """`node, root` for each node of `edges` (a, b: BIGINT) that is not the
     smallest of its component; `root` is the smallest."""
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
+    edges = saved(edges, "links")
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

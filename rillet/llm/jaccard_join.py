@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.components import connected_components, saved
+from rillet.llm.frequent import most_frequent
 from rillet.llm.shingles import distinct, mix, shingle_rows
 
 #: Shingles in more documents than this are common: they come last in the
@@ -66,11 +67,11 @@ def common_shingles(docs: DataFrame, width: int, percent: int) -> tuple[np.ndarr
         sets = [distinct(s) for s in shingle_rows(texts, width)]
         return pa.array([s[: prefix_length(len(s), percent) * 3 // 2 + 8].view(np.int64) for s in sets], pa.list_(pa.int64()))
 
-    counts = docs.select(F.explode(front("text")).alias("shingle")).groupBy("shingle").count().where(F.col("count") > COMMON)
-    top = counts.orderBy(F.desc("count"), "shingle").limit(MOST_COMMON).toArrow()
-    shingles = top["shingle"].to_numpy().view(np.uint64)
+    counts = docs.select(F.explode(front("text")).alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    top = most_frequent(saved(counts.where(F.col("n") > COMMON), "common-shingles"), MOST_COMMON).toArrow()
+    shingles = top["key"].to_numpy().view(np.uint64)
     order = np.argsort(shingles)
-    return shingles[order], top["count"].to_numpy()[order]
+    return shingles[order], top["n"].to_numpy()[order]
 
 
 def document_prefix(shingles: np.ndarray, percent: int, common: np.ndarray, counts: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:

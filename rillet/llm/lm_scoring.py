@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from rillet.llm.attention import WINDOW, AttentionModel, mixture_of_unigrams
 from rillet.llm.components import saved
+from rillet.llm.frequent import most_frequent
 from rillet.llm.shingles import LOWER, find_words, text_chunks, word_hashes
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -195,7 +196,7 @@ def score_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     words = counts.where("what = 'w'").select(F.col("key").alias("word"), "n")
     total, distinct = (int(x or 0) for x in words.agg(F.sum("n"), F.count("n")).first())
-    common = words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
+    common = most_frequent(words, COMMON_WORDS).toArrow()
     hashes = common["word"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     shared = spark.sparkContext.broadcast((model, class_of, in_class, hashes[order], common["n"].to_numpy()[order]))
