@@ -32,8 +32,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     model = train(labelled, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     if not model.languages:
         return docs
-    found = docs.withColumn("found", predicted_language(spark, F.col("text"), model))
-    return found.where(F.col("found.lang_pred") != UNDETERMINED).withColumn("lang", F.col("found.lang_pred")).select(docs.columns)
+    found = docs.withColumn("lang", predicted_language(spark, F.col("text"), model)["lang_pred"])
+    return found.where(F.col("lang") != UNDETERMINED)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,22 +51,23 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring all documents into the order of the mix: by file, then by row."""
-    places = mix_sources(docs).select("doc_id", "round", "slot", "start")
-    order = ["round", "slot", "start"]
-    return docs.join(places, "doc_id").repartitionByRange(*order).sortWithinPartitions(*order).select(docs.columns)
+    places = mix_sources(docs).select(F.col("doc_id").alias("_id"), F.struct("round", "slot", "start").alias("_place"))
+    placed = docs.join(places, docs["doc_id"].eqNullSafe(F.col("_id")))
+    return placed.repartitionByRange("_place").sortWithinPartitions("_place").select(docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Deal the documents to shards by id and number each shard's documents in
     the order in which `docs`, a written table, holds them."""
-    docs = docs.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    docs = docs.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     docs = docs.withColumn("shard", jump_shard(F.col("doc_id"), SHARDS))
-    before = Window.partitionBy("shard").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    files = docs.groupBy("shard", "file").count().select("shard", "file", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base"))
-    within = Window.partitionBy("shard", "file").orderBy("row")
-    slots = docs.select("doc_id", "shard", "file", "row").withColumn("place", F.row_number().over(within) - 1)
-    slots = slots.join(files, ["shard", "file"]).select("file", "row", (F.col("base") + F.col("place")).alias("slot"))
-    return docs.join(slots, ["file", "row"]).drop("file", "row")
+    before = Window.partitionBy("shard").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = docs.groupBy("shard", "_file").count()
+    files = files.select("shard", "_file", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_base"))
+    place = F.row_number().over(Window.partitionBy("shard", "_file").orderBy("_row")) - 1
+    slots = docs.select("shard", "_file", "_row").withColumn("_place", place).join(files, ["shard", "_file"])
+    slots = slots.select("_file", "_row", (F.col("_base") + F.col("_place")).alias("slot"))
+    return docs.join(slots, ["_file", "_row"]).drop("_file", "_row")
 
 
 STAGES = [
