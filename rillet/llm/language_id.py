@@ -30,8 +30,8 @@ LONGEST_WORD = 64
 #: Characters without a piece of their own, as a share of all pieces.
 UNKNOWN = 1e-7
 #: Words whose scores a task keeps, and characters that it scores at once.
-CACHED_WORDS = 600_000
-BATCH_CHARS = 4_000_000
+CACHED_WORDS = 400_000
+BATCH_CHARS = 2_000_000
 UNDETERMINED = "und"
 
 
@@ -229,7 +229,8 @@ def predicted_language(spark: SparkSession, text: Column, model: PieceModel) ->
                 waiting, size = [], 0
         return pa.array(found, kind)
 
-    return predict(text)
+    # Else a filter on the result would have Spark compute it twice.
+    return predict.asNondeterministic()(text)
 
 
 def identify_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
