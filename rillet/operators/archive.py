@@ -284,7 +284,9 @@ def write_lines(
     else:
         parts = [p for p in files.list_names(spark, stage) if p.startswith("part-")]
         moves = [(f"{stage}/{p}", f"{prefix}{tag}{k:09d}{ext}") for k, p in enumerate(parts)]
-    _parallel(lambda m: files.rename(spark, m[0], f"{folder}/{m[1]}"), moves)
+    moved = _parallel(lambda m: files.rename(spark, m[0], f"{folder}/{m[1]}"), moves)
+    if not all(moved):
+        raise OSError(f"{moved.count(False)} of {len(moved)} archive files could not be moved to {folder}")
     names = sorted(name for _, name in moves)
     files.delete_own(spark, stage)
     return names

@@ -72,7 +72,7 @@ def cells_to_counts(latest: DataFrame) -> DataFrame:
         "row_key",
         WORDS,
         text.alias("counts_text"),
-        F.when(text.rlike("^[0-9]+$"), text.try_cast("long")).alias("count"),
+        F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("long")).alias("count"),
     )
 
 

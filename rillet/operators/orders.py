@@ -163,10 +163,12 @@ def validation_funnel(messages: DataFrame, cutoff: Cutoff = None, value_col: str
     return totals.unpivot([], [name for name, _ in stages], "stage", "remaining")
 
 
-def utc_text(ts: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Format a timestamp as UTC wall-clock text whatever the session zone."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), fmt)
+def utc_text(ts: Column | str) -> Column:
+    """A timestamp as `yyyy-MM-dd HH:mm:ss` in UTC whatever the session zone.
+    It counts seconds from 1970 without a zone, since some UTC times do not
+    exist in zones with daylight saving."""
+    seconds = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(ts))
+    return (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + seconds).cast("string")
 
 
 def order_texts(orders: DataFrame) -> list[Column]:

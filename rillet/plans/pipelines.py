@@ -157,7 +157,7 @@ def _monitor_sink(out: str, max_bytes: int | None, prefix: str = "test_", ext: s
     def sink(batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
         log = BatchLog(spark, out)
-        if log.get(batch_id) is not None:
+        if log.replayed(batch_id, batch_df):
             return
         prev = log.last_before(batch_id)
         base = prev["next_seq"] if prev else 0
@@ -269,7 +269,7 @@ def roll_by_clock(spark: SparkSession, folder: str, cutoff=None, interval: str =
 
     def sink(batch_df: DataFrame, batch_id: int) -> None:
         log = BatchLog(batch_df.sparkSession, out)
-        if log.get(batch_id) is not None:
+        if log.replayed(batch_id, batch_df):
             return
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M")
         # Every writing task makes its own file for this minute, so a busy
@@ -470,7 +470,7 @@ def stream_count_rows(spark: SparkSession, folder: str, cutoff=None, out: str |
 
     def sink(batch_df: DataFrame, batch_id: int) -> None:
         log = BatchLog(batch_df.sparkSession, out)
-        if log.get(batch_id) is None:
+        if not log.replayed(batch_id, batch_df):
             log.publish(batch_id, {"count": int(batch_df.first()["count"])})
 
     _run(total, f"{out}/_checkpoint", sink, mode="complete")
@@ -504,7 +504,7 @@ def stream_validate_orders(spark: SparkSession, folder: str, cutoff=None, out: s
 
     def sink(batch_df: DataFrame, batch_id: int) -> None:
         log = BatchLog(batch_df.sparkSession, out)
-        if log.get(batch_id) is not None:
+        if log.replayed(batch_id, batch_df):
             return
         b = batch_df.persist()
         b.where(F.col("reason").isNull()).select(*ORDER_SCHEMA.names).write.mode("overwrite").parquet(log.batch_dir("accepted", batch_id))
@@ -541,7 +541,7 @@ def stream_roll_by_time(
 
     def sink(batch_df: DataFrame, batch_id: int) -> None:
         log = BatchLog(batch_df.sparkSession, out)
-        if log.get(batch_id) is not None:
+        if log.replayed(batch_id, batch_df):
             return
         rows = archive.roll_by_time(batch_df, interval).select(
             "part_id", "msg_offset", "segment_start", archive.archive_line().alias("line")
@@ -550,7 +550,7 @@ def stream_roll_by_time(
         (
             archive.by_segment(rows, "segment_start")
             .sortWithinPartitions("segment_start", "part_id", "msg_offset")
-            .select(orders.utc_text("segment_start", "yyyyMMdd'T'HHmmss").alias("segment"), F.col("line").alias("value"))
+            .select(F.translate(orders.utc_text("segment_start"), " -:", "T").alias("segment"), F.col("line").alias("value"))
             .write.partitionBy("segment")
             .mode("overwrite")
             .text(log.batch_dir("files", batch_id))

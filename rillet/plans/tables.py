@@ -62,7 +62,7 @@ def roll_by_time(spark: SparkSession, folder: str, cutoff=None, interval: str =
     (
         archive.by_segment(rows, "segment_start")
         .sortWithinPartitions("segment_start", "part_id", "msg_offset")
-        .select(orders.utc_text("segment_start", "yyyyMMdd'T'HHmmss").alias("segment"), F.col("line").alias("value"))
+        .select(F.translate(orders.utc_text("segment_start"), " -:", "T").alias("segment"), F.col("line").alias("value"))
         .write.partitionBy("segment")
         .mode("overwrite")
         .text(out)

@@ -36,11 +36,14 @@ def get_session(master: str | None = None, app: str = "rillet", shuffle_partitio
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and job outputs.
 
-    Taken from `spark.checkpoint.dir`. Only when the session has none (a
-    local test) a private temporary folder is made and set.
+    Taken from `spark.checkpoint.dir`. A session in local mode that has none
+    gets a new temporary folder; on a cluster, where each machine would write
+    to a disk of its own, that is an error.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         d = tempfile.mkdtemp(prefix="rillet-")
         spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")

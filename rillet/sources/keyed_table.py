@@ -85,6 +85,8 @@ class KeyedTable:
         cur = self.current()
         if batch_id is not None and cur.get("query_id") == query_id and cur.get("batch_id") is not None:
             if batch_id <= cur["batch_id"]:
+                # Stateful operators keep their state only for batches read.
+                writes.write.format("noop").mode("overwrite").save()
                 return False
         cols = [f.name for f in self.schema.fields]
         # Held while it is read twice: for the touched buckets, then merged.

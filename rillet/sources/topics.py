@@ -44,17 +44,8 @@ OFFSETS = T.StructType(
 
 
 def load_topic(spark: SparkSession, path: str) -> DataFrame:
-    """A recorded topic (Parquet with the envelope schema) as a batch DataFrame.
-
-    A large topic is read in many splits and is returned as it is. A small
-    one that yields fewer splits than the cluster has cores is spread out
-    first, so the per-row text work is not left to one or two tasks.
-    """
-    df = spark.read.schema(ENVELOPE).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    """A recorded topic (Parquet with the envelope schema) as a batch DataFrame."""
+    return spark.read.schema(ENVELOPE).parquet(path)
 
 
 def stream_topic(
@@ -92,13 +83,13 @@ def kafka_stream(
 
     `starting="earliest"` resumes from the checkpoint or else reads the whole
     backlog; `starting="latest"` with a fresh checkpoint skips the backlog.
+    The query fails if messages expired before they were read.
     """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting)
-        .option("failOnDataLoss", "false")
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))

@@ -43,6 +43,15 @@ class BatchLog:
         p = self.commit_path(batch_id)
         return files.read_json(self.spark, p) if files.exists(self.spark, p) else None
 
+    def replayed(self, batch_id: int, batch: DataFrame) -> bool:
+        """Whether the batch is committed already. Then it is read to its end
+        without effect, as stateful operators before the sink only keep their
+        state for batches that were read."""
+        if self.get(batch_id) is None:
+            return False
+        batch.write.format("noop").mode("overwrite").save()
+        return True
+
     def last_before(self, batch_id: int) -> dict | None:
         """The newest commit of an earlier batch (one file read)."""
         earlier = [i for i in self.committed_ids() if i < batch_id]

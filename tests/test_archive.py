@@ -14,7 +14,7 @@ def greedy_segments(sizes, max_bytes):
 
 
 def test_seven_equal_lines(spark):
-    line = "3343434|4|4|5|4|2015-05-19 13:33:20"
+    line = "7001982|31|640|12|1|2026-03-04 08:15:00"
     df = spark.createDataFrame([(0, i, line) for i in range(7)], "part_id INT, msg_offset LONG, line STRING")
     got = [r.segment for r in archive.roll_by_size(df, 100).orderBy("msg_offset").collect()]
     assert got == [0, 0, 0, 1, 1, 1, 2]

@@ -10,12 +10,12 @@ CELLS = T.StructType([T.StructField(c, T.StringType()) for c in ("row_key", "fam
 
 def test_last_write_wins(spark, scratch):
     t = KeyedTable(spark, f"{scratch}/t", CELLS, keyed.CELL_KEY, buckets=4)
-    for v in ["I", "like", "streams", "!!!"]:
-        t.merge(spark.createDataFrame([("myRowKey", "cf", "word", v)], CELLS))
+    for v in ["amber", "teal", "plum"]:
+        t.merge(spark.createDataFrame([("colour", "cf", "words", v)], CELLS))
     for v in ["9", "10"]:
         t.merge(spark.createDataFrame([("n", "cf", "counts", v)], CELLS))
     got = {(r.row_key, r.qualifier): r.value for r in t.read().collect()}
-    assert got == {("myRowKey", "word"): "!!!", ("n", "counts"): "10"}
+    assert got == {("colour", "words"): "plum", ("n", "counts"): "10"}
 
 
 def test_merge_rewrites_only_touched_buckets(spark, scratch):

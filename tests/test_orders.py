@@ -11,7 +11,7 @@ CUTOFF = "2015-04-19"
 
 # (message, accepted, reason) with a cutoff of 2015-04-19.
 CASES = [
-    ("3343434\t4\t4\t5\t4\t2015-05-19 13:33:20", True, None),
+    ("7001982\t31\t640\t12\t1\t2026-03-04 08:15:00", True, None),
     (None, False, "empty"),
     ("", False, "empty"),
     ("1\t2\t3\t4\t2015-05-19", False, "field_count"),
@@ -109,3 +109,13 @@ def test_encode_then_parse_round_trip(spark):
     assert vals == ["7\t40417\t100\t5\t2\t2026-03-02 01:02:03", "8\t\t1099\t\t\t2026-03-08 23:59:59"]
     parsed = orders.parse_orders(enc.withColumn("part_id", F.lit(0)).withColumn("msg_offset", F.lit(0)))
     assert sorted(r.memberid for r in parsed.collect()) == ["", "40417"]
+
+
+def test_times_are_utc_where_daylight_saving_skips_them(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = spark.createDataFrame([(1772937000,), (None,)], "s LONG").select(F.timestamp_seconds("s").alias("t"))
+        assert [r[0] for r in times.select(orders.utc_text("t")).collect()] == ["2026-03-08 02:30:00", None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

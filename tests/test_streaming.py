@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from rillet.streaming.commits import BatchLog
 from rillet.operators import numbering
 from rillet.plans import pipelines
 from rillet.sources import topics
@@ -115,3 +116,29 @@ def test_archive_survives_a_batch_without_accepted_orders(spark, scratch):
     got = pipelines.read_monitor(spark, out).collect()
     assert sorted(r.seq for r in got) == list(range(5))
     assert len(os.listdir(f"{out}/files")) >= 1
+
+
+def test_a_replayed_batch_is_read_again_without_effect(spark, scratch):
+    """A run that dies after the sink's commit, before the stream's own, must
+    go on after one restart."""
+    source, out = f"{scratch}/in", f"{scratch}/out"
+    spark.range(5).write.parquet(source)
+    died = []
+
+    def sink(batch, batch_id):
+        log = BatchLog(spark, out)
+        if log.replayed(batch_id, batch):
+            return
+        log.publish(batch_id, {"rows": batch.count()})
+        died.append(batch_id)
+        raise RuntimeError("made up for this test")
+
+    def run():
+        stream = spark.readStream.schema("id LONG").parquet(source).dropDuplicates(["id"])
+        stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True).start().awaitTermination()
+
+    with pytest.raises(Exception, match="made up"):
+        run()
+    run()
+    assert died == [0]
+    assert [c["rows"] for c in BatchLog(spark, out).commits()] == [5]
