@@ -3,7 +3,7 @@ the versioned cell dump read back, and merges of new counts into it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.operators.orders import ORDER_FIELDS
@@ -76,6 +76,43 @@ def cells_to_counts(latest: DataFrame) -> DataFrame:
     )
 
 
+def repair_reset_counts(cells: DataFrame) -> DataFrame:
+    """True totals where a restarted counter began again and overwrote the
+    stored count: `row_key, resets, stored, total`.
+
+    A reset is a version of a key's count that is smaller than the version
+    before it; `total` adds each count lost that way to the newest one. Counts
+    other than 1 to 10 ASCII digits are ignored, and of several with one
+    version stamp the largest holds. Versions are compared within a day first
+    and then from day to day, so a key with very many is spread over tasks.
+    """
+    counts = cells.where((F.col("family") == FAMILY) & (F.col("qualifier") == COUNTS) & F.col("value").rlike(r"^[0-9]{1,10}\z"))
+    versions = (
+        counts.groupBy("row_key", "cell_ts")
+        .agg(F.max(F.col("value").try_cast("long")).alias("n"))
+        .withColumn("day", F.floor(F.unix_seconds("cell_ts") / 86400))
+    )
+    before = F.lag("n").over(Window.partitionBy("row_key", "day").orderBy("cell_ts"))
+    days = (
+        versions.withColumn("lost", F.when(before > F.col("n"), before))
+        .groupBy("row_key", "day")
+        .agg(
+            F.count("lost").alias("resets"),
+            F.coalesce(F.sum("lost"), F.lit(0)).alias("lost"),
+            F.min_by("n", "cell_ts").alias("first"),
+            F.max_by("n", "cell_ts").alias("last"),
+        )
+    )
+    before = F.lag("last").over(Window.partitionBy("row_key").orderBy("day"))
+    crossed = days.withColumn("crossed", F.when(before > F.col("first"), before))
+    stored = F.max_by("last", "day")
+    return crossed.groupBy("row_key").agg(
+        (F.sum("resets") + F.count("crossed")).alias("resets"),
+        stored.alias("stored"),
+        (stored + F.sum("lost") + F.coalesce(F.sum("crossed"), F.lit(0))).alias("total"),
+    )
+
+
 def merge_cells(stored: DataFrame, writes: DataFrame) -> DataFrame:
     """Stored cells with every written cell replacing the one at the same
     (row_key, family, qualifier); untouched cells are kept as they are."""

@@ -5,8 +5,8 @@
 * Per-key counts use a count-min sketch built with plain aggregations: each
   row adds one to `depth` cells chosen by seeded hashes, the cells are summed
   with map-side combining, and a key's estimate is the smallest of its cells.
-  The sketch has depth x width cells whatever the data size, so it is
-  broadcast with a proven bound, and the estimate never under-counts.
+  The sketch has depth x width cells whatever the data size, so every task
+  gets it as one array, and the estimate never under-counts.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 # Relative standard deviation of the distinct-count sketch: 1 percent keeps
 # a 5 percent error bound at five standard deviations (16k registers).
@@ -34,19 +33,17 @@ def count_min_shape(eps: float, delta: float) -> tuple[int, int]:
     return max(1, math.ceil(math.log(1.0 / delta))), max(1, math.ceil(math.e / eps))
 
 
-def _cells(key: Column, depth: int, width: int) -> tuple[Column, Column]:
-    row = F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("_row")
-    return row, F.pmod(F.xxhash64(F.col("_row"), key), F.lit(width)).cast("int").alias("_cell")
+def _cell(row: Column, key: Column, width: int) -> Column:
+    return F.pmod(F.xxhash64(row, key), F.lit(width)).cast("int")
 
 
 def count_min_sketch(df: DataFrame, key_col: str, eps: float, delta: float) -> DataFrame:
     """Sketch cells `_row, _cell, _n` over non-null keys of `df`."""
     depth, width = count_min_shape(eps, delta)
-    row, _ = _cells(F.col(key_col), depth, width)
+    row = F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("_row")
     exploded = df.where(F.col(key_col).isNotNull()).select(F.col(key_col).alias("_key"), row)
-    return exploded.select(
-        "_row", F.pmod(F.xxhash64(F.col("_row"), F.col("_key")), F.lit(width)).cast("int").alias("_cell")
-    ).groupBy("_row", "_cell").agg(F.count(F.lit(1)).alias("_n"))
+    cells = exploded.select("_row", _cell(F.col("_row"), F.col("_key"), width).alias("_cell"))
+    return cells.groupBy("_row", "_cell").agg(F.count(F.lit(1)).alias("_n"))
 
 
 def approx_key_counts(
@@ -59,19 +56,16 @@ def approx_key_counts(
     themselves are listed once each to report them.
     """
     depth, width = count_min_shape(eps, delta)
-    # The input is read twice (sketch, key list): compute it once.
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     sketch = count_min_sketch(df, key_col, eps, delta)
-    keys = df.where(F.col(key_col).isNotNull()).select(F.col(key_col).alias("_key")).distinct()
-    probes = keys.select("_key", F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("_row")).withColumn(
-        "_cell", F.pmod(F.xxhash64(F.col("_row"), F.col("_key")), F.lit(width)).cast("int")
-    )
-    # depth * width cells regardless of the input size.
-    return (
-        probes.join(F.broadcast(sketch), ["_row", "_cell"])
-        .groupBy(F.col("_key").alias(out_key))
-        .agg(F.min("_n").cast("long").alias("count"))
+    # depth * width numbers regardless of the input size, in cell order.
+    cells = df.sparkSession.range(depth * width).select(
+        F.floor(F.col("id") / width).cast("int").alias("_row"), (F.col("id") % width).cast("int").alias("_cell")
     )
+    filled = cells.join(sketch, ["_row", "_cell"], "left").select("_row", "_cell", F.coalesce("_n", F.lit(0)).alias("_n"))
+    table = filled.agg(F.array_sort(F.collect_list(F.struct("_row", "_cell", "_n"))).alias("s")).select("s._n").scalar()
+    keys = df.where(F.col(key_col).isNotNull()).select(F.col(key_col).alias(out_key)).distinct()
+    found = [F.get(table, _cell(F.lit(row), F.col(out_key), width) + row * width) for row in range(depth)]
+    return keys.select(out_key, F.least(*found).alias("count") if depth > 1 else found[0].alias("count"))
 
 
 def heavy_hitters(

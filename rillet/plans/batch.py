@@ -587,3 +587,55 @@ def order_delay_by_day(spark: SparkSession, folder: str, cutoff=None, accuracy:
         F.percentile_approx("delay", 0.95, accuracy).alias("p95_delay_s"),
         F.max("delay").alias("max_delay_s"),
     )
+
+
+def order_totals_by_day(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
+    """Accepted orders per creation day: `order_day, orders, members,
+    totalprice_sum, preprice_sum, unpriced`.
+
+    Only prices of 1 to 18 ASCII digits are added up. `unpriced` counts the
+    orders whose total price is anything else.
+    """
+    ok = accepted_orders(spark, folder, cutoff, cols=["memberid", "totalprice", "preprice", "createdate"])
+    price = lambda c: F.when(F.col(c).rlike(r"^[0-9]{1,18}\z"), F.col(c).try_cast("decimal(18,0)"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,0)").alias(f"{c}_sum")
+    priced = ok.select(
+        lenient_date("createdate").alias("order_day"),
+        "memberid",
+        price("totalprice").alias("totalprice"),
+        price("preprice").alias("preprice"),
+    )
+    return priced.groupBy("order_day").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_distinct("memberid").alias("members"),
+        total("totalprice"),
+        total("preprice"),
+        F.count_if(F.col("totalprice").isNull()).cast("long").alias("unpriced"),
+    )
+
+
+def _price_sql(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '[0-9]{{1,18}}') THEN CAST({c} AS DECIMAL(38,0)) END"
+
+
+ORDER_TOTALS_BY_DAY_SQL = f"""WITH {ORDERS_CTE}
+SELECT order_day, count(*) AS orders, count(DISTINCT memberid) AS members,
+  coalesce(sum({_price_sql('totalprice')}), 0) AS totalprice_sum,
+  coalesce(sum({_price_sql('preprice')}), 0) AS preprice_sum,
+  count(*) - count({_price_sql('totalprice')}) AS unpriced
+FROM accepted GROUP BY order_day"""
+
+
+def repair_reset_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """True totals of the stored counts whose counter once began again."""
+    return keyed.repair_reset_counts(table(spark, folder, "word_cells"))
+
+
+REPAIR_RESET_COUNTS_SQL = """WITH v AS (
+  SELECT row_key, cell_ts, max(CAST(value AS BIGINT)) AS n FROM word_cells
+  WHERE family = 'cf' AND qualifier = 'counts' AND regexp_full_match(value, '[0-9]{1,10}')
+  GROUP BY row_key, cell_ts),
+b AS (SELECT *, lag(n) OVER (PARTITION BY row_key ORDER BY cell_ts) AS before FROM v)
+SELECT row_key, count(*) FILTER (before > n) AS resets, arg_max(n, cell_ts) AS stored,
+  CAST(arg_max(n, cell_ts) + coalesce(sum(before) FILTER (before > n), 0) AS BIGINT) AS total
+FROM b GROUP BY row_key"""

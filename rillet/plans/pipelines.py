@@ -23,7 +23,7 @@ import datetime as dt
 import math
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -135,14 +135,20 @@ def _run(
     path: str | None = None,
     mode: str = "append",
     state_partitions: int | None = None,
+    interval: str | None = None,
 ):
-    w = sdf.writeStream.option("checkpointLocation", checkpoint).outputMode(mode).trigger(availableNow=True)
+    """Run a stream until the available input is read. With `interval` (such
+    as "10 seconds") the query keeps running, looks for new input that often,
+    and is returned at once; its caller stops it."""
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    w = sdf.writeStream.option("checkpointLocation", checkpoint).outputMode(mode).trigger(**trigger)
     if sink is not None:
         w = w.foreachBatch(sink)
     else:
         w = w.format(fmt).option("path", path)
     q = start_with_state_partitions(w, sdf.sparkSession, state_partitions)
-    q.awaitTermination()
+    if not interval:
+        q.awaitTermination()
     return q
 
 
@@ -185,12 +191,19 @@ def _monitor_sink(out: str, max_bytes: int | None, prefix: str = "test_", ext: s
 
 
 def order_monitor_stream(
-    messages: DataFrame, out: str, cutoff=None, max_bytes: int | None = None, checkpoint: str | None = None
+    messages: DataFrame,
+    out: str,
+    cutoff=None,
+    max_bytes: int | None = None,
+    checkpoint: str | None = None,
+    interval: str | None = None,
 ):
     """Run the monitor (and with `max_bytes` the archive) over an envelope
-    stream until the available input is read. Outputs under `out`:
-    `rows/` and `trace/` per committed batch, archive files in `files/`."""
-    return _run(accepted_stream(messages, cutoff), checkpoint or f"{out}/_checkpoint", _monitor_sink(out, max_bytes))
+    stream until the available input is read, or with `interval` until the
+    returned query is stopped. Outputs under `out`: `rows/` and `trace/` per
+    committed batch, archive files in `files/`."""
+    sink = _monitor_sink(out, max_bytes)
+    return _run(accepted_stream(messages, cutoff), checkpoint or f"{out}/_checkpoint", sink, interval=interval)
 
 
 def read_monitor(spark: SparkSession, out: str) -> DataFrame:
@@ -342,15 +355,16 @@ def pinned_start_positions(spark: SparkSession, offsets: DataFrame, group: str,
     return spark.read.parquet(path)
 
 
-def key_count_stream(messages: DataFrame, table: KeyedTable, checkpoint: str):
+def key_count_stream(messages: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None = None):
     """Running count per exact value of a message stream, upserted as cells
-    (`cf:words`, `cf:counts`) for the keys each micro-batch changed."""
+    (`cf:words`, `cf:counts`) for the keys each micro-batch changed. With
+    `interval` it runs until the returned query is stopped."""
     counts = counting.count_by_key(topics.decoded(distinct_stream(messages.select("part_id", "msg_offset", "value"))))
 
     def sink(batch_df: DataFrame, batch_id: int) -> None:
         table.merge(keyed.to_cells(batch_df), batch_id=batch_id, query_id=checkpoint)
 
-    return _run(counts, checkpoint, sink, mode="update")
+    return _run(counts, checkpoint, sink, mode="update", interval=interval)
 
 
 def key_count_table(spark: SparkSession, folder: str, out: str | None = None, rows_per_batch: int | None = None) -> DataFrame:
@@ -461,6 +475,37 @@ def stream_count_by_key(spark: SparkSession, folder: str, out: str | None = None
     return table.read()
 
 
+HOUR_COUNTS = T.StructType(
+    [T.StructField("hour_start", T.TimestampType()), T.StructField("value", T.StringType()), T.StructField("messages", T.LongType())]
+)
+
+
+def trending_values(
+    spark: SparkSession, folder: str, top: int = 10, out: str | None = None, rows_per_batch: int | None = None
+) -> DataFrame:
+    """The `top` most frequent values of the word stream in every UTC hour of
+    message time: `hour_start, rank, value, messages`.
+
+    A message counts in its own hour however late it comes. Counts live in
+    checkpointed state and each micro-batch upserts those it changed; ties go
+    to the value that is first in byte order.
+    """
+    out = out or run_dir(spark, "trending")
+    stream = recorded_stream(spark, folder, "word_topic", rows_per_batch, f"{out}/_landed")
+    messages = topics.decoded(distinct_stream(stream.select("part_id", "msg_offset", "msg_ts", "value")))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("msg_ts") / 3600) * 3600)
+    counts = messages.where("value != ''").groupBy(hour.alias("hour_start"), "value").agg(F.count(F.lit(1)).alias("messages"))
+    table = KeyedTable(spark, f"{out}/table", HOUR_COUNTS, ["hour_start", "value"])
+
+    def sink(batch_df: DataFrame, batch_id: int) -> None:
+        table.merge(batch_df, order_cols=["messages"], batch_id=batch_id, query_id=out)
+
+    _run(counts, f"{out}/_checkpoint", sink, mode="update")
+    order = Window.partitionBy("hour_start").orderBy(F.desc("messages"), "value")
+    ranked = table.read().withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= top).select("hour_start", "rank", "value", "messages")
+
+
 def stream_count_rows(spark: SparkSession, folder: str, cutoff=None, out: str | None = None, rows_per_batch: int | None = None) -> DataFrame:
     """Running total of accepted orders; each micro-batch commits the total."""
     out = out or run_dir(spark, "count-rows")
@@ -603,3 +648,9 @@ SELECT line, len(p) = 6 AS ok,
   CASE WHEN len(p) = 6 THEN p[3] END AS totalprice, CASE WHEN len(p) = 6 THEN p[4] END AS preprice,
   CASE WHEN len(p) = 6 THEN p[5] END AS sendpay, CASE WHEN len(p) = 6 THEN p[6] END AS createdate
 FROM s"""
+
+TRENDING_VALUES_SQL = f"""WITH {sql.WORDS_CTE},
+c AS (SELECT to_timestamp(floor(epoch(msg_ts) / 3600) * 3600) AS hour_start, value, count(*) AS messages
+      FROM wmsgs WHERE value <> '' GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY hour_start ORDER BY messages DESC, value) AS rank FROM c)
+SELECT hour_start, CAST(rank AS INTEGER) AS rank, value, messages FROM r WHERE rank <= 10"""

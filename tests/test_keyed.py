@@ -101,3 +101,12 @@ def test_bucket_count_is_kept_by_the_table(spark, scratch):
     KeyedTable(spark, f"{scratch}/t", ROWS, ["id"], buckets=5).merge(spark.createDataFrame([("a", "x", 1)], ROWS))
     again = KeyedTable(spark, f"{scratch}/t", ROWS, ["id"], buckets=50)
     assert again.buckets == 5
+
+
+def test_reset_counts_add_up_within_and_across_days(spark):
+    day = lambda d, h: dt.datetime(2026, 2, d, h)
+    rows = [("tide", day(1, 1), "5"), ("tide", day(1, 2), "2"), ("tide", day(1, 3), "9"), ("tide", day(3, 1), "1"), ("tide", day(3, 1), "4")]
+    rows += [("reef", day(1, 1), "7"), ("reef", day(2, 1), "7"), ("reef", day(2, 2), "7\n"), ("reef", day(2, 3), "12345678901")]
+    cells = spark.createDataFrame([(k, "cf", "counts", t, v) for k, t, v in rows + rows], "row_key STRING, family STRING, qualifier STRING, cell_ts TIMESTAMP, value STRING")
+    got = {tuple(r) for r in keyed.repair_reset_counts(cells).collect()}
+    assert got == {("tide", 2, 4, 18), ("reef", 0, 7, 7)}

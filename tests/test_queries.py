@@ -48,6 +48,16 @@ CASES = {
     "encode_orders": (batch.encode_orders, batch.ENCODE_ORDERS_SQL),
     "rejects_by_hour": (batch.rejects_by_hour, batch.REJECTS_BY_HOUR_SQL),
     "hot_members_by_day": (batch.hot_members_by_day, batch.HOT_MEMBERS_BY_DAY_SQL),
+    "order_totals_by_day": (batch.order_totals_by_day, batch.ORDER_TOTALS_BY_DAY_SQL),
+    "repair_reset_counts": (batch.repair_reset_counts, batch.REPAIR_RESET_COUNTS_SQL),
+    "trending_values": (pipelines.trending_values, pipelines.TRENDING_VALUES_SQL),
+    "stream_number_rows": (pipelines.stream_number_rows, batch.NUMBER_ROWS_SQL),
+    "stream_count_by_key": (pipelines.stream_count_by_key, batch.COUNT_BY_KEY_SQL),
+    "stream_count_rows": (pipelines.stream_count_rows, batch.COUNT_ROWS_SQL),
+    "stream_dedupe_messages": (pipelines.stream_dedupe_messages, batch.DEDUPE_REPLAYED_MESSAGES_SQL),
+    "order_backfill": (pipelines.order_backfill, pipelines.ORDER_MONITOR_SQL),
+    "order_monitor_resume": (pipelines.order_monitor_resume, pipelines.ORDER_MONITOR_SQL),
+    "key_count_resume": (pipelines.key_count_resume, pipelines.KEY_COUNT_TABLE_SQL),
     "write_delimited": (tables.write_delimited, tables.SOURCE_LINES_SQL),
     "order_monitor": (pipelines.order_monitor, pipelines.ORDER_MONITOR_SQL),
     "key_count_table": (pipelines.key_count_table, pipelines.KEY_COUNT_TABLE_SQL),

@@ -142,3 +142,20 @@ def test_a_replayed_batch_is_read_again_without_effect(spark, scratch):
     run()
     assert died == [0]
     assert [c["rows"] for c in BatchLog(spark, out).commits()] == [5]
+
+
+def test_running_monitor_takes_new_messages_without_restart(spark, scratch):
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    rows = _orders(30)
+    land(spark, src, rows[:10])
+    query = pipelines.order_monitor_stream(topics.stream_topic(spark, src), out, "2026-03-01", interval="1 second")
+    try:
+        for end in (10, 20, 30):
+            if end > 10:
+                land(spark, src, rows[end - 10 : end])
+            query.processAllAvailable()
+            assert query.isActive
+            got = pipelines.read_monitor(spark, out).orderBy("seq").collect()
+            assert [(r.seq, r.msg_offset) for r in got] == [(i, i) for i in range(end)]
+    finally:
+        query.stop()
