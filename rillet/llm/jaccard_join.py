@@ -37,6 +37,8 @@ VERIFY_COST = 4
 #: A block of a group holds about so many shingles and documents.
 BLOCK_SHINGLES = 400_000
 BLOCK_DOCS = 1000
+#: Base-2 logarithm of the most rows, of 64 bits each, of a filter on ids.
+FILTER_ROWS = 20
 
 
 def set_digest(shingles: np.ndarray) -> int:
@@ -139,6 +141,23 @@ def candidate_links(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return pairs.groupBy("a", "b", "matches").count().where("count >= matches").select("a", "b")
 
 
+def _with_filter_bit(rows: DataFrame) -> DataFrame:
+    """Add the place of each doc_id in a filter: the row `_at` and one bit."""
+    place = F.xxhash64("doc_id")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
+    return rows.withColumns({"_at": F.shiftrightunsigned(place, 64 - FILTER_ROWS), "_bit": bit})
+
+
+def texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """`docs` joined to `members` on doc_id. A filter on the members' ids, of
+    bounded size and therefore broadcast, first drops most other documents, so
+    that their texts are not shuffled. Past some hundred million members it
+    lets nearly all pass, and the join alone decides, as it always does."""
+    held = _with_filter_bit(members.select("doc_id")).groupBy("_at").agg(F.bit_or("_bit").alias("_held"))
+    likely = _with_filter_bit(docs).join(F.broadcast(held), "_at").where(F.col("_held").bitwiseAND(F.col("_bit")) != 0)
+    return likely.drop("_at", "_bit", "_held").join(members, "doc_id")
+
+
 def _compare(percent: int):
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         """The links of one pair of blocks (or within one): each node with
@@ -202,7 +221,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     compared = (
-        docs.join(members, "doc_id")
+        texts_of(docs, members)
         .select("root", "node", "block", "blocks", "copies", packed("text").alias("shingles"))
         .select("root", "node", "block", "copies", "shingles", other)
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
