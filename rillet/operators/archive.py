@@ -210,22 +210,14 @@ def roll_by_time(df: DataFrame, interval: str = "1 minute", time_col: str = "msg
 
 
 # files -------------------------------------------------------------------------
-# Rows per file when one segment has to be split over several files.
-MAX_ROWS_PER_FILE = 1_000_000
-
-
-def by_segment(df: DataFrame, col: str, max_rows: int = MAX_ROWS_PER_FILE) -> DataFrame:
-    """Like `by_file`, but a segment with more than `max_rows` rows is
-    salted over ceil(rows / max_rows) tasks, so a busy interval does not
-    land in one task. Small segments stay whole, one file each."""
-    sizes = df.groupBy(col).agg(F.count(F.lit(1)).alias("_rows"))
-    salted = df.join(sizes, col).withColumn(
-        "_salt",
-        F.pmod(F.xxhash64("part_id", "msg_offset"), F.ceil(F.col("_rows") / F.lit(max_rows))).cast("int"),
-    )
+def by_segment(df: DataFrame, col: str) -> DataFrame:
+    """Rows in ranges of (`col`, part_id, msg_offset), one range per task and
+    sorted. A busy segment spans several tasks, each with a run of its lines in
+    order; quiet segments share a task."""
     spark = df.sparkSession
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return salted.repartition(n, col, "_salt").drop("_rows", "_salt")
+    order = [col, "part_id", "msg_offset"]
+    return df.repartitionByRange(n, *order).sortWithinPartitions(*order)
 
 
 def by_file(df: DataFrame, col: str) -> DataFrame:
@@ -303,12 +295,15 @@ def _parallel(fn, items: list) -> list:
         return list(pool.map(fn, items))
 
 
-def read_lines(spark: SparkSession, folder: str, prefix: str = "test_", ext: str = ".log") -> DataFrame:
-    """Archive files read back: `file_name, line_no (1-based), line`.
+def read_lines(spark: SparkSession, folder: str | list[str], prefix: str = "test_", ext: str = ".log") -> DataFrame:
+    """Files of one or more archive folders read back: `file_name, line_no
+    (1-based), line`.
 
     Each file is read whole (an archive file is bounded by its size limit
     plus one line), so line numbers follow the file exactly.
     """
+    if not folder:
+        return spark.createDataFrame([], "file_name STRING, line_no LONG, line STRING")
     whole = (
         spark.read.option("pathGlobFilter", f"{prefix}*{ext}")
         .text(folder, wholetext=True)
@@ -321,12 +316,14 @@ def read_lines(spark: SparkSession, folder: str, prefix: str = "test_", ext: str
     return lines.select("file_name", (F.col("_i") + 1).cast("long").alias("line_no"), "line")
 
 
-def read_plain_lines(spark: SparkSession, folder: str, prefix: str = "test_", ext: str = ".log") -> DataFrame:
+def read_plain_lines(spark: SparkSession, folder: str | list[str], prefix: str = "test_", ext: str = ".log") -> DataFrame:
     """Lines of `{prefix}*{ext}` files without positions: `file_name, line`.
 
     Files of any size are split across tasks; only '\n' ends a line, so a
     carriage return stays part of the line.
     """
+    if not folder:
+        return spark.createDataFrame([], "file_name STRING, line STRING")
     return (
         spark.read.option("pathGlobFilter", f"{prefix}*{ext}")
         .option("lineSep", "\n")

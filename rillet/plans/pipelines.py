@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,14 +48,18 @@ MONITOR_SCHEMA = T.StructType(
         T.StructField("trace", T.StringType()),
     ]
 )
-ARCHIVE_SCHEMA = T.StructType(
+#: Where an archive holds an order: the file, and the line in it.
+PLACE_SCHEMA = T.StructType(
     [
         T.StructField("part_id", T.IntegerType()),
         T.StructField("msg_offset", T.LongType()),
         T.StructField("file_name", T.StringType()),
-        T.StructField("line", T.StringType()),
+        T.StructField("line_no", T.LongType()),
     ]
 )
+#: Partitions of the state of a streaming query. They stay as they are for the
+#: life of its checkpoint, so a large topic should start with more.
+STATE_PARTITIONS = 16
 
 
 # replaying recorded topics ---------------------------------------------------
@@ -109,18 +114,17 @@ def start_day(spark: SparkSession, folder: str, name: str = "order_topic") -> dt
     return t.select(utc_day("t")).first()[0]
 
 
-def start_with_state_partitions(writer, spark: SparkSession, state_partitions: int | None = None):
+def start_with_state_partitions(writer, spark: SparkSession, state_partitions: int = STATE_PARTITIONS):
     """Start a streaming query whose stateful operators get
-    `state_partitions` partitions (default: twice the cluster's cores).
+    `state_partitions` partitions.
 
     The count is fixed when the checkpoint is created and kept by every
     restart; it is taken from `spark.sql.shuffle.partitions` at start, so
     the setting is changed only around `start()`.
     """
-    n = state_partitions or 2 * spark.sparkContext.defaultParallelism
     key = "spark.sql.shuffle.partitions"
     old = spark.conf.get(key)
-    spark.conf.set(key, str(n))
+    spark.conf.set(key, str(state_partitions))
     try:
         return writer.start()
     finally:
@@ -134,7 +138,7 @@ def _run(
     fmt: str | None = None,
     path: str | None = None,
     mode: str = "append",
-    state_partitions: int | None = None,
+    state_partitions: int = STATE_PARTITIONS,
     interval: str | None = None,
 ):
     """Run a stream until the available input is read. With `interval` (such
@@ -180,10 +184,15 @@ def _monitor_sink(out: str, max_bytes: int | None, prefix: str = "test_", ext: s
                 "file_name",
                 F.format_string(f"{prefix}%012d-%09d{ext}", F.lit(batch_id), F.col("segment")),
             ).persist()
-            archive.write_lines(spark, rolled, f"{out}/files", prefix, ext, tag=f"{batch_id:012d}-", segment_col="segment")
-            rolled.select(*ARCHIVE_SCHEMA.names).write.mode("overwrite").parquet(log.batch_dir("archived", batch_id))
+            folder = log.new_folder("files", batch_id)
+            archive.write_lines(spark, rolled, f"{out}/{folder}", prefix, ext, tag=f"{batch_id:012d}-", segment_col="segment")
+            # A field may hold a line feed, so an order can take several lines.
+            earlier = Window.partitionBy("segment").orderBy("part_id", "msg_offset").rowsBetween(Window.unboundedPreceding, -1)
+            taken = F.sum(F.size(F.split("line", "\n", -1))).over(earlier)
+            places = rolled.withColumn("line_no", F.coalesce(taken, F.lit(0)) + 1)
+            places.select(*PLACE_SCHEMA.names).write.mode("overwrite").parquet(log.batch_dir("places", batch_id))
             rolled.unpersist()
-        log.publish(batch_id, {"next_seq": base + n, "rows": n})
+        log.publish(batch_id, {"next_seq": base + n, "rows": n} | ({"files": folder} if max_bytes else {}))
         numbered.unpersist()
         held.unpersist()
 
@@ -197,13 +206,16 @@ def order_monitor_stream(
     max_bytes: int | None = None,
     checkpoint: str | None = None,
     interval: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ):
     """Run the monitor (and with `max_bytes` the archive) over an envelope
     stream until the available input is read, or with `interval` until the
     returned query is stopped. Outputs under `out`: `rows/` and `trace/` per
-    committed batch, archive files in `files/`."""
+    committed batch, archive files in folders of `files/` (`live_folders`).
+    `state_partitions` counts when the checkpoint is new."""
     sink = _monitor_sink(out, max_bytes)
-    return _run(accepted_stream(messages, cutoff), checkpoint or f"{out}/_checkpoint", sink, interval=interval)
+    checkpoint = checkpoint or f"{out}/_checkpoint"
+    return _run(accepted_stream(messages, cutoff), checkpoint, sink, state_partitions=state_partitions, interval=interval)
 
 
 def read_monitor(spark: SparkSession, out: str) -> DataFrame:
@@ -235,8 +247,8 @@ def order_archive(
     batches: int | None = None,
 ) -> DataFrame:
     """Order archive over the recorded order topic: monitor outputs plus
-    size-rolled `test_*.log` files in `{archive_dir}/files`. Returns one row
-    per archived order with the file holding it."""
+    size-rolled `test_*.log` files under `{archive_dir}/files`. Returns one row
+    per archived order with the file holding it and the line read from there."""
     out = archive_dir or run_dir(spark, "archive")
     cutoff = cutoff if cutoff is not None else start_day(spark, folder)
     rows = None
@@ -245,7 +257,7 @@ def order_archive(
         rows = max(1, math.ceil(n / batches))
     stream = recorded_stream(spark, folder, "order_topic", rows, f"{out}/_landed")
     order_monitor_stream(stream, out, cutoff, max_bytes=max_bytes)
-    return BatchLog(spark, out).read("archived", schema=ARCHIVE_SCHEMA)
+    return read_archive(spark, out)
 
 
 def order_backfill(spark: SparkSession, folder: str, cutoff=None, max_rows: int = 4000, out: str | None = None) -> DataFrame:
@@ -288,8 +300,9 @@ def roll_by_clock(spark: SparkSession, folder: str, cutoff=None, interval: str =
         # Every writing task makes its own file for this minute, so a busy
         # minute is spread over many files instead of one task.
         lines = batch_df.select(archive.archive_line().alias("line"))
-        archive.write_lines(batch_df.sparkSession, lines, f"{out}/files", tag=f"{stamp}-{batch_id:012d}-")
-        log.publish(batch_id, {"minute": stamp})
+        folder = log.new_folder("files", batch_id)
+        archive.write_lines(batch_df.sparkSession, lines, f"{out}/{folder}", tag=f"{stamp}-{batch_id:012d}-")
+        log.publish(batch_id, {"minute": stamp, "files": folder})
 
     q = start_with_state_partitions(
         stream.writeStream.option("checkpointLocation", f"{out}/_checkpoint")
@@ -299,16 +312,34 @@ def roll_by_clock(spark: SparkSession, folder: str, cutoff=None, interval: str =
     )
     q.processAllAvailable()
     q.stop()
-    return archive.read_plain_lines(spark, f"{out}/files")
+    return archive.read_plain_lines(spark, live_folders(spark, out))
+
+
+def _live(spark: SparkSession, archive_root: str) -> tuple[list[str], dict[int, str], int]:
+    """The folder of the newest compaction, if any; the folders that later
+    micro-batches committed; and the last micro-batch compacted (-1: none)."""
+    pointers = sorted(n for n in files.list_names(spark, f"{archive_root}/_current") if n.endswith(".json"))
+    newest = files.read_json(spark, f"{archive_root}/_current/{pointers[-1]}") if pointers else {"through": -1}
+    log = BatchLog(spark, archive_root)
+    later = {i: log.get(i) for i in log.committed_ids() if i > newest["through"]}
+    compacted = [f"{archive_root}/{newest['folder']}"] if pointers else []
+    return compacted, {i: f"{archive_root}/{c['files']}" for i, c in later.items() if "files" in c}, newest["through"]
 
 
-def current_files(spark: SparkSession, archive_root: str) -> str:
-    """The folder holding the live files of an archive: `files/` until a
-    compaction publishes a newer generation in `_current/`."""
-    names = sorted(n for n in files.list_names(spark, f"{archive_root}/_current") if n.endswith(".json"))
-    if not names:
-        return f"{archive_root}/files"
-    return files.read_json(spark, f"{archive_root}/_current/{names[-1]}")["folder"]
+def live_folders(spark: SparkSession, archive_root: str) -> list[str]:
+    """The folders whose files make up an archive. Their files in name order
+    hold the lines in archive order."""
+    compacted, later, _ = _live(spark, archive_root)
+    return [*compacted, *later.values()]
+
+
+def read_archive(spark: SparkSession, archive_root: str) -> DataFrame:
+    """`part_id, msg_offset, file_name, line` of the archived orders that no
+    compaction has moved yet; the lines come from the archive's files."""
+    _, later, through = _live(spark, archive_root)
+    places = BatchLog(spark, archive_root).read("places", schema=PLACE_SCHEMA, after=through)
+    lines = archive.read_lines(spark, list(later.values()))
+    return places.join(lines, ["file_name", "line_no"]).select("part_id", "msg_offset", "file_name", "line")
 
 
 def compact(
@@ -317,29 +348,33 @@ def compact(
     max_bytes: int = archive.DEFAULT_MAX_BYTES,
     prefix: str = "test_",
     ext: str = ".log",
-) -> tuple[str, str]:
+) -> tuple[str, list[str]]:
     """Rewrite an archive's files into files filled to `max_bytes`, every
     line once and in order (files by name, lines in file order).
 
-    The new files go to a new generation folder; publishing the pointer to
-    it is one atomic rename, so readers switch from all old files to all new
-    files at once. Returns (new folder, old folder); the caller removes the
-    old folder once no reader needs it.
+    The stream may go on writing meanwhile: what it commits after this call
+    began stays live beside the new files. Publishing the pointer to the new
+    folder is one atomic rename, so readers switch from all old files to all new
+    files at once. Returns the new folder and those it replaces; the caller
+    removes these once no reader needs them.
     """
-    old = current_files(spark, archive_root)
-    names = sorted(n for n in files.list_names(spark, old) if n.startswith(prefix) and n.endswith(ext))
+    compacted, later, through = _live(spark, archive_root)
+    old = [*compacted, *later.values()]
+    through = max(later, default=through)
+    names = sorted(n for f in old for n in files.list_names(spark, f) if n.startswith(prefix) and n.endswith(ext))
     index = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "file_name STRING, part_id INT")
     lines = archive.read_lines(spark, old, prefix, ext).join(index, "file_name")
     lines = lines.select("part_id", F.col("line_no").alias("msg_offset"), "line")
     rolled = archive.roll_by_size(lines, max_bytes)
     pointers = [n for n in files.list_names(spark, f"{archive_root}/_current") if n.endswith(".json")]
     gen = len(pointers) + 1
-    new = f"{archive_root}/files.gen-{gen:06d}"
-    archive.write_lines(spark, rolled, new, prefix, ext, tag=f"g{gen:06d}-", segment_col="segment")
+    new = f"compacted/{gen:06d}-{uuid.uuid4().hex[:12]}"
+    # Named for the last batch they cover, they sort before all later batches.
+    archive.write_lines(spark, rolled, f"{archive_root}/{new}", prefix, ext, tag=f"{max(through, 0):012d}-", segment_col="segment")
     files.mkdirs(spark, f"{archive_root}/_current")
-    if not files.publish_json(spark, f"{archive_root}/_current/{gen:06d}.json", {"folder": new}):
+    if not files.publish_json(spark, f"{archive_root}/_current/{gen:06d}.json", {"folder": new, "through": through}):
         raise RuntimeError(f"another compaction published generation {gen} first")
-    return new, old
+    return f"{archive_root}/{new}", old
 
 
 # key counter ----------------------------------------------------------------
@@ -355,16 +390,19 @@ def pinned_start_positions(spark: SparkSession, offsets: DataFrame, group: str,
     return spark.read.parquet(path)
 
 
-def key_count_stream(messages: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None = None):
+def key_count_stream(
+    messages: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None = None, state_partitions: int = STATE_PARTITIONS
+):
     """Running count per exact value of a message stream, upserted as cells
     (`cf:words`, `cf:counts`) for the keys each micro-batch changed. With
-    `interval` it runs until the returned query is stopped."""
+    `interval` it runs until the returned query is stopped. `state_partitions`
+    counts when the checkpoint is new."""
     counts = counting.count_by_key(topics.decoded(distinct_stream(messages.select("part_id", "msg_offset", "value"))))
 
     def sink(batch_df: DataFrame, batch_id: int) -> None:
         table.merge(keyed.to_cells(batch_df), batch_id=batch_id, query_id=checkpoint)
 
-    return _run(counts, checkpoint, sink, mode="update", interval=interval)
+    return _run(counts, checkpoint, sink, mode="update", state_partitions=state_partitions, interval=interval)
 
 
 def key_count_table(spark: SparkSession, folder: str, out: str | None = None, rows_per_batch: int | None = None) -> DataFrame:
@@ -593,9 +631,8 @@ def stream_roll_by_time(
         ).persist()
         rows.write.mode("overwrite").parquet(log.batch_dir("rows", batch_id))
         (
-            archive.by_segment(rows, "segment_start")
-            .sortWithinPartitions("segment_start", "part_id", "msg_offset")
-            .select(F.translate(orders.utc_text("segment_start"), " -:", "T").alias("segment"), F.col("line").alias("value"))
+            archive.by_segment(rows.withColumn("segment", F.translate(orders.utc_text("segment_start"), " -:", "T")), "segment")
+            .select("segment", F.col("line").alias("value"))
             .write.partitionBy("segment")
             .mode("overwrite")
             .text(log.batch_dir("files", batch_id))

@@ -60,9 +60,8 @@ def roll_by_time(spark: SparkSession, folder: str, cutoff=None, interval: str =
     rows = rows.select("part_id", "msg_offset", "segment_start", "line")
     out = out or run_dir(spark, "roll-by-time")
     (
-        archive.by_segment(rows, "segment_start")
-        .sortWithinPartitions("segment_start", "part_id", "msg_offset")
-        .select(F.translate(orders.utc_text("segment_start"), " -:", "T").alias("segment"), F.col("line").alias("value"))
+        archive.by_segment(rows.withColumn("segment", F.translate(orders.utc_text("segment_start"), " -:", "T")), "segment")
+        .select("segment", F.col("line").alias("value"))
         .write.partitionBy("segment")
         .mode("overwrite")
         .text(out)
@@ -158,7 +157,7 @@ def archive_readback(spark: SparkSession, folder: str, cutoff=None, out: str | N
 
     out = out or run_dir(spark, "archive")
     pipelines.order_archive(spark, folder, cutoff=cutoff, archive_dir=out)
-    return archive.split_archive_lines(archive.read_lines(spark, pipelines.current_files(spark, out)))
+    return archive.split_archive_lines(archive.read_lines(spark, pipelines.live_folders(spark, out)))
 
 
 def compact_archive(
@@ -171,12 +170,11 @@ def compact_archive(
     made_here = out is None
     out = out or run_dir(spark, "archive")
     pipelines.order_archive(spark, folder, cutoff=cutoff, archive_dir=out, max_bytes=max_bytes, batches=4)
-    _, old = pipelines.compact(spark, out, max_bytes)
+    _, replaced = pipelines.compact(spark, out, max_bytes)
     if made_here:
-        files.delete_own(spark, old)  # the short files this run wrote
-    return archive.read_lines(spark, pipelines.current_files(spark, out))
-
-
+        for folder_of_short_files in replaced:
+            files.delete_own(spark, folder_of_short_files)
+    return archive.read_lines(spark, pipelines.live_folders(spark, out))
 
 
 ORDER_ROW_SCHEMA = T.StructType(

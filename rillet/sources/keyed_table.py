@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 
 from rillet.sources import files
 
+#: Buckets of a new table. A merge rewrites each bucket that it touches in one
+#: task, so a large table should start with more: about one per 100 MB expected.
 BUCKETS = 64
 _B = "bucket"
 
@@ -33,17 +35,16 @@ class KeyedTable:
         root: str,
         schema: T.StructType,
         key_cols: Sequence[str],
-        buckets: int | None = None,
+        buckets: int = BUCKETS,
     ):
         """`buckets` is fixed when the table is first written and then read
-        from its manifest; by default it follows the cluster's parallelism
-        so a merge rewrites a small share of a large table."""
+        from its manifest."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.key_cols = list(key_cols)
         stored = self.current().get("n_buckets")
-        self.buckets = int(stored or buckets or max(BUCKETS, 4 * spark.sparkContext.defaultParallelism))
+        self.buckets = int(stored or buckets)
 
     # manifests -------------------------------------------------------------
     def _manifest_dir(self) -> str:

@@ -11,6 +11,8 @@ streaming query, since a new checkpoint restarts batch ids at zero.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rillet.sources import files
@@ -28,6 +30,11 @@ class BatchLog:
     def batch_dir(self, name: str, batch_id: int) -> str:
         return f"{self.root}/{name}/batch={batch_id:012d}"
 
+    def new_folder(self, name: str, batch_id: int) -> str:
+        """A folder, relative to the root, for one attempt at a batch. Its
+        commit names it, so files of failed attempts are never read."""
+        return f"{name}/{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+
     def commit_path(self, batch_id: int) -> str:
         return f"{self.commit_dir}/{batch_id:012d}.json"
 
@@ -61,9 +68,9 @@ class BatchLog:
         files.mkdirs(self.spark, self.commit_dir)
         return files.publish_json(self.spark, self.commit_path(batch_id), {"batch_id": batch_id, **payload})
 
-    def read(self, name: str, fmt: str = "parquet", schema=None) -> DataFrame:
-        """Rows of committed batches of output `name`."""
-        paths = [self.batch_dir(name, i) for i in self.committed_ids()]
+    def read(self, name: str, fmt: str = "parquet", schema=None, after: int = -1) -> DataFrame:
+        """Rows of output `name` of the committed batches later than `after`."""
+        paths = [self.batch_dir(name, i) for i in self.committed_ids() if i > after]
         paths = [p for p in paths if files.exists(self.spark, p)]
         reader = self.spark.read
         if schema is not None:

@@ -82,9 +82,10 @@ def test_busy_segment_is_split_over_files(spark, scratch):
     rows = [(0, i, t0 + dt.timedelta(seconds=i % 5 if i < 900 else 60 + i % 7), f"l{i}") for i in range(1000)]
     df = spark.createDataFrame(rows, "part_id INT, msg_offset LONG, msg_ts TIMESTAMP, line STRING")
     seg = archive.roll_by_time(df, "1 minute")
-    spread = archive.by_segment(seg, "segment_start", max_rows=100)
+    spread = archive.by_segment(seg, "segment_start")
     per_task = spread.groupBy(F.spark_partition_id().alias("p"), "segment_start").count().collect()
     busy = [r for r in per_task if r.segment_start == t0]
     assert len(busy) >= 5 and sum(r["count"] for r in busy) == 900
-    quiet = [r for r in per_task if r.segment_start != t0]
-    assert len(quiet) == 1 and quiet[0]["count"] == 100
+    assert sum(r["count"] for r in per_task if r.segment_start != t0) == 100
+    tasks = spread.select("msg_offset", F.spark_partition_id().alias("p")).collect()
+    assert [r.msg_offset for r in sorted(tasks, key=lambda r: r.p)] == list(range(1000))

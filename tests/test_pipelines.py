@@ -36,7 +36,7 @@ def test_archive_then_compact(spark, data_dir, scratch):
     assert sorted((r.part_id, r.msg_offset, r.line) for r in archived.collect()) == sorted(
         (r.part_id, r.msg_offset, r.line) for r in accepted.collect()
     )
-    before = archive.read_lines(spark, pipelines.current_files(spark, out)).collect()
+    before = archive.read_lines(spark, pipelines.live_folders(spark, out)).collect()
     assert all(n.startswith("test_") and n.endswith(".log") for n in {r.file_name for r in before})
     # Within each micro-batch, files are filled to the limit.
     per_batch = {}
@@ -46,9 +46,9 @@ def test_archive_then_compact(spark, data_dir, scratch):
         _check_rolled(group, 4096)
     in_order = [line for _, lines in sorted(_by_file(before).items()) for line in lines]
 
-    new, old = pipelines.compact(spark, out, max_bytes=8192)
-    after = archive.read_lines(spark, pipelines.current_files(spark, out)).collect()
-    assert pipelines.current_files(spark, out) == new
+    new, replaced = pipelines.compact(spark, out, max_bytes=8192)
+    after = archive.read_lines(spark, pipelines.live_folders(spark, out)).collect()
+    assert pipelines.live_folders(spark, out) == [new] and len(replaced) == len(per_batch)
     got = [line for _, lines in sorted(_by_file(after).items()) for line in lines]
     assert got == in_order
     _check_rolled(_by_file(after), 8192)

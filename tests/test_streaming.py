@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rillet.streaming.commits import BatchLog
-from rillet.operators import numbering
+from rillet.operators import archive, numbering
 from rillet.plans import pipelines
 from rillet.sources import topics
 from rillet.sources.keyed_table import KeyedTable
@@ -82,8 +82,7 @@ def test_monitor_replays_a_failed_batch_once(spark, scratch):
                    f"{out}/_checkpoint", sink)
     got = pipelines.read_monitor(spark, out).collect()
     assert sorted(r.seq for r in got) == list(range(20))
-    archived = spark.read.parquet(*[f"{out}/archived/batch={i:012d}" for i in (0, 1)]).count()
-    assert archived == 20
+    assert pipelines.read_archive(spark, out).count() == 20
 
 
 def test_key_counter_upserts_absolute_counts(spark, scratch):
@@ -159,3 +158,36 @@ def test_running_monitor_takes_new_messages_without_restart(spark, scratch):
             assert [(r.seq, r.msg_offset) for r in got] == [(i, i) for i in range(end)]
     finally:
         query.stop()
+
+
+def test_lines_archived_around_compactions_are_read_once(spark, scratch):
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    rows = _orders(40)
+
+    def archive_next(start):
+        land(spark, src, rows[start : start + 10])
+        pipelines.order_monitor_stream(topics.stream_topic(spark, src, max_files_per_trigger=1), out, "2026-03-01", max_bytes=120)
+
+    def archived():
+        lines = archive.read_lines(spark, pipelines.live_folders(spark, out)).orderBy("file_name", "line_no").collect()
+        return [int(r.line.split("|")[0]) for r in lines]
+
+    for start in (0, 10, 20, 30):
+        archive_next(start)
+        assert archived() == list(range(start + 10))
+        if start in (10, 20):
+            pipelines.compact(spark, out, max_bytes=300)
+            assert archived() == list(range(start + 10))
+    assert sorted(r.msg_offset for r in pipelines.read_archive(spark, out).collect()) == list(range(30, 40))
+
+
+def test_archived_orders_come_from_the_files(spark, scratch):
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    land(spark, src, _orders(20))
+    pipelines.order_monitor_stream(topics.stream_topic(spark, src), out, "2026-03-01", max_bytes=200)
+    whole = pipelines.read_archive(spark, out).collect()
+    assert {r.msg_offset: int(r.line.split("|")[0]) for r in whole} == {i: i for i in range(20)}
+    folder = pipelines.live_folders(spark, out)[0]
+    lost = min(r.file_name for r in whole)
+    os.remove(f"{folder}/{lost}")
+    assert {r.msg_offset for r in pipelines.read_archive(spark, out).collect()} == {r.msg_offset for r in whole if r.file_name != lost}
