@@ -130,6 +130,7 @@ def running_count(
     offset_col: str = "msg_offset",
     block: int = DEFAULT_BLOCK,
     distinct: bool = True,
+    cache: bool = True,
 ) -> DataFrame:
     """1-based occurrence number of each row among rows with the same key,
     in (partition, offset) order. A NULL key is a key of its own.
@@ -151,5 +152,6 @@ def running_count(
         [part_col, offset_col],
         out=out,
         distinct_on=[part_col, offset_col] if distinct else None,
+        cache=cache,
     )
     return ranked.drop("_knull", "_k", "_blk")

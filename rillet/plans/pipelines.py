@@ -36,7 +36,7 @@ from rillet.sources import files, topics
 from rillet.sources.keyed_table import KeyedTable
 from rillet.sources.topics import MESSAGE_KEY
 from rillet.streaming.commits import BatchLog
-from rillet.streaming.state import distinct_stream, running_count_stream, sequence_in_key_stream
+from rillet.streaming.state import distinct_stream, numbering_sink
 
 ORDER_COLS = batch.ORDER_COLS
 MONITOR_SCHEMA = T.StructType(
@@ -487,12 +487,22 @@ def stream_dedupe_messages(spark: SparkSession, folder: str, out: str | None = N
 
 def stream_running_count(spark: SparkSession, folder: str, out: str | None = None, rows_per_batch: int | None = None) -> DataFrame:
     """Each word message's running occurrence number within its exact
-    value, kept in checkpointed state across micro-batches and restarts."""
+    value, continuing across micro-batches and restarts."""
     out = out or run_dir(spark, "running-count")
     stream = recorded_stream(spark, folder, "word_topic", rows_per_batch, f"{out}/_landed")
     msgs = topics.decoded(distinct_stream(stream.select("part_id", "msg_offset", "value")))
-    _run(running_count_stream(msgs), f"{out}/_checkpoint", fmt="parquet", path=f"{out}/data")
-    return spark.read.schema("part_id INT, msg_offset LONG, word STRING, count LONG").parquet(f"{out}/data")
+    number_words(msgs.withColumnRenamed("value", "word"), out)
+    return BatchLog(spark, out).read("rows", schema="part_id INT, msg_offset LONG, word STRING, count LONG")
+
+
+def number_words(messages: DataFrame, out: str) -> None:
+    """Write `part_id, msg_offset, word, count` for each message of a stream
+    (part_id, msg_offset, word) that holds each message once."""
+
+    def rank(rows: DataFrame) -> DataFrame:
+        return numbering.running_count(rows, "word", distinct=False, cache=False)
+
+    _run(messages, f"{out}/_checkpoint", numbering_sink(messages.sparkSession, out, rank, "word", "count"))
 
 
 COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
@@ -654,14 +664,17 @@ def stream_member_order_sequence(
 ) -> DataFrame:
     """Number each member's accepted orders 1, 2, 3 over the order stream,
     micro-batch first, then message time; counts continue across
-    micro-batches and restarts from checkpointed state."""
+    micro-batches and restarts."""
     out = out or run_dir(spark, "member-sequence")
     cutoff = cutoff if cutoff is not None else start_day(spark, folder)
     stream = recorded_stream(spark, folder, "order_topic", rows_per_batch, f"{out}/_landed")
     ok = _accepted_with_ts(stream, cutoff).select("part_id", "msg_offset", "msg_ts", "memberid")
-    numbered = sequence_in_key_stream(ok, "memberid", ["msg_ts"], "order_no")
-    _run(numbered, f"{out}/_checkpoint", fmt="parquet", path=f"{out}/data")
-    return spark.read.schema("part_id INT, msg_offset LONG, memberid STRING, order_no LONG").parquet(f"{out}/data")
+
+    def rank(rows: DataFrame) -> DataFrame:
+        return counting.member_order_sequence(rows, cache=False)
+
+    _run(ok, f"{out}/_checkpoint", numbering_sink(spark, out, rank, "memberid", "order_no"))
+    return BatchLog(spark, out).read("rows", schema="part_id INT, msg_offset LONG, memberid STRING, order_no LONG")
 
 
 # SQL stating the results when the input arrives in (part_id, msg_offset) order.

@@ -1,96 +1,51 @@
-"""Stateful stream operators.
+"""Numbering and deduplicating streams.
 
-* `running_count_stream`: one output row per message with its occurrence
-  number within its key, continuing across micro-batches and restarts. The
-  per-key state is one BIGINT in the checkpointed state store; within a
-  batch, a key's rows are sorted by (part_id, msg_offset) before numbering.
+* `numbering_sink`: numbers the rows of each key, continuing across
+  micro-batches and restarts. A micro-batch is numbered like a batch table, so a
+  hot key is spread over many tasks; a keyed table holds each key's last number.
 * `distinct_stream`: each (part_id, msg_offset) passed once for all time.
   Without a watermark the seen keys stay in the state store (use RocksDB).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
 
+from rillet.sources.keyed_table import KeyedTable
 from rillet.sources.topics import MESSAGE_KEY
+from rillet.streaming.commits import BatchLog
 
 
 def distinct_stream(sdf: DataFrame) -> DataFrame:
     return sdf.dropDuplicates(MESSAGE_KEY)
 
 
-def _number_in_key(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    seen = int(state.get[0]) if state.exists else 0
-    # Only the two position columns are kept per row (12 bytes); the word
-    # is the group key and is added back to the output.
-    parts, offsets = [], []
-    for chunk in batches:
-        parts.append(chunk["part_id"].to_numpy(dtype=np.int32))
-        offsets.append(chunk["msg_offset"].to_numpy(dtype=np.int64))
-    part = np.concatenate(parts)
-    offset = np.concatenate(offsets)
-    order = np.lexsort((offset, part))
-    n = len(order)
-    state.update((seen + n,))
-    yield pd.DataFrame(
-        {
-            "part_id": part[order],
-            "msg_offset": offset[order],
-            "word": pd.Series([key[0]] * n, dtype=object),
-            "count": np.arange(seen + 1, seen + n + 1, dtype=np.int64),
-        }
-    )
-
-
-def running_count_stream(messages: DataFrame, key_col: str = "value") -> DataFrame:
-    """`part_id, msg_offset, word, count` for each message of a stream that
-    already holds each message once."""
-    rows = messages.select("part_id", "msg_offset", F.col(key_col).alias("word"))
-    return rows.groupBy("word").applyInPandasWithState(
-        _number_in_key,
-        outputStructType="part_id INT, msg_offset LONG, word STRING, count LONG",
-        stateStructType="seen LONG",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-
-def _sequence_in_key(order_cols: list[str], out_key: str, out_col: str):
-    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen = int(state.get[0]) if state.exists else 0
-        pdf = pd.concat([chunk[["part_id", "msg_offset", *order_cols]] for chunk in batches], ignore_index=True)
-        pdf = pdf.sort_values([*order_cols, "part_id", "msg_offset"], kind="stable")
-        n = len(pdf)
-        state.update((seen + n,))
-        yield pd.DataFrame(
-            {
-                "part_id": pdf["part_id"].to_numpy(dtype=np.int32),
-                "msg_offset": pdf["msg_offset"].to_numpy(dtype=np.int64),
-                out_key: pd.Series([key[0]] * n, dtype=object),
-                out_col: np.arange(seen + 1, seen + n + 1, dtype=np.int64),
-            }
-        )
-
-    return fn
-
-
-def sequence_in_key_stream(
-    rows: DataFrame, key_col: str, order_cols: list[str], out_col: str
-) -> DataFrame:
-    """`part_id, msg_offset, <key>, <out_col>`: each row's 1-based position
-    among rows of its key, in micro-batch order, then `order_cols`, then
-    (part_id, msg_offset); the per-key count lives in checkpointed state."""
-    key_type = rows.schema[key_col].dataType.simpleString()
-    return rows.select("part_id", "msg_offset", key_col, *order_cols).groupBy(key_col).applyInPandasWithState(
-        _sequence_in_key(order_cols, key_col, out_col),
-        outputStructType=f"part_id INT, msg_offset LONG, {key_col} {key_type}, {out_col} LONG",
-        stateStructType="seen LONG",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+def numbering_sink(spark: SparkSession, out: str, rank: Callable[[DataFrame], DataFrame], key: str, number: str):
+    """A `foreachBatch` sink that writes `part_id, msg_offset, key, number`
+    under `out` (read with `BatchLog(spark, out).read("rows")`).
+
+    `rank` adds `number`, counted from 1 within each `key` (a STRING) of one
+    micro-batch. The last numbers are merged after the batch's commit and only
+    ever grow, so a batch that is replayed at any point changes nothing.
+    """
+    log = BatchLog(spark, out)
+    last = KeyedTable(spark, f"{out}/last", T.StructType().add(key, "string").add(number, "long"), [key])
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = log.batch_dir("rows", batch_id)
+        if not log.replayed(batch_id, batch):
+            held = batch.persist()
+            before = last.read().select(F.col(key).alias("_key"), F.col(number).alias("_before"))
+            ranked = rank(held).join(before, F.col(key).eqNullSafe(F.col("_key")), "left")
+            total = (F.col(number) + F.coalesce("_before", F.lit(0))).alias(number)
+            ranked.select(*MESSAGE_KEY, key, total).write.mode("overwrite").parquet(rows)
+            log.publish(batch_id, {})
+            held.unpersist()
+        newest = spark.read.parquet(rows).groupBy(key).agg(F.max(number).alias(number))
+        last.merge(newest, order_cols=[number])
+
+    return sink

@@ -13,7 +13,7 @@ from rillet.plans import pipelines
 from rillet.sources import topics
 from rillet.sources.keyed_table import KeyedTable
 from rillet.operators import keyed
-from rillet.streaming.state import distinct_stream, running_count_stream
+from rillet.streaming.state import distinct_stream
 
 TS = dt.datetime(2026, 3, 2, 12, 0, 0)
 
@@ -26,7 +26,7 @@ def land(spark, folder, rows):
     pipelines.land_backlog(spark, df, folder, rows_per_file=max(1, len(rows)))
 
 
-def test_running_count_stream_continues_across_batches_and_restart(spark, scratch):
+def test_running_count_continues_across_batches_and_restart(spark, scratch):
     src, out = f"{scratch}/src", f"{scratch}/out"
     batches = [["July", "by ", "July"], ["july", "by", "July"], ["by "]]
     expected = [[1, 1, 2], [1, 1, 3], [2]]
@@ -36,8 +36,8 @@ def test_running_count_stream_continues_across_batches_and_restart(spark, scratc
         land(spark, src, rows + rows[:1])  # a redelivered copy
         stream = topics.stream_topic(spark, src, max_files_per_trigger=1)
         msgs = topics.decoded(distinct_stream(stream.select("part_id", "msg_offset", "value")))
-        pipelines._run(running_count_stream(msgs), f"{out}/_checkpoint", fmt="parquet", path=f"{out}/data")
-        got = spark.read.parquet(f"{out}/data").where(F.col("msg_offset") >= offset).orderBy("msg_offset")
+        pipelines.number_words(msgs.withColumnRenamed("value", "word"), out)
+        got = BatchLog(spark, out).read("rows").where(F.col("msg_offset") >= offset).orderBy("msg_offset")
         assert [r["count"] for r in got.collect()] == want
         offset += len(words)
 
@@ -191,3 +191,25 @@ def test_archived_orders_come_from_the_files(spark, scratch):
     lost = min(r.file_name for r in whole)
     os.remove(f"{folder}/{lost}")
     assert {r.msg_offset for r in pipelines.read_archive(spark, out).collect()} == {r.msg_offset for r in whole if r.file_name != lost}
+
+
+def test_numbers_continue_when_a_run_dies_after_its_commit(spark, scratch, monkeypatch):
+    src, out = f"{scratch}/src", f"{scratch}/out"
+
+    def run():
+        messages = topics.decoded(distinct_stream(topics.stream_topic(spark, src).select("part_id", "msg_offset", "value")))
+        pipelines.number_words(messages.withColumnRenamed("value", "word"), out)
+
+    def die(*args, **kwargs):
+        raise RuntimeError("made up for this test")
+
+    land(spark, src, [(0, 0, "a"), (0, 1, "a"), (0, 2, "b")])
+    with monkeypatch.context() as patched:
+        patched.setattr(KeyedTable, "merge", die)
+        with pytest.raises(Exception, match="made up"):
+            run()
+    run()
+    land(spark, src, [(0, 3, "a"), (0, 4, "b"), (0, 5, "c")])
+    run()
+    rows = BatchLog(spark, out).read("rows").orderBy("msg_offset").collect()
+    assert [(r.word, r["count"]) for r in rows] == [("a", 1), ("a", 2), ("b", 1), ("a", 3), ("b", 2), ("c", 1)]
