@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rillet.llm import chat, mixing, nearest, sharding, url_filter
+from rillet.llm import attention, chat, mixing, nearest, sharding, url_filter
 from rillet.llm.decontamination import leaked_items
 from rillet.llm.jaccard_join import similar_documents
 from rillet.llm.language_id import VOCABULARY, predicted_language, train
@@ -179,3 +179,10 @@ def test_scores_against_plain_counts(spark, held):
         assert (found[i]["n_tokens"], found[i]["train_tokens"]) == (len(own), len(seen))
         assert found[i]["n_known"] == sum(w in seen for w in own)
         assert abs(found[i]["base_score"] - base) < 1e-6 and found[i]["score"] < 0
+
+
+def test_each_scored_token_of_a_long_text_sees_nine_before_it():
+    starts, skipped, ends = attention.cut_windows(np.array([0, 500]))
+    scored = [(at, at - start) for start, skip, end in zip(starts, skipped, ends, strict=True) for at in range(start + skip, min(start + 32, end))]
+    assert [at for at, _ in scored] == list(range(499))
+    assert all(before >= min(at, 8) for at, before in scored)
