@@ -12,38 +12,34 @@ close to for small s; six squarings take a fraction of the time.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 WINDOW, OVERLAP, WIDTH = 32, 8, 12
+#: Training takes so many turns, each over its share of all windows.
+TURNS = 8
 BATCH_WINDOWS = 256
 CAUSAL = np.tri(WINDOW, dtype=np.float32)
 ONES = np.ones((WINDOW, 1), np.float32)
 
 
-def cut_windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def cut_windows(first: np.ndarray, overlap: int = OVERLAP) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Windows over several texts: where each starts, how many of its first
     places are not scored, and where its text ends. Text i has the places from
     first[i] to first[i + 1], of which the last is only predicted."""
     lengths = np.diff(first) - 1
-    counts = np.maximum(-(-(lengths - OVERLAP) // (WINDOW - OVERLAP)), 1)
+    counts = np.maximum(-(-(lengths - overlap) // (WINDOW - overlap)), 1)
     text = np.repeat(np.arange(len(counts)), counts)
     number = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return first[text] + number * (WINDOW - OVERLAP), np.where(number > 0, OVERLAP, 0), first[text + 1] - 1
+    return first[text] + number * (WINDOW - overlap), np.where(number > 0, overlap, 0), first[text + 1] - 1
 
 
-def mixture_of_unigrams(bags: np.ndarray, kinds: int, rounds: int = 30) -> np.ndarray:
-    """Logarithms of class shares (class, kind) for the `kinds` groups that
-    explain the rows of `bags` (class counts) best, by expectation
-    maximisation."""
-    shares = np.random.default_rng(5).dirichlet(np.ones(kinds), len(bags))
-    everywhere = bags.sum(axis=0)[:, None] + 0.1
-    for _ in range(rounds):
-        sums = bags.T @ shares + everywhere / everywhere.sum()
-        logs = np.log(sums / sums.sum(axis=0))
-        fit = bags @ logs + np.log(shares.mean(axis=0) + 1e-9)
-        shares = np.exp(fit - fit.max(axis=1, keepdims=True))
-        shares /= shares.sum(axis=1, keepdims=True)
-    return logs
+def text_bags(classes: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
+    """How often each text holds each class: one row per text."""
+    n = len(first) - 1
+    text = np.repeat(np.arange(n), np.diff(first))
+    return np.bincount(text * size + classes, minlength=n * size).reshape(n, size).astype(np.float32)
 
 
 class AttentionModel:
@@ -100,27 +96,41 @@ class AttentionModel:
             result[target] = self.mix(hidden[scored], inputs[scored], classes[target])[2]
         return np.log(result)
 
-    def train(self, windows: np.ndarray, steps: int = 500, batch: int = 64, rate: float = 0.01) -> None:
-        """Adam over random batches of `windows` (rows of WINDOW + 1 classes)."""
-        random = np.random.default_rng(11)
+    def train(self, runs: Iterable[tuple[np.ndarray, np.ndarray]], turn: int, passes: int = 1, batch: int = 64, rate: float = 0.01) -> int:
+        """Adam over the windows of runs of texts (classes, and where each text
+        starts) whose turn it is; returns their number. All TURNS together
+        take every window `passes` times. Texts shorter than a window count as
+        far as they go."""
+        random = np.random.default_rng(turn)
         moments = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in self.weights.items()}
-        for step in range(1, steps + 1 if len(windows) else 1):
-            rows = windows[random.integers(0, len(windows), batch)]
-            for name, slope in self.slopes(rows).items():
-                first, second = moments[name]
-                first += 0.1 * (slope - first)
-                second += 0.01 * (slope * slope - second)
-                fade = rate * min(1.0, 2 * (1 - step / (steps + 1)))
-                self.weights[name] -= fade * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-
-    def slopes(self, rows: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradients of the mean negative logarithm of the rows' chances."""
+        fade = rate * min(1.0, 2 * (1 - (turn + 0.5) / TURNS))
+        step = before = taken = 0
+        for classes, first in runs:
+            starts, _, ends = cut_windows(first, 0)
+            own = np.concatenate([np.arange((turn - k - before) % TURNS, len(starts), TURNS) for k in range(passes)])
+            before += len(starts)
+            taken += len(own)
+            random.shuffle(own)
+            padded = np.concatenate([classes, np.zeros(WINDOW + 1, classes.dtype)])
+            for rows in np.array_split(own, -(-len(own) // batch)) if len(own) else []:
+                step += 1
+                at = starts[rows, None] + np.arange(WINDOW + 1)
+                for name, slope in self.slopes(padded[at], at[:, :-1] < ends[rows, None]).items():
+                    mean, square = moments[name]
+                    mean += 0.1 * (slope - mean)
+                    square += 0.01 * (slope * slope - square)
+                    self.weights[name] -= fade * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        return taken
+
+    def slopes(self, rows: np.ndarray, inside: np.ndarray) -> dict[str, np.ndarray]:
+        """Gradients of the mean negative logarithm of the chances of the rows'
+        classes, as far as they are `inside` their text."""
         w, inputs, targets = self.weights, rows[:, :-1], rows[:, 1:].ravel()
         x, q, k, v, base, attention, total, h = self.attend(inputs)
         flat = h.reshape(-1, WIDTH)
         weights, chances, chance = self.mix(flat, inputs.ravel(), targets)
         weights /= weights.sum(axis=1, keepdims=True)
-        dmix = (weights - weights * chances / chance[:, None]) / len(targets)
+        dmix = (weights - weights * chances / chance[:, None]) * (inside.reshape(-1, 1) / np.float32(inside.sum()))
         dh = (dmix @ w["out"].T).reshape(h.shape)
         attention = attention / total
         dscores = dh @ v.transpose(0, 2, 1)
@@ -128,8 +138,8 @@ class AttentionModel:
         dq, dk, dv = dscores @ k, dscores.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ dh
         dq *= np.float32(WIDTH**-0.5 / 64)
         dx = dh + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
-        embed = np.zeros_like(w["embed"])
-        np.add.at(embed, inputs, dx)
+        places = inputs.ravel()
+        embed = np.stack([np.bincount(places, d, self.classes) for d in dx.reshape(-1, WIDTH).T], axis=1).astype(np.float32)
         xs = x.reshape(-1, WIDTH).T
         slopes = {"query": dq, "key": dk, "value": dv}
         slopes = {name: xs @ d.reshape(-1, WIDTH) for name, d in slopes.items()}

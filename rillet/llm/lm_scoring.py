@@ -1,15 +1,16 @@
 """Score whole texts with a language model that the same corpus trains.
 
 Words are cut into the subwords of a fixed public vocabulary. The most frequent
-subwords are classes of their own and the others share one. Counts of words,
-subwords and pairs of classes come from all training texts; only the attention
-weights and the kinds of text are fitted on a bounded sample of windows.
+subwords are classes of their own and the others share one. Everything is learnt
+from all training texts: the counts of words, subwords and pairs of classes, the
+kinds of text, and the attention weights. Tasks train these weights on their own
+texts, and after each turn the mean of their weights goes on.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,15 +19,22 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.attention import WINDOW, AttentionModel, mixture_of_unigrams
+from rillet.llm.attention import TURNS, AttentionModel, cut_windows, text_bags
 from rillet.llm.components import saved
 from rillet.llm.frequent import most_frequent
 from rillet.llm.shingles import LOWER, find_words, text_chunks, word_hashes
 
 VOCABULARY = "piece_bpe_32k.model"
 CLASSES, KINDS = 512, 8
-#: Training windows come from about so many documents, so many from each.
-SAMPLE_DOCS, DOC_WINDOWS = 2000, 10
+#: Most rounds in which the kinds of text are fitted.
+KIND_ROUNDS = 30
+#: A task trains on at least so many windows, if need be on the same ones again.
+TASK_WINDOWS = 32_000
+#: Written subwords are read in runs of whole texts of about so many.
+RUN_PIECES = 1 << 20
+#: Fractions are summed as whole multiples of 1 / UNIT, so that the order of the
+#: tasks does not matter.
+UNIT = 1 << 20
 #: Words whose subwords a task keeps.
 CACHED_WORDS = 400_000
 #: The most frequent words' counts are sent to the executors (5 MB); those of
@@ -97,56 +105,144 @@ def text_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return before[first[1:]] - before[first[:-1]]
 
 
-def sample_windows(docs: DataFrame, vocabulary: str) -> np.ndarray:
-    """Windows of subwords from texts picked by a hash of their id."""
-    share = min(1.0, SAMPLE_DOCS / max(docs.count(), 1))
+def written_subwords(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """`pieces`: the subwords of each text, 16 bits each."""
 
-    def cut(batches):
+    def encode(batches):
         subwords = Subwords(vocabulary)
         for batch in batches:
-            rows = []
             for run in subwords.encode(batch.column("text")):
-                for a, b in zip(run.first_piece[:-1], run.first_piece[1:], strict=True):
-                    for start in np.unique(np.linspace(a, max(a, b - WINDOW - 1), DOC_WINDOWS).astype(int)):
-                        if start + WINDOW + 1 <= b:
-                            rows.append(run.pieces[start : start + WINDOW + 1])
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.int32()))], ["pieces"])
+                buffers = [None, pa.py_buffer((2 * run.first_piece).astype(np.int32)), pa.py_buffer(run.pieces.astype(np.uint16))]
+                yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(pa.binary(), len(run.first_piece) - 1, buffers)], ["pieces"])
+
+    return saved(docs.select("text").mapInArrow(encode, "pieces binary"), "subwords")
+
+
+def read_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs of written texts: their subwords, and each text's first one."""
+    for batch in batches:
+        texts = batch.column("pieces").cast(pa.large_binary())
+        if not len(texts):
+            continue
+        first = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1] // 2
+        pieces = np.frombuffer(texts.buffers()[2], np.uint16, int(first[-1]))
+        row = 0
+        while row < len(texts):
+            end = max(int(np.searchsorted(first, first[row] + RUN_PIECES, side="right")) - 1, row + 1)
+            yield pieces[first[row] : first[end]], first[row : end + 1] - first[row]
+            row = end
+
+
+def summed(texts: DataFrame, size: int, work: Callable[[Iterator], np.ndarray]) -> np.ndarray:
+    """The sum of the `size` whole numbers that `work` makes of each task's runs
+    of texts."""
+
+    def rows(batches):
+        found = work(read_runs(batches))
+        held = np.flatnonzero(found)
+        for i in range(0, len(held), 100_000):
+            keys = held[i : i + 100_000]
+            yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(found[keys].astype(np.int64))], ["key", "n"])
+
+    found = texts.mapInArrow(rows, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    sums = np.zeros(size, np.int64)
+    sums[found["key"].to_numpy()] = found["n"].to_numpy()
+    return sums
+
+
+def count_pieces(texts: DataFrame, size: int) -> tuple[np.ndarray, int]:
+    """How often all texts hold each subword, and how many windows they fill."""
+
+    def count(runs):
+        found = np.zeros(size + 1, np.int64)
+        for pieces, first in runs:
+            found[:size] += np.bincount(pieces, minlength=size)
+            found[size] += len(cut_windows(first, 0)[0])
+        return found
+
+    found = summed(texts, size + 1, count)
+    return found[:size], int(found[size])
+
+
+def text_kinds(texts: DataFrame, class_of: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Logarithms of class shares (class, kind) for the KINDS groups that explain
+    all texts best, by expectation maximisation. `totals` counts the classes."""
+    shared = texts.sparkSession.sparkContext.broadcast(class_of)
+    everywhere = (totals + 0.1) / (totals + 0.1).sum()
+    lean = np.random.default_rng(5).normal(0, 0.3, (CLASSES, KINDS))
+    logs, sizes = np.log(everywhere)[:, None] + lean - everywhere @ lean, np.zeros(KINDS)
+    before = np.zeros((CLASSES + 1, KINDS))
+    for _ in range(KIND_ROUNDS):
+
+        def expect(runs, logs=logs, sizes=sizes):
+            found = np.zeros((CLASSES + 1, KINDS))
+            for pieces, first in runs:
+                bags = text_bags(shared.value[pieces], first, CLASSES)
+                fit = bags @ logs + sizes
+                shares = np.exp(fit - fit.max(axis=1, keepdims=True))
+                shares /= shares.sum(axis=1, keepdims=True)
+                found[:-1] += bags.T @ shares
+                found[-1] += shares.sum(axis=0)
+            return np.rint(found.ravel() * UNIT)
+
+        found = summed(texts, before.size, expect).reshape(before.shape) / UNIT
+        sums = found[:-1] + everywhere[:, None]
+        logs, sizes = np.log(sums / sums.sum(axis=0)), np.log(found[-1] / max(found[-1].sum(), 1) + 1e-9)
+        if np.abs(found - before).sum() <= 1e-3 * found.sum():
+            break
+        before = found
+    return logs
+
+
+def count_pairs(texts: DataFrame, class_of: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """How often one class follows another (a, b, kind) in each kind of text."""
+    shared = texts.sparkSession.sparkContext.broadcast((class_of, kinds))
+
+    def count(runs):
+        class_of, kinds = shared.value
+        pairs = np.zeros(CLASSES * CLASSES * KINDS, np.int64)
+        for pieces, first in runs:
+            classes = class_of[pieces]
+            text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+            kind = np.argmax(text_bags(classes, first, CLASSES) @ kinds, axis=1)[text]
+            inner = text[1:] == text[:-1]
+            np.add.at(pairs, ((classes[:-1] * CLASSES + classes[1:]) * KINDS + kind[1:])[inner], 1)
+        return pairs
+
+    return summed(texts, CLASSES * CLASSES * KINDS, count).reshape(CLASSES, CLASSES, KINDS)
+
+
+def train_attention(texts: DataFrame, model: AttentionModel, class_of: np.ndarray, windows: int) -> None:
+    """Train the model's weights on all `windows` of the texts."""
+    shared = texts.sparkSession.sparkContext.broadcast((model, class_of))
+    texts = texts.coalesce(max(windows // TASK_WINDOWS, 1))
+    passes = -(-TASK_WINDOWS // max(windows, 1))
+    size = sum(w.size for w in model.weights.values())
+    for turn in range(TURNS if windows else 0):
 
-    picked = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).select("text")
-    found = picked.mapInArrow(cut, "pieces array<int>").toArrow().column("pieces").combine_chunks()
-    return found.flatten().to_numpy(zero_copy_only=False).reshape(-1, WINDOW + 1)
+        def train(runs, turn=turn, weights=model.weights):
+            model, class_of = shared.value
+            model.weights = {name: w.copy() for name, w in weights.items()}
+            n = model.train(((class_of[pieces], first) for pieces, first in runs), turn, passes)
+            return np.rint(np.append(np.concatenate([w.ravel() for w in model.weights.values()]) * float(n), n) * UNIT)
 
+        found = summed(texts, size + 1, train)
+        if found[-1]:
+            parts = np.split(found[:-1] / found[-1], np.cumsum([w.size for w in model.weights.values()])[:-1])
+            model.weights = {name: p.reshape(w.shape).astype(np.float32) for (name, w), p in zip(model.weights.items(), parts, strict=True)}
 
-def count_corpus(docs: DataFrame, vocabulary: str, class_of: np.ndarray, kinds: np.ndarray) -> DataFrame:
-    """`what, key, n`: how often all training texts hold each word (w), each
-    subword (p), and each pair of classes within each kind of text (c)."""
-    shared = docs.sparkSession.sparkContext.broadcast((class_of, kinds))
 
-    def rows(what: str, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([what] * len(keys)), pa.array(keys.astype(np.int64)), pa.array(counts.astype(np.int64))], ["what", "key", "n"])
+def count_words(docs: DataFrame) -> DataFrame:
+    """`word, n`: how often all texts hold each word, by its hash."""
 
     def count(batches):
-        class_of, kinds = shared.value
-        subwords = Subwords(vocabulary)
-        pairs, pieces = np.zeros(CLASSES * CLASSES * KINDS, np.int32), np.zeros(len(class_of), np.int64)
         for batch in batches:
-            for run in subwords.encode(batch.column("text")):
-                words, counts = np.unique(run.words, return_counts=True)
-                yield rows("w", np.append(words.view(np.int64), END_WORD), np.append(counts, len(run.first_word) - 1))
-                classes = class_of[run.pieces]
-                n = len(run.first_piece) - 1
-                text = np.repeat(np.arange(n), np.diff(run.first_piece))
-                bags = np.bincount(text * CLASSES + classes, minlength=n * CLASSES).reshape(n, CLASSES)
-                kind = np.argmax(bags @ kinds, axis=1)[text]
-                inner = text[1:] == text[:-1]
-                np.add.at(pairs, ((classes[:-1] * CLASSES + classes[1:]) * KINDS + kind[1:])[inner], 1)
-                pieces += np.bincount(run.pieces, minlength=len(pieces))
-        for what, found in (("p", pieces), ("c", pairs)):
-            held = np.flatnonzero(found)
-            for i in range(0, len(held), 100_000):
-                yield rows(what, held[i : i + 100_000], found[held[i : i + 100_000]])
-
-    return docs.select("text").mapInArrow(count, "what string, key long, n long").groupBy("what", "key").agg(F.sum("n").alias("n"))
+            for _, data, offsets in text_chunks(batch.column("text")):
+                words, counts = np.unique(word_hashes(data, *find_words(data, offsets)[:2]), return_counts=True)
+                columns = [np.append(words.view(np.int64), END_WORD), np.append(counts, len(offsets) - 1)]
+                yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["word", "n"])
+
+    return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def following_chances(pairs: np.ndarray) -> np.ndarray:
@@ -174,27 +270,19 @@ def score_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
     spark = docs.sparkSession
     training = docs.where("NOT held_out")
-    windows = sample_windows(training, vocabulary)
     size = sentencepiece.SentencePieceProcessor(model_file=vocabulary).get_piece_size() + 1
-    seen = np.bincount(windows.ravel(), minlength=size)
+    texts = written_subwords(training, vocabulary)
+    seen, windows = count_pieces(texts, size)
     class_of = np.full(size, CLASSES - 1)
     frequent = np.argsort(-seen, kind="stable")[: CLASSES - 1]
     class_of[frequent] = np.arange(CLASSES - 1)
-    windows = class_of[windows]
-    bags = np.zeros((max(len(windows), 1), CLASSES), np.float32)
-    np.add.at(bags, (np.arange(len(windows))[:, None], windows), 1)
-    counts = saved(count_corpus(training, vocabulary, class_of, mixture_of_unigrams(bags, KINDS)), "corpus-counts")
-
-    pairs = np.zeros(CLASSES * CLASSES * KINDS, np.float32)
-    pieces = np.full(size, 0.01)
-    for what, counted in (("c", pairs), ("p", pieces)):
-        found = counts.where(F.col("what") == what).select("key", "n").toArrow()
-        counted[found["key"].to_numpy()] += found["n"].to_numpy()
-    model = AttentionModel(following_chances(pairs.reshape(CLASSES, CLASSES, KINDS)), CLASSES)
-    model.train(windows)
+    kinds = text_kinds(texts, class_of, np.bincount(class_of, weights=seen, minlength=CLASSES))
+    model = AttentionModel(following_chances(count_pairs(texts, class_of, kinds)), CLASSES)
+    train_attention(texts, model, class_of, windows)
+    pieces = seen + 0.01
     in_class = np.log(pieces / np.bincount(class_of, weights=pieces, minlength=CLASSES)[class_of])
 
-    words = counts.where("what = 'w'").select(F.col("key").alias("word"), "n")
+    words = saved(count_words(training), "word-counts")
     total, distinct = (int(x or 0) for x in words.agg(F.sum("n"), F.count("n")).first())
     common = most_frequent(words, COMMON_WORDS).toArrow()
     hashes = common["word"].to_numpy().view(np.uint64)

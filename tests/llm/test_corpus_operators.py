@@ -186,3 +186,20 @@ def test_each_scored_token_of_a_long_text_sees_nine_before_it():
     scored = [(at, at - start) for start, skip, end in zip(starts, skipped, ends, strict=True) for at in range(start + skip, min(start + 32, end))]
     assert [at for at, _ in scored] == list(range(499))
     assert all(before >= min(at, 8) for at, before in scored)
+
+
+def test_order_of_words_is_learnt_from_short_texts_alone(spark):
+    # Made-up texts, each far shorter than a window of the model.
+    rows = [(i, "the owl sat by the old pond", False) for i in range(200)]
+    rows += [(900, "the owl sat by the old pond", True), (901, "pond old the by sat owl the", True)]
+    found = {r["doc_id"]: r["score"] for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"), MODEL).collect()}
+    assert found[900] > found[901] + 3
+
+
+def test_classes_and_weights_come_from_all_texts(spark):
+    # Made-up texts: one in 300 is of a kind of its own.
+    common, own = texts(3000, 12, 8), "zebra quilt zebra quilt zebra quilt"
+    rows = [(i, own if i % 300 == 7 else t, False) for i, t in enumerate(common)]
+    rows += [(9000, own, True), (9001, "zebra zebra zebra quilt quilt quilt", True)]
+    found = {r["doc_id"]: r["score"] for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"), MODEL).collect()}
+    assert found[9000] > found[9001] + 1
