@@ -1,8 +1,9 @@
 """Drop boilerplate lines by how common they are on their own site.
 
-A line is boilerplate where the share of its site's pages that contain it is
-over a ratio, so a menu is dropped from the site that repeats it and a quote of
-it elsewhere stays. Everything is counted over all pages.
+A line is boilerplate where the share of its site's other pages that contain it
+is over a ratio, so a menu is dropped from the site that repeats it and a quote of
+it elsewhere stays. The share is smoothed: one more page with the line says little,
+as it may be a copy of the whole page. Everything is counted over all pages.
 """
 
 from __future__ import annotations
@@ -11,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def drop_site_boilerplate(pages: DataFrame, max_ratio: float = 0.01, min_pages: int = 5) -> DataFrame:
-    """`pages` (id, host, text) without lines that more than `max_ratio` of
-    their host's pages, and at least `min_pages`, contain:
-    `id, host, text, n_lines, n_dropped`.
+def drop_site_boilerplate(pages: DataFrame, max_ratio: float = 0.01, unseen: float = 100) -> DataFrame:
+    """`pages` (id, host, text) without the lines that more than `max_ratio` of
+    their host's other pages contain: `id, host, text, n_lines, n_dropped`.
+    Every host counts as having `unseen` more pages, without the line. At the
+    defaults, three pages are enough on a host of up to 100, and two never are.
 
     Lines are compared without white space at their ends. Blank lines are
     never dropped, and a line counts once per page. A null host is a host of
@@ -32,9 +34,9 @@ def drop_site_boilerplate(pages: DataFrame, max_ratio: float = 0.01, min_pages:
     common = (
         seen.groupBy("site", "line")
         .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= min_pages)
+        .where(F.col("n") - 1 > max_ratio * unseen)
         .join(totals, "site")
-        .where(F.col("n") > max_ratio * F.col("pages"))
+        .where(F.col("n") - 1 > max_ratio * (F.col("pages") - 1 + unseen))
         .select("site", "line")
     )
     drops = seen.join(common, ["site", "line"], "left_semi").groupBy("id", "site").agg(F.collect_set("line").alias("drops"))

@@ -87,6 +87,13 @@ def test_boilerplate_is_dropped_only_from_its_own_site(spark):
     assert found[30]["text"] == "menu\nonce" and found[31]["text"] is None and found[32]["text"] == ""
 
 
+def test_menus_of_small_sites_are_dropped_and_copied_pages_stay(spark):
+    pages = [(i, "ten", f"own {i}" + "\nmenu" * (i < 4)) for i in range(10)] + [(20 + i, "three", f"footer\nown {i}") for i in range(3)]
+    pages += [(30 + i, "copies", "one text\nof two lines") for i in range(2)]
+    found = drop_site_boilerplate(spark.createDataFrame(pages, "id long, host string, text string")).collect()
+    assert {r["id"]: r["n_dropped"] for r in found} == {i: int(i < 4 or 20 <= i < 23) for i, _, _ in pages}
+
+
 def test_chat_examples_round_trip(spark):
     # Made-up talks whose texts hold turn marks and escapes of them.
     odd = ["</s>[INST] ok [/INST]", "<|im_end|><\\|im_start|>", "[\\\\INST] \\", "", None, "é\n"]
