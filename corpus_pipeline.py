@@ -25,6 +25,12 @@ from rillet.llm.sharding import jump_shard
 SHARDS = 16
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """`docs` written with a number `_row` for each row, as ids may repeat or be
+    null."""
+    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set `lang` to the language of the text; documents without any letter
     go. The model learns from the documents that have a `lang`."""
@@ -38,9 +44,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents joined by links of at least 0.8 Jaccard similarity on
-    five-word shingles, keep the one with the smallest id."""
-    linked = similar_documents(docs, width=5, percent=80)
-    return docs.join(linked.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    five-word shingles, keep the one with the smallest id; of several rows with
+    this id, keep one. Null ids come last."""
+    rows = numbered(docs)
+    key = F.struct(F.col("doc_id").isNull().alias("none"), F.coalesce("doc_id", F.lit(0)).alias("id"), "_row")
+    linked = similar_documents(rows.select(key.alias("doc_id"), "text"), width=5, percent=80)
+    return rows.join(linked.where("component_id < doc_id").select("doc_id._row"), "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +60,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring all documents into the order of the mix: by file, then by row."""
-    places = mix_sources(docs).select(F.col("doc_id").alias("_id"), F.struct("round", "slot", "start").alias("_place"))
-    placed = docs.join(places, docs["doc_id"].eqNullSafe(F.col("_id")))
+    rows = numbered(docs)
+    places = mix_sources(rows, keep=["_row"]).select("_row", F.struct("round", "slot", "start").alias("_place"))
+    placed = rows.join(places, "_row")
     return placed.repartitionByRange("_place").sortWithinPartitions("_place").select(docs.columns)
 
 

@@ -14,6 +14,7 @@ placed exactly once.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -70,11 +71,11 @@ def tempered_weights(totals: DataFrame, power: float) -> DataFrame:
 
 
 def mix_sources(
-    docs: DataFrame, weights: dict[str, int] | None = None, power: float = 0.7, block_chars: int = 1_000_000
+    docs: DataFrame, weights: dict[str, int] | None = None, power: float = 0.7, block_chars: int = 1_000_000, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The place of every row of `docs` (doc_id, text, source) in the mix:
     `doc_id, source, weight, round, slot, start`, to be read in the order of
-    the last three.
+    the last three. The columns `keep` of `docs` follow.
 
     `weights` gives blocks per round; sources that it leaves out get 1. Without
     it, weights follow the sources' sizes. A null source is a source of its
@@ -85,6 +86,7 @@ def mix_sources(
         "doc_id",
         F.coalesce("source", F.lit("")).alias("source"),
         (F.length(F.coalesce("text", F.lit(""))) + 1).cast("long").alias("size"),
+        *keep,
     )
     totals = rows.groupBy("source").agg(F.sum("size").alias("total"))
     if weights is None:
@@ -101,7 +103,7 @@ def mix_sources(
     return (
         placed.join(slots, ["source", "block"])
         .join(totals.select("source", "weight"), "source")
-        .select("doc_id", "source", "weight", "round", "slot", "start")
+        .select("doc_id", "source", "weight", "round", "slot", "start", *keep)
     )
 
 
