@@ -18,8 +18,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from dataclasses import dataclass
+from array import array
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,10 @@ from rillet.llm.frequent import most_frequent
 BYTE_LEVEL, BYTE_FALLBACK = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: A text is cut in front of a space that follows a word.
 SEGMENT_START = re.compile("(?<=[^\\s▁])(?= )")
-#: Segments that a task keeps, and their longest length.
-KEPT_SEGMENTS, KEPT_LENGTH = 200_000, 64
+#: Segments that a Python worker keeps, at about 300 bytes each.
+KEPT_SEGMENTS = 1_000_000
+#: Texts whose new segments are encoded together.
+TEXTS = 100
 #: Counts of so many pairs of ids are sent to the executors (17 bytes each);
 #: the counts of all others are joined.
 MOST_COMMON = 200_000
@@ -55,18 +58,6 @@ def piece_bytes(piece: str) -> bytes:
     return piece.replace("▁", " ").encode()
 
 
-@dataclass
-class Segment:
-    """How the tokens of one segment align. `groups` is None if the tokens of
-    one side don't spell the segment."""
-
-    groups: str | None
-    n_a: int = 0
-    n_b: int = 0
-    n_groups: int = 0
-    pairs: np.ndarray | None = None
-
-
 def ends(text: bytes, coarse: list[int], tokens: list[bytes]) -> list[int]:
     """Byte offsets where tokens end. `coarse` holds the ends of their spans;
     a token whose bytes are no whole characters ends inside its span."""
@@ -80,73 +71,93 @@ def ends(text: bytes, coarse: list[int], tokens: list[bytes]) -> list[int]:
 
 
 class Aligner:
-    """Both tokenizers, and the segments aligned last."""
+    """Both tokenizers, and the segments aligned last, which have numbers."""
 
     def __init__(self, byte_level: str, byte_fallback: str):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
-        with open(byte_level, encoding="utf-8") as file:
-            self.a = Tokenizer.from_str(file.read())
+        self.a = Tokenizer.from_file(byte_level)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_file=byte_fallback)
         alphabet = byte_level_alphabet()
-        spelled = {i: t for t, i in self.a.get_vocab().items()}
-        self.a_bytes = {i: bytes(alphabet[c] for c in t) if all(c in alphabet for c in t) else t.encode() for i, t in spelled.items()}
+        spelled = [self.a.id_to_token(i) for i in range(self.a.get_vocab_size())]
+        self.a_bytes = [bytes(alphabet[c] for c in t) if all(c in alphabet for c in t) else t.encode() for t in spelled]
         self.b_bytes = [piece_bytes(self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
-        crosses = re.compile(b"[^ ] ")
-        self.cut = not any(crosses.search(t) for t in (*self.a_bytes.values(), *self.b_bytes))
-        self.kept: dict[str, Segment] = {}
-
-    def align(self, segment: str) -> Segment:
-        """Encode and align one segment, which starts with a space."""
+        #: Whether no token goes on where a text is cut.
+        self.cut = not any(SEGMENT_START.search(t.decode(errors="replace")) for t in (*self.a_bytes, *self.b_bytes))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        #: Per segment: its groups as text, and how many tokens of both sides
+        #: and groups it has, and where its linked ids start in `links`.
+        self.groups: list[str] = []
+        self.sizes = array("q")
+        self.starts = array("q", [0])
+        #: Linked ids of all segments, as `a << 32 | b`.
+        self.links = array("q")
+
+    def _add(self, segment: str, a_ids: list[int], a_ends: list[int], b_ids: list[int], b_ends: list[int]) -> None:
+        """Align one segment, given each side's ids and the ends of their
+        spans: in characters, and in bytes. A segment that the tokens of one side
+        don't spell has no groups."""
         text = segment.encode()
-        starts = np.zeros(len(segment) + 1, np.int64)
-        np.cumsum([len(c.encode()) for c in segment], out=starts[1:])
-        a = self.a.encode(segment, add_special_tokens=False)
-        b = self.b.encode(segment[1:], return_type="proto").pieces
-        a_ids, b_ids = a.ids, [p.id for p in b]
         a_tokens, b_tokens = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-        if b"".join(a_tokens) != text or b"".join(b_tokens) != text:
-            return Segment(None)
-        a_ends = ends(text, starts[[end for _, end in a.offsets]].tolist(), a_tokens)
-        b_ends = ends(text, [1 + p.end for p in b], b_tokens)
-        groups, pairs, i, j, first = [], [], 0, 0, (0, 0)
-        while i < len(a_ids):
-            pairs.append((a_ids[i] << 32) | b_ids[j])
-            a_end, b_end = a_ends[i], b_ends[j]
-            i, j = i + (a_end <= b_end), j + (b_end <= a_end)
-            if a_end == b_end:
-                groups.append(",".join(map(str, a_ids[first[0] : i])) + "|" + ",".join(map(str, b_ids[first[1] : j])))
-                first = i, j
-        return Segment(";".join(groups), len(a_ids), len(b_ids), len(groups), np.array(pairs, np.int64))
-
-    def segment(self, segment: str) -> Segment:
-        found = self.kept.get(segment)
-        if found is None:
-            found = self.align(segment)
-            if len(segment) <= KEPT_LENGTH:
-                if len(self.kept) >= KEPT_SEGMENTS:
-                    self.kept.clear()
-                self.kept[segment] = found
+        self.numbers[segment] = len(self.groups)
+        groups, i, j, first_a, first_b = [], 0, 0, 0, 0
+        if b"".join(a_tokens) == text == b"".join(b_tokens):
+            if len(text) > len(segment):
+                starts = [0, *accumulate(len(c.encode()) for c in segment)]
+                a_ends = ends(text, [starts[end] for end in a_ends], a_tokens)
+                b_ends = ends(text, b_ends, b_tokens)
+            while i < len(a_ids):
+                self.links.append((a_ids[i] << 32) | b_ids[j])
+                a_end, b_end = a_ends[i], b_ends[j]
+                if a_end <= b_end:
+                    i += 1
+                if b_end <= a_end:
+                    j += 1
+                if a_end == b_end:
+                    groups.append(f"{','.join(map(str, a_ids[first_a:i]))}|{','.join(map(str, b_ids[first_b:j]))}")
+                    first_a, first_b = i, j
+        self.groups.append(";".join(groups))
+        self.sizes.extend((i, j, len(groups)))
+        self.starts.append(len(self.links))
+
+    def texts(self, texts: list[str | None]) -> list[dict]:
+        """The alignment of each whole text."""
+        if len(self.numbers) > KEPT_SEGMENTS or len(self.links) > 8 * KEPT_SEGMENTS:
+            self._forget()
+        rows = [(SEGMENT_START.split(" " + text) if self.cut else [" " + text]) if text else [] for text in texts]
+        new = list(set().union(*rows) - self.numbers.keys())
+        if new:
+            spans = self.a.encode_batch(new, add_special_tokens=False)
+            pieces = self.b.encode([s[1:] for s in new], return_type="proto")
+            for segment, a, b in zip(new, spans, pieces, strict=True):
+                own = list(b.pieces)
+                self._add(segment, a.ids, [end for _, end in a.offsets], [p.id for p in own], [p.end + 1 for p in own])
+        return self._joined(rows)
+
+    def _joined(self, rows: list[list[str]]) -> list[dict]:
+        sizes, starts, links = (np.frombuffer(x, np.int64) if len(x) else np.zeros(0, np.int64) for x in (self.sizes, self.starts, self.links))
+        sizes = sizes.reshape(-1, 3)
+        found = []
+        for row in rows:
+            numbers = [self.numbers[s] for s in row]
+            own = np.array(numbers, np.int64)
+            n_a, n_b, n_groups = sizes[own].T
+            if not len(own) or not n_groups.all():
+                found.append({"n_a": 0, "n_b": 0, "n_groups": 0, "n_links": 0, "groups_sha256": "", "pairs": [], "times": []})
+                continue
+            n = starts[own + 1] - starts[own]
+            places = np.arange(n.sum()) + np.repeat(starts[own] - np.cumsum(n) + n, n)
+            pairs, times = np.unique(links[places], return_counts=True)
+            digest = hashlib.sha256(";".join([self.groups[i] for i in numbers]).encode()).hexdigest()
+            counts = {"n_a": int(n_a.sum()), "n_b": int(n_b.sum()), "n_groups": int(n_groups.sum()), "n_links": len(places)}
+            found.append(counts | {"groups_sha256": digest, "pairs": pairs, "times": times})
         return found
 
-    def text(self, text: str | None) -> dict:
-        """The alignment of a whole text."""
-        segments = [self.segment(s) for s in (SEGMENT_START.split(" " + text) if self.cut else [" " + text])] if text else []
-        if not segments or any(s.groups is None for s in segments):
-            return {"n_a": 0, "n_b": 0, "n_groups": 0, "n_links": 0, "groups_sha256": "", "pairs": [], "times": []}
-        pairs, times = np.unique(np.concatenate([s.pairs for s in segments]), return_counts=True)
-        return {
-            "n_a": sum(s.n_a for s in segments),
-            "n_b": sum(s.n_b for s in segments),
-            "n_groups": sum(s.n_groups for s in segments),
-            "n_links": int(times.sum()),
-            "groups_sha256": hashlib.sha256(";".join([s.groups for s in segments]).encode()).hexdigest(),
-            "pairs": pairs,
-            "times": times,
-        }
-
 
 @lru_cache(1)
 def aligner(byte_level: str, byte_fallback: str) -> Aligner:
@@ -196,7 +207,9 @@ def align_tokens(docs: DataFrame, byte_level: str, byte_fallback: str) -> DataFr
     @F.arrow_udf(ALIGNED)
     def aligned(texts: pa.Array) -> pa.Array:
         own = aligner(byte_level, byte_fallback)
-        return pa.array([own.text(text) for text in texts.to_pylist()], KIND)
+        texts = texts.to_pylist()
+        found = [row for i in range(0, len(texts), TEXTS) for row in own.texts(texts[i : i + TEXTS])]
+        return pa.array(found, KIND)
 
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), aligned("text").alias("found"))
     rows = saved(rows.select("doc_id", "row", "found.*"), "aligned-tokens")

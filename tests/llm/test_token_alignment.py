@@ -54,6 +54,7 @@ def aligned_whole(own, text):
 
 def expected():
     own = Aligner(*PATHS)
+    assert own.cut
     found = [aligned_whole(own, text) for text in TEXTS]
     held = collections.Counter(pair for row in found if row for pair in set(row[3]))
     highest = collections.Counter()
