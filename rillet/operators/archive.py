@@ -6,32 +6,38 @@ plus one. A size-rolled archive fills segment 0 until its size first
 reaches the limit, then starts segment 1, and so on.
 
 Greedy filling is sequential by nature: where a segment closes depends on
-where the one before it closed. It is computed in two distributed passes
-over contiguous chunks of lines (a topic partition and an offset block):
+where the one before it closed. It is computed as a distributed scan over
+chunks of lines (a topic partition and an offset block):
 
 1. Every chunk, in parallel, works out for each possible fill carried in
    from the chunks before it where its first segment closes. Every later
    close in the chunk follows from that one, so the whole chunk reduces to a
-   short table "carried fill range -> fill carried out, segments closed"
-   (entries with the same outcome are merged; walks from different starting
-   lines soon meet, so the table is short).
-2. The chunk tables are folded in chunk order, which needs one small row per
-   chunk and yields the carried fill and first segment number of each
-   chunk; then every chunk numbers its lines in parallel.
+   table "carried fill range -> fill carried out, segments closed". Entries with
+   the same outcome are merged.
+2. The tables of neighbouring chunks are composed, `FAN` at a time and level by
+   level, until one group is left. A composed table has no more entries than the
+   lines that fit in one segment.
+3. The first chunk starts with an empty segment 0. From there the levels are
+   gone through backwards, each group telling its members what they start with,
+   and every chunk numbers its own lines.
+
+Spark's driver only learns how many chunks there are.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.storagelevel import StorageLevel
 
 from rillet.operators.orders import ORDER_FIELDS
+from rillet.session import written
 from rillet.sources import files
 
 PIPE = "|"
@@ -60,16 +66,10 @@ def line_size(line_col: str = "line") -> Column:
 
 
 # rolling by size -------------------------------------------------------------
-_SUMMARY = T.StructType(
-    [
-        T.StructField("part_id", T.IntegerType()),
-        T.StructField("_blk", T.LongType()),
-        T.StructField("f_lo", T.ArrayType(T.LongType())),
-        T.StructField("f_out", T.ArrayType(T.LongType())),
-        T.StructField("closes", T.ArrayType(T.LongType())),
-        T.StructField("total", T.LongType()),
-    ]
-)
+#: Neighbouring tables that are composed at a time.
+FAN = 16
+_FILLS = "place long, f_lo array<long>, f_out array<long>, closes array<long>, total long"
+_STARTS = "place long, f_in long, g_in long"
 
 
 def _walk_tables(sizes: np.ndarray, max_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -95,33 +95,77 @@ def _walk_tables(sizes: np.ndarray, max_bytes: int) -> tuple[np.ndarray, np.ndar
     return s, nxt, out_fill, closes
 
 
-def _summarise(max_bytes: int):
-    def fn(key, pdf):
-        pdf = pdf.sort_values("msg_offset")
-        sizes = pdf["_size"].to_numpy(dtype=np.int64)
-        n = len(sizes)
-        s, _, out_fill, closes = _walk_tables(sizes, max_bytes)
-        total = int(s[-1])
-        # Carried fill f closes the first segment at line j = #(s < M - f).
-        j_max = min(int(np.searchsorted(s, max_bytes, side="left")), n)
-        lo, fo, co = [], [], []
-        for j in range(j_max, -1, -1):  # ascending f
-            f_lo = max_bytes - int(s[j]) if j < n else 0
-            f_lo = max(f_lo, 0)
-            if j < n:
-                res = (int(out_fill[j + 1]), int(1 + closes[j + 1]))
-            else:
-                res = (-1, 0)  # stays open: carried fill grows by the total
-            if fo and (fo[-1], co[-1]) == res:
-                continue
-            lo.append(f_lo)
-            fo.append(res[0])
-            co.append(res[1])
-        return pd.DataFrame(
-            {"part_id": [key[0]], "_blk": [key[1]], "f_lo": [lo], "f_out": [fo], "closes": [co], "total": [total]}
-        )
-
-    return fn
+@dataclass
+class Fills:
+    """What a run of lines does with the fill carried into it. From a fill of
+    `f_lo` on, up to the next entry, the fill `f_out` is carried out after so
+    many `closes`. Where `f_out` is -1, no segment closes and the fill grows by
+    `total`, the size of all lines."""
+
+    f_lo: np.ndarray
+    f_out: np.ndarray
+    closes: np.ndarray
+    total: int
+
+    def merged(self) -> Fills:
+        """Without entries that do the same as the one before."""
+        new = np.ones(len(self.f_lo), bool)
+        new[1:] = (np.diff(self.f_out) != 0) | (np.diff(self.closes) != 0)
+        return Fills(self.f_lo[new], self.f_out[new], self.closes[new], self.total)
+
+    def carry(self, fill: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The fills carried out and the segments closed for each given fill."""
+        entry = np.searchsorted(self.f_lo, fill, side="right") - 1
+        return np.where(self.f_out[entry] < 0, fill + self.total, self.f_out[entry]), self.closes[entry]
+
+    def then(self, later: Fills) -> Fills:
+        """This run of lines and the one after it as one."""
+        still_open = self.f_out < 0
+        out, more = later.carry(self.f_out[~still_open])
+        parts = [(self.f_lo[~still_open], out, self.closes[~still_open] + more)]
+        if still_open.any():  # the first entry, if any: fills too small to close a segment here
+            end = self.f_lo[1] if len(self.f_lo) > 1 else np.iinfo(np.int64).max
+            f_lo = np.maximum(later.f_lo - self.total, 0)
+            held = (np.append(later.f_lo[1:] - self.total, np.iinfo(np.int64).max) > 0) & (f_lo < end)
+            parts.insert(0, (f_lo[held], later.f_out[held], later.closes[held]))
+        return Fills(*map(np.concatenate, zip(*parts, strict=True)), self.total + later.total).merged()
+
+    def row(self, place: int) -> pd.DataFrame:
+        return pd.DataFrame({"place": [place], "f_lo": [self.f_lo], "f_out": [self.f_out], "closes": [self.closes], "total": [self.total]})
+
+
+def fills_of(sizes: np.ndarray, max_bytes: int) -> Fills:
+    """The fills of a run of lines with these sizes."""
+    s, _, out_fill, closes = _walk_tables(sizes, max_bytes)
+    # A carried fill f closes the first segment at line j = #(s < max_bytes - f).
+    line = np.arange(min(int(np.searchsorted(s, max_bytes)), len(sizes)), -1, -1)
+    inside = line < len(sizes)
+    f_lo = np.where(inside, max_bytes - s[np.minimum(line, len(sizes) - 1)], 0)
+    after = np.where(inside, line + 1, 0)
+    f_out, closes = np.where(inside, out_fill[after], -1), np.where(inside, closes[after] + 1, 0)
+    return Fills(np.maximum(f_lo, 0), f_out, closes, int(s[-1])).merged()
+
+
+def _stored_fills(rows: pd.DataFrame) -> list[tuple[int, Fills]]:
+    rows = rows.sort_values("place")
+    return [(r.place, Fills(np.array(r.f_lo), np.array(r.f_out), np.array(r.closes), r.total)) for r in rows.itertuples()]
+
+
+def _compose(rows: pd.DataFrame) -> pd.DataFrame:
+    """One table for a group of neighbouring ones."""
+    runs = _stored_fills(rows)
+    return reduce(Fills.then, [fills for _, fills in runs]).row(runs[0][0] // FAN)
+
+
+def _hand_down(rows: pd.DataFrame) -> pd.DataFrame:
+    """What each member of a group starts with, from what the group does."""
+    fill, segment = rows["f_in"].iloc[:1].to_numpy(), int(rows["g_in"].iloc[0])
+    found = []
+    for place, fills in _stored_fills(rows):
+        found.append((place, int(fill[0]), segment))
+        fill, closed = fills.carry(fill)
+        segment += int(closed[0])
+    return pd.DataFrame(found, columns=["place", "f_in", "g_in"])
 
 
 def _assign(max_bytes: int, out_cols: list[str]):
@@ -157,49 +201,38 @@ def roll_by_size(
     max_bytes: int = DEFAULT_MAX_BYTES,
     line_col: str = "line",
     block: int = ROLL_BLOCK,
-    cache: bool = True,
 ) -> DataFrame:
     """Add `segment`: greedy size-rolled segment numbers in (part_id,
     msg_offset) order. Every segment but the last totals at least
     `max_bytes` and less than `max_bytes` plus the size of its last line.
-    `lines` must hold each (part_id, msg_offset) once."""
+    `lines` must hold each (part_id, msg_offset) once; it is read three times,
+    so it should be a stored table."""
     spark = lines.sparkSession
-    chunked = lines.withColumns(
-        {"_blk": F.floor(F.col("msg_offset") / F.lit(block)).cast("long"), "_size": line_size(line_col)}
-    )
-    if cache:
-        # Read twice (summaries, then numbering): compute the lines once.
-        chunked = chunked.persist(StorageLevel.MEMORY_AND_DISK)
-    summaries = chunked.select("part_id", "_blk", "msg_offset", "_size").groupBy("part_id", "_blk").applyInPandas(
-        _summarise(max_bytes), _SUMMARY
-    )
-    entries = _fold(summaries.orderBy("part_id", "_blk"), max_bytes)
-    entry_df = spark.createDataFrame(entries, "part_id INT, _blk LONG, _f_in LONG, _g_in LONG")
+    chunked = lines.withColumns({"_blk": F.floor(F.col("msg_offset") / F.lit(block)).cast("long"), "_size": line_size(line_col)})
+    part, blocks = chunked.agg(F.max("part_id"), F.max("_blk") + 1).first()
     out_cols = [*lines.columns, "segment"]
     schema = T.StructType([*lines.schema.fields, T.StructField("segment", T.LongType())])
-    joined = chunked.join(entry_df, ["part_id", "_blk"])
-    return joined.groupBy("part_id", "_blk").applyInPandas(
-        lambda pdf: _assign(max_bytes, out_cols)(pdf), schema
-    )
-
-
-def _fold(summaries: DataFrame, max_bytes: int) -> list[tuple[int, int, int, int]]:
-    """Carry the open fill and segment count through the chunks in order.
-    Streams one short row per chunk through the driver."""
-    f, g = 0, 0
-    out = []
-    for r in summaries.toLocalIterator():
-        out.append((r.part_id, r._blk, f, g))
-        k = int(np.searchsorted(np.asarray(r.f_lo), f, side="right")) - 1
-        k = max(k, 0)
-        if r.f_out[k] < 0:
-            f = f + r.total
-        else:
-            g += r.closes[k]
-            f = r.f_out[k]
-        if f >= max_bytes:  # cannot happen: a fill that reaches the limit closes
-            raise AssertionError("fill beyond limit")
-    return out
+    if part is None:
+        return spark.createDataFrame([], schema)
+    chunked = chunked.withColumn("place", F.col("part_id") * F.lit(blocks) + F.col("_blk"))
+
+    def summarise(key: tuple, chunk: pd.DataFrame) -> pd.DataFrame:
+        return fills_of(chunk.sort_values("msg_offset")["_size"].to_numpy(np.int64), max_bytes).row(key[0])
+
+    by_place = lambda df: df.groupBy(F.floor(F.col("place") / FAN).cast("long").alias("group"))
+    fills = chunked.select("place", "msg_offset", "_size").groupBy("place").applyInPandas(summarise, _FILLS)
+    levels = [written(fills, "segment-fills")]
+    places = (part + 1) * blocks
+    while places > FAN:
+        levels.append(written(by_place(levels[-1]).applyInPandas(lambda rows: _compose(rows), _FILLS), "segment-fills"))
+        places = -(-places // FAN)
+    starts = spark.createDataFrame([(0, 0, 0)], _STARTS)
+    for level in reversed(levels):
+        group = starts.withColumnRenamed("place", "group")  # one row per FAN members
+        members = level.withColumn("group", F.floor(F.col("place") / FAN).cast("long")).join(group, "group")
+        starts = members.groupBy("group").applyInPandas(lambda rows: _hand_down(rows), _STARTS)
+    joined = chunked.join(starts.select("place", F.col("f_in").alias("_f_in"), F.col("g_in").alias("_g_in")), "place")
+    return joined.groupBy("place").applyInPandas(lambda rows: _assign(max_bytes, out_cols)(rows), schema)
 
 
 # rolling by time ---------------------------------------------------------------

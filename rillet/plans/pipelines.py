@@ -6,7 +6,7 @@
   by size within each micro-batch;
 * key counter: tail the word topic from the positions recorded when the
   job first started, keep running counts per exact value in checkpointed
-  state, and upsert changed keys into a keyed cell table;
+  state, and append the cells of changed keys to a keyed table;
 * smaller streams: dedupe, validation with a quarantine table, running
   counts, per-key and total counts, and time-rolled archives.
 
@@ -33,10 +33,9 @@ from rillet.operators import archive, counting, keyed, numbering, orders
 from rillet.plans import batch, sql
 from rillet.session import run_dir
 from rillet.sources import files, topics
-from rillet.sources.keyed_table import KeyedTable
 from rillet.sources.topics import MESSAGE_KEY
 from rillet.streaming.commits import BatchLog
-from rillet.streaming.state import distinct_stream, numbering_sink
+from rillet.streaming.state import changes_sink, distinct_stream, numbering_sink, read_newest
 
 ORDER_COLS = batch.ORDER_COLS
 MONITOR_SCHEMA = T.StructType(
@@ -167,12 +166,13 @@ def _monitor_sink(out: str, max_bytes: int | None, prefix: str = "test_", ext: s
     def sink(batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
         log = BatchLog(spark, out)
-        if log.replayed(batch_id, batch_df):
+        batch_id = log.place(batch_id, batch_df)
+        if batch_id is None:
             return
         prev = log.last_before(batch_id)
         base = prev["next_seq"] if prev else 0
         # Hold the micro-batch once: it is read by several steps below.
-        held = batch_df.persist()
+        held = log.unseen(batch_df, "rows").persist()
         numbered = numbering.number_rows(held, distinct=False, cache=False).withColumn("seq", F.col("seq") + F.lit(base))
         numbered = numbered.withColumn("trace", archive.trace_line()).persist()
         n = numbered.count()
@@ -180,7 +180,7 @@ def _monitor_sink(out: str, max_bytes: int | None, prefix: str = "test_", ext: s
         numbered.select(F.col("trace").alias("value")).write.mode("overwrite").text(log.batch_dir("trace", batch_id))
         if max_bytes:
             lines = numbered.select("part_id", "msg_offset", archive.archive_line().alias("line"))
-            rolled = archive.roll_by_size(lines, max_bytes, cache=False).withColumn(
+            rolled = archive.roll_by_size(lines, max_bytes).withColumn(
                 "file_name",
                 F.format_string(f"{prefix}%012d-%09d{ext}", F.lit(batch_id), F.col("segment")),
             ).persist()
@@ -294,7 +294,8 @@ def roll_by_clock(spark: SparkSession, folder: str, cutoff=None, interval: str =
 
     def sink(batch_df: DataFrame, batch_id: int) -> None:
         log = BatchLog(batch_df.sparkSession, out)
-        if log.replayed(batch_id, batch_df):
+        batch_id = log.place(batch_id, batch_df)
+        if batch_id is None:
             return
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M")
         # Every writing task makes its own file for this minute, so a busy
@@ -391,18 +392,22 @@ def pinned_start_positions(spark: SparkSession, offsets: DataFrame, group: str,
 
 
 def key_count_stream(
-    messages: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None = None, state_partitions: int = STATE_PARTITIONS
+    messages: DataFrame, out: str, checkpoint: str | None = None, interval: str | None = None, state_partitions: int = STATE_PARTITIONS
 ):
-    """Running count per exact value of a message stream, upserted as cells
-    (`cf:words`, `cf:counts`) for the keys each micro-batch changed. With
-    `interval` it runs until the returned query is stopped. `state_partitions`
-    counts when the checkpoint is new."""
+    """Running count per exact value of a message stream, kept under `out` as
+    cells (`cf:words`, `cf:counts`, read with `read_cells`). Each micro-batch
+    writes those of the keys it changed. With `interval` it runs until the
+    returned query is stopped. `state_partitions` counts when the checkpoint is
+    new; a new checkpoint also counts from one again, and its counts replace the
+    stored ones."""
     counts = counting.count_by_key(topics.decoded(distinct_stream(messages.select("part_id", "msg_offset", "value"))))
+    sink = changes_sink(out, keyed.to_cells)
+    return _run(counts, checkpoint or f"{out}/_checkpoint", sink, mode="update", state_partitions=state_partitions, interval=interval)
 
-    def sink(batch_df: DataFrame, batch_id: int) -> None:
-        table.merge(keyed.to_cells(batch_df), batch_id=batch_id, query_id=checkpoint)
 
-    return _run(counts, checkpoint, sink, mode="update", state_partitions=state_partitions, interval=interval)
+def read_cells(spark: SparkSession, out: str) -> DataFrame:
+    """The newest cells that `key_count_stream` has written under `out`."""
+    return read_newest(spark, out, CELL_SCHEMA, keyed.CELL_KEY)
 
 
 def key_count_table(spark: SparkSession, folder: str, out: str | None = None, rows_per_batch: int | None = None) -> DataFrame:
@@ -414,9 +419,8 @@ def key_count_table(spark: SparkSession, folder: str, out: str | None = None, ro
     tailed = stream.join(F.broadcast(starts), "part_id", "left").where(
         F.col("start_offset").isNull() | (F.col("msg_offset") >= F.col("start_offset"))
     )
-    table = KeyedTable(spark, f"{out}/table", CELL_SCHEMA, keyed.CELL_KEY)
-    key_count_stream(tailed, table, f"{out}/_checkpoint")
-    return keyed.cells_as_table(table.read())
+    key_count_stream(tailed, out)
+    return keyed.cells_as_table(read_cells(spark, out))
 
 
 def key_count_resume(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -428,15 +432,14 @@ def key_count_resume(spark: SparkSession, folder: str, out: str | None = None) -
     starts = pinned_start_positions(spark, offsets, "key-counter", "word_topic", out)
     landed = f"{out}/_landed"
     per_file = max(1, math.ceil(topic.count() / 6))
-    table = KeyedTable(spark, f"{out}/table", CELL_SCHEMA, keyed.CELL_KEY)
     for part in (F.col("part_id") == 0, F.col("part_id") != 0):
         land_backlog(spark, topic.where(part), landed, per_file)
         stream = topics.stream_topic(spark, landed, max_files_per_trigger=1)
         tailed = stream.join(F.broadcast(starts), "part_id", "left").where(
             F.col("start_offset").isNull() | (F.col("msg_offset") >= F.col("start_offset"))
         )
-        key_count_stream(tailed, table, f"{out}/_checkpoint")
-    return keyed.cells_as_table(table.read())
+        key_count_stream(tailed, out)
+    return keyed.cells_as_table(read_cells(spark, out))
 
 
 # reading topics as streams ---------------------------------------------------
@@ -502,25 +505,20 @@ def number_words(messages: DataFrame, out: str) -> None:
     def rank(rows: DataFrame) -> DataFrame:
         return numbering.running_count(rows, "word", distinct=False, cache=False)
 
-    _run(messages, f"{out}/_checkpoint", numbering_sink(messages.sparkSession, out, rank, "word", "count"))
+    _run(messages, f"{out}/_checkpoint", numbering_sink(out, rank, "word", "count"))
 
 
 COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
 
 
 def stream_count_by_key(spark: SparkSession, folder: str, out: str | None = None, rows_per_batch: int | None = None) -> DataFrame:
-    """Per-value counts of the word stream; each micro-batch upserts the
-    changed keys (absolute counts, so the larger count wins on replay)."""
+    """Per-value counts of the word stream; each micro-batch writes
+    those of the keys it changed."""
     out = out or run_dir(spark, "count-by-key")
     stream = recorded_stream(spark, folder, "word_topic", rows_per_batch, f"{out}/_landed")
     counts = counting.count_by_key(topics.decoded(distinct_stream(stream.select("part_id", "msg_offset", "value"))))
-    table = KeyedTable(spark, f"{out}/table", COUNT_SCHEMA, ["word"])
-
-    def sink(batch_df: DataFrame, batch_id: int) -> None:
-        table.merge(batch_df, order_cols=["count"], batch_id=batch_id, query_id=out)
-
-    _run(counts, f"{out}/_checkpoint", sink, mode="update")
-    return table.read()
+    _run(counts, f"{out}/_checkpoint", changes_sink(out), mode="update")
+    return read_newest(spark, out, COUNT_SCHEMA, ["word"])
 
 
 HOUR_COUNTS = T.StructType(
@@ -535,7 +533,7 @@ def trending_values(
     message time: `hour_start, rank, value, messages`.
 
     A message counts in its own hour however late it comes. Counts live in
-    checkpointed state and each micro-batch upserts those it changed; ties go
+    checkpointed state and each micro-batch writes those it changed; ties go
     to the value that is first in byte order.
     """
     out = out or run_dir(spark, "trending")
@@ -543,14 +541,9 @@ def trending_values(
     messages = topics.decoded(distinct_stream(stream.select("part_id", "msg_offset", "msg_ts", "value")))
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("msg_ts") / 3600) * 3600)
     counts = messages.where("value != ''").groupBy(hour.alias("hour_start"), "value").agg(F.count(F.lit(1)).alias("messages"))
-    table = KeyedTable(spark, f"{out}/table", HOUR_COUNTS, ["hour_start", "value"])
-
-    def sink(batch_df: DataFrame, batch_id: int) -> None:
-        table.merge(batch_df, order_cols=["messages"], batch_id=batch_id, query_id=out)
-
-    _run(counts, f"{out}/_checkpoint", sink, mode="update")
+    _run(counts, f"{out}/_checkpoint", changes_sink(out), mode="update")
     order = Window.partitionBy("hour_start").orderBy(F.desc("messages"), "value")
-    ranked = table.read().withColumn("rank", F.row_number().over(order))
+    ranked = read_newest(spark, out, HOUR_COUNTS, ["hour_start", "value"]).withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= top).select("hour_start", "rank", "value", "messages")
 
 
@@ -563,7 +556,8 @@ def stream_count_rows(spark: SparkSession, folder: str, cutoff=None, out: str |
 
     def sink(batch_df: DataFrame, batch_id: int) -> None:
         log = BatchLog(batch_df.sparkSession, out)
-        if not log.replayed(batch_id, batch_df):
+        batch_id = log.place(batch_id, batch_df)
+        if batch_id is not None:
             log.publish(batch_id, {"count": int(batch_df.first()["count"])})
 
     _run(total, f"{out}/_checkpoint", sink, mode="complete")
@@ -597,9 +591,10 @@ def stream_validate_orders(spark: SparkSession, folder: str, cutoff=None, out: s
 
     def sink(batch_df: DataFrame, batch_id: int) -> None:
         log = BatchLog(batch_df.sparkSession, out)
-        if log.replayed(batch_id, batch_df):
+        batch_id = log.place(batch_id, batch_df)
+        if batch_id is None:
             return
-        b = batch_df.persist()
+        b = log.unseen(batch_df, "accepted", "rejected").persist()
         b.where(F.col("reason").isNull()).select(*ORDER_SCHEMA.names).write.mode("overwrite").parquet(log.batch_dir("accepted", batch_id))
         b.where(F.col("reason").isNotNull()).select(*REJECT_SCHEMA.names).write.mode("overwrite").parquet(log.batch_dir("rejected", batch_id))
         log.publish(batch_id, {})
@@ -634,9 +629,10 @@ def stream_roll_by_time(
 
     def sink(batch_df: DataFrame, batch_id: int) -> None:
         log = BatchLog(batch_df.sparkSession, out)
-        if log.replayed(batch_id, batch_df):
+        batch_id = log.place(batch_id, batch_df)
+        if batch_id is None:
             return
-        rows = archive.roll_by_time(batch_df, interval).select(
+        rows = archive.roll_by_time(log.unseen(batch_df, "rows"), interval).select(
             "part_id", "msg_offset", "segment_start", archive.archive_line().alias("line")
         ).persist()
         rows.write.mode("overwrite").parquet(log.batch_dir("rows", batch_id))
@@ -673,7 +669,7 @@ def stream_member_order_sequence(
     def rank(rows: DataFrame) -> DataFrame:
         return counting.member_order_sequence(rows, cache=False)
 
-    _run(ok, f"{out}/_checkpoint", numbering_sink(spark, out, rank, "memberid", "order_no"))
+    _run(ok, f"{out}/_checkpoint", numbering_sink(out, rank, "memberid", "order_no"))
     return BatchLog(spark, out).read("rows", schema="part_id INT, msg_offset LONG, memberid STRING, order_no LONG")
 
 

@@ -8,28 +8,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rillet.operators import archive, counting, keyed, numbering, orders
 from rillet.plans import batch
 from rillet.plans.batch import LATEST_CELLS_CTE, source_text_sql
 from rillet.plans.sql import LINE, ORDERS_CTE, WORDS_CTE
-from rillet.session import run_dir
-from rillet.sources import files, topics
-from rillet.sources.keyed_table import KeyedTable
+from rillet.session import run_dir, written
+from rillet.sources import changes, files, topics
 
-CELL_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ("row_key", "family", "qualifier", "value")])
+CELL_KEY_AND_VALUE = [*keyed.CELL_KEY, "value"]
 
 
 def merge_counts_into_cells(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Load the newest cells of the dump into a keyed table, then merge the
-    word topic's counts as a new version that rewrites only touched buckets."""
+    """Load the newest cells of the dump into a keyed table, then append the
+    word topic's counts, which replace the stored counts of their keys."""
     root = root or run_dir(spark, "cells")
-    table = KeyedTable(spark, root, CELL_SCHEMA, keyed.CELL_KEY)
-    table.merge(keyed.latest_cells(batch.table(spark, folder, "word_cells")).select(*CELL_SCHEMA.names))
-    writes = keyed.to_cells(counting.count_by_key(batch.word_messages(spark, folder)))
-    table.merge(writes)
-    return table.read()
+    changes.append(keyed.latest_cells(batch.table(spark, folder, "word_cells")).select(*CELL_KEY_AND_VALUE), root)
+    changes.append(keyed.to_cells(counting.count_by_key(batch.word_messages(spark, folder))), root)
+    return changes.newest(spark.read.parquet(root), keyed.CELL_KEY)
 
 
 MERGE_COUNTS_INTO_CELLS_SQL = f"""WITH {LATEST_CELLS_CTE}, {WORDS_CTE},
@@ -49,7 +45,8 @@ def accepted_lines(spark: SparkSession, folder: str, cutoff=None, with_ts: bool
 
 def roll_by_size(spark: SparkSession, folder: str, cutoff=None, max_bytes: int = archive.DEFAULT_MAX_BYTES) -> DataFrame:
     """Accepted archive lines with their greedy size-rolled segment number."""
-    rolled = archive.roll_by_size(accepted_lines(spark, folder, cutoff), max_bytes)
+    lines = written(accepted_lines(spark, folder, cutoff), "accepted-lines")
+    rolled = archive.roll_by_size(lines, max_bytes)
     return rolled.select("part_id", "msg_offset", "segment", "line")
 
 
@@ -57,7 +54,7 @@ def roll_by_time(spark: SparkSession, folder: str, cutoff=None, interval: str =
     """Assign accepted lines to time segments and write each segment to its
     own files (a folder per segment); returns the assigned rows."""
     rows = archive.roll_by_time(accepted_lines(spark, folder, cutoff, with_ts=True), interval)
-    rows = rows.select("part_id", "msg_offset", "segment_start", "line")
+    rows = written(rows.select("part_id", "msg_offset", "segment_start", "line"), "timed-lines")
     out = out or run_dir(spark, "roll-by-time")
     (
         archive.by_segment(rows.withColumn("segment", F.translate(orders.utc_text("segment_start"), " -:", "T")), "segment")
@@ -177,29 +174,18 @@ def compact_archive(
     return archive.read_lines(spark, pipelines.live_folders(spark, out))
 
 
-ORDER_ROW_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in orders.ORDER_FIELDS]
-    + [
-        T.StructField("part_id", T.IntegerType()),
-        T.StructField("msg_offset", T.LongType()),
-        T.StructField("msg_ts", T.TimestampType()),
-    ]
-)
-
-
 def upsert_by_key(spark: SparkSession, folder: str, cutoff=None, root: str | None = None) -> DataFrame:
     """Keep the latest accepted order per id in a keyed table.
 
-    Writes are reduced to one per id inside the batch, then merged with the
-    stored rows by message order (msg_ts, part_id, msg_offset), so applying
-    the same writes again leaves the table unchanged."""
+    Writes are reduced to one per id and appended; reading takes the last by
+    message order (msg_ts, part_id, msg_offset), so applying the same writes
+    again, or older ones late, leaves the table unchanged."""
     root = root or run_dir(spark, "orders-by-id")
-    table = KeyedTable(spark, root, ORDER_ROW_SCHEMA, ["id"])
     # Copies share their order key and fields: the latest-per-id step
     # already keeps one of them, so no dedupe shuffle is needed.
     latest = keyed.latest_by_key(batch.accepted_orders(spark, folder, cutoff, with_ts=True, distinct=False))
-    table.merge(latest.select(*ORDER_ROW_SCHEMA.names), order_cols=keyed.UPSERT_ORDER)
-    return table.read().select(*orders.ORDER_FIELDS, "part_id", "msg_offset")
+    latest.write.mode("append").parquet(root)
+    return keyed.latest_by_key(spark.read.parquet(root)).select(*orders.ORDER_FIELDS, "part_id", "msg_offset")
 
 
 def trace_rows(spark: SparkSession, folder: str, cutoff=None, out: str | None = None) -> DataFrame:

@@ -5,8 +5,12 @@ writes into its own folder (`batch=<id>`), overwriting any earlier attempt,
 and then publishes a small commit file by atomic rename. A batch that
 already has a commit is skipped on replay; readers read committed batch
 folders only. The commit also carries values that must continue from one
-batch to the next, such as the next sequence number, and the id of the
-streaming query, since a new checkpoint restarts batch ids at zero.
+batch to the next, such as the next sequence number.
+
+A query with a new checkpoint counts its batches from zero again and may read
+messages again. Commits therefore have numbers of their own: they hold the id of
+the query that wrote them, and a query that the log does not end with goes on
+after the last one. `unseen` leaves out what earlier queries have committed.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ class BatchLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.origin: dict = {"query": None, "first": 0}
 
     @property
     def commit_dir(self) -> str:
@@ -50,14 +55,28 @@ class BatchLog:
         p = self.commit_path(batch_id)
         return files.read_json(self.spark, p) if files.exists(self.spark, p) else None
 
-    def replayed(self, batch_id: int, batch: DataFrame) -> bool:
-        """Whether the batch is committed already. Then it is read to its end
-        without effect, as stateful operators before the sink only keep their
-        state for batches that were read."""
-        if self.get(batch_id) is None:
-            return False
-        batch.write.format("noop").mode("overwrite").save()
-        return True
+    def place(self, batch_id: int, batch: DataFrame) -> int | None:
+        """The number under which the running query's micro-batch is to be
+        committed, or None if it is already. Then it is read to its end without
+        effect, as stateful operators before the sink only keep their state for
+        batches that were read."""
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        ids = self.committed_ids()
+        last = self.get(ids[-1]) if ids else None
+        same = last is not None and last.get("query") == query
+        self.origin = {"query": query, "first": last["first"] if same else ids[-1] + 1 if ids else 0}
+        number = self.origin["first"] + batch_id
+        if same and number <= ids[-1]:
+            batch.write.format("noop").mode("overwrite").save()
+            return None
+        return number
+
+    def unseen(self, batch: DataFrame, *names: str) -> DataFrame:
+        """Messages that no earlier query has committed to the outputs `names`."""
+        for name in names if self.origin["first"] else ():
+            earlier = self.read(name, schema="part_id INT, msg_offset LONG", before=self.origin["first"])
+            batch = batch.join(earlier, ["part_id", "msg_offset"], "left_anti")
+        return batch
 
     def last_before(self, batch_id: int) -> dict | None:
         """The newest commit of an earlier batch (one file read)."""
@@ -66,11 +85,12 @@ class BatchLog:
 
     def publish(self, batch_id: int, payload: dict) -> bool:
         files.mkdirs(self.spark, self.commit_dir)
-        return files.publish_json(self.spark, self.commit_path(batch_id), {"batch_id": batch_id, **payload})
+        return files.publish_json(self.spark, self.commit_path(batch_id), {"batch_id": batch_id, **self.origin, **payload})
 
-    def read(self, name: str, fmt: str = "parquet", schema=None, after: int = -1) -> DataFrame:
-        """Rows of output `name` of the committed batches later than `after`."""
-        paths = [self.batch_dir(name, i) for i in self.committed_ids() if i > after]
+    def read(self, name: str, fmt: str = "parquet", schema=None, after: int = -1, before: int = 1 << 62) -> DataFrame:
+        """Rows of output `name` of the committed batches between `after` and
+        `before`."""
+        paths = [self.batch_dir(name, i) for i in self.committed_ids() if after < i < before]
         paths = [p for p in paths if files.exists(self.spark, p)]
         reader = self.spark.read
         if schema is not None:

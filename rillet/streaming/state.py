@@ -1,8 +1,11 @@
-"""Numbering and deduplicating streams.
+"""Numbering, counting and deduplicating streams.
 
 * `numbering_sink`: numbers the rows of each key, continuing across
   micro-batches and restarts. A micro-batch is numbered like a batch table, so a
-  hot key is spread over many tasks; a keyed table holds each key's last number.
+  hot key is spread over many tasks; each batch also writes the last numbers of
+  its own keys, and later ones look up only the keys they hold.
+* `changes_sink`: keeps the rows that a stream in update mode has changed, each
+  micro-batch in proportion to its own size. `read_newest` returns the table.
 * `distinct_stream`: each (part_id, msg_offset) passed once for all time.
   Without a watermark the seen keys stay in the state store (use RocksDB).
 """
@@ -15,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillet.sources.keyed_table import KeyedTable
+from rillet.sources.changes import WRITE_NO, newest
 from rillet.sources.topics import MESSAGE_KEY
 from rillet.streaming.commits import BatchLog
 
@@ -24,28 +27,52 @@ def distinct_stream(sdf: DataFrame) -> DataFrame:
     return sdf.dropDuplicates(MESSAGE_KEY)
 
 
-def numbering_sink(spark: SparkSession, out: str, rank: Callable[[DataFrame], DataFrame], key: str, number: str):
+def numbering_sink(out: str, rank: Callable[[DataFrame], DataFrame], key: str, number: str):
     """A `foreachBatch` sink that writes `part_id, msg_offset, key, number`
     under `out` (read with `BatchLog(spark, out).read("rows")`).
 
     `rank` adds `number`, counted from 1 within each `key` (a STRING) of one
-    micro-batch. The last numbers are merged after the batch's commit and only
-    ever grow, so a batch that is replayed at any point changes nothing.
+    micro-batch.
     """
-    log = BatchLog(spark, out)
-    last = KeyedTable(spark, f"{out}/last", T.StructType().add(key, "string").add(number, "long"), [key])
+    kind = T.StructType().add(key, "string").add(number, "long")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = log.batch_dir("rows", batch_id)
-        if not log.replayed(batch_id, batch):
-            held = batch.persist()
-            before = last.read().select(F.col(key).alias("_key"), F.col(number).alias("_before"))
-            ranked = rank(held).join(before, F.col(key).eqNullSafe(F.col("_key")), "left")
-            total = (F.col(number) + F.coalesce("_before", F.lit(0))).alias(number)
-            ranked.select(*MESSAGE_KEY, key, total).write.mode("overwrite").parquet(rows)
-            log.publish(batch_id, {})
-            held.unpersist()
-        newest = spark.read.parquet(rows).groupBy(key).agg(F.max(number).alias(number))
-        last.merge(newest, order_cols=[number])
+        spark = batch.sparkSession
+        log = BatchLog(spark, out)
+        place = log.place(batch_id, batch)
+        if place is None:
+            return
+        held = log.unseen(batch, "rows").persist()
+        same_key = F.col(key).eqNullSafe(F.col("_key"))
+        before = log.read("last", schema=kind).join(held.select(F.col(key).alias("_key")).distinct(), same_key, "left_semi")
+        before = before.groupBy(F.col(key).alias("_key")).agg(F.max(number).alias("_before"))
+        total = (F.col(number) + F.coalesce("_before", F.lit(0))).alias(number)
+        rows = log.batch_dir("rows", place)
+        rank(held).join(before, same_key, "left").select(*MESSAGE_KEY, key, total).write.mode("overwrite").parquet(rows)
+        last = spark.read.parquet(rows).groupBy(key).agg(F.max(number).alias(number))
+        last.write.mode("overwrite").parquet(log.batch_dir("last", place))
+        log.publish(place, {})
+        held.unpersist()
 
     return sink
+
+
+def changes_sink(out: str, rows: Callable[[DataFrame], DataFrame] = lambda batch: batch):
+    """A `foreachBatch` sink for a stream in update mode: keeps `rows` of each
+    micro-batch, at most one per key."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        log = BatchLog(batch.sparkSession, out)
+        place = log.place(batch_id, batch)
+        if place is not None:
+            changed = rows(batch).withColumn(WRITE_NO, F.lit(place).cast("bigint"))
+            changed.write.mode("overwrite").parquet(log.batch_dir("changes", place))
+            log.publish(place, {})
+
+    return sink
+
+
+def read_newest(spark: SparkSession, out: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """What `changes_sink` has kept under `out`: the newest row of each key."""
+    stored = T.StructType([*schema.fields, T.StructField(WRITE_NO, T.LongType())])
+    return newest(BatchLog(spark, out).read("changes", schema=stored), keys)

@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from rillet.operators import archive
 
 
@@ -43,6 +45,25 @@ def test_equal_lines_never_merge(spark):
     assert got == greedy_segments([6] * 500, 100)
 
 
+def test_composed_fills_equal_those_of_all_lines():
+    rnd = random.Random(8)
+    for _ in range(300):
+        sizes = np.array([rnd.choice([1, 4, 9, 30, 120]) for _ in range(rnd.randint(3, 40))])
+        a, b = sorted(rnd.sample(range(1, len(sizes)), 2))
+        max_bytes = rnd.choice([10, 60, 100, 500, 5000])
+        parts = [archive.fills_of(part, max_bytes) for part in (sizes[:a], sizes[a:b], sizes[b:])]
+        for whole in (archive.fills_of(sizes, max_bytes), parts[0].then(parts[1]).then(parts[2]), parts[0].then(parts[1].then(parts[2]))):
+            for fill in range(0, max_bytes, max(1, max_bytes // 50)):
+                end, closed = fill, 0
+                for size in sizes:
+                    end, closed = (0, closed + 1) if end + size >= max_bytes else (end + size, closed)
+                assert [int(x[0]) for x in whole.carry(np.array([fill]))] == [end, closed]
+
+
+def test_a_table_without_lines(spark):
+    assert archive.roll_by_size(spark.createDataFrame([], "part_id INT, msg_offset LONG, line STRING"), 100).count() == 0
+
+
 def test_write_and_read_lines(spark, scratch):
     lines = ["a|b\r", "", "ü|x", "c"]
     df = spark.createDataFrame([(0, i, s, i // 2) for i, s in enumerate(lines)], "part_id INT, msg_offset LONG, line STRING, segment LONG")

@@ -3,37 +3,19 @@ import datetime as dt
 from pyspark.sql import types as T
 
 from rillet.operators import keyed
-from rillet.sources.keyed_table import KeyedTable
+from rillet.sources import changes
 
 CELLS = T.StructType([T.StructField(c, T.StringType()) for c in ("row_key", "family", "qualifier", "value")])
 
 
 def test_last_write_wins(spark, scratch):
-    t = KeyedTable(spark, f"{scratch}/t", CELLS, keyed.CELL_KEY, buckets=4)
-    for v in ["amber", "teal", "plum"]:
-        t.merge(spark.createDataFrame([("colour", "cf", "words", v)], CELLS))
+    path = f"{scratch}/t"
+    for v in ["plum", "teal", "amber"]:
+        changes.append(spark.createDataFrame([("colour", "cf", "words", v)], CELLS), path)
     for v in ["9", "10"]:
-        t.merge(spark.createDataFrame([("n", "cf", "counts", v)], CELLS))
-    got = {(r.row_key, r.qualifier): r.value for r in t.read().collect()}
-    assert got == {("colour", "words"): "plum", ("n", "counts"): "10"}
-
-
-def test_merge_rewrites_only_touched_buckets(spark, scratch):
-    t = KeyedTable(spark, f"{scratch}/t", CELLS, keyed.CELL_KEY, buckets=8)
-    t.merge(spark.createDataFrame([(f"k{i}", "cf", "words", f"k{i}") for i in range(40)], CELLS))
-    before = dict(t.current()["buckets"])
-    t.merge(spark.createDataFrame([("k3", "cf", "words", "new")], CELLS))
-    after = t.current()["buckets"]
-    changed = [b for b in after if after[b] != before.get(b)]
-    assert len(changed) == 1
-    assert t.read().count() == 40
-
-
-def test_replayed_batch_is_skipped(spark, scratch):
-    t = KeyedTable(spark, f"{scratch}/t", CELLS, keyed.CELL_KEY, buckets=4)
-    t.merge(spark.createDataFrame([("a", "cf", "counts", "1")], CELLS), batch_id=0, query_id="q")
-    assert not t.merge(spark.createDataFrame([("a", "cf", "counts", "5")], CELLS), batch_id=0, query_id="q")
-    assert t.read().first().value == "1"
+        changes.append(spark.createDataFrame([("n", "cf", "counts", v)], CELLS), path)
+    got = {(r.row_key, r.qualifier): r.value for r in changes.newest(spark.read.parquet(path), keyed.CELL_KEY).collect()}
+    assert got == {("colour", "words"): "amber", ("n", "counts"): "10"}
 
 
 def test_latest_cells_conflict_and_versions(spark):
@@ -81,28 +63,6 @@ def test_merge_cells_replaces_written_cells_only(spark):
     assert again == got
 
 
-ROWS = T.StructType(
-    [T.StructField("id", T.StringType()), T.StructField("v", T.StringType()), T.StructField("ts", T.LongType())]
-)
-
-
-def test_ordered_upsert_is_idempotent_and_order_free(spark, scratch):
-    t = KeyedTable(spark, f"{scratch}/t", ROWS, ["id"], buckets=4)
-    new = spark.createDataFrame([("7", "new", 2), (" 7", "other", 1)], ROWS)
-    old = spark.createDataFrame([("7", "old", 1)], ROWS)
-    t.merge(new, order_cols=["ts"])
-    t.merge(old, order_cols=["ts"])  # a late replay of an older write
-    t.merge(new, order_cols=["ts"])  # the same writes again
-    got = sorted(map(tuple, t.read().collect()))
-    assert got == [(" 7", "other", 1), ("7", "new", 2)]
-
-
-def test_bucket_count_is_kept_by_the_table(spark, scratch):
-    KeyedTable(spark, f"{scratch}/t", ROWS, ["id"], buckets=5).merge(spark.createDataFrame([("a", "x", 1)], ROWS))
-    again = KeyedTable(spark, f"{scratch}/t", ROWS, ["id"], buckets=50)
-    assert again.buckets == 5
-
-
 def test_reset_counts_add_up_within_and_across_days(spark):
     day = lambda d, h: dt.datetime(2026, 2, d, h)
     rows = [("tide", day(1, 1), "5"), ("tide", day(1, 2), "2"), ("tide", day(1, 3), "9"), ("tide", day(3, 1), "1"), ("tide", day(3, 1), "4")]

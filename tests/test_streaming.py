@@ -11,7 +11,6 @@ from rillet.streaming.commits import BatchLog
 from rillet.operators import archive, numbering
 from rillet.plans import pipelines
 from rillet.sources import topics
-from rillet.sources.keyed_table import KeyedTable
 from rillet.operators import keyed
 from rillet.streaming.state import distinct_stream
 
@@ -87,11 +86,12 @@ def test_monitor_replays_a_failed_batch_once(spark, scratch):
 
 def test_key_counter_upserts_absolute_counts(spark, scratch):
     src, out = f"{scratch}/src", f"{scratch}/out"
-    table = KeyedTable(spark, f"{out}/table", pipelines.CELL_SCHEMA, keyed.CELL_KEY, buckets=4)
     for i, words in enumerate([["a", "b", "a", "", None], ["a", "café", "café"]]):
         land(spark, src, [(0, 10 * i + k, w) for k, w in enumerate(words)])
-        pipelines.key_count_stream(topics.stream_topic(spark, src, max_files_per_trigger=1), table, f"{out}/_checkpoint")
-    got = {r.row_key: r.counts for r in keyed.cells_as_table(table.read()).collect()}
+        pipelines.key_count_stream(topics.stream_topic(spark, src, max_files_per_trigger=1), out)
+    later = {r.row_key for r in BatchLog(spark, out).read("changes", after=0).collect()}
+    assert len(later) == 3 and "a" in later and "b" not in later  # only the changed keys
+    got = {r.row_key: r.counts for r in keyed.cells_as_table(pipelines.read_cells(spark, out)).collect()}
     assert got == {"a": "3", "b": "1", "café": "1", "café": "1"}
 
 
@@ -126,7 +126,7 @@ def test_a_replayed_batch_is_read_again_without_effect(spark, scratch):
 
     def sink(batch, batch_id):
         log = BatchLog(spark, out)
-        if log.replayed(batch_id, batch):
+        if log.place(batch_id, batch) is None:
             return
         log.publish(batch_id, {"rows": batch.count()})
         died.append(batch_id)
@@ -193,7 +193,7 @@ def test_archived_orders_come_from_the_files(spark, scratch):
     assert {r.msg_offset for r in pipelines.read_archive(spark, out).collect()} == {r.msg_offset for r in whole if r.file_name != lost}
 
 
-def test_numbers_continue_when_a_run_dies_after_its_commit(spark, scratch, monkeypatch):
+def test_numbers_continue_when_a_run_dies_before_its_commit(spark, scratch, monkeypatch):
     src, out = f"{scratch}/src", f"{scratch}/out"
 
     def run():
@@ -205,7 +205,7 @@ def test_numbers_continue_when_a_run_dies_after_its_commit(spark, scratch, monke
 
     land(spark, src, [(0, 0, "a"), (0, 1, "a"), (0, 2, "b")])
     with monkeypatch.context() as patched:
-        patched.setattr(KeyedTable, "merge", die)
+        patched.setattr(BatchLog, "publish", die)
         with pytest.raises(Exception, match="made up"):
             run()
     run()
@@ -213,3 +213,26 @@ def test_numbers_continue_when_a_run_dies_after_its_commit(spark, scratch, monke
     run()
     rows = BatchLog(spark, out).read("rows").orderBy("msg_offset").collect()
     assert [(r.word, r["count"]) for r in rows] == [("a", 1), ("a", 2), ("b", 1), ("a", 3), ("b", 2), ("c", 1)]
+
+
+@pytest.mark.parametrize("reread", [False, True])
+def test_a_new_checkpoint_loses_and_repeats_nothing(spark, scratch, reread):
+    """The second run has lost its checkpoint and reads only new messages, or
+    all of them again."""
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    rows = _orders(40)
+    for start in (0, 10):
+        land(spark, src, rows[start : start + 10])
+    pipelines.order_monitor_stream(topics.stream_topic(spark, src, max_files_per_trigger=1), out, "2026-03-01", max_bytes=200)
+    before = {r.msg_offset: r.seq for r in pipelines.read_monitor(spark, out).collect()}
+    src = src if reread else f"{scratch}/later"
+    for start in (20, 30):
+        land(spark, src, rows[start : start + 10])
+    for _ in range(2):
+        stream = topics.stream_topic(spark, src, max_files_per_trigger=1)
+        pipelines.order_monitor_stream(stream, out, "2026-03-01", max_bytes=200, checkpoint=f"{scratch}/new")
+    got = pipelines.read_monitor(spark, out).collect()
+    assert sorted((r.msg_offset, r.seq) for r in got) == [(i, i) for i in range(40)]
+    assert before == {i: i for i in range(20)}
+    lines = archive.read_lines(spark, pipelines.live_folders(spark, out)).collect()
+    assert sorted(int(r.line.split("|")[0]) for r in lines) == list(range(40))
