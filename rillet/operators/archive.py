@@ -26,6 +26,7 @@ Spark's driver only learns how many chunks there are.
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -46,6 +47,26 @@ TRACE_MARK = " ----@-@-@-@-@--------counter = "
 ROLL_BLOCK = 1 << 18
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How an archive names its files and joins fields. All three are plain
+    text; no character has a special meaning."""
+
+    prefix: str = "test_"
+    ext: str = ".log"
+    sep: str = PIPE
+
+    def __post_init__(self):
+        if self.prefix[:1] in ("_", ".") or "/" in self.prefix + self.ext:
+            raise ValueError(f"Spark takes files named {self.prefix}*{self.ext} for hidden ones or folders")
+
+
+def file_glob(prefix: str, ext: str) -> str:
+    """The pattern of all files named `{prefix}...{ext}`."""
+    plain = lambda text: re.sub(r"([\\\[\]{}*?])", r"\\\1", text)
+    return f"{plain(prefix)}*{plain(ext)}"
+
+
 def archive_line(fields: list[str] = ORDER_FIELDS, sep: str = PIPE) -> Column:
     """The fields joined by `sep`, NULLs as empty fields, nothing escaped."""
     return F.concat_ws(sep, *[F.coalesce(F.col(c), F.lit("")) for c in fields])
@@ -328,6 +349,11 @@ def _parallel(fn, items: list) -> list:
         return list(pool.map(fn, items))
 
 
+def _file_name() -> Column:
+    """The name of the file a row was read from, which Spark gives URL-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
 def read_lines(spark: SparkSession, folder: str | list[str], prefix: str = "test_", ext: str = ".log") -> DataFrame:
     """Files of one or more archive folders read back: `file_name, line_no
     (1-based), line`.
@@ -338,9 +364,9 @@ def read_lines(spark: SparkSession, folder: str | list[str], prefix: str = "test
     if not folder:
         return spark.createDataFrame([], "file_name STRING, line_no LONG, line STRING")
     whole = (
-        spark.read.option("pathGlobFilter", f"{prefix}*{ext}")
+        spark.read.option("pathGlobFilter", file_glob(prefix, ext))
         .text(folder, wholetext=True)
-        .select(F.col("_metadata.file_name").alias("file_name"), "value")
+        .select(_file_name(), "value")
     )
     body = F.when(F.col("value").endswith("\n"), F.expr("left(value, length(value) - 1)")).otherwise(F.col("value"))
     lines = whole.where(F.length("value") > 0).select(
@@ -358,13 +384,31 @@ def read_plain_lines(spark: SparkSession, folder: str | list[str], prefix: str =
     if not folder:
         return spark.createDataFrame([], "file_name STRING, line STRING")
     return (
-        spark.read.option("pathGlobFilter", f"{prefix}*{ext}")
+        spark.read.option("pathGlobFilter", file_glob(prefix, ext))
         .option("lineSep", "\n")
         .text(folder)
-        .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+        .select(_file_name(), F.col("value").alias("line"))
     )
 
 
+def archive_differences(orders: DataFrame, found: DataFrame) -> DataFrame:
+    """Lines that an archive should hold another number of times than it does:
+    `line, expected, found, file_names`.
+
+    `orders` (line, file_name) has a row per archived order and the file that
+    should hold it, `found` (line, file_name) a row per line of the files. Both
+    are compared as multisets, so orders with equal lines are not mixed up with
+    repeated ones. `file_names` are all files concerned, sorted.
+    """
+    counted = lambda df, name: df.groupBy("line").agg(F.count(F.lit(1)).alias(name))
+    number = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    counts = counted(orders, "expected").join(counted(found, "found"), "line", "full_outer")
+    wrong = counts.select("line", number("expected"), number("found")).where("expected != found")
+    places = orders.select("line", "file_name").unionByName(found.select("line", "file_name"))
+    names = places.join(wrong.select("line"), "line", "left_semi").distinct().groupBy("line")
+    return wrong.join(names.agg(F.sort_array(F.collect_list("file_name")).alias("file_names")), "line")
+
+
 def split_archive_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Split archive lines at every '|': six parts give `ok` and the fields,
     any other count gives `ok` false and NULL fields."""

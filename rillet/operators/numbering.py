@@ -15,7 +15,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
+
+from rillet.session import written
 
 # Offsets per block: bounds the rows any single window task must sort.
 DEFAULT_BLOCK = 1 << 16
@@ -58,12 +59,11 @@ def rank_in_blocks(
         # Rows equal in `distinct_on` are whole-row copies: a hash distinct
         # on all columns reuses the block partitioning.
         rows = rows.distinct()
-    # The rows feed both the block sizes and the numbering; keeping the
-    # shuffled rows (memory, then local disk) reads and validates the
-    # input once instead of once per branch. Lost blocks are recomputed.
-    # Callers that already hold `df` in memory pass cache=False.
+    # The rows feed both the block sizes and the numbering; writing them to the
+    # shared folder reads and validates the input once instead of once per
+    # branch. Callers that already hold `df` pass cache=False.
     if cache:
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = written(rows, "numbered-rows")
     sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(_N))
     bases = _block_bases(sizes, list(group_cols), list(block_cols))
     w_row = Window.partitionBy(*keys).orderBy(*order_cols)

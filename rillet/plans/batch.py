@@ -345,6 +345,20 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def order_topic_lag_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each consumer group was behind on the order topic at every commit."""
+    commits = table(spark, folder, "offset_commits").where("topic = 'order_topic'")
+    return topic_stats.lag_over_time(commits, table(spark, folder, "order_topic"))
+
+
+LAG_OVER_TIME_SQL = """WITH m AS (SELECT DISTINCT part_id, msg_offset, msg_ts FROM order_topic),
+a AS (SELECT part_id, msg_offset, max(msg_ts) OVER (PARTITION BY part_id ORDER BY msg_offset) AS arrived FROM m),
+c AS (SELECT DISTINCT group_id, part_id, committed_at, committed_offset FROM offset_commits WHERE topic = 'order_topic')
+SELECT c.group_id, c.part_id, c.committed_at, c.committed_offset, max(a.msg_offset) + 1 AS end_offset,
+  count(a.msg_offset) FILTER (WHERE c.committed_offset IS NULL OR a.msg_offset >= c.committed_offset) AS lag
+FROM c LEFT JOIN a ON a.part_id = c.part_id AND a.arrived <= c.committed_at GROUP BY ALL"""
+
+
 CONSUMER_LAG_SQL = """WITH m AS (SELECT DISTINCT 'order_topic' AS topic, part_id, msg_offset FROM order_topic
   UNION ALL SELECT DISTINCT 'word_topic', part_id, msg_offset FROM word_topic),
 c AS (SELECT DISTINCT group_id, topic, part_id, committed_offset FROM consumer_offsets)

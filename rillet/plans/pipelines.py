@@ -47,13 +47,15 @@ MONITOR_SCHEMA = T.StructType(
         T.StructField("trace", T.StringType()),
     ]
 )
-#: Where an archive holds an order: the file, and the line in it.
+#: Where an archive holds an order: the file, the first line in it, and how many
+#: lines it takes there, since a field may hold line feeds.
 PLACE_SCHEMA = T.StructType(
     [
         T.StructField("part_id", T.IntegerType()),
         T.StructField("msg_offset", T.LongType()),
         T.StructField("file_name", T.StringType()),
         T.StructField("line_no", T.LongType()),
+        T.StructField("n_lines", T.IntegerType()),
     ]
 )
 #: Partitions of the state of a streaming query. They stay as they are for the
@@ -162,7 +164,7 @@ def accepted_stream(messages: DataFrame, cutoff) -> DataFrame:
     return distinct_stream(orders.validate_orders(msgs, cutoff).select(*ORDER_COLS))
 
 
-def _monitor_sink(out: str, max_bytes: int | None, prefix: str = "test_", ext: str = ".log"):
+def _monitor_sink(out: str, max_bytes: int | None, layout: archive.Layout = archive.Layout()):
     def sink(batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
         log = BatchLog(spark, out)
@@ -179,17 +181,16 @@ def _monitor_sink(out: str, max_bytes: int | None, prefix: str = "test_", ext: s
         numbered.select(*MONITOR_SCHEMA.names).write.mode("overwrite").parquet(log.batch_dir("rows", batch_id))
         numbered.select(F.col("trace").alias("value")).write.mode("overwrite").text(log.batch_dir("trace", batch_id))
         if max_bytes:
-            lines = numbered.select("part_id", "msg_offset", archive.archive_line().alias("line"))
+            lines = numbered.select("part_id", "msg_offset", archive.archive_line(sep=layout.sep).alias("line"))
             rolled = archive.roll_by_size(lines, max_bytes).withColumn(
                 "file_name",
-                F.format_string(f"{prefix}%012d-%09d{ext}", F.lit(batch_id), F.col("segment")),
+                F.concat(F.lit(f"{layout.prefix}{batch_id:012d}-"), F.format_string("%09d", "segment"), F.lit(layout.ext)),
             ).persist()
             folder = log.new_folder("files", batch_id)
-            archive.write_lines(spark, rolled, f"{out}/{folder}", prefix, ext, tag=f"{batch_id:012d}-", segment_col="segment")
-            # A field may hold a line feed, so an order can take several lines.
+            archive.write_lines(spark, rolled, f"{out}/{folder}", layout.prefix, layout.ext, tag=f"{batch_id:012d}-", segment_col="segment")
             earlier = Window.partitionBy("segment").orderBy("part_id", "msg_offset").rowsBetween(Window.unboundedPreceding, -1)
-            taken = F.sum(F.size(F.split("line", "\n", -1))).over(earlier)
-            places = rolled.withColumn("line_no", F.coalesce(taken, F.lit(0)) + 1)
+            places = rolled.withColumn("n_lines", F.size(F.split("line", "\n", -1)))
+            places = places.withColumn("line_no", F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)) + 1)
             places.select(*PLACE_SCHEMA.names).write.mode("overwrite").parquet(log.batch_dir("places", batch_id))
             rolled.unpersist()
         log.publish(batch_id, {"next_seq": base + n, "rows": n} | ({"files": folder} if max_bytes else {}))
@@ -207,13 +208,16 @@ def order_monitor_stream(
     checkpoint: str | None = None,
     interval: str | None = None,
     state_partitions: int = STATE_PARTITIONS,
+    layout: archive.Layout = archive.Layout(),
 ):
     """Run the monitor (and with `max_bytes` the archive) over an envelope
     stream until the available input is read, or with `interval` until the
     returned query is stopped. Outputs under `out`: `rows/` and `trace/` per
     committed batch, archive files in folders of `files/` (`live_folders`).
-    `state_partitions` counts when the checkpoint is new."""
-    sink = _monitor_sink(out, max_bytes)
+    `state_partitions` counts when the checkpoint is new. If the checkpoint was
+    lost, a new one goes on from what is under `out`: committed orders keep their
+    numbers and are not taken again."""
+    sink = _monitor_sink(out, max_bytes, layout)
     checkpoint = checkpoint or f"{out}/_checkpoint"
     return _run(accepted_stream(messages, cutoff), checkpoint, sink, state_partitions=state_partitions, interval=interval)
 
@@ -245,10 +249,12 @@ def order_archive(
     archive_dir: str | None = None,
     max_bytes: int = archive.DEFAULT_MAX_BYTES,
     batches: int | None = None,
+    layout: archive.Layout = archive.Layout(),
 ) -> DataFrame:
     """Order archive over the recorded order topic: monitor outputs plus
-    size-rolled `test_*.log` files under `{archive_dir}/files`. Returns one row
-    per archived order with the file holding it and the line read from there."""
+    size-rolled files (`test_*.log` unless `layout` says otherwise) under
+    `{archive_dir}/files`. Returns one row per archived order with the file
+    holding it and the line read from there."""
     out = archive_dir or run_dir(spark, "archive")
     cutoff = cutoff if cutoff is not None else start_day(spark, folder)
     rows = None
@@ -256,8 +262,37 @@ def order_archive(
         n = batch.table(spark, folder, "order_topic").count()
         rows = max(1, math.ceil(n / batches))
     stream = recorded_stream(spark, folder, "order_topic", rows, f"{out}/_landed")
-    order_monitor_stream(stream, out, cutoff, max_bytes=max_bytes)
-    return read_archive(spark, out)
+    order_monitor_stream(stream, out, cutoff, max_bytes=max_bytes, layout=layout)
+    return read_archive(spark, out, layout)
+
+
+def order_archive_custom(
+    spark: SparkSession,
+    folder: str,
+    cutoff=None,
+    archive_dir: str | None = None,
+    max_bytes: int = 16384,
+    layout: archive.Layout = archive.Layout("orders-", ".txt", ";"),
+) -> DataFrame:
+    """The order archive in short `orders-*.txt` files with fields joined by
+    semicolons, or as `layout` and `max_bytes` say."""
+    return order_archive(spark, folder, cutoff, archive_dir, max_bytes, layout=layout)
+
+
+def order_archive_lost_checkpoint(spark: SparkSession, folder: str, cutoff=None, out: str | None = None) -> DataFrame:
+    """The order archive in two sessions, the second without the checkpoint of
+    the first: it reads the topic from its start and goes on from what is
+    archived. Returns `part_id, msg_offset, seq, line`."""
+    out = out or run_dir(spark, "archive")
+    cutoff = cutoff if cutoff is not None else start_day(spark, folder)
+    topic = batch.table(spark, folder, "order_topic")
+    rows = max(1, math.ceil(topic.count() / 6))
+    for session, part in enumerate((F.col("part_id") == 0, F.col("part_id") != 0)):
+        land_backlog(spark, topic.where(part), f"{out}/_landed", rows)
+        stream = topics.stream_topic(spark, f"{out}/_landed", max_files_per_trigger=1)
+        order_monitor_stream(stream, out, cutoff, archive.DEFAULT_MAX_BYTES, checkpoint=f"{out}/_checkpoint-{session}")
+    numbers = read_monitor(spark, out).select("part_id", "msg_offset", "seq")
+    return numbers.join(read_archive(spark, out), MESSAGE_KEY).select("part_id", "msg_offset", "seq", "line")
 
 
 def order_backfill(spark: SparkSession, folder: str, cutoff=None, max_rows: int = 4000, out: str | None = None) -> DataFrame:
@@ -334,13 +369,24 @@ def live_folders(spark: SparkSession, archive_root: str) -> list[str]:
     return [*compacted, *later.values()]
 
 
-def read_archive(spark: SparkSession, archive_root: str) -> DataFrame:
+def archived_places(spark: SparkSession, archive_root: str) -> DataFrame:
+    """Where the files hold the orders that no compaction has moved yet."""
+    _, _, through = _live(spark, archive_root)
+    return BatchLog(spark, archive_root).read("places", schema=PLACE_SCHEMA, after=through)
+
+
+def read_archive(spark: SparkSession, archive_root: str, layout: archive.Layout = archive.Layout()) -> DataFrame:
     """`part_id, msg_offset, file_name, line` of the archived orders that no
-    compaction has moved yet; the lines come from the archive's files."""
-    _, later, through = _live(spark, archive_root)
-    places = BatchLog(spark, archive_root).read("places", schema=PLACE_SCHEMA, after=through)
-    lines = archive.read_lines(spark, list(later.values()))
-    return places.join(lines, ["file_name", "line_no"]).select("part_id", "msg_offset", "file_name", "line")
+    compaction has moved yet; the lines come from the archive's files. An order
+    with line feeds in it is put together again, and one whose lines are not all
+    there is left out."""
+    _, later, _ = _live(spark, archive_root)
+    lines = archive.read_lines(spark, list(later.values()), layout.prefix, layout.ext)
+    taken = F.explode(F.sequence(F.col("line_no"), F.col("line_no") + F.col("n_lines") - 1)).alias("line_no")
+    pieces = archived_places(spark, archive_root).select("part_id", "msg_offset", "file_name", "n_lines", taken)
+    orders_ = pieces.join(lines, ["file_name", "line_no"]).groupBy("part_id", "msg_offset", "file_name", "n_lines")
+    whole = orders_.agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("lines")).where(F.size("lines") == F.col("n_lines"))
+    return whole.select("part_id", "msg_offset", "file_name", F.array_join("lines.line", "\n").alias("line"))
 
 
 def compact(

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from rillet.operators import archive
 
@@ -110,3 +111,18 @@ def test_busy_segment_is_split_over_files(spark, scratch):
     assert sum(r["count"] for r in per_task if r.segment_start != t0) == 100
     tasks = spread.select("msg_offset", F.spark_partition_id().alias("p")).collect()
     assert [r.msg_offset for r in sorted(tasks, key=lambda r: r.p)] == list(range(1000))
+
+
+def test_differences_name_the_files_concerned(spark):
+    kind = "line STRING, file_name STRING"
+    orders = spark.createDataFrame([("a", "1"), ("a", "2"), ("b", "1"), ("c", "2"), ("d", "2"), ("d", "2")], kind)
+    found = spark.createDataFrame([("a", "1"), ("a", "2"), ("b", "1"), ("b", "2"), ("b", "2"), ("d", "2"), ("x", "1")], kind)
+    got = sorted(map(tuple, archive.archive_differences(orders, found).collect()))
+    assert got == [("b", 1, 3, ["1", "2"]), ("c", 1, 0, ["2"]), ("d", 2, 1, ["2"]), ("x", 0, 1, ["1"])]
+    assert archive.archive_differences(orders, orders).count() == 0
+
+
+@pytest.mark.parametrize("name", ["_hidden", ".hidden", "a/b"])
+def test_names_that_would_not_be_read_are_refused(name):
+    with pytest.raises(ValueError):
+        archive.Layout(prefix=name)

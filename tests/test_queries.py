@@ -11,7 +11,7 @@ import pytest
 
 from rillet.plans import batch, pipelines, tables
 
-TABLES = ["order_topic", "word_topic", "order_source", "word_cells", "consumer_offsets"]
+TABLES = ["order_topic", "word_topic", "order_source", "word_cells", "consumer_offsets", "offset_commits"]
 
 CASES = {
     "parse_orders": (batch.parse_orders, batch.PARSE_ORDERS_SQL),
@@ -33,6 +33,7 @@ CASES = {
     "partition_summary": (batch.partition_summary, batch.PARTITION_SUMMARY_SQL),
     "offset_gaps": (batch.offset_gaps, batch.OFFSET_GAPS_SQL),
     "consumer_lag": (batch.consumer_lag, batch.CONSUMER_LAG_SQL),
+    "order_topic_lag_over_time": (batch.order_topic_lag_over_time, batch.LAG_OVER_TIME_SQL),
     "read_topic": (pipelines.read_topic, batch.READ_TOPIC_SQL),
     "read_topic_batch": (batch.read_topic, batch.READ_TOPIC_SQL),
     "tail_topic": (pipelines.tail_topic, batch.TAIL_TOPIC_SQL),

@@ -236,3 +236,16 @@ def test_a_new_checkpoint_loses_and_repeats_nothing(spark, scratch, reread):
     assert before == {i: i for i in range(20)}
     lines = archive.read_lines(spark, pipelines.live_folders(spark, out)).collect()
     assert sorted(int(r.line.split("|")[0]) for r in lines) == list(range(40))
+
+
+def test_an_archive_gives_back_what_was_written_in_any_layout(spark, scratch):
+    """Made-up orders with line feeds, pipes and the delimiter in a field."""
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    pay = ["0", "3\n4", "\n", "a|b", "x$1y", "5\r\n6\n"]
+    land(spark, src, [(0, i, f"{i}\t7\t100\t1\t{p}\t2026-03-02 10:00:00") for i, p in enumerate(pay)])
+    layout = archive.Layout("ord*rs +[%d]{a,b}", ".t?t", "$1")
+    pipelines.order_monitor_stream(topics.stream_topic(spark, src), out, "2026-03-01", max_bytes=70, layout=layout)
+    got = sorted(pipelines.read_archive(spark, out, layout).collect())
+    assert [r.line for r in got] == ["$1".join([str(i), "7", "100", "1", p, "2026-03-02 10:00:00"]) for i, p in enumerate(pay)]
+    assert all(r.file_name.startswith(layout.prefix) and r.file_name.endswith(layout.ext) for r in got)
+    assert len({r.file_name for r in got}) == 3
