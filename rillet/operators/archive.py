@@ -354,6 +354,12 @@ def _file_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
+def lines_of(text_col: str) -> Column:
+    """The lines of a whole file, of which only '\\n' ends one."""
+    text = F.col(text_col)
+    return F.split(F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text), "\n", -1)
+
+
 def read_lines(spark: SparkSession, folder: str | list[str], prefix: str = "test_", ext: str = ".log") -> DataFrame:
     """Files of one or more archive folders read back: `file_name, line_no
     (1-based), line`.
@@ -368,10 +374,7 @@ def read_lines(spark: SparkSession, folder: str | list[str], prefix: str = "test
         .text(folder, wholetext=True)
         .select(_file_name(), "value")
     )
-    body = F.when(F.col("value").endswith("\n"), F.expr("left(value, length(value) - 1)")).otherwise(F.col("value"))
-    lines = whole.where(F.length("value") > 0).select(
-        "file_name", F.posexplode(F.split(body, "\n", -1)).alias("_i", "line")
-    )
+    lines = whole.where(F.length("value") > 0).select("file_name", F.posexplode(lines_of("value")).alias("_i", "line"))
     return lines.select("file_name", (F.col("_i") + 1).cast("long").alias("line_no"), "line")
 
 

@@ -24,7 +24,7 @@ import math
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -385,8 +385,7 @@ def read_archive(spark: SparkSession, archive_root: str, layout: archive.Layout
     taken = F.explode(F.sequence(F.col("line_no"), F.col("line_no") + F.col("n_lines") - 1)).alias("line_no")
     pieces = archived_places(spark, archive_root).select("part_id", "msg_offset", "file_name", "n_lines", taken)
     orders_ = pieces.join(lines, ["file_name", "line_no"]).groupBy("part_id", "msg_offset", "file_name", "n_lines")
-    whole = orders_.agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("lines")).where(F.size("lines") == F.col("n_lines"))
-    return whole.select("part_id", "msg_offset", "file_name", F.array_join("lines.line", "\n").alias("line"))
+    return _put_together(orders_).select("part_id", "msg_offset", "file_name", "line")
 
 
 def compact(
@@ -654,21 +653,17 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     return BatchLog(spark, out).read("rejected", schema=REJECT_SCHEMA)
 
 
-ROLLED_SCHEMA = T.StructType(
-    [
-        T.StructField("part_id", T.IntegerType()),
-        T.StructField("msg_offset", T.LongType()),
-        T.StructField("segment_start", T.TimestampType()),
-        T.StructField("line", T.StringType()),
-    ]
-)
+#: Where the files of a micro-batch hold an order: lines of its segment are counted
+#: through all of the segment's files.
+TIMED_PLACES = "part_id INT, msg_offset LONG, segment_start TIMESTAMP, batch LONG, segment STRING, line_no LONG, n_lines INT"
 
 
 def stream_roll_by_time(
     spark: SparkSession, folder: str, cutoff=None, interval: str = "1 minute", out: str | None = None, rows_per_batch: int | None = None
 ) -> DataFrame:
     """Archive the accepted order stream into text files, one folder per
-    interval of message time; a segment may gain files in later batches."""
+    interval of message time; a segment may gain files in later batches.
+    Returns `part_id, msg_offset, segment_start, line`, read from the files."""
     out = out or run_dir(spark, "roll-by-time")
     cutoff = cutoff if cutoff is not None else start_day(spark, folder)
     stream = recorded_stream(spark, folder, "order_topic", rows_per_batch, f"{out}/_landed")
@@ -678,22 +673,58 @@ def stream_roll_by_time(
         batch_id = log.place(batch_id, batch_df)
         if batch_id is None:
             return
-        rows = archive.roll_by_time(log.unseen(batch_df, "rows"), interval).select(
+        held = archive.roll_by_time(log.unseen(batch_df, "rows"), interval).select(
             "part_id", "msg_offset", "segment_start", archive.archive_line().alias("line")
         ).persist()
-        rows.write.mode("overwrite").parquet(log.batch_dir("rows", batch_id))
+        rows = held.withColumn("segment", F.translate(orders.utc_text("segment_start"), " -:", "T"))
+        earlier = Window.partitionBy("segment").orderBy(*MESSAGE_KEY).rowsBetween(Window.unboundedPreceding, -1)
+        places = rows.withColumns({"batch": F.lit(batch_id).cast("long"), "n_lines": F.size(F.split("line", "\n", -1))})
+        places = places.withColumn("line_no", F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)) + 1).drop("line")
+        places.write.mode("overwrite").parquet(log.batch_dir("rows", batch_id))
         (
-            archive.by_segment(rows.withColumn("segment", F.translate(orders.utc_text("segment_start"), " -:", "T")), "segment")
+            archive.by_segment(rows, "segment")
             .select("segment", F.col("line").alias("value"))
             .write.partitionBy("segment")
             .mode("overwrite")
             .text(log.batch_dir("files", batch_id))
         )
         log.publish(batch_id, {})
-        rows.unpersist()
+        held.unpersist()
 
     _run(_accepted_with_ts(stream, cutoff), f"{out}/_checkpoint", sink)
-    return BatchLog(spark, out).read("rows", schema=ROLLED_SCHEMA)
+    return read_timed_archive(spark, out)
+
+
+def read_timed_archive(spark: SparkSession, out: str) -> DataFrame:
+    """`part_id, msg_offset, segment_start, line` of a time-rolled archive, the
+    lines from its files. An order whose lines are not all there is left out."""
+    log = BatchLog(spark, out)
+    places = log.read("rows", schema=TIMED_PLACES)
+    folders = [log.batch_dir("files", i) for i in log.committed_ids()]
+    if not folders:
+        return places.select(*MESSAGE_KEY, "segment_start", F.lit("").alias("line"))
+    path = F.col("_metadata.file_path")
+    texts = spark.read.option("recursiveFileLookup", True).text(folders, wholetext=True).select(
+        F.regexp_extract(path, r"/batch=(\d+)/", 1).cast("long").alias("batch"),
+        F.regexp_extract(path, r"/segment=(\w+)/", 1).alias("segment"),
+        F.regexp_extract(path, r"/part-(\d+)-[^/]*$", 1).cast("long").alias("task"),
+        archive.lines_of("value").alias("lines"),
+    )
+    earlier = Window.partitionBy("batch", "segment").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    texts = texts.withColumn("before", F.coalesce(F.sum(F.size("lines")).over(earlier), F.lit(0)))
+    lines = texts.select("batch", "segment", "before", F.posexplode("lines").alias("place", "line"))
+    lines = lines.select("batch", "segment", (F.col("before") + F.col("place") + 1).alias("line_no"), "line")
+    taken = F.explode(F.sequence(F.col("line_no"), F.col("line_no") + F.col("n_lines") - 1)).alias("line_no")
+    pieces = places.select(*MESSAGE_KEY, "segment_start", "batch", "segment", "n_lines", taken)
+    whole = pieces.join(lines, ["batch", "segment", "line_no"]).groupBy(*MESSAGE_KEY, "segment_start", "n_lines")
+    return _put_together(whole).select(*MESSAGE_KEY, "segment_start", "line")
+
+
+def _put_together(pieces: GroupedData) -> DataFrame:
+    """The `line` of each order from its pieces (line_no, line), if all
+    `n_lines` are there."""
+    found = pieces.agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("lines")).where(F.size("lines") == F.col("n_lines"))
+    return found.withColumn("line", F.array_join("lines.line", "\n"))
 
 
 def _accepted_with_ts(messages: DataFrame, cutoff) -> DataFrame:

@@ -157,6 +157,35 @@ def archive_readback(spark: SparkSession, folder: str, cutoff=None, out: str | N
     return archive.split_archive_lines(archive.read_lines(spark, pipelines.live_folders(spark, out)))
 
 
+def order_delivery_audit(spark: SparkSession, folder: str, cutoff=None, out: str | None = None) -> DataFrame:
+    """Follow every producer order through publishing, validation and archiving:
+    `value, sent, archived, reason` per distinct message text.
+
+    All orders are published to a new topic (`topic/`) and read from there;
+    rejected messages go to a quarantine table (`quarantine/`), accepted ones to
+    archive files (`archive/`), whose lines are read back and counted. Orders have
+    no unique key, so each stage is compared by counts of equal texts. A delivery
+    is whole when `archived` equals `sent` wherever `reason` is null.
+    """
+    from rillet.plans import pipelines
+
+    out = out or run_dir(spark, "audit")
+    cutoff = cutoff if cutoff is not None else pipelines.start_day(spark, folder)
+    published = order_publish(spark, folder, out=f"{out}/topic").select("part_id", "msg_offset", "value")
+    rejected = orders.reject_orders(published, cutoff).select(*published.columns, "reason")
+    rejected.write.parquet(f"{out}/quarantine")
+    stream = spark.readStream.schema(published.schema).parquet(f"{out}/topic").withColumn("value", F.col("value").cast("binary"))
+    pipelines.order_monitor_stream(stream, f"{out}/archive", cutoff, max_bytes=archive.DEFAULT_MAX_BYTES)
+    counted = lambda df, key, *found: df.groupBy(key.alias("value")).agg(*found)
+    one = F.count(F.lit(1))
+    # An accepted message has exactly six fields, so its line is its text with other delimiters.
+    line = F.translate("value", "\t", archive.PIPE)
+    lines = pipelines.read_archive(spark, f"{out}/archive").groupBy("line").agg(one.alias("archived"))
+    reasons = counted(spark.read.parquet(f"{out}/quarantine"), F.col("value"), F.min("reason").alias("reason"))
+    sent = counted(published, F.col("value"), one.alias("sent")).join(reasons, "value", "left").withColumn("line", line)
+    return sent.join(lines, "line", "left").select("value", "sent", F.coalesce("archived", F.lit(0)).alias("archived"), "reason")
+
+
 def compact_archive(
     spark: SparkSession, folder: str, cutoff=None, max_bytes: int = archive.DEFAULT_MAX_BYTES, out: str | None = None
 ) -> DataFrame:

@@ -2,10 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from rillet.operators import archive, counting
 from rillet.plans import batch, pipelines, tables
+from rillet.sources import files
 
 
 def _sizes(lines):
@@ -155,3 +157,45 @@ def test_stream_member_sequence_over_batches(spark, data_dir, scratch):
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in per_member.values())
     want = {r.memberid: r.orders for r in batch.orders_per_member(spark, folder).collect()}
     assert {m: len(v) for m, v in per_member.items()} == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_every_sent_order_is_archived_or_has_a_reason(spark, data_dir, scratch, scale):
+    folder = os.path.join(data_dir, scale)
+    got = tables.order_delivery_audit(spark, folder, out=f"{scratch}/audit").collect()
+    assert all(r.archived == (0 if r.reason else r.sent) for r in got)
+    assert sum(r.sent for r in got) == batch.table(spark, folder, "order_source").count()
+    assert len({r.value for r in got}) == len(got) and {bool(r.reason) for r in got} == {False, True}
+    assert all(r.reason == "field_count" for r in got if r.value.endswith("\t"))
+
+
+def test_time_rolled_lines_are_in_the_folder_of_their_minute(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    got = tables.roll_by_time(spark, folder, interval="1 day", out=f"{scratch}/rolled").collect()
+    want = batch.accepted_orders(spark, folder).select(archive.archive_line().alias("line")).collect()
+    assert sorted(r.line for r in got) == sorted(r.line for r in want)
+    written = spark.read.option("lineSep", "\n").text(f"{scratch}/rolled").collect()
+    assert sorted((r.segment, r.value) for r in written) == sorted((r.segment_start.strftime("%Y%m%dT%H%M%S"), r.line) for r in got)
+
+
+def test_size_rolled_segments_are_those_of_greedy_filling(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    got = sorted(tables.roll_by_size(spark, folder, max_bytes=4096).collect())
+    segment = fill = 0
+    for r in got:
+        assert r.segment == segment
+        fill += len(r.line.encode()) + 1
+        if fill >= 4096:
+            segment, fill = segment + 1, 0
+    assert segment > 5 and len(got) == batch.count_rows(spark, folder).first()["count"]
+
+
+def test_streamed_time_segments_come_from_their_files(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "odd")
+    out = f"{scratch}/timed"
+    got = pipelines.stream_roll_by_time(spark, folder, interval="6 hours", out=out, rows_per_batch=6000)
+    want = tables.roll_by_time(spark, folder, interval="6 hours", out=f"{scratch}/batch")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(got.columns).collect()))
+    path = next(os.path.join(d, n) for d, _, names in os.walk(f"{out}/files") for n in sorted(names) if n.startswith("part-"))
+    files.write_text(spark, path, "damaged" + files.read_text(spark, path))
+    assert sum(r.line.startswith("damaged") for r in pipelines.read_timed_archive(spark, out).collect()) == 1
