@@ -82,9 +82,9 @@ def test_write_and_read_lines(spark, scratch):
 
 
 def test_trace_line(spark):
-    df = spark.createDataFrame([("1", "2", "3", "", "5", "2015-05-19", 7)], "id STRING, memberid STRING, totalprice STRING, preprice STRING, sendpay STRING, createdate STRING, seq LONG")
+    df = spark.createDataFrame([("1", "2", "3", "", "5", "2021-05-27", 7)], "id STRING, memberid STRING, totalprice STRING, preprice STRING, sendpay STRING, createdate STRING, seq LONG")
     got = df.select(archive.trace_line().alias("t")).first().t
-    assert got == "msg = [1, 2, 3, , 5, 2015-05-19] ----@-@-@-@-@--------counter = 7"
+    assert got == "msg = [1, 2, 3, , 5, 2021-05-27] ----@-@-@-@-@--------counter = 7"
 
 
 def test_split_archive_lines(spark):

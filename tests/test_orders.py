@@ -7,39 +7,39 @@ from rillet.functions.dates import lenient_date
 from rillet.operators import orders
 
 T = "\t"
-CUTOFF = "2015-04-19"
+CUTOFF = "2021-04-12"
 
-# (message, accepted, reason) with a cutoff of 2015-04-19.
+# (message, accepted, reason) with a cutoff of 2021-04-12.
 CASES = [
     ("7001982\t31\t640\t12\t1\t2026-03-04 08:15:00", True, None),
     (None, False, "empty"),
     ("", False, "empty"),
-    ("1\t2\t3\t4\t2015-05-19", False, "field_count"),
-    ("1\t2\t3\t4\t5\t2015-05-19\tx", False, "field_count"),
-    ("1\t2\t3\t4\t5\t2015-05-19\t\t", True, None),
+    ("1\t2\t3\t4\t2021-05-27", False, "field_count"),
+    ("1\t2\t3\t4\t5\t2021-05-27\tx", False, "field_count"),
+    ("1\t2\t3\t4\t5\t2021-05-27\t\t", True, None),
     ("1\t2\t3\t4\t5\t", False, "field_count"),
-    ("\t2\t3\t4\t5\t2015-05-19", False, "missing_field"),
-    ("1\t\t3\t4\t5\t2015-05-19", False, "missing_field"),
-    ("1\t2\t\t4\t5\t2015-05-19", False, "missing_field"),
-    ("1\t2\t3\t\t\t2015-05-19", True, None),
-    (" \t2\tabc\t4\t5\t2015-05-19", True, None),
-    ("1\t2\t3\t4\t5\t2015-04-19 00:00:00", True, None),
-    ("1\t2\t3\t4\t5\t2015-04-18 23:59:59", False, "stale"),
+    ("\t2\t3\t4\t5\t2021-05-27", False, "missing_field"),
+    ("1\t\t3\t4\t5\t2021-05-27", False, "missing_field"),
+    ("1\t2\t\t4\t5\t2021-05-27", False, "missing_field"),
+    ("1\t2\t3\t\t\t2021-05-27", True, None),
+    (" \t2\tabc\t4\t5\t2021-05-27", True, None),
+    ("1\t2\t3\t4\t5\t2021-04-12 00:00:00", True, None),
+    ("1\t2\t3\t4\t5\t2021-04-11 23:59:59", False, "stale"),
     ("1\t2\t3\t4\t5\t2099-01-01", True, None),
-    ("1\t2\t3\t4\t5\t2015-5-9", True, None),
-    ("1\t2\t3\t4\t5\t2015-03-50", True, None),
-    ("1\t2\t3\t4\t5\t2015-03-49", False, "stale"),
-    ("1\t2\t3\t4\t5\t2014-17-01", True, None),
-    ("1\t2\t3\t4\t5\t2015-05-19junk", True, None),
-    ("1\t2\t3\t4\t5\t2015/05/19", False, "bad_date"),
+    ("1\t2\t3\t4\t5\t2021-5-9", True, None),
+    ("1\t2\t3\t4\t5\t2021-03-43", True, None),
+    ("1\t2\t3\t4\t5\t2021-03-42", False, "stale"),
+    ("1\t2\t3\t4\t5\t2020-17-01", True, None),
+    ("1\t2\t3\t4\t5\t2021-05-27junk", True, None),
+    ("1\t2\t3\t4\t5\t2021/05/27", False, "bad_date"),
     ("1\t2\t3\t4\t5\t2016-05", False, "bad_date"),
-    ("1\t2\t3\t4\t5\t15-05-19", False, "stale"),
-    ("a|b\t2\t3\t4\t5\t2015-05-19", True, None),
+    ("1\t2\t3\t4\t5\t21-05-27", False, "stale"),
+    ("a|b\t2\t3\t4\t5\t2021-05-27", True, None),
     ("\t\t\t\t\t", False, "field_count"),
-    ("1\t2\t3\t4\t5\t0000-05-19", False, "bad_date"),
-    ("1\t2\t3\t4\t5\t 2015- 5- 9\r", True, None),
-    ("1\t2\t3\t4\t5\t2015-05-19123", False, "bad_date"),
-    ("1\t2\t3\t4\t5\t2015-05-191", True, None),
+    ("1\t2\t3\t4\t5\t0000-05-27", False, "bad_date"),
+    ("1\t2\t3\t4\t5\t 2021- 5- 9\r", True, None),
+    ("1\t2\t3\t4\t5\t2021-05-27123", False, "bad_date"),
+    ("1\t2\t3\t4\t5\t2021-05-271", True, None),
 ]
 
 
@@ -64,7 +64,7 @@ def test_fields_unchanged(messages):
     row = orders.validate_orders(messages, CUTOFF).where("msg_offset = 11").first()
     assert (row.id, row.memberid, row.totalprice, row.preprice, row.sendpay) == (" ", "2", "abc", "4", "5")
     row = orders.validate_orders(messages, CUTOFF).where("msg_offset = 26").first()
-    assert row.createdate == " 2015- 5- 9\r"
+    assert row.createdate == " 2021- 5- 9\r"
 
 
 def test_funnel_never_rises(messages):
