@@ -1,7 +1,8 @@
 """Interleave sources at target weights by Pfair scheduling.
 
-Every source is a stream of blocks of `block_chars` characters. With integer
-weights, a round takes as many blocks from each source as its weight, or what
+Every source is a stream of blocks of equally many characters, by default as many
+as a document has on average, so that sources alternate every few documents
+whatever the size of the corpus. With integer weights, a round takes as many blocks from each source as its weight, or what
 the source has left, so every round starts with no source ahead or behind.
 Within a round a source's ideal share grows steadily. A block may start once
 that share reaches the blocks before it (its release) and must be placed before
@@ -71,7 +72,7 @@ def tempered_weights(totals: DataFrame, power: float) -> DataFrame:
 
 
 def mix_sources(
-    docs: DataFrame, weights: dict[str, int] | None = None, power: float = 0.7, block_chars: int = 1_000_000, keep: Sequence[str] = ()
+    docs: DataFrame, weights: dict[str, int] | None = None, power: float = 0.7, block_chars: int | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The place of every row of `docs` (doc_id, text, source) in the mix:
     `doc_id, source, weight, round, slot, start`, to be read in the order of
@@ -80,7 +81,8 @@ def mix_sources(
     `weights` gives blocks per round; sources that it leaves out get 1. Without
     it, weights follow the sources' sizes. A null source is a source of its
     own, named ''. A document counts as its characters plus 1 and belongs to
-    the block in which it starts.
+    the block in which it starts. Blocks have `block_chars` characters, or the
+    mean size of a document if that is None.
     """
     rows = docs.select(
         "doc_id",
@@ -88,23 +90,23 @@ def mix_sources(
         (F.length(F.coalesce("text", F.lit(""))) + 1).cast("long").alias("size"),
         *keep,
     )
-    totals = rows.groupBy("source").agg(F.sum("size").alias("total"))
+    totals = rows.groupBy("source").agg(F.sum("size").alias("total"), F.count(F.lit(1)).alias("docs"))
+    every = Window.partitionBy()
+    mean = F.ceil(F.sum("total").over(every) / F.sum("docs").over(every))
+    totals = totals.withColumn("block_chars", mean if block_chars is None else F.lit(block_chars).cast("long"))
     if weights is None:
         totals = tempered_weights(totals, power)
     else:
         known = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair]) if weights else F.create_map().cast("map<string,int>")
         totals = totals.withColumn("weight", F.greatest(F.coalesce(known[F.col("source")], F.lit(1)), F.lit(1)))
-    last = F.floor((F.col("total") - 1) / block_chars)
+    last = F.floor((F.col("total") - 1) / F.col("block_chars"))
     blocks = totals.select("source", "weight", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"))
     blocks = blocks.withColumn("round", F.floor(F.col("block") / F.col("weight")))
     slots = blocks.groupBy("round").applyInPandas(_place, "source string, block long, round long, slot int")
     placed = with_start(rows, "source", F.col("size"), ["doc_id", "size"])
-    placed = placed.withColumn("block", F.floor(F.col("start") / block_chars))
-    return (
-        placed.join(slots, ["source", "block"])
-        .join(totals.select("source", "weight"), "source")
-        .select("doc_id", "source", "weight", "round", "slot", "start", *keep)
-    )
+    placed = placed.join(totals.select("source", "weight", "block_chars"), "source")
+    placed = placed.withColumn("block", F.floor(F.col("start") / F.col("block_chars")))
+    return placed.join(slots, ["source", "block"]).select("doc_id", "source", "weight", "round", "slot", "start", *keep)
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -125,6 +125,13 @@ def test_mixing_places_every_row_once(spark):
     assert sorted(r["doc_id"] for r in found.collect()) == [r[0] for r in rows]
 
 
+def test_sources_alternate_in_a_small_corpus(spark):
+    rows = [(i, "tea " * (1 + i % 9), "abc"[i % 3]) for i in range(300)] + [(900, "oak " * 700, "a")]
+    found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    order = found.sort_values(["round", "slot", "start"])["source"].tolist()
+    assert len(order) == 301 and sum(a != b for a, b in itertools.pairwise(order)) > 100
+
+
 def test_leaks_equal_exact_containment(spark):
     r = random.Random(5)
     fresh = lambda n: " ".join("".join(r.choices("abcdefgh", k=5)) for _ in range(n))
