@@ -143,6 +143,44 @@ def reject_orders(messages: DataFrame, cutoff: Cutoff = None, value_col: str = "
     return with_reasons(messages, cutoff, value_col).where(F.col("reason").isNotNull()).drop(_F, "_day")
 
 
+def repair_orders(messages: DataFrame, value_col: str = "value") -> DataFrame:
+    """Order fields from messages with known formatting faults; those that
+    still do not have six fields are dropped, other columns are kept.
+
+    Commas separate the fields of a message without any tab. Fields after the
+    sixth go. Slashes in the last field, the date, become hyphens. Where there
+    are five fields and the last is a date, `sendpay` was left out and is empty.
+    """
+    keep = [c for c in messages.columns if c != value_col]
+    text = F.col(value_col)
+    tabbed = F.when(text.contains(TAB), text).otherwise(F.translate(text, ",", TAB))
+    found = _bind(messages, _F, F.slice(split_fields(tabbed, TAB), 1, len(ORDER_FIELDS)))
+    date = F.translate(F.element_at(_F, -1), "/", "-")
+    found = _bind(found.where(F.size(_F).isin(5, 6)), "_date", date).where((F.size(_F) == 6) | lenient_date("_date").isNotNull())
+    texts = [F.get(F.col(_F), i) for i in range(4)] + [F.when(F.size(_F) == 6, F.get(F.col(_F), 4)).otherwise(""), F.col("_date")]
+    return found.select(*keep, *[t.alias(name) for t, name in zip(texts, ORDER_FIELDS, strict=True)])
+
+
+def numbers_convert() -> Column:
+    """Whether the numbers of an order are 1 to 18 ASCII digits each; the
+    discount and the payment flag may be empty."""
+    whole = [F.col(c).rlike(r"^[0-9]{1,18}\z") for c in REQUIRED_FIELDS]
+    return whole[0] & whole[1] & whole[2] & F.col("preprice").rlike(r"^[0-9]{0,18}\z") & F.col("sendpay").rlike(r"^[0-9]{0,18}\z")
+
+
+def typed_orders(orders: DataFrame) -> DataFrame:
+    """Orders whose `numbers_convert` with numbers, `order_day` and `order_time`:
+    createdate as a UTC time, or NULL unless it is a real `yyyy-MM-dd HH:mm:ss`."""
+    exact = F.col("createdate").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    return orders.select(
+        "part_id",
+        "msg_offset",
+        lenient_date("createdate").alias("order_day"),
+        *[F.col(c).try_cast("long").alias(c) for c in ORDER_FIELDS[:-1]],
+        F.when(exact, F.concat("createdate", F.lit("Z")).try_cast("timestamp")).alias("order_time"),
+    )
+
+
 def validation_funnel(messages: DataFrame, cutoff: Cutoff = None, value_col: str = "value") -> DataFrame:
     """Messages left after each check: `stage, remaining`, six rows.
 

@@ -24,7 +24,7 @@ import math
 import time
 import uuid
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -132,7 +132,7 @@ def start_with_state_partitions(writer, spark: SparkSession, state_partitions: i
         spark.conf.set(key, old)
 
 
-def _run(
+def run_stream(
     sdf: DataFrame,
     checkpoint: str,
     sink=None,
@@ -150,7 +150,7 @@ def _run(
     if sink is not None:
         w = w.foreachBatch(sink)
     else:
-        w = w.format(fmt).option("path", path)
+        w = w.format(fmt).options(**{"path": path} if path else {})
     q = start_with_state_partitions(w, sdf.sparkSession, state_partitions)
     if not interval:
         q.awaitTermination()
@@ -177,8 +177,10 @@ def _monitor_sink(out: str, max_bytes: int | None, layout: archive.Layout = arch
         held = log.unseen(batch_df, "rows").persist()
         numbered = numbering.number_rows(held, distinct=False, cache=False).withColumn("seq", F.col("seq") + F.lit(base))
         numbered = numbered.withColumn("trace", archive.trace_line()).persist()
-        n = numbered.count()
-        numbered.select(*MONITOR_SCHEMA.names).write.mode("overwrite").parquet(log.batch_dir("rows", batch_id))
+        written = Observation()
+        rows = numbered.select(*MONITOR_SCHEMA.names).observe(written, F.count(F.lit(1)).alias("n"))
+        rows.write.mode("overwrite").parquet(log.batch_dir("rows", batch_id))
+        n = written.get["n"]
         numbered.select(F.col("trace").alias("value")).write.mode("overwrite").text(log.batch_dir("trace", batch_id))
         if max_bytes:
             lines = numbered.select("part_id", "msg_offset", archive.archive_line(sep=layout.sep).alias("line"))
@@ -219,7 +221,7 @@ def order_monitor_stream(
     numbers and are not taken again."""
     sink = _monitor_sink(out, max_bytes, layout)
     checkpoint = checkpoint or f"{out}/_checkpoint"
-    return _run(accepted_stream(messages, cutoff), checkpoint, sink, state_partitions=state_partitions, interval=interval)
+    return run_stream(accepted_stream(messages, cutoff), checkpoint, sink, state_partitions=state_partitions, interval=interval)
 
 
 def read_monitor(spark: SparkSession, out: str) -> DataFrame:
@@ -447,7 +449,7 @@ def key_count_stream(
     stored ones."""
     counts = counting.count_by_key(topics.decoded(distinct_stream(messages.select("part_id", "msg_offset", "value"))))
     sink = changes_sink(out, keyed.to_cells)
-    return _run(counts, checkpoint or f"{out}/_checkpoint", sink, mode="update", state_partitions=state_partitions, interval=interval)
+    return run_stream(counts, checkpoint or f"{out}/_checkpoint", sink, mode="update", state_partitions=state_partitions, interval=interval)
 
 
 def read_cells(spark: SparkSession, out: str) -> DataFrame:
@@ -507,7 +509,7 @@ def _read_stream(spark: SparkSession, folder: str, name: str, group: str, positi
         F.col("_from").isNull() | (F.col("msg_offset") >= F.col("_from"))
     ).drop("_from")
     text = topics.decoded(distinct_stream(started))
-    _run(text, f"{out}/_checkpoint", fmt="parquet", path=f"{out}/data")
+    run_stream(text, f"{out}/_checkpoint", fmt="parquet", path=f"{out}/data")
     return spark.read.schema(READ_SCHEMA).parquet(f"{out}/data")
 
 
@@ -529,7 +531,7 @@ def tail_topic(spark: SparkSession, folder: str, group: str = "key-counter", out
 def stream_dedupe_messages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Each (part_id, msg_offset) of the order stream passed once for all time."""
     out = out or run_dir(spark, "dedupe")
-    _run(distinct_stream(recorded_stream(spark, folder, "order_topic")), f"{out}/_checkpoint", fmt="parquet", path=f"{out}/data")
+    run_stream(distinct_stream(recorded_stream(spark, folder, "order_topic")), f"{out}/_checkpoint", fmt="parquet", path=f"{out}/data")
     return spark.read.schema(topics.ENVELOPE).parquet(f"{out}/data")
 
 
@@ -550,7 +552,7 @@ def number_words(messages: DataFrame, out: str) -> None:
     def rank(rows: DataFrame) -> DataFrame:
         return numbering.running_count(rows, "word", distinct=False, cache=False)
 
-    _run(messages, f"{out}/_checkpoint", numbering_sink(out, rank, "word", "count"))
+    run_stream(messages, f"{out}/_checkpoint", numbering_sink(out, rank, "word", "count"))
 
 
 COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
@@ -562,7 +564,7 @@ def stream_count_by_key(spark: SparkSession, folder: str, out: str | None = None
     out = out or run_dir(spark, "count-by-key")
     stream = recorded_stream(spark, folder, "word_topic", rows_per_batch, f"{out}/_landed")
     counts = counting.count_by_key(topics.decoded(distinct_stream(stream.select("part_id", "msg_offset", "value"))))
-    _run(counts, f"{out}/_checkpoint", changes_sink(out), mode="update")
+    run_stream(counts, f"{out}/_checkpoint", changes_sink(out), mode="update")
     return read_newest(spark, out, COUNT_SCHEMA, ["word"])
 
 
@@ -586,7 +588,7 @@ def trending_values(
     messages = topics.decoded(distinct_stream(stream.select("part_id", "msg_offset", "msg_ts", "value")))
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("msg_ts") / 3600) * 3600)
     counts = messages.where("value != ''").groupBy(hour.alias("hour_start"), "value").agg(F.count(F.lit(1)).alias("messages"))
-    _run(counts, f"{out}/_checkpoint", changes_sink(out), mode="update")
+    run_stream(counts, f"{out}/_checkpoint", changes_sink(out), mode="update")
     order = Window.partitionBy("hour_start").orderBy(F.desc("messages"), "value")
     ranked = read_newest(spark, out, HOUR_COUNTS, ["hour_start", "value"]).withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= top).select("hour_start", "rank", "value", "messages")
@@ -605,7 +607,7 @@ def stream_count_rows(spark: SparkSession, folder: str, cutoff=None, out: str |
         if batch_id is not None:
             log.publish(batch_id, {"count": int(batch_df.first()["count"])})
 
-    _run(total, f"{out}/_checkpoint", sink, mode="complete")
+    run_stream(total, f"{out}/_checkpoint", sink, mode="complete")
     last = BatchLog(spark, out).last_before(1 << 62)
     final = last["count"] if last else 0
     return spark.createDataFrame([(final,)], "count LONG")
@@ -645,7 +647,7 @@ def stream_validate_orders(spark: SparkSession, folder: str, cutoff=None, out: s
         log.publish(batch_id, {})
         b.unpersist()
 
-    _run(classified, f"{out}/_checkpoint", sink)
+    run_stream(classified, f"{out}/_checkpoint", sink)
     return BatchLog(spark, out).read("accepted", schema=ORDER_SCHEMA)
 
 
@@ -653,6 +655,40 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     return BatchLog(spark, out).read("rejected", schema=REJECT_SCHEMA)
 
 
+LOADED_SCHEMA = (
+    "part_id INT, msg_offset LONG, order_day DATE, id LONG, memberid LONG, totalprice LONG, preprice LONG, sendpay LONG, order_time TIMESTAMP"
+)
+
+
+def load_order_table(
+    spark: SparkSession, folder: str, cutoff=None, out: str | None = None, rows_per_batch: int | None = None
+) -> DataFrame:
+    """Load the accepted order stream into a typed table (`orders/`) with a
+    folder for each order day. Orders whose numbers don't convert go with their
+    texts to `unconverted/`. Returns the table."""
+    out = out or run_dir(spark, "order-table")
+    cutoff = cutoff if cutoff is not None else start_day(spark, folder)
+    stream = recorded_stream(spark, folder, "order_topic", rows_per_batch, f"{out}/_landed")
+
+    def sink(batch_df: DataFrame, batch_id: int) -> None:
+        log = BatchLog(batch_df.sparkSession, out)
+        batch_id = log.place(batch_id, batch_df)
+        if batch_id is None:
+            return
+        held = log.unseen(batch_df, "orders", "unconverted").persist()
+        loaded = orders.typed_orders(held.where(orders.numbers_convert()))
+        by_day = archive.by_segment(loaded, "order_day")
+        by_day.write.partitionBy("order_day").mode("overwrite").parquet(log.batch_dir("orders", batch_id))
+        rest = held.where(~orders.numbers_convert())
+        rest.select(*ORDER_SCHEMA.names).write.mode("overwrite").parquet(log.batch_dir("unconverted", batch_id))
+        log.publish(batch_id, {})
+        held.unpersist()
+
+    run_stream(accepted_stream(stream, cutoff), f"{out}/_checkpoint", sink)
+    columns = [c.split()[0] for c in LOADED_SCHEMA.split(", ")]
+    return BatchLog(spark, out).read("orders", schema=LOADED_SCHEMA, parted=True).select(*columns)
+
+
 #: Where the files of a micro-batch hold an order: lines of its segment are counted
 #: through all of the segment's files.
 TIMED_PLACES = "part_id INT, msg_offset LONG, segment_start TIMESTAMP, batch LONG, segment STRING, line_no LONG, n_lines INT"
@@ -691,7 +727,7 @@ def stream_roll_by_time(
         log.publish(batch_id, {})
         held.unpersist()
 
-    _run(_accepted_with_ts(stream, cutoff), f"{out}/_checkpoint", sink)
+    run_stream(_accepted_with_ts(stream, cutoff), f"{out}/_checkpoint", sink)
     return read_timed_archive(spark, out)
 
 
@@ -746,7 +782,7 @@ def stream_member_order_sequence(
     def rank(rows: DataFrame) -> DataFrame:
         return counting.member_order_sequence(rows, cache=False)
 
-    _run(ok, f"{out}/_checkpoint", numbering_sink(out, rank, "memberid", "order_no"))
+    run_stream(ok, f"{out}/_checkpoint", numbering_sink(out, rank, "memberid", "order_no"))
     return BatchLog(spark, out).read("rows", schema="part_id INT, msg_offset LONG, memberid STRING, order_no LONG")
 
 
@@ -777,3 +813,11 @@ c AS (SELECT to_timestamp(floor(epoch(msg_ts) / 3600) * 3600) AS hour_start, val
       FROM wmsgs WHERE value <> '' GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY hour_start ORDER BY messages DESC, value) AS rank FROM c)
 SELECT hour_start, CAST(rank AS INTEGER) AS rank, value, messages FROM r WHERE rank <= 10"""
+
+_NUMBER = lambda c, or_empty: f"regexp_full_match({c}, '[0-9]{{{int(not or_empty)},18}}')"
+_TIME = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+LOAD_ORDER_TABLE_SQL = f"""WITH {sql.ORDERS_CTE}
+SELECT part_id, msg_offset, order_day, CAST(id AS BIGINT) AS id, CAST(memberid AS BIGINT) AS memberid,
+  CAST(totalprice AS BIGINT) AS totalprice, TRY_CAST(preprice AS BIGINT) AS preprice, TRY_CAST(sendpay AS BIGINT) AS sendpay,
+  CASE WHEN regexp_full_match(createdate, '{_TIME}') THEN TRY_CAST(createdate || '+00' AS TIMESTAMPTZ) END AS order_time
+FROM accepted WHERE {' AND '.join(_NUMBER(c, c in ('preprice', 'sendpay')) for c in sql.FIELDS[:5])}"""

@@ -74,7 +74,7 @@ class BatchLog:
     def unseen(self, batch: DataFrame, *names: str) -> DataFrame:
         """Messages that no earlier query has committed to the outputs `names`."""
         for name in names if self.origin["first"] else ():
-            earlier = self.read(name, schema="part_id INT, msg_offset LONG", before=self.origin["first"])
+            earlier = self.read(name, schema="part_id INT, msg_offset LONG", before=self.origin["first"], parted=True)
             batch = batch.join(earlier, ["part_id", "msg_offset"], "left_anti")
         return batch
 
@@ -87,9 +87,12 @@ class BatchLog:
         files.mkdirs(self.spark, self.commit_dir)
         return files.publish_json(self.spark, self.commit_path(batch_id), {"batch_id": batch_id, **self.origin, **payload})
 
-    def read(self, name: str, fmt: str = "parquet", schema=None, after: int = -1, before: int = 1 << 62) -> DataFrame:
+    def read(
+        self, name: str, fmt: str = "parquet", schema=None, after: int = -1, before: int = 1 << 62, parted: bool = False
+    ) -> DataFrame:
         """Rows of output `name` of the committed batches between `after` and
-        `before`."""
+        `before`. An output with partition folders of its own needs `parted`,
+        which also adds the column `batch`."""
         paths = [self.batch_dir(name, i) for i in self.committed_ids() if after < i < before]
         paths = [p for p in paths if files.exists(self.spark, p)]
         reader = self.spark.read
@@ -99,4 +102,6 @@ class BatchLog:
             if schema is None:
                 raise ValueError(f"no committed batches of {name} under {self.root}")
             return self.spark.createDataFrame([], schema)
+        if parted:
+            reader = reader.option("basePath", f"{self.root}/{name}")
         return reader.format(fmt).load(paths)

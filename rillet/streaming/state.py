@@ -6,6 +6,7 @@
   its own keys, and later ones look up only the keys they hold.
 * `changes_sink`: keeps the rows that a stream in update mode has changed, each
   micro-batch in proportion to its own size. `read_newest` returns the table.
+* `read_counts`: counts straight from the checkpoint of a stopped query.
 * `distinct_stream`: each (part_id, msg_offset) passed once for all time.
   Without a watermark the seen keys stay in the state store (use RocksDB).
 """
@@ -76,3 +77,11 @@ def read_newest(spark: SparkSession, out: str, schema: T.StructType, keys: list[
     """What `changes_sink` has kept under `out`: the newest row of each key."""
     stored = T.StructType([*schema.fields, T.StructField(WRITE_NO, T.LongType())])
     return newest(BatchLog(spark, out).read("changes", schema=stored), keys)
+
+
+def read_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The counts per key that a stopped query with one `groupBy(key).count()`
+    keeps in its checkpoint: the key and `count`."""
+    kept = spark.read.format("state-metadata").load(checkpoint).where("operatorName = 'stateStoreSave'")
+    state = spark.read.format("statestore").option("operatorId", kept.first()["operatorId"]).load(checkpoint)
+    return state.select("key.*", "value.count")

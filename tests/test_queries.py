@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from rillet.plans import batch, pipelines, tables
+from rillet.plans import batch, pipelines, recovery, tables
 
 TABLES = ["order_topic", "word_topic", "order_source", "word_cells", "consumer_offsets", "offset_commits"]
 
@@ -60,6 +60,9 @@ CASES = {
     "order_monitor_resume": (pipelines.order_monitor_resume, pipelines.ORDER_MONITOR_SQL),
     "key_count_resume": (pipelines.key_count_resume, pipelines.KEY_COUNT_TABLE_SQL),
     "write_delimited": (tables.write_delimited, tables.SOURCE_LINES_SQL),
+    "counts_from_checkpoint": (recovery.counts_from_checkpoint, batch.COUNT_BY_KEY_SQL),
+    "recover_rejected_orders": (recovery.recover_rejected_orders, recovery.RECOVER_REJECTED_ORDERS_SQL),
+    "load_order_table": (pipelines.load_order_table, pipelines.LOAD_ORDER_TABLE_SQL),
     "order_monitor": (pipelines.order_monitor, pipelines.ORDER_MONITOR_SQL),
     "key_count_table": (pipelines.key_count_table, pipelines.KEY_COUNT_TABLE_SQL),
 }
