@@ -98,7 +98,9 @@ def leaked_items(spark: SparkSession, text: Column, benchmark: DataFrame, width:
     """The items of `benchmark` (item_id, text) that `text` contains, as an
     array of (item_id, containment); empty for null and empty texts.
 
-    Items without words are never found. The items pass through in blocks of
+    Items without words are never found. One of fewer than `width` words is found
+    where it is the whole text, not inside a longer one: so short a phrase also
+    stands in texts that have nothing to do with it. The items pass through in blocks of
     at most BLOCK_SHINGLES shingles, or one longer item.
     """
 

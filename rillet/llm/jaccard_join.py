@@ -172,13 +172,13 @@ def _compare(percent: int):
         column, row = np.unique(column[shared], return_inverse=True)[1], row[shared]
         order = np.argsort(column, kind="stable")
         column, row = column[order], row[order]
-        both = np.zeros((len(sets), len(sets)), np.float32)
+        both = np.zeros((len(sets), len(sets)))  # exact, as the parts of at most 1,024 are
         for first in range(0, int(column[-1]) + 1 if len(column) else 0, 1024):
             a, b = np.searchsorted(column, [first, first + 1024])
             part = np.zeros((len(sets), 1024), np.float32)
             part[row[a:b], column[a:b] - first] = 1
             both += part @ part.T
-        linked = both * (100 + percent) >= percent * (n[:, None] + n).astype(float)
+        linked = both * (100 + percent) >= percent * (n[:, None] + n)
         np.fill_diagonal(linked, False)
         if len(set(own)) > 1:
             linked &= own[:, None] != own

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,10 +24,11 @@ from pyspark.sql import functions as F
 VOCABULARY = "piece_bpe_32k.model"
 WORD_START = "▁"
 CHARACTER_BITS = 21
-#: Longer pieces are left out: they are runs of spaces and rules.
-LONGEST_PIECE = 12
-#: Words are scored in groups of equal length; longer ones are cut here.
-LONGEST_WORD = 64
+#: Pieces are learnt from parts of words of at most so many characters; texts are
+#: scored with their words whole.
+LONGEST_PART = 64
+#: Characters after which sums over segmentations are brought back to one.
+RESCALE = 32
 #: Characters without a piece of their own, as a share of all pieces.
 UNKNOWN = 1e-7
 #: Words whose scores a task keeps, and characters that it scores at once.
@@ -40,7 +42,7 @@ class PieceTrie:
     `keys` holds each edge as parent << CHARACTER_BITS | character, sorted."""
 
     def __init__(self, pieces: list[str]):
-        self.size = len(pieces)
+        self.size, self.longest = len(pieces), max(map(len, pieces), default=1)
         edges: dict[int, int] = {}
         ends = {}
         for i, piece in enumerate(pieces):
@@ -52,37 +54,35 @@ class PieceTrie:
         self.nodes = np.array([edges[k] for k in self.keys.tolist()], np.int64)
         self.piece = np.array([ends.get(i, -1) for i in range(len(edges) + 1)], np.int64)
 
-    def spans(self, words: list[str]) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
-        """For words of one length: which of them have a piece from i to j,
-        and the piece. A single character always has one, if need be the
-        unknown one, `size`."""
+    def spans(self, words: list[str]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """For words of one length, in the order of i and j: which of them have
+        a piece from i to j, and the piece. A single character always has one,
+        if need be the unknown one, `size`."""
         length = len(words[0])
         chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, length).astype(np.int64)
-        found = {}
         for i in range(length):
             rows, node = np.arange(len(words)), np.zeros(len(words), np.int64)
-            for j in range(i + 1, min(i + LONGEST_PIECE, length) + 1):
+            for j in range(i + 1, length + 1):
                 key = node << CHARACTER_BITS | chars[rows, j - 1]
                 place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
                 on = self.keys[place] == key
                 if j == i + 1:
                     alone = np.full(len(words), -1)
                     alone[on] = self.piece[self.nodes[place[on]]]
-                    found[i, j] = rows, np.where(alone < 0, self.size, alone)
+                    yield i, j, rows, np.where(alone < 0, self.size, alone)
                 rows, node = rows[on], self.nodes[place[on]]
                 if not len(rows):
                     break
                 piece = self.piece[node]
                 if j > i + 1 and (piece >= 0).any():
-                    found[i, j] = rows[piece >= 0], piece[piece >= 0]
-        return found
+                    yield i, j, rows[piece >= 0], piece[piece >= 0]
 
 
 def read_pieces(path: str) -> PieceTrie:
     """Pieces of a sentencepiece model without control and byte pieces."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     plain = (i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
-    return PieceTrie(list(dict.fromkeys(p for p in map(model.id_to_piece, plain) if len(p) <= LONGEST_PIECE)))
+    return PieceTrie(list(dict.fromkeys(map(model.id_to_piece, plain))))
 
 
 class PieceModel:
@@ -94,24 +94,42 @@ class PieceModel:
         self.known: dict[str, int] = {}
         self.scores = np.zeros((0, len(languages)), np.float32)
 
-    def forward(self, spans: dict, length: int, n: int) -> np.ndarray:
+    def forward(self, spans: Iterable, length: int, n: int) -> np.ndarray:
         """Sums over the segmentations of each prefix, scaled against
         underflow: every character counts 2**10 times."""
         sums = np.zeros((length + 1, n, len(self.languages)))
         sums[0] = 1
-        for (i, j), (at, ids) in sorted(spans.items(), key=lambda x: x[0]):
+        for i, j, at, ids in spans:
             sums[j, at] += sums[i, at] * self.chance[ids] * 1024.0 ** (j - i)
         return sums
 
+    def whole_scores(self, words: list[str]) -> np.ndarray:
+        """Logarithms of the summed probabilities of words of one length. Every
+        RESCALE characters the sums are divided by the one reached there."""
+        length = len(words[0])
+        reach = min(self.pieces.longest, length) + 1
+        sums = np.zeros((reach, len(words), len(self.languages)))  # of place i in row i % reach
+        sums[0] = 1
+        logs = np.zeros(sums.shape[1:])
+        last = 0
+        for i, j, at, ids in self.pieces.spans(words):
+            if i != last:
+                sums[last % reach] = 0
+                last = i
+                if i % RESCALE == 0:
+                    scale = np.maximum(sums[i % reach], 1e-300)
+                    logs += np.log(scale)
+                    sums /= scale
+            sums[j % reach, at] += sums[i % reach, at] * self.chance[ids] * 1024.0 ** (j - i)
+        return logs + np.log(np.maximum(sums[length % reach], 1e-300)) - length * np.log(1024)
+
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Natural logarithms of the words' probabilities per language."""
-        parts = [(row, part) for row, word in enumerate(words) for part in marked_parts(word)]
-        listed = [part for _, part in parts]
-        scores = np.zeros((len(parts), len(self.languages)))
-        for length, at in by_length(listed):
-            total = self.forward(self.pieces.spans([listed[i] for i in at]), length, len(at))[length]
-            scores[at] = np.log(np.maximum(total, 1e-300)) - length * np.log(1024)
-        return np.add.reduceat(scores, np.searchsorted([row for row, _ in parts], np.arange(len(words)))).astype(np.float32)
+        marked = [WORD_START + word for word in words]
+        scores = np.zeros((len(words), len(self.languages)), np.float32)
+        for _, at in by_length(marked):
+            scores[at] = self.whole_scores([marked[i] for i in at])
+        return scores
 
     def expected_counts(self, words: dict[str, int]) -> np.ndarray:
         """How often each piece is expected in `words` (with their counts),
@@ -119,11 +137,11 @@ class PieceModel:
         counts = np.zeros_like(self.chance)
         listed = list(words)
         for length, rows in by_length(listed):
-            spans = self.pieces.spans([listed[i] for i in rows])
+            spans = list(self.pieces.spans([listed[i] for i in rows]))
             sums = self.forward(spans, length, len(rows))
             after = np.zeros_like(sums)
             after[length] = np.array([words[listed[i]] for i in rows])[:, None] / np.maximum(sums[length], 1e-300)
-            for (i, j), (at, ids) in sorted(spans.items(), key=lambda x: x[0], reverse=True):
+            for i, j, at, ids in reversed(spans):
                 flow = self.chance[ids] * 1024.0 ** (j - i) * after[j, at]
                 after[i, at] += flow
                 np.add.at(counts, ids, flow * sums[i, at])
@@ -147,17 +165,24 @@ class PieceModel:
 
 
 def by_length(words: list[str]) -> list[tuple[int, np.ndarray]]:
-    """Places of the words of each length, at most 4,096 at a time."""
+    """Places of the words of each length, at most 4,096 words or 262,144
+    characters (or one longer word) at a time."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     order = np.argsort(lengths, kind="stable")
     groups = np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1)
-    return [(int(lengths[g[0]]), g[i : i + 4096]) for g in groups if len(g) for i in range(0, len(g), 4096)]
+    found = []
+    for group in groups:
+        if len(group):
+            length = int(lengths[group[0]])
+            step = max(1, min(4096, 262_144 // max(length, 1)))
+            found += [(length, group[i : i + step]) for i in range(0, len(group), step)]
+    return found
 
 
 def marked_parts(word: str) -> list[str]:
-    """A word marked at its start, cut where it is over LONGEST_WORD."""
+    """A word marked at its start, cut into parts to learn from."""
     word = WORD_START + word
-    return [word] if len(word) <= LONGEST_WORD else [word[i : i + LONGEST_WORD] for i in range(0, len(word), LONGEST_WORD)]
+    return [word] if len(word) <= LONGEST_PART else [word[i : i + LONGEST_PART] for i in range(0, len(word), LONGEST_PART)]
 
 
 def train(labelled: DataFrame, vocabulary: str, sample_docs: int = 1000, rounds: int = 3) -> PieceModel:

@@ -10,6 +10,7 @@ smoothed towards that of its host, is high enough.
 
 from __future__ import annotations
 
+import itertools
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,8 +20,6 @@ from rillet.llm.components import saved
 
 HOST_AND_PATH = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Path segments told apart; what follows counts as one variable segment.
-DEPTH = 6
 #: A fixed segment is shared by this share of the URLs at its place, and by at
 #: least FIXED_URLS.
 FIXED_SHARE, FIXED_URLS = 0.02, 3
@@ -64,8 +63,11 @@ def with_templates(paths: DataFrame) -> DataFrame:
     """Add `parent` and `template` to `paths` (host, path, n: URLs)."""
     segments = F.split(F.regexp_replace("path", "^/+|/+$", ""), "/+")
     level = saved(paths.withColumns({"segments": segments, "parent": F.lit(""), "template": F.lit("")}), "url-paths")
-    deepest = level.agg(F.max(F.size("segments"))).first()[0] or 0
-    for depth in range(min(deepest, DEPTH)):
+    left = lambda depth: F.greatest(F.size("segments") - depth, F.lit(0))
+    for depth in itertools.count():
+        branches = level.where(left(depth) > 0).groupBy("host", "template").agg(F.sum("n").alias("n"))
+        if (branches.agg(F.max("n")).first()[0] or 0) < FIXED_URLS:
+            break  # no segment from here on can be a fixed one
         segment = F.get("segments", F.lit(depth))
         level = level.withColumn("segment", segment)
         reached = level.where(segment.isNotNull())
@@ -85,8 +87,9 @@ def with_templates(paths: DataFrame) -> DataFrame:
             }
         )
         level = saved(level.drop("fixed", "segment"), "url-paths")
-    deeper = F.when(F.size("segments") > DEPTH, F.lit("/**")).otherwise("")
-    return level.withColumn("template", F.concat("template", deeper)).drop("segments")
+    wildcards = lambda n: F.concat("template", F.repeat(F.lit("/*"), n))
+    parent = F.when(left(depth) > 0, wildcards(left(depth + 1))).otherwise(F.col("parent"))
+    return level.withColumns({"parent": parent, "template": wildcards(left(depth))}).drop("segments")
 
 
 def template_verdicts(templates: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rillet.llm import attention, chat, mixing, nearest, sharding, url_filter
+from rillet.llm import attention, chat, jaccard_join, language_id, mixing, nearest, sharding, url_filter
 from rillet.llm.decontamination import leaked_items
 from rillet.llm.jaccard_join import similar_documents
 from rillet.llm.language_id import VOCABULARY, predicted_language, train
@@ -171,6 +171,35 @@ def test_url_rules_and_templates(spark):
     assert [f[:3] for f in found[4:]] == [("", "", None), ("", "", None), ("notexample.org", "", None), ("b.com", "/en/é", None)]
 
 
+def test_templates_tell_all_segments_apart(spark):
+    deep = "/a/b/c/d/e/f/g"
+    paths = [("h", f"{deep}/{s}/{i}", 1) for s in ("x", "y") for i in range(4)] + [("h", "/one/two/three", 1), ("k", "/a/b", 2), ("k", "/", 1)]
+    df = spark.createDataFrame(paths, "host string, path string, n long")
+    found = {(r["host"], r["path"]): (r["parent"], r["template"]) for r in url_filter.with_templates(df).collect()}
+    assert len(found) == len(paths)
+    for s in ("x", "y"):
+        assert {found["h", f"{deep}/{s}/{i}"] for i in range(4)} == {(f"{deep}/{s}", f"{deep}/{s}/*")}
+    assert found["h", "/one/two/three"] == ("/*/*", "/*/*/*")
+
+
+def test_templates_are_judged_by_their_labelled_urls(spark):
+    rules = [url_filter.Rule("block", "h.com", "/bad/1"), url_filter.Rule("allow", "h.com", "/good/1")]
+    urls = [f"http://h.com/{kind}/{n}" for kind in ("bad", "good") for n in [*range(100, 140), *range(200, 220)]]
+    found = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    assert {(r["path"].split("/")[1], r["verdict"]) for r in found if r["rule"] is None} == {("bad", "block"), ("good", "allow")}
+
+
+def test_links_at_the_exact_limit_hold_for_large_sets():
+    # Two sets with 180,000 shingles in common, at exactly 0.9 and just below.
+    import pandas as pd
+
+    common = np.arange(180_000, dtype=np.uint64)
+    for more, links in ((10_000, 1), (10_001, 0)):
+        sets = [np.concatenate([common, np.arange(k * 10**6, k * 10**6 + n, dtype=np.uint64)]) for k, n in ((1, 10_000), (2, more))]
+        block = pd.DataFrame({"node": [1, 2], "block": 0, "copies": 1, "shingles": [s.tobytes() for s in sets]})
+        assert jaccard_join._compare(90)(block)["links"].tolist() == [links, links]
+
+
 def test_language_of_held_out_texts(spark):
     r = random.Random(8)
     parts = {"x": ["ber", "ung", "sch", "ein"], "y": ["tion", "que", "eau", "les"]}
@@ -182,6 +211,30 @@ def test_language_of_held_out_texts(spark):
     assert [row[0]["lang_pred"] for row in df.orderBy("id").select(predicted_language(spark, F.col("text"), model)).collect()] == ["x", "y", "und", "und", "y"]
 
 
+def test_word_scores_sum_all_segmentations():
+    pieces = language_id.PieceTrie(["▁", "a", "b", "ab", "▁a", "ba", "abababababababab"])
+    chance = np.random.default_rng(4).uniform(0.01, 0.2, (pieces.size + 1, 2))
+    names = {"▁": 0, "a": 1, "b": 2, "ab": 3, "▁a": 4, "ba": 5, "ab" * 8: 6, "x": 7}
+
+    def every(word):
+        """Sums by the first piece, each remainder once."""
+        sums = [np.ones(2)]
+        for i in range(len(word) - 1, -1, -1):
+            fits = [n for n in names if word.startswith(n, i)]
+            sums.insert(0, sum(chance[names[n]] * sums[len(n) - 1] for n in fits))
+        return np.log(sums[0])
+
+    words = ["a", "ab", "x", "abax", "bbab", "ab" * 30, "ab" * 45 + "x", "aab" * 50]
+    found = language_id.PieceModel(pieces, ["p", "q"], chance).word_scores(words)
+    assert np.allclose(found, [every("▁" + w) for w in words], rtol=1e-5)
+
+
+def test_score_of_a_very_long_word_does_not_vanish():
+    pieces = language_id.PieceTrie(["a"])
+    found = language_id.PieceModel(pieces, ["p"], np.array([[1e-3], [1e-7]])).word_scores(["a" * 5000, "b" * 5000])
+    assert np.allclose(found[:, 0], np.log(1e-7) + 5000 * np.log([1e-3, 1e-7]), rtol=1e-5)
+
+
 @pytest.mark.parametrize("held", [5, 1])
 def test_scores_against_plain_counts(spark, held):
     rows = [(i, t, i % held == 0) for i, t in enumerate([*texts(120, 9), None, "", "unseen"])]
