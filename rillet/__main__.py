@@ -14,7 +14,7 @@ import argparse
 import inspect
 import sys
 
-from rillet.plans import batch, pipelines, tables
+from rillet.plans import batch, pipelines, recovery, tables
 from rillet.session import get_session
 
 # Building blocks that take (spark, folder) but are not jobs of their own.
@@ -22,7 +22,7 @@ _HELPERS = {"table", "start_day", "recorded_stream", "order_messages", "word_mes
 
 JOBS = {
     name: fn
-    for module in (batch, tables, pipelines)
+    for module in (batch, tables, pipelines, recovery)
     for name, fn in inspect.getmembers(module, inspect.isfunction)
     if fn.__module__ == module.__name__
     and not name.startswith("_")
