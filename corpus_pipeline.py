@@ -3,8 +3,9 @@
 In order: drop documents without a language, keep one document of each group
 of near copies, drop documents that contain benchmark items, bring the rest into
 an order that mixes their sources at target weights, and deal them to shards.
-Every stage takes and returns the columns of `documents`; the last one adds the
-shard and the place in it. `run` writes each stage's result to the shared
+Every stage takes and returns the columns of `documents`, extra ones of any name
+included; the last one adds the `shard` and the place in it, `slot`. An input column
+of one of these names is returned as `shard_before` or `slot_before`. `run` writes each stage's result to the shared
 checkpoint folder before the next stage reads it.
 """
 
@@ -25,19 +26,28 @@ from rillet.llm.sharding import jump_shard
 SHARDS = 16
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """`docs` written with a number `_row` for each row, as ids may repeat or be
-    null."""
-    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+def unused(docs: DataFrame, name: str) -> str:
+    """`name`, with as many `_before` as it takes to be no column of `docs`."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_before"
+    return name
+
+
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """`docs` written with a number for each row, as ids may repeat or be null,
+    and the name of that column."""
+    row = unused(docs, "row")
+    return saved(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set `lang` to the language of the text; documents without any letter
-    go. The model learns from the documents that have a `lang`."""
+    go. The model learns from the documents that have a `lang`; if none has,
+    `lang` stays null."""
     labelled = docs.select(F.col("doc_id").alias("id"), "text", "lang")
     model = train(labelled, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     if not model.languages:
-        return docs
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("lang", predicted_language(spark, F.col("text"), model)["lang_pred"])
     return found.where(F.col("lang") != UNDETERMINED)
 
@@ -46,10 +56,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Of documents joined by links of at least 0.8 Jaccard similarity on
     five-word shingles, keep the one with the smallest id; of several rows with
     this id, keep one. Null ids come last."""
-    rows = numbered(docs)
-    key = F.struct(F.col("doc_id").isNull().alias("none"), F.coalesce("doc_id", F.lit(0)).alias("id"), "_row")
+    rows, row = numbered(docs)
+    doc_id = F.col("doc_id")
+    key = F.struct(doc_id.isNull().alias("none"), F.coalesce(doc_id, F.lit(0)).alias("id"), F.col(row).alias("row"))
     linked = similar_documents(rows.select(key.alias("doc_id"), "text"), width=5, percent=80)
-    return rows.join(linked.where("component_id < doc_id").select("doc_id._row"), "_row", "left_anti").select(docs.columns)
+    copies = linked.where("component_id < doc_id").select(F.col("doc_id.row").alias(row))
+    return rows.join(copies, row, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,24 +72,31 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring all documents into the order of the mix: by file, then by row."""
-    rows = numbered(docs)
-    places = mix_sources(rows, keep=["_row"]).select("_row", F.struct("round", "slot", "start").alias("_place"))
-    placed = rows.join(places, "_row")
-    return placed.repartitionByRange("_place").sortWithinPartitions("_place").select(docs.columns)
+    rows, row = numbered(docs)
+    place = unused(rows, "place")
+    mixed = mix_sources(rows.select("doc_id", "text", "source", F.col(row).alias("row")), keep=["row"])
+    placed = rows.join(mixed.select(F.col("row").alias(row), F.struct("round", "slot", "start").alias(place)), row)
+    return placed.repartitionByRange(place).sortWithinPartitions(place).select(docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Deal the documents to shards by id and number each shard's documents in
     the order in which `docs`, a written table, holds them."""
-    docs = docs.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    before = [c for c in docs.columns if c.lower() in ("shard", "slot")]
+    docs = docs.withColumnsRenamed({c: unused(docs, c) for c in before})
+    at = unused(docs, "at")
+    name = F.col("_metadata.file_name")
+    # Spark numbers the files it writes, with more digits from the 100,000th on.
+    file = F.struct(F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long").alias("number"), name.alias("name"))
+    docs = docs.select("*", F.struct(file.alias("file"), F.col("_metadata.row_index").alias("row")).alias(at))
     docs = docs.withColumn("shard", jump_shard(F.col("doc_id"), SHARDS))
-    before = Window.partitionBy("shard").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    files = docs.groupBy("shard", "_file").count()
-    files = files.select("shard", "_file", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_base"))
-    place = F.row_number().over(Window.partitionBy("shard", "_file").orderBy("_row")) - 1
-    slots = docs.select("shard", "_file", "_row").withColumn("_place", place).join(files, ["shard", "_file"])
-    slots = slots.select("_file", "_row", (F.col("_base") + F.col("_place")).alias("slot"))
-    return docs.join(slots, ["_file", "_row"]).drop("_file", "_row")
+    rows = docs.select("shard", F.col(at).alias("at"), F.col(f"{at}.file").alias("file"))
+    earlier = Window.partitionBy("shard").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("shard", "file").count()
+    files = files.select("shard", "file", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("base"))
+    place = F.row_number().over(Window.partitionBy("shard", "file").orderBy("at")) - 1
+    slots = rows.withColumn("place", place).join(files, ["shard", "file"])
+    return docs.join(slots.select(F.col("at").alias(at), (F.col("base") + F.col("place")).alias("slot")), at).drop(at)
 
 
 STAGES = [
