@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from rillet.llm.cells import with_start
 
 ROUND_BLOCKS = 100
+#: Blocks of a source that one row stands for until they are listed.
+LISTED_BLOCKS = 10_000
 
 
 def round_slots(weights: list[int], counts: list[int]) -> list[tuple[int, int]]:
@@ -100,8 +102,13 @@ def mix_sources(
         known = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair]) if weights else F.create_map().cast("map<string,int>")
         totals = totals.withColumn("weight", F.greatest(F.coalesce(known[F.col("source")], F.lit(1)), F.lit(1)))
     last = F.floor((F.col("total") - 1) / F.col("block_chars"))
-    blocks = totals.select("source", "weight", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"))
-    blocks = blocks.withColumn("round", F.floor(F.col("block") / F.col("weight")))
+    # There are few sources but many blocks: a fixed number of tasks lists and places them.
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), docs.sparkSession.sparkContext.defaultParallelism)
+    step = F.lit(LISTED_BLOCKS).cast("long")
+    runs = totals.select("source", "weight", last.alias("last"), F.explode(F.sequence(F.lit(0).cast("long"), last, step)).alias("first"))
+    listed = F.sequence("first", F.least(F.col("first") + step - 1, F.col("last")))
+    blocks = runs.repartition(tasks, "source", "first").select("source", "weight", F.explode(listed).alias("block"))
+    blocks = blocks.withColumn("round", F.floor(F.col("block") / F.col("weight"))).repartition(tasks, "round")
     slots = blocks.groupBy("round").applyInPandas(_place, "source string, block long, round long, slot int")
     placed = with_start(rows, "source", F.col("size"), ["doc_id", "size"])
     placed = placed.join(totals.select("source", "weight", "block_chars"), "source")
