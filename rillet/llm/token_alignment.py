@@ -31,8 +31,9 @@ from rillet.llm.components import saved
 from rillet.llm.frequent import most_frequent
 
 BYTE_LEVEL, BYTE_FALLBACK = "byte_bpe_50k.json", "piece_bpe_32k.model"
-#: A text is cut in front of a space that follows a word.
-SEGMENT_START = re.compile("(?<=[^\\s▁])(?= )")
+#: A text is cut in front of a space that follows a word, unless it ends there: alone,
+#: that space would be taken for the one that sentencepiece adds.
+SEGMENT_START = re.compile("(?<=[^\\s▁])(?= .)", re.DOTALL)
 #: Segments that a Python worker keeps, at about 300 bytes each.
 KEPT_SEGMENTS = 1_000_000
 #: Texts whose new segments are encoded together.
@@ -85,7 +86,7 @@ class Aligner:
         self.a_bytes = [bytes(alphabet[c] for c in t) if all(c in alphabet for c in t) else t.encode() for t in spelled]
         self.b_bytes = [piece_bytes(self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
         #: Whether no token goes on where a text is cut.
-        self.cut = not any(SEGMENT_START.search(t.decode(errors="replace")) for t in (*self.a_bytes, *self.b_bytes))
+        self.cut = not any(re.search("[^\\s▁] ", t.decode(errors="replace")) for t in (*self.a_bytes, *self.b_bytes))
         self._forget()
 
     def _forget(self) -> None:

@@ -24,6 +24,8 @@ TEXTS = [
     "",
     None,
     "the rain",
+    "a space at the end ",
+    "and after a full stop. ",
 ]
 
 
