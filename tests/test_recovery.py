@@ -60,3 +60,12 @@ def test_loaded_and_unconverted_orders_add_up_over_many_batches(spark, data_dir,
     assert loaded.count() + rest == pipelines.stream_count_rows(spark, folder).first()[0]
     day = loaded.agg(F.min("order_day")).first()[0]
     assert "PartitionFilters: [isnotnull(order_day" in loaded.where(F.col("order_day") == day)._jdf.queryExecution().toString()
+
+
+def test_counts_of_a_topic_stored_as_a_folder(spark, scratch):
+    # Made-up words in several files.
+    words = [(0, i, ["reed", "pond", "reed "][i % 3]) for i in range(10)]
+    rows = spark.createDataFrame(words, "part_id int, msg_offset long, value string").withColumn("value", F.col("value").cast("binary"))
+    rows.repartition(3).write.parquet(f"{scratch}/word_topic.parquet")
+    found = recovery.counts_from_checkpoint(spark, scratch).collect()
+    assert sorted(map(tuple, found)) == [("pond", 3), ("reed", 4), ("reed ", 3)]
