@@ -54,3 +54,13 @@ def test_small_word_sequence(spark):
     seq = [r.seq for r in numbering.number_rows(df).orderBy("msg_offset").collect()]
     assert seq == [0, 1, 2, 3, 4, 5]
     assert numbering.number_rows(df.where(F.lit(False))).count() == 0
+
+
+def test_few_rows_are_numbered_without_joining_blocks(spark):
+    # Made-up offsets with gaps in two partitions.
+    rows = spark.createDataFrame([(p, 70_000 * i) for i in (3, 1, 2, 0) for p in (1, 0)], "part_id int, msg_offset long")
+    few = numbering.number_rows(rows, distinct=False, cache=False, n_rows=8)
+    many = numbering.number_rows(rows, distinct=False, cache=False, n_rows=8, block=4)
+    assert sorted(map(tuple, few.collect())) == sorted(map(tuple, many.select(few.columns).collect()))
+    assert [r["seq"] for r in few.orderBy("part_id", "msg_offset").collect()] == list(range(8))
+    assert "Join" not in few._jdf.queryExecution().optimizedPlan().toString()

@@ -76,8 +76,8 @@ def test_monitor_replays_a_failed_batch_once(spark, scratch):
 
     accepted = pipelines.accepted_stream(topics.stream_topic(spark, src, max_files_per_trigger=1), "2026-03-01")
     with pytest.raises(Exception):
-        pipelines._run(accepted, f"{out}/_checkpoint", failing)
-    pipelines._run(pipelines.accepted_stream(topics.stream_topic(spark, src, max_files_per_trigger=1), "2026-03-01"),
+        pipelines.run_stream(accepted, f"{out}/_checkpoint", failing)
+    pipelines.run_stream(pipelines.accepted_stream(topics.stream_topic(spark, src, max_files_per_trigger=1), "2026-03-01"),
                    f"{out}/_checkpoint", sink)
     got = pipelines.read_monitor(spark, out).collect()
     assert sorted(r.seq for r in got) == list(range(20))
@@ -249,3 +249,13 @@ def test_an_archive_gives_back_what_was_written_in_any_layout(spark, scratch):
     assert [r.line for r in got] == ["$1".join([str(i), "7", "100", "1", p, "2026-03-02 10:00:00"]) for i, p in enumerate(pay)]
     assert all(r.file_name.startswith(layout.prefix) and r.file_name.endswith(layout.ext) for r in got)
     assert len({r.file_name for r in got}) == 3
+
+
+def test_a_log_lists_its_commits_once(spark, scratch, monkeypatch):
+    log = BatchLog(spark, scratch)
+    for i in range(3):
+        log.publish(i, {})
+    assert log.committed_ids() == [0, 1, 2]
+    monkeypatch.setattr("rillet.sources.files.list_names", None)
+    BatchLog(spark, scratch).publish(3, {})
+    assert log.committed_ids() == [0, 1, 2, 3]
