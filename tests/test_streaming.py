@@ -251,6 +251,18 @@ def test_an_archive_gives_back_what_was_written_in_any_layout(spark, scratch):
     assert len({r.file_name for r in got}) == 3
 
 
+def test_a_large_micro_batch_is_landed_as_several_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(pipelines, "FILE_ROWS", 10)
+    rows = [(p, o, TS, 0, None, bytearray(v.encode())) for p, o, v in _orders(100)]
+    stream = pipelines.landed_stream(spark, spark.createDataFrame(rows, topics.ENVELOPE).coalesce(1), f"{scratch}/landed", 50)
+    pipelines.order_monitor_stream(stream, f"{scratch}/out", "2026-03-01")
+    landed = spark.read.parquet(f"{scratch}/landed").groupBy(F.input_file_name()).count().collect()
+    assert len(landed) >= 10 and max(r["count"] for r in landed) <= 10
+    log = BatchLog(spark, f"{scratch}/out")
+    assert len(log.commits()) == -(-len(landed) // 5) and max(c["rows"] for c in log.commits()) <= 50
+    assert [r.seq for r in pipelines.read_monitor(spark, f"{scratch}/out").orderBy("msg_offset").collect()] == list(range(100))
+
+
 def test_a_log_lists_its_commits_once(spark, scratch, monkeypatch):
     log = BatchLog(spark, scratch)
     for i in range(3):
