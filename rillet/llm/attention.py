@@ -6,8 +6,9 @@ tables for the next one. Texts are read in windows that overlap: the first
 OVERLAP places of a window only give context to the others, so that each token
 is scored once.
 
-Attention weights are max(1 + s / 64, 0) ** 64 instead of exp(s), which they are
-close to for small s; six squarings take a fraction of the time.
+Attention weights are max(1 + s / 64, 0.5) ** 64 instead of exp(s), which they are
+close to for small s; six squarings take a fraction of the time. 0.5 ** 64 is less
+than single precision tells from 0 here, and smaller numbers would be slow.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ WINDOW, OVERLAP, WIDTH = 32, 8, 12
 TURNS = 8
 BATCH_WINDOWS = 256
 CAUSAL = np.tri(WINDOW, dtype=np.float32)
-ONES = np.ones((WINDOW, 1), np.float32)
+SCALE = np.float32(WIDTH**-0.5 / 64)
 
 
 def cut_windows(first: np.ndarray, overlap: int = OVERLAP) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,6 +43,35 @@ def text_bags(classes: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
     return np.bincount(text * size + classes, minlength=n * size).reshape(n, size).astype(np.float32)
 
 
+def with_ones(x: np.ndarray) -> np.ndarray:
+    """`x` with a last column of ones, which adds a sum to a matrix product."""
+    found = np.ones((*x.shape[:-1], x.shape[-1] + 1), np.float32)
+    found[..., :-1] = x
+    return found
+
+
+def lifted(matrix: np.ndarray) -> np.ndarray:
+    """The square matrix that maps rows `with_ones` like `matrix` maps rows."""
+    found = np.zeros((WIDTH + 1, WIDTH + 1), np.float32)
+    found[:-1, :-1], found[-1, -1] = matrix, 1
+    return found
+
+
+def turned(x: np.ndarray) -> np.ndarray:
+    """A copy with the last two axes swapped, which matrix products read faster
+    than a view."""
+    return np.ascontiguousarray(x.swapaxes(-1, -2))
+
+
+def attention_weights(base: np.ndarray, causal: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """The 64th powers of `base`, which is clipped in place."""
+    np.clip(base, 0.5, 3, out=base)
+    found = np.multiply(base, causal, out=out)
+    for _ in range(6):
+        np.multiply(found, found, out=found)
+    return found
+
+
 class AttentionModel:
     """`follows[a * classes + b, kind]`: chance of class b after class a."""
 
@@ -54,46 +84,56 @@ class AttentionModel:
         self.weights |= {"place": np.zeros((WINDOW, WIDTH), np.float32), "bias": np.zeros(kinds, np.float32)}
 
     def attend(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Of windows of classes: the layer's parts, its output last."""
+        """Of windows of classes: the layer's parts, what it reads first and
+        what it adds to that last. All but the last have a column of ones."""
         w = self.weights
-        x = np.take(w["embed"], inputs, axis=0)
-        x += w["place"]
-        flat = x.reshape(-1, WIDTH)
-        q = (flat @ (w["query"] * np.float32(WIDTH**-0.5 / 64))).reshape(x.shape)
-        k, v = (flat @ w["key"]).reshape(x.shape), (flat @ w["value"]).reshape(x.shape)
-        base = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
-        base += 1
-        np.clip(base, 0, 3, out=base)
-        attention = base * CAUSAL
-        for _ in range(6):
-            np.multiply(attention, attention, out=attention)
-        total = attention @ ONES + np.float32(1e-9)
-        return x, q, k, v, base, attention, total, x + (attention @ v) / total
-
-    def mix(self, hidden: np.ndarray, previous: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Weights of the tables, the targets' chances in each, and in all."""
-        weights = hidden @ self.weights["out"]
-        weights += self.weights["bias"]
-        weights -= weights.max(axis=1, keepdims=True)
-        np.exp(weights, out=weights)
-        chances = np.take(self.follows, previous * self.classes + targets, axis=0)
-        total = np.einsum("ij,ij->i", weights, chances) / weights.sum(axis=1)
-        return weights, chances, total
+        x = np.take(with_ones(w["embed"]), inputs, axis=0)
+        x += np.pad(w["place"], ((0, 0), (0, 1)))
+        flat = x.reshape(-1, WIDTH + 1)
+        q, k, v = ((flat @ lifted(m)).reshape(x.shape) for m in (w["query"] * SCALE, w["key"], w["value"]))
+        base = q @ turned(k)
+        attention = attention_weights(base, CAUSAL)
+        found = attention @ v
+        total = found[..., WIDTH:] + np.float32(1e-9)
+        return x, q, k, v, base, attention, total, found[..., :WIDTH] / total
+
+    def mix(self, logits: np.ndarray, previous: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Weights of the tables (kind, place), the targets' chances in each, and
+        in all. `logits` has a row for each kind, and is overwritten."""
+        logits -= logits.max(axis=0)
+        weights = np.exp(logits, out=logits)
+        weights /= weights.sum(axis=0)
+        chances = turned(np.take(self.follows, previous * self.classes + targets, axis=0))
+        return weights, chances, (weights * chances).sum(axis=0)
 
     def score(self, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
         """For each place of `classes` the logarithm of its chance, given
         those before it in its text; 0 for the first of each text."""
+        w = self.weights
         result = np.ones(len(classes), np.float32)
         starts, skipped, ends = cut_windows(first)
-        padded = np.concatenate([classes, np.zeros(WINDOW, classes.dtype)])
+        padded = np.concatenate([classes, np.zeros(WINDOW + 1, classes.dtype)])
         place = np.arange(WINDOW)
-        for i in range(0, len(starts), BATCH_WINDOWS):
-            at = starts[i : i + BATCH_WINDOWS, None] + place
-            inputs = padded[at]
-            hidden = self.attend(inputs)[-1]
-            scored = (place >= skipped[i : i + BATCH_WINDOWS, None]) & (at < ends[i : i + BATCH_WINDOWS, None])
-            target = at[scored] + 1
-            result[target] = self.mix(hidden[scored], inputs[scored], classes[target])[2]
+        # What the layer reads depends on class and place alone.
+        x = (w["embed"][:, None] + w["place"]).reshape(-1, WIDTH)
+        queries, keys, values = with_ones(x @ (w["query"] * SCALE)), with_ones(x @ w["key"]), with_ones(x @ w["value"] @ w["out"])
+        own = x @ w["out"] + w["bias"]
+        for skip in (0, OVERLAP):
+            windows = np.flatnonzero(skipped == skip)
+            for i in range(0, len(windows), BATCH_WINDOWS):
+                rows = windows[i : i + BATCH_WINDOWS]
+                at = starts[rows, None] + place
+                inputs = padded[at]
+                read = inputs * WINDOW + place
+                scored = read[:, skip:]
+                base = np.take(queries, scored, axis=0) @ turned(np.take(keys, read, axis=0))
+                found = turned((attention_weights(base, CAUSAL[skip:], base) @ np.take(values, read, axis=0)).reshape(scored.size, -1))
+                logits = found[:-1] / (found[-1] + np.float32(1e-9))
+                logits += np.take(own, scored.ravel(), axis=0).T
+                at = at[:, skip:]
+                chance = self.mix(logits, inputs[:, skip:].ravel(), padded[at + 1].ravel())[2]
+                inside = (at < ends[rows, None]).ravel()
+                result[at.ravel()[inside] + 1] = chance[inside]
         return np.log(result)
 
     def train(self, runs: Iterable[tuple[np.ndarray, np.ndarray]], turn: int, passes: int = 1, batch: int = 64, rate: float = 0.01) -> int:
@@ -126,21 +166,26 @@ class AttentionModel:
         """Gradients of the mean negative logarithm of the chances of the rows'
         classes, as far as they are `inside` their text."""
         w, inputs, targets = self.weights, rows[:, :-1], rows[:, 1:].ravel()
-        x, q, k, v, base, attention, total, h = self.attend(inputs)
-        flat = h.reshape(-1, WIDTH)
-        weights, chances, chance = self.mix(flat, inputs.ravel(), targets)
-        weights /= weights.sum(axis=1, keepdims=True)
-        dmix = (weights - weights * chances / chance[:, None]) * (inside.reshape(-1, 1) / np.float32(inside.sum()))
-        dh = (dmix @ w["out"].T).reshape(h.shape)
-        attention = attention / total
-        dscores = dh @ v.transpose(0, 2, 1)
-        dscores = attention * (dscores - (dscores * attention).sum(axis=2, keepdims=True)) * 64 / np.maximum(base, 1e-3)
-        dq, dk, dv = dscores @ k, dscores.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ dh
-        dq *= np.float32(WIDTH**-0.5 / 64)
-        dx = dh + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
-        places = inputs.ravel()
-        embed = np.stack([np.bincount(places, d, self.classes) for d in dx.reshape(-1, WIDTH).T], axis=1).astype(np.float32)
-        xs = x.reshape(-1, WIDTH).T
-        slopes = {"query": dq, "key": dk, "value": dv}
-        slopes = {name: xs @ d.reshape(-1, WIDTH) for name, d in slopes.items()}
-        return slopes | {"embed": embed, "place": dx.sum(axis=0), "out": flat.T @ dmix, "bias": dmix.sum(axis=0)}
+        x, q, k, v, base, attention, total, found = self.attend(inputs)
+        places, shape = inputs.ravel(), found.shape
+        xs = x.reshape(-1, WIDTH + 1).T[:-1]
+        flat = (x[..., :-1] + found).reshape(-1, WIDTH)
+        weights, chances, chance = self.mix(turned(flat @ w["out"] + w["bias"]), places, targets)
+        chances /= chance
+        dmix = turned((weights - weights * chances) * (inside.ravel() / np.float32(inside.sum())))
+        dh = (dmix @ turned(w["out"])).reshape(shape)
+        # A place's weights add up to one: what all of them gain is taken off each.
+        shared = np.empty_like(x)
+        np.divide(dh, total, out=shared[..., :-1])
+        np.negative(np.einsum("ijk,ijk->ij", shared[..., :-1], found), out=shared[..., -1])
+        dscores = shared @ turned(v)
+        dscores *= attention
+        dscores /= base
+        dq, dk, dv = dscores @ k, dscores.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ shared
+        slopes, dx = {}, dh.reshape(-1, WIDTH)
+        for name, d, scale in (("query", dq, 64 * SCALE), ("key", dk, 64), ("value", dv, 1)):
+            own = d.reshape(-1, WIDTH + 1)
+            slopes[name] = (xs @ own)[:, :-1] * np.float32(scale)
+            dx = dx + own @ np.append(turned(w[name]) * np.float32(scale), np.zeros((1, WIDTH), np.float32), axis=0)
+        slopes["embed"] = np.stack([np.bincount(places, d, self.classes) for d in turned(dx)], axis=1).astype(np.float32)
+        return slopes | {"place": dx.reshape(shape).sum(axis=0), "out": flat.T @ dmix, "bias": np.ones(len(dmix), np.float32) @ dmix}

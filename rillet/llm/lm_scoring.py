@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -35,8 +37,8 @@ RUN_PIECES = 1 << 20
 #: Fractions are summed as whole multiples of 1 / UNIT, so that the order of the
 #: tasks does not matter.
 UNIT = 1 << 20
-#: Words whose subwords a task keeps.
-CACHED_WORDS = 400_000
+#: Words whose subwords a Python worker keeps, at about 40 bytes each.
+CACHED_WORDS = 1_500_000
 #: The most frequent words' counts are sent to the executors (5 MB); those of
 #: all others are joined.
 COMMON_WORDS = 300_000
@@ -63,25 +65,27 @@ class Subwords:
         self.clear()
 
     def clear(self) -> None:
-        self.rows: dict[int, int] = {}
-        self.pieces = np.array([self.end], np.int32)
+        self.known, self.rows = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.pieces = np.array([self.end], np.uint16)
         self.starts, self.lengths = np.zeros(1, np.int64), np.ones(1, np.int64)
 
-    def rows_of(self, hashes: np.ndarray, texts: list[bytes]) -> np.ndarray:
-        rows = [self.rows.get(h, -1) for h in hashes.tolist()]
-        new = [i for i, row in enumerate(rows) if row < 0]
-        if new and len(self.rows) + len(new) > CACHED_WORDS and self.rows:
+    def rows_of(self, hashes: np.ndarray, text_of: Callable[[int], str]) -> np.ndarray:
+        """Where the words with these sorted hashes stand in `starts`."""
+        place = np.searchsorted(self.known, hashes)
+        new = np.flatnonzero(np.append(self.known, hashes[-1:] + np.uint64(1))[place] != hashes)
+        if len(new) and len(self.known) + len(new) > CACHED_WORDS and len(self.known):
             self.clear()
-            return self.rows_of(hashes, texts)
-        if new:
-            found = self.model.encode([texts(i) for i in new], num_threads=1)
+            return self.rows_of(hashes, text_of)
+        if len(new):
+            found = self.model.encode([text_of(i) for i in new.tolist()], num_threads=1)
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             starts = len(self.pieces) + np.cumsum(lengths) - lengths
-            for i, h in zip(new, hashes[new].tolist(), strict=True):
-                rows[i] = self.rows[h] = len(self.rows) + 1
-            self.pieces = np.concatenate([self.pieces, np.fromiter((p for f in found for p in f), np.int32, int(lengths.sum()))])
+            self.rows = np.insert(self.rows, place[new], len(self.starts) + np.arange(len(new)))
+            self.known = np.insert(self.known, place[new], hashes[new])
+            self.pieces = np.concatenate([self.pieces, np.fromiter(chain.from_iterable(found), np.uint16, int(lengths.sum()))])
             self.starts, self.lengths = np.concatenate([self.starts, starts]), np.concatenate([self.lengths, lengths])
-        return np.array(rows, np.int64)
+            place = np.searchsorted(self.known, hashes)
+        return self.rows[place]
 
     def encode(self, texts: pa.Array) -> Iterator[Encoded]:
         for _, data, offsets in text_chunks(texts):
@@ -99,25 +103,18 @@ class Subwords:
             yield Encoded(words, first, pieces, before[first + 2 * np.arange(len(first))])
 
 
+@lru_cache(1)
+def subwords(vocabulary: str) -> Subwords:
+    """One for all tasks of a Python worker."""
+    return Subwords(vocabulary)
+
+
 def text_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sums of the values of each text."""
     before = np.concatenate([[0.0], np.cumsum(values, dtype=float)])
     return before[first[1:]] - before[first[:-1]]
 
 
-def written_subwords(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """`pieces`: the subwords of each text, 16 bits each."""
-
-    def encode(batches):
-        subwords = Subwords(vocabulary)
-        for batch in batches:
-            for run in subwords.encode(batch.column("text")):
-                buffers = [None, pa.py_buffer((2 * run.first_piece).astype(np.int32)), pa.py_buffer(run.pieces.astype(np.uint16))]
-                yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(pa.binary(), len(run.first_piece) - 1, buffers)], ["pieces"])
-
-    return saved(docs.select("text").mapInArrow(encode, "pieces binary"), "subwords")
-
-
 def read_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Runs of written texts: their subwords, and each text's first one."""
     for batch in batches:
@@ -134,11 +131,11 @@ def read_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, n
 
 
 def summed(texts: DataFrame, size: int, work: Callable[[Iterator], np.ndarray]) -> np.ndarray:
-    """The sum of the `size` whole numbers that `work` makes of each task's runs
-    of texts."""
+    """The sum of the `size` whole numbers that `work` makes of each task's
+    batches of texts."""
 
     def rows(batches):
-        found = work(read_runs(batches))
+        found = work(batches)
         held = np.flatnonzero(found)
         for i in range(0, len(held), 100_000):
             keys = held[i : i + 100_000]
@@ -153,9 +150,9 @@ def summed(texts: DataFrame, size: int, work: Callable[[Iterator], np.ndarray])
 def count_pieces(texts: DataFrame, size: int) -> tuple[np.ndarray, int]:
     """How often all texts hold each subword, and how many windows they fill."""
 
-    def count(runs):
+    def count(batches):
         found = np.zeros(size + 1, np.int64)
-        for pieces, first in runs:
+        for pieces, first in read_runs(batches):
             found[:size] += np.bincount(pieces, minlength=size)
             found[size] += len(cut_windows(first, 0)[0])
         return found
@@ -168,24 +165,35 @@ def text_kinds(texts: DataFrame, class_of: np.ndarray, totals: np.ndarray) -> np
     """Logarithms of class shares (class, kind) for the KINDS groups that explain
     all texts best, by expectation maximisation. `totals` counts the classes."""
     shared = texts.sparkSession.sparkContext.broadcast(class_of)
+
+    def bags(batches):
+        for pieces, first in read_runs(batches):
+            held = text_bags(shared.value[pieces], first, CLASSES).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * CLASSES), len(held), [None, pa.py_buffer(held)]).cast(pa.binary())], ["held"])
+
+    held_classes = saved(texts.mapInArrow(bags, "held binary"), "held-classes")
     everywhere = (totals + 0.1) / (totals + 0.1).sum()
     lean = np.random.default_rng(5).normal(0, 0.3, (CLASSES, KINDS))
     logs, sizes = np.log(everywhere)[:, None] + lean - everywhere @ lean, np.zeros(KINDS)
     before = np.zeros((CLASSES + 1, KINDS))
     for _ in range(KIND_ROUNDS):
 
-        def expect(runs, logs=logs, sizes=sizes):
+        def expect(batches, logs=logs, sizes=sizes):
             found = np.zeros((CLASSES + 1, KINDS))
-            for pieces, first in runs:
-                bags = text_bags(shared.value[pieces], first, CLASSES)
-                fit = bags @ logs + sizes
-                shares = np.exp(fit - fit.max(axis=1, keepdims=True))
-                shares /= shares.sum(axis=1, keepdims=True)
-                found[:-1] += bags.T @ shares
-                found[-1] += shares.sum(axis=0)
+            for batch in batches:
+                texts = batch.column("held").cast(pa.large_binary())
+                first = texts.offset and int(np.frombuffer(texts.buffers()[1], np.int64)[texts.offset])
+                held = np.frombuffer(texts.buffers()[2] or b"", np.int32, len(texts) * CLASSES, first).reshape(-1, CLASSES)
+                for i in range(0, len(held), 1000):
+                    bags = held[i : i + 1000].astype(float)
+                    fit = bags @ logs + sizes
+                    shares = np.exp(fit - fit.max(axis=1, keepdims=True))
+                    shares /= shares.sum(axis=1, keepdims=True)
+                    found[:-1] += bags.T @ shares
+                    found[-1] += shares.sum(axis=0)
             return np.rint(found.ravel() * UNIT)
 
-        found = summed(texts, before.size, expect).reshape(before.shape) / UNIT
+        found = summed(held_classes, before.size, expect).reshape(before.shape) / UNIT
         sums = found[:-1] + everywhere[:, None]
         logs, sizes = np.log(sums / sums.sum(axis=0)), np.log(found[-1] / max(found[-1].sum(), 1) + 1e-9)
         if np.abs(found - before).sum() <= 1e-3 * found.sum():
@@ -198,10 +206,10 @@ def count_pairs(texts: DataFrame, class_of: np.ndarray, kinds: np.ndarray) -> np
     """How often one class follows another (a, b, kind) in each kind of text."""
     shared = texts.sparkSession.sparkContext.broadcast((class_of, kinds))
 
-    def count(runs):
+    def count(batches):
         class_of, kinds = shared.value
         pairs = np.zeros(CLASSES * CLASSES * KINDS, np.int64)
-        for pieces, first in runs:
+        for pieces, first in read_runs(batches):
             classes = class_of[pieces]
             text = np.repeat(np.arange(len(first) - 1), np.diff(first))
             kind = np.argmax(text_bags(classes, first, CLASSES) @ kinds, axis=1)[text]
@@ -220,10 +228,10 @@ def train_attention(texts: DataFrame, model: AttentionModel, class_of: np.ndarra
     size = sum(w.size for w in model.weights.values())
     for turn in range(TURNS if windows else 0):
 
-        def train(runs, turn=turn, weights=model.weights):
+        def train(batches, turn=turn, weights=model.weights):
             model, class_of = shared.value
             model.weights = {name: w.copy() for name, w in weights.items()}
-            n = model.train(((class_of[pieces], first) for pieces, first in runs), turn, passes)
+            n = model.train(((class_of[pieces], first) for pieces, first in read_runs(batches)), turn, passes)
             return np.rint(np.append(np.concatenate([w.ravel() for w in model.weights.values()]) * float(n), n) * UNIT)
 
         found = summed(texts, size + 1, train)
@@ -258,20 +266,41 @@ def following_chances(pairs: np.ndarray) -> np.ndarray:
     return ((pairs + 20 * near) / (pairs.sum(axis=1, keepdims=True) + 20)).reshape(-1, pairs.shape[2])
 
 
-def score_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """Scores of `docs` (doc_id, text, held_out), learnt from the rows that are
-    not `held_out`; a null text is empty.
+def encoded_texts(docs: DataFrame, vocabulary: str, common: DataFrame, mass: float) -> DataFrame:
+    """Per row of `docs` (doc_id, text, held_out), written once: a number `row`,
+    the subwords as `pieces`, 16 bits each, the number of words and ends, and how
+    many of them are in `common` (word, n), with the sum of their log10 shares of
+    `mass`. `rare` has the hashes of the other words."""
+    common = common.toArrow()
+    hashes = common["word"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    shared = docs.sparkSession.sparkContext.broadcast((hashes[order], common["n"].to_numpy()[order]))
+    kind = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("rare", pa.list_(pa.int64())), ("pieces", pa.binary())])
 
-    Tokens are the words in lower case and one end per text. `n_known` counts
-    those that training texts hold, `train_tokens` all tokens of these.
-    `base_score` is the text's log10 probability by smoothed word counts, and
-    `score` by the attention model. Each row gets its own result, repeated ones
-    included.
-    """
-    spark = docs.sparkSession
-    training = docs.where("NOT held_out")
+    @F.arrow_udf("struct<n_tokens: bigint, n_known: bigint, base: double, rare: array<bigint>, pieces: binary>")
+    def encode(texts: pa.Array) -> pa.Array:
+        common, n = shared.value
+        found = []
+        for run in subwords(vocabulary).encode(texts):
+            place = np.minimum(np.searchsorted(common, run.words), max(len(common) - 1, 0))
+            known = common[place] == run.words if len(common) else np.zeros(len(run.words), bool)
+            base = np.where(known, np.log10(((n[place] if len(n) else 0) + 0.1) / mass), 0)
+            rare = np.flatnonzero(~known)
+            columns = [np.diff(run.first_word) + 1, text_sums(known, run.first_word).astype(np.int64), text_sums(base, run.first_word)]
+            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, run.first_word).astype(np.int32)), pa.array(run.words[rare].view(np.int64)))
+            buffers = [None, pa.py_buffer((2 * run.first_piece).astype(np.int32)), pa.py_buffer(run.pieces)]
+            pieces = pa.Array.from_buffers(pa.binary(), len(run.first_piece) - 1, buffers)
+            found.append(pa.StructArray.from_arrays([*map(pa.array, columns), lists, pieces], fields=list(kind)))
+        return pa.concat_arrays(found) if found else pa.array([], kind)
+
+    rows = docs.select("doc_id", "held_out", F.monotonically_increasing_id().alias("row"), encode("text").alias("found"))
+    return saved(rows.select("doc_id", "held_out", "row", "found.*"), "subwords")
+
+
+def trained_model(texts: DataFrame, vocabulary: str) -> tuple[AttentionModel, np.ndarray, np.ndarray]:
+    """The model that `texts` (pieces) train, the class of each subword, and the
+    logarithm of its share in its class."""
     size = sentencepiece.SentencePieceProcessor(model_file=vocabulary).get_piece_size() + 1
-    texts = written_subwords(training, vocabulary)
     seen, windows = count_pieces(texts, size)
     class_of = np.full(size, CLASSES - 1)
     frequent = np.argsort(-seen, kind="stable")[: CLASSES - 1]
@@ -280,46 +309,41 @@ def score_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     model = AttentionModel(following_chances(count_pairs(texts, class_of, kinds)), CLASSES)
     train_attention(texts, model, class_of, windows)
     pieces = seen + 0.01
-    in_class = np.log(pieces / np.bincount(class_of, weights=pieces, minlength=CLASSES)[class_of])
+    return model, class_of, np.log(pieces / np.bincount(class_of, weights=pieces, minlength=CLASSES)[class_of])
+
 
-    words = saved(count_words(training), "word-counts")
+def score_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """Scores of `docs` (doc_id, text, held_out), learnt from the rows that are
+    not `held_out`; a null text is empty.
+
+    Tokens are the words in lower case and one end per text. `n_known` counts
+    those that training texts hold, `train_tokens` all tokens of these.
+    `base_score` is the text's log10 probability by smoothed word counts, and
+    `score` by the attention model. Each row gets its own result, repeated ones
+    included.
+    """
+    words = saved(count_words(docs.where("NOT held_out")), "word-counts")
     total, distinct = (int(x or 0) for x in words.agg(F.sum("n"), F.count("n")).first())
-    common = most_frequent(words, COMMON_WORDS).toArrow()
-    hashes = common["word"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    shared = spark.sparkContext.broadcast((model, class_of, in_class, hashes[order], common["n"].to_numpy()[order]))
     mass = total + 0.1 * (distinct + 1)
-    kind = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(pa.int64()))])
+    encoded = encoded_texts(docs, vocabulary, most_frequent(words, COMMON_WORDS), mass)
+    model, class_of, in_class = trained_model(encoded.where("NOT held_out").select("pieces"), vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast((model, class_of, in_class))
 
-    @F.arrow_udf("struct<n_tokens: bigint, n_known: bigint, base: double, score: double, rare: array<bigint>>")
+    @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        model, class_of, in_class, common, n = shared.value
-        found = []
-        for run in Subwords(vocabulary).encode(texts):
-            scores = model.score(class_of[run.pieces], run.first_piece)
-            inner = in_class[run.pieces]
-            inner[run.first_piece[:-1]] = 0
-            place = np.minimum(np.searchsorted(common, run.words), max(len(common) - 1, 0))
-            known = common[place] == run.words if len(common) else np.zeros(len(run.words), bool)
-            base = np.where(known, np.log10(((n[place] if len(n) else 0) + 0.1) / mass), 0)
-            rare = np.flatnonzero(~known)
-            rare_first = np.searchsorted(rare, run.first_word)
-            columns = [
-                np.diff(run.first_word) + 1,
-                text_sums(known, run.first_word).astype(np.int64),
-                text_sums(base, run.first_word),
-                text_sums(scores + inner, run.first_piece) / np.log(10),
-            ]
-            lists = pa.ListArray.from_arrays(pa.array(rare_first.astype(np.int32)), pa.array(run.words[rare].view(np.int64)))
-            found.append(pa.StructArray.from_arrays([*map(pa.array, columns), lists], fields=list(kind)))
-        return pa.concat_arrays(found) if found else pa.array([], kind)
-
-    scored = docs.select("doc_id", "held_out", F.monotonically_increasing_id().alias("row"), score("text").alias("s"))
-    scored = saved(scored.select("doc_id", "held_out", "row", "s.*"), "scored-texts")
+        model, class_of, in_class = shared.value
+        found = [np.zeros(0)]
+        for pieces, first in read_runs([pa.record_batch([texts], ["pieces"])]):
+            inner = in_class[pieces]
+            inner[first[:-1]] = 0
+            found.append(text_sums(model.score(class_of[pieces], first) + inner, first) / np.log(10))
+        return pa.array(np.concatenate(found))
+
+    scored = saved(encoded.select("doc_id", "held_out", "row", "n_tokens", "n_known", "base", score("pieces").alias("score")), "scored-texts")
     ends = words.where(F.col("word") == END_WORD).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     count = F.coalesce("n", F.lit(0))
     rare = (
-        scored.select("row", F.explode("rare").alias("word"))
+        encoded.select("row", F.explode("rare").alias("word"))
         .join(words, "word", "left")
         .groupBy("row")
         .agg(F.sum(F.log10((count + 0.1) / mass)).alias("rare_base"), F.sum((count > 0).cast("long")).alias("rare_known"))

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rillet.llm import attention, chat, jaccard_join, language_id, mixing, nearest, sharding, url_filter
+from rillet.llm import attention, chat, components, jaccard_join, language_id, lm_scoring, mixing, nearest, sharding, url_filter
 from rillet.llm.decontamination import leaked_items
 from rillet.llm.jaccard_join import similar_documents
 from rillet.llm.language_id import VOCABULARY, predicted_language, train
@@ -255,6 +255,19 @@ def test_each_scored_token_of_a_long_text_sees_nine_before_it():
     assert all(before >= min(at, 8) for at, before in scored)
 
 
+def test_all_texts_are_cut_into_subwords_once(spark, monkeypatch):
+    written = {}
+
+    def saved(df, name):
+        written[name] = components.saved(df, name)
+        return written[name]
+
+    monkeypatch.setattr(lm_scoring, "saved", saved)
+    rows = [(i, t, i % 3 == 0) for i, t in enumerate([*texts(30, 4), None, ""])]
+    score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"), MODEL)
+    assert sorted(r["doc_id"] for r in written["subwords"].select("doc_id", "pieces").collect()) == list(range(32))
+
+
 def test_order_of_words_is_learnt_from_short_texts_alone(spark):
     # Made-up texts, each far shorter than a window of the model.
     rows = [(i, "the owl sat by the old pond", False) for i in range(200)]
