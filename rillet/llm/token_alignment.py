@@ -1,11 +1,9 @@
 """Aligning the tokens of two tokenizers over the same text.
 
 A byte-level BPE (a `tokenizers` file) and a BPE with byte fallback (a
-sentencepiece model) both encode a text behind one space. Each library says
-which characters a token covers. These spans are coarse cuts: a character of
-several bytes may be split into several tokens, which then report the same
-span. Where a token's own bytes are not whole characters, its end is found from
-their number instead. Byte offsets where tokens of both sides end cut the text
+sentencepiece model) both encode a text behind one space. Where the bytes of its
+tokens, one after the other, spell the text, their lengths say where each ends,
+also inside a character. Byte offsets where tokens of both sides end cut the text
 into groups.
 
 Neither vocabulary has an entry that continues past a space into the next word,
@@ -20,7 +18,7 @@ import os
 import re
 from array import array
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -59,18 +57,6 @@ def piece_bytes(piece: str) -> bytes:
     return piece.replace("▁", " ").encode()
 
 
-def ends(text: bytes, coarse: list[int], tokens: list[bytes]) -> list[int]:
-    """Byte offsets where tokens end. `coarse` holds the ends of their spans;
-    a token whose bytes are no whole characters ends inside its span."""
-    found = []
-    at = 0
-    for end, token in zip(coarse, tokens, strict=True):
-        whole = end - at == len(token) and (end == len(text) or text[end] & 0xC0 != 0x80)
-        at = end if whole else at + len(token)
-        found.append(at)
-    return found
-
-
 class Aligner:
     """Both tokenizers, and the segments aligned last, which have numbers."""
 
@@ -99,31 +85,31 @@ class Aligner:
         #: Linked ids of all segments, as `a << 32 | b`.
         self.links = array("q")
 
-    def _add(self, segment: str, a_ids: list[int], a_ends: list[int], b_ids: list[int], b_ends: list[int]) -> None:
-        """Align one segment, given each side's ids and the ends of their
-        spans: in characters, and in bytes. A segment that the tokens of one side
-        don't spell has no groups."""
+    def _add(self, segment: str, a_ids: list[int], b_ids: list[int]) -> None:
+        """Align one segment. One that the tokens of a side don't spell has no
+        groups."""
         text = segment.encode()
         a_tokens, b_tokens = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
         self.numbers[segment] = len(self.groups)
-        groups, i, j, first_a, first_b = [], 0, 0, 0, 0
+        groups, links, i, j, first_a, first_b = [], [], 0, 0, 0, 0
         if b"".join(a_tokens) == text == b"".join(b_tokens):
-            if len(text) > len(segment):
-                starts = [0, *accumulate(len(c.encode()) for c in segment)]
-                a_ends = ends(text, [starts[end] for end in a_ends], a_tokens)
-                b_ends = ends(text, b_ends, b_tokens)
+            a_ends, b_ends = list(accumulate(map(len, a_tokens))), list(accumulate(map(len, b_tokens)))
             while i < len(a_ids):
-                self.links.append((a_ids[i] << 32) | b_ids[j])
+                links.append((a_ids[i] << 32) | b_ids[j])
                 a_end, b_end = a_ends[i], b_ends[j]
                 if a_end <= b_end:
                     i += 1
                 if b_end <= a_end:
                     j += 1
                 if a_end == b_end:
-                    groups.append(f"{','.join(map(str, a_ids[first_a:i]))}|{','.join(map(str, b_ids[first_b:j]))}")
+                    if i - first_a == j - first_b == 1:
+                        groups.append(f"{a_ids[first_a]}|{b_ids[first_b]}")
+                    else:
+                        groups.append(f"{','.join(map(str, a_ids[first_a:i]))}|{','.join(map(str, b_ids[first_b:j]))}")
                     first_a, first_b = i, j
         self.groups.append(";".join(groups))
         self.sizes.extend((i, j, len(groups)))
+        self.links.extend(links)
         self.starts.append(len(self.links))
 
     def texts(self, texts: list[str | None]) -> list[dict]:
@@ -131,13 +117,12 @@ class Aligner:
         if len(self.numbers) > KEPT_SEGMENTS or len(self.links) > 8 * KEPT_SEGMENTS:
             self._forget()
         rows = [(SEGMENT_START.split(" " + text) if self.cut else [" " + text]) if text else [] for text in texts]
-        new = list(set().union(*rows) - self.numbers.keys())
+        new = [s for s in set().union(*rows) if s not in self.numbers]
         if new:
             spans = self.a.encode_batch(new, add_special_tokens=False)
-            pieces = self.b.encode([s[1:] for s in new], return_type="proto")
+            pieces = self.b.encode([s[1:] for s in new], num_threads=1)
             for segment, a, b in zip(new, spans, pieces, strict=True):
-                own = list(b.pieces)
-                self._add(segment, a.ids, [end for _, end in a.offsets], [p.id for p in own], [p.end + 1 for p in own])
+                self._add(segment, a.ids, b)
         return self._joined(rows)
 
     def _joined(self, rows: list[list[str]]) -> list[dict]:

@@ -80,5 +80,19 @@ def test_segments_align_like_whole_texts(spark, monkeypatch):
         assert [tuple(r)[1:] for r in sorted(align_tokens(rows, *PATHS).collect())] == want
 
 
+def test_work_on_known_segments_does_not_grow_with_their_number():
+    class Known(dict):
+        def __iter__(self):
+            raise AssertionError("all known segments were gone through")
+
+        def keys(self):
+            return iter(self)
+
+    own = Aligner(*PATHS)
+    own.texts(TEXTS)
+    own.numbers = Known(own.numbers)
+    assert [r["n_a"] > 0 for r in own.texts(["the rain", "the reeds"])] == [True, True]
+
+
 def test_a_table_without_rows(spark):
     assert align_tokens(spark.createDataFrame([], "doc_id long, text string"), *PATHS).count() == 0
