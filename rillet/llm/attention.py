@@ -20,8 +20,9 @@ import numpy as np
 WINDOW, OVERLAP, WIDTH = 32, 8, 12
 #: Training takes so many turns, each over its share of all windows.
 TURNS = 8
-BATCH_WINDOWS = 256
-CAUSAL = np.tri(WINDOW, dtype=np.float32)
+BATCH_WINDOWS = 64
+#: Which places (first axis) each place reads.
+CAUSAL = np.tri(WINDOW, dtype=np.float32).T.copy()
 SCALE = np.float32(WIDTH**-0.5 / 64)
 
 
@@ -43,97 +44,92 @@ def text_bags(classes: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
     return np.bincount(text * size + classes, minlength=n * size).reshape(n, size).astype(np.float32)
 
 
-def with_ones(x: np.ndarray) -> np.ndarray:
-    """`x` with a last column of ones, which adds a sum to a matrix product."""
-    found = np.ones((*x.shape[:-1], x.shape[-1] + 1), np.float32)
-    found[..., :-1] = x
-    return found
-
-
 def lifted(matrix: np.ndarray) -> np.ndarray:
-    """The square matrix that maps rows `with_ones` like `matrix` maps rows."""
+    """Maps columns with a last one like `matrix` maps rows, and keeps the one."""
     found = np.zeros((WIDTH + 1, WIDTH + 1), np.float32)
-    found[:-1, :-1], found[-1, -1] = matrix, 1
+    found[:-1, :-1], found[-1, -1] = matrix.T, 1
     return found
 
 
-def turned(x: np.ndarray) -> np.ndarray:
-    """A copy with the last two axes swapped, which matrix products read faster
-    than a view."""
-    return np.ascontiguousarray(x.swapaxes(-1, -2))
-
-
-def attention_weights(base: np.ndarray, causal: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+def attention_weights(base: np.ndarray, causal: np.ndarray) -> np.ndarray:
     """The 64th powers of `base`, which is clipped in place."""
-    np.clip(base, 0.5, 3, out=base)
-    found = np.multiply(base, causal, out=out)
+    if base.min() < 0.5 or base.max() > 3:
+        np.clip(base, 0.5, 3, out=base)
+    found = base * causal
     for _ in range(6):
         np.multiply(found, found, out=found)
     return found
 
 
 class AttentionModel:
-    """`follows[a * classes + b, kind]`: chance of class b after class a."""
+    """`follows[a * classes + b, kind]`: chance of class b after class a.
+
+    All weights stand in the vector `values`. Arrays inside the layer have the
+    axes feature, window, place. A last feature of ones adds a constant to matrix
+    products, or the sum of the attention weights."""
 
     def __init__(self, follows: np.ndarray, classes: int):
         self.follows, self.classes = follows.astype(np.float32), classes
         kinds = follows.shape[1]
         draw = np.random.default_rng(7).normal
-        shapes = {"embed": (classes, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "out": (WIDTH, kinds)}
-        self.weights = {name: draw(0, 0.3, shape).astype(np.float32) for name, shape in shapes.items()}
-        self.weights |= {"place": np.zeros((WINDOW, WIDTH), np.float32), "bias": np.zeros(kinds, np.float32)}
-
-    def attend(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Of windows of classes: the layer's parts, what it reads first and
-        what it adds to that last. All but the last have a column of ones."""
-        w = self.weights
-        x = np.take(with_ones(w["embed"]), inputs, axis=0)
-        x += np.pad(w["place"], ((0, 0), (0, 1)))
-        flat = x.reshape(-1, WIDTH + 1)
-        q, k, v = ((flat @ lifted(m)).reshape(x.shape) for m in (w["query"] * SCALE, w["key"], w["value"]))
-        base = q @ turned(k)
-        attention = attention_weights(base, CAUSAL)
-        found = attention @ v
-        total = found[..., WIDTH:] + np.float32(1e-9)
-        return x, q, k, v, base, attention, total, found[..., :WIDTH] / total
-
-    def mix(self, logits: np.ndarray, previous: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        self.shapes = {"embed": (classes, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "out": (WIDTH, kinds)}
+        drawn = [draw(0, 0.3, shape).ravel() for shape in self.shapes.values()]
+        self.shapes |= {"bias": (1, kinds), "place": (WINDOW, WIDTH)}
+        self.values = np.concatenate([*drawn, np.zeros(kinds + WINDOW * WIDTH)]).astype(np.float32)
+
+    def weights(self) -> dict[str, np.ndarray]:
+        """Views of `values` by name."""
+        ends = np.cumsum([a * b for a, b in self.shapes.values()])
+        return {name: part.reshape(shape) for (name, shape), part in zip(self.shapes.items(), np.split(self.values, ends[:-1]), strict=True)}
+
+    def attend(self, w: dict[str, np.ndarray], inputs: np.ndarray, skip: int = 0) -> tuple[np.ndarray, ...]:
+        """Of windows of classes: what the layer reads, the queries, keys and
+        values it makes of that, the attention weights and their bases (window,
+        place read, place), their sums, and what the layer adds to the places
+        from `skip` on."""
+        x = np.ones((WIDTH + 1, *inputs.shape), np.float32)
+        np.add(np.take(w["embed"], inputs, axis=0).transpose(2, 0, 1), w["place"].T[:, None], out=x[:WIDTH])
+        flat = x.reshape(WIDTH + 1, -1)
+        queries, keys, values = ((lifted(m) @ flat).reshape(x.shape) for m in (w["query"] * SCALE, w["key"], w["value"]))
+        base = keys.transpose(1, 2, 0) @ queries[..., skip:].swapaxes(0, 1)
+        attention = attention_weights(base, CAUSAL[:, skip:])
+        found = np.empty((WIDTH + 1, len(inputs), WINDOW - skip), np.float32)
+        np.matmul(values.swapaxes(0, 1), attention, out=found.swapaxes(0, 1))
+        total = found[WIDTH] + np.float32(1e-9)
+        found = found[:WIDTH]
+        found /= total
+        return x, queries, keys, values, attention, base, total, found
+
+    def mix(self, w: dict[str, np.ndarray], state: np.ndarray, previous: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Weights of the tables (kind, place), the targets' chances in each, and
-        in all. `logits` has a row for each kind, and is overwritten."""
-        logits -= logits.max(axis=0)
-        weights = np.exp(logits, out=logits)
+        in all."""
+        weights = w["out"].T @ state
+        weights += w["bias"].T
+        weights -= weights.max(axis=0)
+        np.exp(weights, out=weights)
         weights /= weights.sum(axis=0)
-        chances = turned(np.take(self.follows, previous * self.classes + targets, axis=0))
+        chances = np.ascontiguousarray(np.take(self.follows, previous * self.classes + targets, axis=0).T)
         return weights, chances, (weights * chances).sum(axis=0)
 
     def score(self, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
         """For each place of `classes` the logarithm of its chance, given
         those before it in its text; 0 for the first of each text."""
-        w = self.weights
+        w = self.weights()
         result = np.ones(len(classes), np.float32)
         starts, skipped, ends = cut_windows(first)
         padded = np.concatenate([classes, np.zeros(WINDOW + 1, classes.dtype)])
-        place = np.arange(WINDOW)
-        # What the layer reads depends on class and place alone.
-        x = (w["embed"][:, None] + w["place"]).reshape(-1, WIDTH)
-        queries, keys, values = with_ones(x @ (w["query"] * SCALE)), with_ones(x @ w["key"]), with_ones(x @ w["value"] @ w["out"])
-        own = x @ w["out"] + w["bias"]
         for skip in (0, OVERLAP):
             windows = np.flatnonzero(skipped == skip)
             for i in range(0, len(windows), BATCH_WINDOWS):
                 rows = windows[i : i + BATCH_WINDOWS]
-                at = starts[rows, None] + place
-                inputs = padded[at]
-                read = inputs * WINDOW + place
-                scored = read[:, skip:]
-                base = np.take(queries, scored, axis=0) @ turned(np.take(keys, read, axis=0))
-                found = turned((attention_weights(base, CAUSAL[skip:], base) @ np.take(values, read, axis=0)).reshape(scored.size, -1))
-                logits = found[:-1] / (found[-1] + np.float32(1e-9))
-                logits += np.take(own, scored.ravel(), axis=0).T
-                at = at[:, skip:]
-                chance = self.mix(logits, inputs[:, skip:].ravel(), padded[at + 1].ravel())[2]
-                inside = (at < ends[rows, None]).ravel()
-                result[at.ravel()[inside] + 1] = chance[inside]
+                at = starts[rows, None] + np.arange(WINDOW + 1)
+                read = padded[at]
+                x, *_, found = self.attend(w, read[:, :-1], skip)
+                found += x[:WIDTH, :, skip:]
+                chance = self.mix(w, found.reshape(WIDTH, -1), read[:, skip:-1].ravel(), read[:, skip + 1 :].ravel())[2]
+                at = at[:, skip:-1].ravel()
+                inside = at < np.repeat(ends[rows], WINDOW - skip)
+                result[at[inside] + 1] = chance[inside]
         return np.log(result)
 
     def train(self, runs: Iterable[tuple[np.ndarray, np.ndarray]], turn: int, passes: int = 1, batch: int = 64, rate: float = 0.01) -> int:
@@ -142,7 +138,8 @@ class AttentionModel:
         take every window `passes` times. Texts shorter than a window count as
         far as they go."""
         random = np.random.default_rng(turn)
-        moments = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in self.weights.items()}
+        w = self.weights()
+        mean, square = np.zeros_like(self.values), np.zeros_like(self.values)
         fade = rate * min(1.0, 2 * (1 - (turn + 0.5) / TURNS))
         step = before = taken = 0
         for classes, first in runs:
@@ -155,37 +152,38 @@ class AttentionModel:
             for rows in np.array_split(own, -(-len(own) // batch)) if len(own) else []:
                 step += 1
                 at = starts[rows, None] + np.arange(WINDOW + 1)
-                for name, slope in self.slopes(padded[at], at[:, :-1] < ends[rows, None]).items():
-                    mean, square = moments[name]
-                    mean += 0.1 * (slope - mean)
-                    square += 0.01 * (slope * slope - square)
-                    self.weights[name] -= fade * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+                slope = self.slopes(w, padded[at], at[:, :-1] < ends[rows, None])
+                mean += 0.1 * (slope - mean)
+                square += 0.01 * (slope * slope - square)
+                self.values -= fade * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         return taken
 
-    def slopes(self, rows: np.ndarray, inside: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradients of the mean negative logarithm of the chances of the rows'
-        classes, as far as they are `inside` their text."""
-        w, inputs, targets = self.weights, rows[:, :-1], rows[:, 1:].ravel()
-        x, q, k, v, base, attention, total, found = self.attend(inputs)
-        places, shape = inputs.ravel(), found.shape
-        xs = x.reshape(-1, WIDTH + 1).T[:-1]
-        flat = (x[..., :-1] + found).reshape(-1, WIDTH)
-        weights, chances, chance = self.mix(turned(flat @ w["out"] + w["bias"]), places, targets)
+    def slopes(self, w: dict[str, np.ndarray], rows: np.ndarray, inside: np.ndarray) -> np.ndarray:
+        """Gradient, in the order of `values`, of the mean negative logarithm of
+        the chances of the rows' classes, as far as they are `inside` their text."""
+        inputs = np.ascontiguousarray(rows[:, :-1])
+        places = inputs.ravel()
+        x, queries, keys, values, attention, base, total, found = self.attend(w, inputs)
+        state = (x[:WIDTH] + found).reshape(WIDTH, -1)
+        weights, chances, chance = self.mix(w, state, places, rows[:, 1:].ravel())
         chances /= chance
-        dmix = turned((weights - weights * chances) * (inside.ravel() / np.float32(inside.sum())))
-        dh = (dmix @ turned(w["out"])).reshape(shape)
+        dmix = weights - weights * chances
+        dmix *= inside.ravel() / np.float32(inside.sum())
+        dx = w["out"] @ dmix
         # A place's weights add up to one: what all of them gain is taken off each.
         shared = np.empty_like(x)
-        np.divide(dh, total, out=shared[..., :-1])
-        np.negative(np.einsum("ijk,ijk->ij", shared[..., :-1], found), out=shared[..., -1])
-        dscores = shared @ turned(v)
+        np.divide(dx.reshape(found.shape), total, out=shared[:WIDTH])
+        np.negative((shared[:WIDTH] * found).sum(axis=0), out=shared[WIDTH])
+        dscores = values.transpose(1, 2, 0) @ shared.swapaxes(0, 1)
         dscores *= attention
         dscores /= base
-        dq, dk, dv = dscores @ k, dscores.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ shared
-        slopes, dx = {}, dh.reshape(-1, WIDTH)
-        for name, d, scale in (("query", dq, 64 * SCALE), ("key", dk, 64), ("value", dv, 1)):
-            own = d.reshape(-1, WIDTH + 1)
-            slopes[name] = (xs @ own)[:, :-1] * np.float32(scale)
-            dx = dx + own @ np.append(turned(w[name]) * np.float32(scale), np.zeros((1, WIDTH), np.float32), axis=0)
-        slopes["embed"] = np.stack([np.bincount(places, d, self.classes) for d in turned(dx)], axis=1).astype(np.float32)
-        return slopes | {"place": dx.reshape(shape).sum(axis=0), "out": flat.T @ dmix, "bias": np.ones(len(dmix), np.float32) @ dmix}
+        flat, slopes = x.reshape(WIDTH + 1, -1)[:WIDTH], {}
+        for name, read, by, scale in (("query", keys, dscores, 64 * SCALE), ("key", queries, dscores.swapaxes(1, 2), 64), ("value", shared, attention.swapaxes(1, 2), 1)):
+            own = np.empty_like(x)
+            np.matmul(read.swapaxes(0, 1), by, out=own.swapaxes(0, 1))
+            own = own.reshape(WIDTH + 1, -1)[:WIDTH]
+            slopes[name] = flat @ own.T * np.float32(scale)
+            dx += (w[name] * np.float32(scale)) @ own
+        slopes["embed"] = np.stack([np.bincount(places, d, self.classes) for d in dx], axis=1)
+        slopes |= {"out": state @ dmix.T, "bias": dmix.sum(axis=1), "place": dx.reshape(found.shape).sum(axis=1).T}
+        return np.concatenate([slopes[name].ravel() for name in self.shapes], dtype=np.float32)

@@ -225,19 +225,17 @@ def train_attention(texts: DataFrame, model: AttentionModel, class_of: np.ndarra
     shared = texts.sparkSession.sparkContext.broadcast((model, class_of))
     texts = texts.coalesce(max(windows // TASK_WINDOWS, 1))
     passes = -(-TASK_WINDOWS // max(windows, 1))
-    size = sum(w.size for w in model.weights.values())
     for turn in range(TURNS if windows else 0):
 
-        def train(batches, turn=turn, weights=model.weights):
+        def train(batches, turn=turn, values=model.values):
             model, class_of = shared.value
-            model.weights = {name: w.copy() for name, w in weights.items()}
+            model.values = values.copy()
             n = model.train(((class_of[pieces], first) for pieces, first in read_runs(batches)), turn, passes)
-            return np.rint(np.append(np.concatenate([w.ravel() for w in model.weights.values()]) * float(n), n) * UNIT)
+            return np.rint(np.append(model.values * float(n), n) * UNIT)
 
-        found = summed(texts, size + 1, train)
+        found = summed(texts, len(model.values) + 1, train)
         if found[-1]:
-            parts = np.split(found[:-1] / found[-1], np.cumsum([w.size for w in model.weights.values()])[:-1])
-            model.weights = {name: p.reshape(w.shape).astype(np.float32) for (name, w), p in zip(model.weights.items(), parts, strict=True)}
+            model.values = (found[:-1] / found[-1]).astype(np.float32)
 
 
 def count_words(docs: DataFrame) -> DataFrame:

@@ -255,6 +255,21 @@ def test_each_scored_token_of_a_long_text_sees_nine_before_it():
     assert all(before >= min(at, 8) for at, before in scored)
 
 
+def test_attention_gradient_equals_measured_slopes():
+    r = np.random.default_rng(3)
+    model = attention.AttentionModel(r.dirichlet(np.ones(5), (5, 3)).transpose(0, 2, 1).reshape(25, 3), 5)
+    classes = r.integers(0, 5, 33)
+
+    def loss(step, way):
+        kept, model.values = model.values, (model.values + step * way).astype(np.float32)
+        found, model.values = -model.score(classes[:25], np.array([0, 25])).sum(dtype=float) / 24, kept
+        return found
+
+    slopes = model.slopes(model.weights(), classes[None], np.arange(32)[None] < 24)
+    for way in [slopes / np.linalg.norm(slopes), *r.normal(0, 0.1, (5, len(slopes)))]:
+        assert abs((loss(0.01, way) - loss(-0.01, way)) / 0.02 - slopes @ way) < 1e-3
+
+
 def test_all_texts_are_cut_into_subwords_once(spark, monkeypatch):
     written = {}
 
