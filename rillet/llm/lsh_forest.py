@@ -5,8 +5,9 @@ a byte each, first to last. The keys of a tree are sorted, so that sets which
 agree on a long prefix of values lie next to each other. Neighbours that share
 a prefix are candidates; how long it must be depends on the region. Where few
 sets share three values, three are enough; where thousands do, more are asked
-for. A sketch of other min-hash values rules out candidates that only share
-the prefix.
+for. A sketch, one bit each of half of all min-hash values (Li and König,
+2010), rules out candidates that only share the prefix. It goes along with the
+keys of all trees, so its size decides how much is shuffled.
 
 Candidates are gathered into groups, and a link counts only once the whole sets
 of both documents confirm it. Groups larger than a block are compared block by
@@ -38,16 +39,16 @@ LEAST_DEPTH = 3
 REGION = 512
 #: Rows of all trees that one task sorts.
 TASK_ROWS = 250_000
-#: Of the 32 values of a sketch, so many agree between candidates. Sets of 80
-#: percent similarity fail this with a probability of 1e-6.
-LEAST_AGREED = 14
+#: Of the 128 bits of a sketch, so many differ at most between candidates. Sets of
+#: 80 percent similarity fail this with a probability of 1e-6.
+MOST_DIFFERENT = 31
 #: A block of a group holds about so many shingles and documents, and so many
 #: members of a large group are in each of its blocks.
 BLOCK_SHINGLES = 400_000
 BLOCK_DOCS = 1000
 COMMON_MEMBERS = 50
 
-FACTORS = np.random.default_rng(11).integers(0, 2**32, (TREES * DEPTH + 32, 1), np.uint32) | np.uint32(1)
+FACTORS = np.random.default_rng(11).integers(0, 2**32, (TREES * DEPTH, 1), np.uint32) | np.uint32(1)
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -71,6 +72,13 @@ def _signed_sets(width: int):
     return signed
 
 
+def sketches(signatures: np.ndarray) -> np.ndarray:
+    """For each row of signatures the lowest bits of the second half of each
+    tree's values, as two numbers."""
+    bits = signatures.reshape(-1, TREES, DEPTH)[:, :, DEPTH // 2 :] & 1
+    return np.packbits(bits.reshape(len(bits), -1), axis=1).view(np.uint64)
+
+
 def shared_values(keys: np.ndarray) -> np.ndarray:
     """For each of the sorted keys, how many leading bytes it shares with the
     one before it (0 for the first)."""
@@ -95,7 +103,7 @@ def regions(keys: np.ndarray) -> np.ndarray:
     return np.cumsum(starts)
 
 
-def neighbour_links(region: np.ndarray, n: np.ndarray, sketches: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def neighbour_links(region: np.ndarray, n: np.ndarray, sketch: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that join all neighbours of each region whose sizes and sketches
     allow `percent` similarity: first next to each other, then ever further
     apart, until a region is joined or every pair has been looked at."""
@@ -110,7 +118,7 @@ def neighbour_links(region: np.ndarray, n: np.ndarray, sketches: np.ndarray, per
         a, b = rows[open_], other[open_]
         near = np.minimum(n[a], n[b]) * 100 >= percent * np.maximum(n[a], n[b])
         a, b = a[near], b[near]
-        near = (sketches[a] == sketches[b]).sum(axis=1) >= LEAST_AGREED
+        near = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1) <= MOST_DIFFERENT
         for i, j in zip(a[near].tolist(), b[near].tolist(), strict=True):
             while root[i] != i:
                 i = int(root[i])
@@ -135,11 +143,12 @@ def candidate_links(nodes: DataFrame, percent: int) -> DataFrame:
     similar. Where the sorted order of a tree is cut between two tasks, that
     tree alone misses the links across the cut."""
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("struct<keys: array<bigint>, low: bigint, high: bigint>")
     def keys(signatures: pa.Array) -> pa.Array:
         bytes_ = np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(-1, len(FACTORS))
-        found = np.ascontiguousarray(bytes_[:, : TREES * DEPTH]).view(">u8").astype(np.uint64) ^ np.uint64(1 << 63)
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1) * TREES, pa.int32()), pa.array(found.view(np.int64).ravel()))
+        found = bytes_.view(">u8").astype(np.uint64) ^ np.uint64(1 << 63)
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1) * TREES, pa.int32()), pa.array(found.view(np.int64).ravel()))
+        return pa.StructArray.from_arrays([lists, *map(pa.array, sketches(bytes_).view(np.int64).T)], ["keys", "low", "high"])
 
     def links(batches):
         batches = list(batches)
@@ -147,14 +156,14 @@ def candidate_links(nodes: DataFrame, percent: int) -> DataFrame:
             return
         rows = pa.Table.from_batches(batches).combine_chunks()
         tree, key, node, n = (rows[c].to_numpy() for c in ("tree", "key", "node", "n"))
-        sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(len(node), -1)
+        sketch = np.stack([rows["low"].to_numpy(), rows["high"].to_numpy()], axis=1).view(np.uint64)
         for own in np.unique(tree):
             a, b = np.searchsorted(tree, [own, own + 1])
-            found = neighbour_links(regions(key[a:b].view(np.uint64) ^ np.uint64(1 << 63)), n[a:b], sketches[a:b], percent)
+            found = neighbour_links(regions(key[a:b].view(np.uint64) ^ np.uint64(1 << 63)), n[a:b], sketch[a:b], percent)
             pairs = node[a:b][np.array(found, np.int64).reshape(-1, 2)]
             yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    rows = nodes.select(F.posexplode(keys("signature")).alias("tree", "key"), "node", "n", F.substring("signature", TREES * DEPTH + 1, 32).alias("sketch"))
+    rows = nodes.select("n", "node", keys("signature").alias("found")).select("n", F.posexplode("found.keys").alias("tree", "key"), "node", "found.low", "found.high")
     tasks = nodes.count() * TREES // TASK_ROWS + 1
     ordered = rows.repartitionByRange(tasks, "tree", "key", "node").sortWithinPartitions("tree", "key", "node")
     return ordered.mapInArrow(links, "a long, b long")

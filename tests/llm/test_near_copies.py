@@ -71,6 +71,19 @@ def test_min_hashes_agree_as_often_as_sets_are_similar():
     assert abs(np.mean(agreed) - (0.8 + 0.2 / 256)) < 0.01
 
 
+def test_sketches_of_sixteen_bytes_tell_similar_sets():
+    r = np.random.default_rng(2)
+    differ = []
+    for _ in range(200):
+        shared = r.integers(0, 2**64, 80, np.uint64)
+        sets = [np.concatenate([shared, r.integers(0, 2**64, 10, np.uint64)]) for _ in range(2)] + [r.integers(0, 2**64, 90, np.uint64)]
+        a, b, other = lsh_forest.sketches(np.stack([signature(s) for s in sets]))
+        assert a.nbytes == 16
+        differ.append([np.bitwise_count(a ^ x).sum() for x in (b, other)])
+    assert max(d[0] for d in differ) <= lsh_forest.MOST_DIFFERENT < min(d[1] for d in differ)
+    assert np.abs(np.mean(differ, axis=0) - [12.8, 64]).max() < 1.5
+
+
 def test_crowded_regions_ask_for_longer_prefixes(monkeypatch):
     monkeypatch.setattr(lsh_forest, "REGION", 4)
     keys = np.sort(np.array([[1, 1, 1, i // 3, i, 0, 0, 0] for i in range(9)] + [[2, 2, 2, i, 0, 0, 0, 0] for i in range(3)], np.uint8).view(">u8").ravel().astype(np.uint64))
