@@ -76,7 +76,7 @@ def sketches(signatures: np.ndarray) -> np.ndarray:
     """For each row of signatures the lowest bits of the second half of each
     tree's values, as two numbers."""
     bits = signatures.reshape(-1, TREES, DEPTH)[:, :, DEPTH // 2 :] & 1
-    return np.packbits(bits.reshape(len(bits), -1), axis=1).view(np.uint64)
+    return np.packbits(bits.reshape(-1, TREES * DEPTH // 2), axis=1).view(np.uint64)
 
 
 def shared_values(keys: np.ndarray) -> np.ndarray:
