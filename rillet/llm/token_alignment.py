@@ -17,13 +17,15 @@ import hashlib
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rillet.llm.components import saved
 from rillet.llm.frequent import most_frequent
@@ -32,10 +34,12 @@ BYTE_LEVEL, BYTE_FALLBACK = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: A text is cut in front of a space that follows a word, unless it ends there: alone,
 #: that space would be taken for the one that sentencepiece adds.
 SEGMENT_START = re.compile("(?<=[^\\s▁])(?= .)", re.DOTALL)
-#: Segments that a Python worker keeps, at about 300 bytes each.
-KEPT_SEGMENTS = 1_000_000
+#: Segments that a Python worker keeps, at about 350 bytes each.
+KEPT_SEGMENTS = 400_000
 #: Texts whose new segments are encoded together.
 TEXTS = 100
+#: Aligned texts whose pairs of ids are counted or looked up together.
+PAIR_TEXTS = 1000
 #: Counts of so many pairs of ids are sent to the executors (17 bytes each);
 #: the counts of all others are joined.
 MOST_COMMON = 200_000
@@ -57,8 +61,19 @@ def piece_bytes(piece: str) -> bytes:
     return piece.replace("▁", " ").encode()
 
 
+def starts_of(sizes: np.ndarray) -> np.ndarray:
+    """Where parts of these sizes start, one after the other, and the last one's end."""
+    return np.concatenate([[0], np.cumsum(sizes)])
+
+
+def places_of(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of parts that start there and have these sizes, one after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - starts_of(sizes)[:-1], sizes)
+
+
 class Aligner:
-    """Both tokenizers, and the segments aligned last, which have numbers."""
+    """Both tokenizers, and the segments that were aligned last or are met often,
+    which have numbers."""
 
     def __init__(self, byte_level: str, byte_fallback: str):
         from sentencepiece import SentencePieceProcessor
@@ -71,46 +86,69 @@ class Aligner:
         spelled = [self.a.id_to_token(i) for i in range(self.a.get_vocab_size())]
         self.a_bytes = [bytes(alphabet[c] for c in t) if all(c in alphabet for c in t) else t.encode() for t in spelled]
         self.b_bytes = [piece_bytes(self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
+        self.a_lengths, self.b_lengths = (np.array([len(t) for t in tokens]) for tokens in (self.a_bytes, self.b_bytes))
+        #: Each id in decimal digits and a comma, filled up with zero bytes.
+        written = np.array([f"{i}," for i in range(max(len(self.a_bytes), len(self.b_bytes)))], "S")
+        self.written = written.view(np.uint8).reshape(len(written), -1)
+        self.digits = np.char.str_len(written) - 1
         #: Whether no token goes on where a text is cut.
         self.cut = not any(re.search("[^\\s▁] ", t.decode(errors="replace")) for t in (*self.a_bytes, *self.b_bytes))
-        self._forget()
-
-    def _forget(self) -> None:
         self.numbers: dict[str, int] = {}
-        #: Per segment: its groups as text, and how many tokens of both sides
-        #: and groups it has, and where its linked ids start in `links`.
-        self.groups: list[str] = []
-        self.sizes = array("q")
-        self.starts = array("q", [0])
+        #: Per segment: its groups as text, each with a semicolon behind it, how many
+        #: tokens of both sides and groups it has, how many batches of texts held it,
+        #: and where its linked ids start in `links`.
+        self.groups: list[bytes] = []
+        self.sizes, self.uses, self.starts = array("q"), array("q"), array("q", [0])
         #: Linked ids of all segments, as `a << 32 | b`.
         self.links = array("q")
 
-    def _add(self, segment: str, a_ids: list[int], b_ids: list[int]) -> None:
-        """Align one segment. One that the tokens of a side don't spell has no
+    def _forget(self) -> None:
+        """Keep half of the segments at most: those that most batches of texts held,
+        and more than one."""
+        uses, starts = np.array(self.uses), np.array(self.starts)
+        kept = np.argsort(-uses, kind="stable")[: KEPT_SEGMENTS // 2]
+        kept = kept[(uses[kept] > 1) & (np.cumsum(np.diff(starts)[kept]) <= 4 * KEPT_SEGMENTS)]
+        segments, n = list(self.numbers), np.diff(starts)[kept]
+        self.numbers = {segments[k]: i for i, k in enumerate(kept.tolist())}
+        self.groups = [self.groups[k] for k in kept.tolist()]
+        self.links = array("q", np.array(self.links)[places_of(starts[kept], n)].tobytes())
+        self.sizes = array("q", np.array(self.sizes).reshape(-1, 3)[kept].tobytes())
+        self.uses, self.starts = array("q", np.ones(len(kept), np.int64).tobytes()), array("q", starts_of(n).astype(np.int64).tobytes())
+
+    def _add(self, segments: list[str], a_rows: list[list[int]], b_rows: list[list[int]]) -> None:
+        """Align new segments. One that the tokens of a side don't spell has no
         groups."""
-        text = segment.encode()
-        a_tokens, b_tokens = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-        self.numbers[segment] = len(self.groups)
-        groups, links, i, j, first_a, first_b = [], [], 0, 0, 0, 0
-        if b"".join(a_tokens) == text == b"".join(b_tokens):
-            a_ends, b_ends = list(accumulate(map(len, a_tokens))), list(accumulate(map(len, b_tokens)))
-            while i < len(a_ids):
-                links.append((a_ids[i] << 32) | b_ids[j])
-                a_end, b_end = a_ends[i], b_ends[j]
-                if a_end <= b_end:
-                    i += 1
-                if b_end <= a_end:
-                    j += 1
-                if a_end == b_end:
-                    if i - first_a == j - first_b == 1:
-                        groups.append(f"{a_ids[first_a]}|{b_ids[first_b]}")
-                    else:
-                        groups.append(f"{','.join(map(str, a_ids[first_a:i]))}|{','.join(map(str, b_ids[first_b:j]))}")
-                    first_a, first_b = i, j
-        self.groups.append(";".join(groups))
-        self.sizes.extend((i, j, len(groups)))
-        self.links.extend(links)
-        self.starts.append(len(self.links))
+        spell_a, spell_b = self.a_bytes.__getitem__, self.b_bytes.__getitem__
+        for k, segment in enumerate(segments):
+            if not b"".join(map(spell_a, a_rows[k])) == segment.encode() == b"".join(map(spell_b, b_rows[k])):
+                a_rows[k] = b_rows[k] = []
+        n_a, n_b = (np.fromiter(map(len, rows), np.int64, len(rows)) for rows in (a_rows, b_rows))
+        a, b = (np.fromiter(chain.from_iterable(rows), np.int64, n.sum()) for rows, n in ((a_rows, n_a), (b_rows, n_b)))
+        # Each link is the stretch between two ends of tokens, of either side.
+        a_ends, b_ends = np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b])
+        ends = np.union1d(a_ends, b_ends)
+        a_at, b_at = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
+        links = (a[a_at] << 32) | b[b_at]
+        last = np.flatnonzero((a_ends[a_at] == ends) & (b_ends[b_at] == ends))
+        a_stops, b_stops = a_at[last] + 1, b_at[last] + 1
+        groups = np.searchsorted(a_stops, np.cumsum(n_a), side="right")
+        # Tokens in the order in which they are written: by group, those of `a` first.
+        a_place = np.arange(len(a)) + np.repeat(np.concatenate([[0], b_stops])[:-1], np.diff(a_stops, prepend=0))
+        b_place = np.arange(len(b)) + np.repeat(a_stops, np.diff(b_stops, prepend=0))
+        ids = np.empty(len(a) + len(b), np.int64)
+        ids[a_place], ids[b_place] = a, b
+        written, digits = self.written[ids], self.digits[ids]
+        for places, mark in ((a_place[a_stops - 1], "|"), (b_place[b_stops - 1], ";")):
+            written[places, digits[places]] = ord(mark)
+        text = written.tobytes().translate(None, b"\0")
+        text_ends = starts_of(digits + 1)[starts_of(n_a + n_b)].tolist()
+
+        self.numbers.update(zip(segments, range(len(self.groups), len(self.groups) + len(segments)), strict=True))
+        self.groups += [text[i:j] for i, j in pairwise(text_ends)]
+        self.sizes.frombytes(np.stack([n_a, n_b, np.diff(groups, prepend=0)], axis=1).tobytes())
+        self.uses.frombytes(bytes(8 * len(segments)))
+        self.starts.frombytes((len(self.links) + np.concatenate([[0], last + 1])[groups]).tobytes())
+        self.links.frombytes(links.tobytes())
 
     def texts(self, texts: list[str | None]) -> list[dict]:
         """The alignment of each whole text."""
@@ -119,29 +157,28 @@ class Aligner:
         rows = [(SEGMENT_START.split(" " + text) if self.cut else [" " + text]) if text else [] for text in texts]
         new = [s for s in set().union(*rows) if s not in self.numbers]
         if new:
-            spans = self.a.encode_batch(new, add_special_tokens=False)
-            pieces = self.b.encode([s[1:] for s in new], num_threads=1)
-            for segment, a, b in zip(new, spans, pieces, strict=True):
-                self._add(segment, a.ids, b)
+            found = self.a.encode_batch_fast(new, add_special_tokens=False)
+            self._add(new, [a.ids for a in found], self.b.encode([s[1:] for s in new], num_threads=1))
         return self._joined(rows)
 
     def _joined(self, rows: list[list[str]]) -> list[dict]:
-        sizes, starts, links = (np.frombuffer(x, np.int64) if len(x) else np.zeros(0, np.int64) for x in (self.sizes, self.starts, self.links))
-        sizes = sizes.reshape(-1, 3)
+        sizes, starts, links, uses = (np.frombuffer(x, np.int64) if len(x) else np.zeros(0, np.int64) for x in (self.sizes, self.starts, self.links, self.uses))
+        numbers = [self.numbers[s] for s in chain.from_iterable(rows)]
+        own = np.array(numbers, np.int64)
+        uses[own] += 1
+        own_sizes, n = sizes.reshape(-1, 3)[own], starts[own + 1] - starts[own]
+        pairs, first_link = links[places_of(starts[own], n)], starts_of(n)
         found = []
-        for row in rows:
-            numbers = [self.numbers[s] for s in row]
-            own = np.array(numbers, np.int64)
-            n_a, n_b, n_groups = sizes[own].T
-            if not len(own) or not n_groups.all():
+        for start, end in pairwise(starts_of([len(row) for row in rows]).astype(int).tolist()):
+            if start == end or not own_sizes[start:end, 2].all():
                 found.append({"n_a": 0, "n_b": 0, "n_groups": 0, "n_links": 0, "groups_sha256": "", "pairs": [], "times": []})
                 continue
-            n = starts[own + 1] - starts[own]
-            places = np.arange(n.sum()) + np.repeat(starts[own] - np.cumsum(n) + n, n)
-            pairs, times = np.unique(links[places], return_counts=True)
-            digest = hashlib.sha256(";".join([self.groups[i] for i in numbers]).encode()).hexdigest()
-            counts = {"n_a": int(n_a.sum()), "n_b": int(n_b.sum()), "n_groups": int(n_groups.sum()), "n_links": len(places)}
-            found.append(counts | {"groups_sha256": digest, "pairs": pairs, "times": times})
+            n_a, n_b, n_groups = own_sizes[start:end].sum(axis=0).tolist()
+            linked = pairs[first_link[start] : first_link[end]]
+            distinct, times = np.unique(linked, return_counts=True)
+            digest = hashlib.sha256(b"".join([self.groups[i] for i in numbers[start:end]])[:-1]).hexdigest()
+            counts = {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": len(linked)}
+            found.append(counts | {"groups_sha256": digest, "pairs": distinct, "times": times})
         return found
 
 
@@ -155,7 +192,12 @@ KIND = pa.struct(
     [(name, pa.int64()) for name in ("n_a", "n_b", "n_groups", "n_links")]
     + [("groups_sha256", pa.string()), ("pairs", pa.list_(pa.int64())), ("times", pa.list_(pa.int32()))]
 )
-ALIGNED = "struct<n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint, groups_sha256: string, pairs: array<bigint>, times: array<int>>"
+ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, pairs array<bigint>, times array<int>"
+
+
+def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, PAIR_TEXTS at a time: their lists of pairs are long."""
+    return (batch.slice(i, PAIR_TEXTS) for i in range(0, len(batch), PAIR_TEXTS))
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
@@ -163,8 +205,8 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     whether no pair with the same first id is in more."""
 
     def count(batches):
-        for batch in batches:
-            pairs, n = np.unique(batch["pairs"].flatten().to_numpy(zero_copy_only=False), return_counts=True)
+        for part in chain.from_iterable(map(parts, batches)):
+            pairs, n = np.unique(part["pairs"].flatten().to_numpy(zero_copy_only=False), return_counts=True)
             yield pa.record_batch([pa.array(pairs, pa.int64()), pa.array(n, pa.int64())], ["key", "n"])
 
     counts = aligned.select("pairs").mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
@@ -190,15 +232,16 @@ def align_tokens(docs: DataFrame, byte_level: str, byte_fallback: str) -> DataFr
     """
     spark = docs.sparkSession
 
-    @F.arrow_udf(ALIGNED)
-    def aligned(texts: pa.Array) -> pa.Array:
+    def aligned(batches):
         own = aligner(byte_level, byte_fallback)
-        texts = texts.to_pylist()
-        found = [row for i in range(0, len(texts), TEXTS) for row in own.texts(texts[i : i + TEXTS])]
-        return pa.array(found, KIND)
+        for batch in batches:
+            for i in range(0, len(batch), TEXTS):
+                part = batch.slice(i, TEXTS)
+                found = pa.array(own.texts(part["text"].to_pylist()), KIND)
+                yield pa.record_batch([part["doc_id"], part["row"], *found.flatten()], ["doc_id", "row", *KIND.names])
 
-    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), aligned("text").alias("found"))
-    rows = saved(rows.select("doc_id", "row", "found.*"), "aligned-tokens")
+    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
+    rows = saved(rows.mapInArrow(aligned, StructType([*rows.schema[:2], *StructType.fromDDL(ALIGNED)])), "aligned-tokens")
     counts = saved(pair_counts(rows), "best-pairs")
     top = most_frequent(counts, MOST_COMMON).toArrow().sort_by("key")
     common = spark.sparkContext.broadcast([top[c].to_numpy() for c in ("key", "n", "best")])
@@ -206,6 +249,10 @@ def align_tokens(docs: DataFrame, byte_level: str, byte_fallback: str) -> DataFr
 
     @F.arrow_udf("struct<n_best: bigint, count_sum: bigint, rare: array<struct<key: bigint, times: int>>>")
     def looked_up(pairs: pa.Array, times: pa.Array) -> pa.Array:
+        found = [sums(part["pairs"], part["times"]) for part in parts(pa.record_batch([pairs, times], ["pairs", "times"]))]
+        return pa.concat_arrays(found) if found else pa.array([], kind)
+
+    def sums(pairs: pa.Array, times: pa.Array) -> pa.Array:
         keys, n, best = common.value
         row = np.repeat(np.arange(len(pairs)), pairs.value_lengths().to_numpy(zero_copy_only=False))
         key, often = (x.flatten().to_numpy(zero_copy_only=False) for x in (pairs, times))

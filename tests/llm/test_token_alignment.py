@@ -96,3 +96,17 @@ def test_work_on_known_segments_does_not_grow_with_their_number():
 
 def test_a_table_without_rows(spark):
     assert align_tokens(spark.createDataFrame([], "doc_id long, text string"), *PATHS).count() == 0
+
+
+def test_a_full_store_keeps_the_segments_that_come_again(monkeypatch):
+    batches = [["the rain on the reeds", *(f"word{i}x{k} of its own" for k in range(10)), TEXTS[i % len(TEXTS)]] for i in range(30)]
+    digests = lambda own, texts: [r["groups_sha256"] for r in own.texts(texts)]
+    whole = Aligner(*PATHS)
+    want = [digests(whole, texts) for texts in batches]
+    monkeypatch.setattr(token_alignment, "KEPT_SEGMENTS", 40)
+    own = Aligner(*PATHS)
+    assert [digests(own, texts) for texts in batches] == want
+    assert len(own.numbers) == len(own.groups) < len(whole.numbers) / 2
+    own._forget()
+    assert " reeds" in own.numbers and len(own.numbers) <= 20
+    assert digests(own, batches[0]) == want[0]
