@@ -37,6 +37,16 @@ def cut_windows(first: np.ndarray, overlap: int = OVERLAP) -> tuple[np.ndarray,
     return first[text] + number * (WINDOW - overlap), np.where(number > 0, overlap, 0), first[text + 1] - 1
 
 
+def deal_windows(classes: np.ndarray, first: np.ndarray, before: int = 0) -> list[np.ndarray]:
+    """Windows over several texts that don't overlap, dealt out to the TURNS after
+    `before` others. Each is a row of WINDOW + 1 classes and the number of places
+    inside its text, of 16 bits each."""
+    starts, _, ends = cut_windows(first, 0)
+    at = np.minimum(starts[:, None] + np.arange(WINDOW + 1), len(classes) - 1)
+    windows = np.column_stack([classes[at], np.minimum(ends - starts, WINDOW)]).astype(np.uint16)
+    return [windows[(turn - before) % TURNS :: TURNS] for turn in range(TURNS)]
+
+
 def text_bags(classes: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
     """How often each text holds each class: one row per text."""
     n = len(first) - 1
@@ -132,27 +142,22 @@ class AttentionModel:
                 result[at[inside] + 1] = chance[inside]
         return np.log(result)
 
-    def train(self, runs: Iterable[tuple[np.ndarray, np.ndarray]], turn: int, passes: int = 1, batch: int = 64, rate: float = 0.01) -> int:
-        """Adam over the windows of runs of texts (classes, and where each text
-        starts) whose turn it is; returns their number. All TURNS together
-        take every window `passes` times. Texts shorter than a window count as
-        far as they go."""
+    def train(self, runs: Iterable[np.ndarray], turn: int, batch: int = 64, rate: float = 0.01) -> int:
+        """Adam over runs of windows as `deal_windows` has them; returns their
+        number. Texts shorter than a window count as far as they go."""
         random = np.random.default_rng(turn)
         w = self.weights()
         mean, square = np.zeros_like(self.values), np.zeros_like(self.values)
         fade = rate * min(1.0, 2 * (1 - (turn + 0.5) / TURNS))
-        step = before = taken = 0
-        for classes, first in runs:
-            starts, _, ends = cut_windows(first, 0)
-            own = np.concatenate([np.arange((turn - k - before) % TURNS, len(starts), TURNS) for k in range(passes)])
-            before += len(starts)
-            taken += len(own)
-            random.shuffle(own)
-            padded = np.concatenate([classes, np.zeros(WINDOW + 1, classes.dtype)])
-            for rows in np.array_split(own, -(-len(own) // batch)) if len(own) else []:
+        step = taken = 0
+        for windows in runs:
+            taken += len(windows)
+            order = np.arange(len(windows))
+            random.shuffle(order)
+            for rows in np.array_split(order, -(-len(order) // batch)) if len(order) else []:
                 step += 1
-                at = starts[rows, None] + np.arange(WINDOW + 1)
-                slope = self.slopes(w, padded[at], at[:, :-1] < ends[rows, None])
+                own = windows[rows].astype(np.int64)
+                slope = self.slopes(w, own[:, :-1], np.arange(WINDOW) < own[:, -1:])
                 mean += 0.1 * (slope - mean)
                 square += 0.01 * (slope * slope - square)
                 self.values -= fade * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)

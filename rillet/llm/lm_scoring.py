@@ -17,11 +17,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.attention import TURNS, AttentionModel, cut_windows, text_bags
+from rillet.llm.attention import TURNS, WINDOW, AttentionModel, cut_windows, deal_windows, text_bags
 from rillet.llm.components import saved
 from rillet.llm.frequent import most_frequent
 from rillet.llm.shingles import LOWER, find_words, text_chunks, word_hashes
@@ -161,6 +162,17 @@ def count_pieces(texts: DataFrame, size: int) -> tuple[np.ndarray, int]:
     return found[:size], int(found[size])
 
 
+def read_bags(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """Written counts of classes, a row for each text: those of 16 bits, then the
+    longest texts' of 32."""
+    sizes = pc.binary_length(batch.column("held"))
+    for kind in (np.uint16, np.int32):
+        held = batch.column("held").filter(pc.equal(sizes, np.dtype(kind).itemsize * CLASSES))
+        if len(held):
+            first = int(np.frombuffer(held.buffers()[1], np.int32)[held.offset])
+            yield np.frombuffer(held.buffers()[2], kind, len(held) * CLASSES, first).reshape(-1, CLASSES)
+
+
 def text_kinds(texts: DataFrame, class_of: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """Logarithms of class shares (class, kind) for the KINDS groups that explain
     all texts best, by expectation maximisation. `totals` counts the classes."""
@@ -168,8 +180,11 @@ def text_kinds(texts: DataFrame, class_of: np.ndarray, totals: np.ndarray) -> np
 
     def bags(batches):
         for pieces, first in read_runs(batches):
-            held = text_bags(shared.value[pieces], first, CLASSES).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * CLASSES), len(held), [None, pa.py_buffer(held)]).cast(pa.binary())], ["held"])
+            held = text_bags(shared.value[pieces], first, CLASSES)
+            small = held.max(axis=1) < 1 << 16
+            for own in (held[small].astype(np.uint16), held[~small].astype(np.int32)):
+                size = own.itemsize * CLASSES
+                yield pa.RecordBatch.from_arrays([pa.FixedSizeBinaryArray.from_buffers(pa.binary(size), len(own), [None, pa.py_buffer(own)]).cast(pa.binary())], ["held"])
 
     held_classes = saved(texts.mapInArrow(bags, "held binary"), "held-classes")
     everywhere = (totals + 0.1) / (totals + 0.1).sum()
@@ -180,10 +195,7 @@ def text_kinds(texts: DataFrame, class_of: np.ndarray, totals: np.ndarray) -> np
 
         def expect(batches, logs=logs, sizes=sizes):
             found = np.zeros((CLASSES + 1, KINDS))
-            for batch in batches:
-                texts = batch.column("held").cast(pa.large_binary())
-                first = texts.offset and int(np.frombuffer(texts.buffers()[1], np.int64)[texts.offset])
-                held = np.frombuffer(texts.buffers()[2] or b"", np.int32, len(texts) * CLASSES, first).reshape(-1, CLASSES)
+            for held in chain.from_iterable(map(read_bags, batches)):
                 for i in range(0, len(held), 1000):
                     bags = held[i : i + 1000].astype(float)
                     fit = bags @ logs + sizes
@@ -222,18 +234,33 @@ def count_pairs(texts: DataFrame, class_of: np.ndarray, kinds: np.ndarray) -> np
 
 def train_attention(texts: DataFrame, model: AttentionModel, class_of: np.ndarray, windows: int) -> None:
     """Train the model's weights on all `windows` of the texts."""
-    shared = texts.sparkSession.sparkContext.broadcast((model, class_of))
-    texts = texts.coalesce(max(windows // TASK_WINDOWS, 1))
-    passes = -(-TASK_WINDOWS // max(windows, 1))
-    for turn in range(TURNS if windows else 0):
+    if not windows:
+        return
+    context = texts.sparkSession.sparkContext
+    tasks, passes = max(windows // TASK_WINDOWS, 1), -(-TASK_WINDOWS // windows)
+    classes, shared = context.broadcast(class_of), context.broadcast(model)
+    names = [f"turn{i}" for i in range(TURNS)]
+
+    def deal(batches):
+        before = 0
+        for pieces, first in read_runs(batches):
+            found = deal_windows(classes.value[pieces], first, before)
+            before += sum(map(len, found))
+            yield pa.RecordBatch.from_arrays([pa.array([own.tobytes()], pa.binary()) for own in found], names)
+
+    # A turn reads the column with its own windows.
+    dealt = saved(texts.coalesce(tasks).mapInArrow(deal, ", ".join(f"{name} binary" for name in names)), "windows").coalesce(tasks)
+    for turn in range(TURNS):
+        own = [names[(turn - k) % TURNS] for k in range(passes)]
 
-        def train(batches, turn=turn, values=model.values):
-            model, class_of = shared.value
+        def train(batches, turn=turn, own=own, values=model.values):
+            model = shared.value
             model.values = values.copy()
-            n = model.train(((class_of[pieces], first) for pieces, first in read_runs(batches)), turn, passes)
+            runs = (b"".join([batch[name][i].as_py() for name in own]) for batch in batches for i in range(len(batch)))
+            n = model.train((np.frombuffer(run, np.uint16).reshape(-1, WINDOW + 2) for run in runs), turn)
             return np.rint(np.append(model.values * float(n), n) * UNIT)
 
-        found = summed(texts, len(model.values) + 1, train)
+        found = summed(dealt.select(*dict.fromkeys(own)), len(model.values) + 1, train)
         if found[-1]:
             model.values = (found[:-1] / found[-1]).astype(np.float32)
 

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -255,6 +256,26 @@ def test_each_scored_token_of_a_long_text_sees_nine_before_it():
     assert all(before >= min(at, 8) for at, before in scored)
 
 
+def test_each_window_is_dealt_to_one_turn():
+    # Made-up classes that tell where they stand.
+    first, dealt = np.array([0, 2, 700, 1500]), []
+    for run in range(2):
+        found = attention.deal_windows(np.arange(1500), first, 48 * run)
+        dealt.append(np.concatenate(found))
+        sizes = [len(own) for own in found]
+        assert max(sizes) - min(sizes) <= 1
+    for windows in dealt:
+        places = [row[i] for row in windows.astype(int) for i in range(row[-1])]
+        assert sorted(places) == [i for i in range(1500) if i + 1 not in first]
+
+
+def test_counts_of_very_long_texts_are_read_back():
+    counts = np.zeros((1, lm_scoring.CLASSES), int) + 70_000
+    rows = [(counts % 7).astype(np.uint16).tobytes(), counts.astype(np.int32).tobytes(), (counts % 9).astype(np.uint16).tobytes()]
+    batch = pa.record_batch([pa.array([b"", *rows], pa.binary()).slice(1)], ["held"])
+    assert [part[:, 0].tolist() for part in lm_scoring.read_bags(batch)] == [[70_000 % 7, 70_000 % 9], [70_000]]
+
+
 def test_attention_gradient_equals_measured_slopes():
     r = np.random.default_rng(3)
     model = attention.AttentionModel(r.dirichlet(np.ones(5), (5, 3)).transpose(0, 2, 1).reshape(25, 3), 5)
